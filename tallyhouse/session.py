@@ -1,0 +1,29 @@
+"""The Spark session used by the command line and the tests."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    No job depends on these settings for its result, so any other session works as well.
+    """
+    builder = SparkSession.builder.appName("tallyhouse")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,0 +1,66 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path_class(self.path).getFileSystem(settings)
+
+    def _at(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder, without hidden files and markers."""
+        if not self.exists(name):
+            return []
+        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+        return sorted(entry for entry in found if not entry.startswith((".", "_")))
+
+    def fingerprint(self, name: str) -> str:
+        """A text that changes when files are added to, removed from or replaced in ``name``."""
+        summary = self._fs.getContentSummary(self._at(name))
+        modified = self._fs.getFileStatus(self._at(name)).getModificationTime()
+        return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear with its whole content at once."""
+        draft = self.draft_name("_draft")
+        stream = self._fs.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def create(self, name: str) -> None:
+        self._fs.mkdirs(self._at(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
+
+    @staticmethod
+    def draft_name(prefix: str) -> str:
+        return f"{prefix}-{uuid.uuid4().hex}"

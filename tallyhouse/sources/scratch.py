@@ -1,0 +1,59 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Iterative jobs cut their lineage here, so a lost executor costs a re-read and not a restart.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return a scan of the files.
+
+    Unlike ``checkpoint()``, the scan prunes columns and reports its true size, so size estimates
+    do not compound from one iteration of a loop to the next.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and compute the aggregates ``measures`` in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(df.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a few uses. Its lineage stays, so lost blocks are redone."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

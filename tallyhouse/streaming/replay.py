@@ -1,0 +1,64 @@
+"""Feed stored raw tables to a streaming job, to fill its tables before it goes live."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.raw import RawTable
+from tallyhouse.sources.tables import Warehouse
+
+DELIVERIES = 3
+
+
+def replay(
+    warehouse: Warehouse,
+    data_dir: str,
+    sources: Sequence[RawTable],
+    maintain: Callable[..., StreamingQuery],
+    deliveries: int = DELIVERIES,
+    **options: Any,
+) -> None:
+    """Deliver every row of ``sources`` in several parts, running ``maintain`` after each.
+
+    ``maintain`` gets a stream per source, the warehouse and ``options``. It stops after each
+    delivery and resumes from its checkpoint, as a scheduled job does. Deliveries that an earlier
+    replay made are not made again, so a stopped replay can simply be repeated.
+    """
+    spark = warehouse.spark
+    inbox = Folder(spark, f"{warehouse.root}/live/inbox/{maintain.__name__}")
+    for source in sources:
+        if not inbox.exists(f"{source.name}/waiting"):
+            rows = source.read(spark, data_dir)
+            draft = inbox.draft_name(source.name)
+            numbered = rows.withColumn("delivery", _delivery_number(rows, deliveries))
+            numbered.write.parquet(f"{inbox.path}/{draft}", partitionBy="delivery")
+            inbox.create(f"{source.name}/arrived")
+            inbox.move(draft, f"{source.name}/waiting")
+
+    streams = [source.stream(spark, f"{inbox.path}/{source.name}/arrived") for source in sources]
+    waiting = {source.name: inbox.names(f"{source.name}/waiting") for source in sources}
+    while True:
+        for name, parts in waiting.items():
+            if parts:
+                part = parts.pop(0)
+                inbox.move(f"{name}/waiting/{part}", f"{name}/arrived/{part}")
+        maintain(*streams, warehouse, **options).awaitTermination()
+        if not any(waiting.values()):
+            return
+
+
+def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
+    """Equal spans of ``loaded_at``. Without that column, rows arrive in no particular order."""
+    if "loaded_at" in rows.columns:
+        day = F.unix_date(F.col("loaded_at").cast("date"))
+        first, last = rows.agg(F.min(day).alias("first"), F.max(day).alias("last")).fillna(0).first()
+        number = F.floor((day - first) * deliveries / (last - first + 1))
+    else:
+        number = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    return F.lpad(number.cast("string"), 5, "0")

@@ -1,0 +1,37 @@
+-- All spike and silence alerts, from the whole log at once. A tick is five minutes.
+WITH deliveries AS (
+    SELECT *, floor(epoch(loaded_at) / 300)::BIGINT AS tick FROM web_events
+),
+ticks AS (
+    SELECT host, tick, count(*) AS hits
+    FROM deliveries
+    WHERE host IS NOT NULL AND loaded_at <= event_time + INTERVAL 1 HOUR
+    GROUP BY host, tick
+),
+rates AS (
+    SELECT host, tick,
+        sum(hits) OVER (clock RANGE 11 PRECEDING) AS last_hour,
+        sum(hits) OVER (clock RANGE 287 PRECEDING) AS last_day,
+        sum(hits) OVER (clock RANGE BETWEEN 299 PRECEDING AND 12 PRECEDING) / 24 AS usual_hour,
+        coalesce(lead(tick) OVER clock, (SELECT max(tick) FROM deliveries)) AS quiet_until
+    FROM ticks
+    WINDOW clock AS (PARTITION BY host ORDER BY tick)
+),
+judged AS (
+    SELECT *, (last_hour >= 30 AND last_hour > 6 * usual_hour) IS TRUE AS spiking,
+        greatest(ceil(60 * 288 / last_day), 12)::BIGINT AS patience
+    FROM rates
+),
+alerts(host_name, kind, tick, observed, expected_hits) AS (
+    SELECT host, 'spike', tick, last_hour, usual_hour
+    FROM judged
+    WINDOW clock AS (PARTITION BY host ORDER BY tick)
+    QUALIFY spiking AND (lag(spiking) OVER clock AND tick - lag(tick) OVER clock < 12) IS NOT TRUE
+    UNION ALL
+    SELECT host, 'silence', tick + patience + 1, 0, last_day * patience / 288
+    FROM judged
+    WHERE last_day >= 60 AND quiet_until > tick + patience
+)
+SELECT host_name, kind, make_timestamp(tick * 300000000) AS raised_at,
+    observed::BIGINT AS observed_hits, expected_hits
+FROM alerts
