@@ -1,104 +1,142 @@
-"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008).
+"""Communities of a weighted graph, found by raising its modularity.
 
-All nodes pick their best neighbouring community at once, one join and two aggregations per pass.
-When that stops raising modularity, the communities become the nodes of a smaller graph.
+First single nodes move, all at once, to the neighbouring community they fit best, as in the Louvain
+method (Blondel et al., 2008). Then whole communities merge in pairs, on an ever smaller graph.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
 from tallyhouse.operators.skew import repeated_join, with_group_totals
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
-# Simultaneous moves can undo each other. A pass that fails to gain is repeated with half as many
-# nodes moving, down to one in so many.
-_MAX_THINNING = 8
+# Far below any difference in link weight that matters, so it only breaks ties.
+_TIE_BREAK = 1e-6
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """The ``community`` of each ``node``, given each edge once as ``a``, ``b`` and ``weight``.
+def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+    """The ``degree`` and ``community`` of each ``node``.
 
-    The search ends once further moves promise less than ``min_gain`` in modularity. Labels travel
-    only along edges, so unconnected nodes never share a community.
+    ``edges`` is stored and has each edge once, as ``a``, ``b`` and ``weight``. Either phase ends
+    when a pass is worth less than ``min_gain`` in modularity. Labels travel only along edges, so
+    unconnected nodes never share a community.
     """
     links = both_directions(edges.select("a", "b", "weight"), ("a", "b"))
-    assignment = None
-    while True:
-        links, seen = materialize_and_measure(links, total=F.sum("weight"))
-        level, gain = _move_nodes(links, float(seen["total"] or 1), min_gain)
-        assignment = level if assignment is None else _relabel(assignment, "community", level)
-        if gain < min_gain:
-            return assignment
-        contracted = _relabel(_relabel(links, "a", level), "b", level)
-        links = contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-
-
-def _move_nodes(links: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
-    """The best grouping found from single nodes, and how much modularity it adds to them."""
-    strengths = materialize(links.groupBy("b").agg(F.sum("weight").alias("strength")))
+    # Every node starts with a neighbour drawn by weight. All draws use the same lot for a
+    # neighbour, so nodes with similar neighbours start together, which saves the first passes.
+    drawn = F.min_by("b", -F.log(_lot("b")) / F.col("weight"))
+    nodes, seen = materialize_and_measure(
+        links.groupBy(F.col("a").alias("node")).agg(
+            F.count("*").alias("degree"), F.sum("weight").alias("strength"), drawn.alias("community")
+        ),
+        total=F.sum("strength"),
+    )
+    total = float(seen["total"] or 1)
+    placed = _move_nodes(links, nodes, total, min_gain).select("node", "community", "volume")
+    assignment = placed.drop("volume")
+    for merges in _merge_communities(edges, placed, total, min_gain):
+        merged = assignment.join(merges.toDF("community", "merged", "volume"), "community", "left")
+        assignment = merged.select("node", F.coalesce("merged", "community").alias("community"))
+    return nodes.select("node", "degree").join(assignment, "node")
+
+
+def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, min_gain: float) -> DataFrame:
+    """The best grouping that the passes reach. Simultaneous moves can also make it worse."""
+    strengths = nodes.selectExpr("node AS b", "strength")
     # A weightless link to itself keeps a node's own community among its candidates.
     to_itself = strengths.withColumns({"a": F.col("b"), "weight": F.lit(0)})
-    neighbours = links.where("a != b").join(strengths, "b").unionByName(to_itself)
+    neighbours = materialize(links.join(strengths, "b").unionByName(to_itself))
 
-    labels = strengths.selectExpr("b AS a", "strength", "b AS community")
-    best, best_gain, thinning = None, 0.0, 1
+    labels, best, best_gain = nodes, None, None
     with repeated_join(neighbours, "a") as announce:
-        for attempt in count():
-            proposals, seen = materialize_and_measure(
-                _propose(labels, announce, total),
-                gain=F.coalesce(F.sum("fit"), F.lit(0.0)) / total,
-                promised=F.coalesce(F.expr("sum(proposed_fit - fit)"), F.lit(0.0)) * 2 / total,
+        while True:
+            placed, seen = materialize_and_measure(
+                _propose_moves(labels, announce, total),
+                gain=F.sum("fit") / total,
+                promised=F.expr("sum(proposed_fit - fit)") * 2 / total,
             )
-            if best is None or seen["gain"] > best_gain + 1e-9:
-                best, best_gain = proposals, seen["gain"]
-                if seen["promised"] < min_gain:
-                    break
-            elif thinning < _MAX_THINNING:
-                thinning *= 2
-            else:
-                break
-            moves = F.pmod(F.xxhash64("a", F.lit(attempt)), F.lit(thinning)) == 0
-            chosen = F.when(moves, F.col("proposed")).otherwise(F.col("community"))
-            labels = best.select("a", "strength", chosen.alias("community"))
-    return best.selectExpr("a AS node", "community"), best_gain
-
-
-def _propose(
+            if best is not None and seen["gain"] < best_gain + min_gain:
+                return placed if seen["gain"] > best_gain else best
+            if (seen["promised"] or 0) < min_gain:
+                return placed
+            best, best_gain = placed, seen["gain"]
+            labels = placed.withColumn("community", F.col("proposed"))
+
+
+def _propose_moves(
     labels: DataFrame, announce: Callable[[DataFrame], DataFrame], total: float
 ) -> DataFrame:
     """Each node's ``fit`` in its community, and the ``proposed`` one in which it fits best.
 
-    The fit is the node's link weight into a community beyond what chance would give it.
+    The fit is the node's link weight into a community beyond what chance would give it, and a
+    community's ``volume`` the strength of all its nodes.
     """
-    sized = with_group_totals(labels, "community", volume=F.sum("strength"), size=F.count("*"))
+    sized = with_group_totals(
+        labels.select("node", "strength", "community"), "community", volume=F.sum("strength")
+    )
     others = F.col("volume") - F.when(F.col("own"), F.col("strength")).otherwise(0)
-    option = F.struct("fit", "own", F.xxhash64("community").alias("lot"), "community", "size")
-    # Two single nodes that choose each other would just trade places, so only one of them moves.
-    waits = F.expr("now.size = 1 AND best.size = 1 AND best.lot < now.lot")
+    preference = F.col("fit") + _TIE_BREAK * F.when(F.col("own"), 1).otherwise(_lot("community"))
     return (
-        announce(sized.drop("strength"))
-        .groupBy("b", "strength", "community", "volume", "size")
+        announce(sized.selectExpr("node AS a", "community", "volume"))
+        .groupBy("b", "strength", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("max(a = b)").alias("own"))
         .withColumn("fit", F.col("weight") - F.col("strength") / total * others)
-        .groupBy(F.col("b").alias("a"), "strength")
-        .agg(F.max(F.when(F.col("own"), option)).alias("now"), F.max(option).alias("best"))
-        .select(
-            "a",
-            "strength",
-            "now.community",
-            "now.fit",
-            F.when(waits, F.col("now")).otherwise(F.col("best"))["community"].alias("proposed"),
-            F.col("best.fit").alias("proposed_fit"),
+        .groupBy(F.col("b").alias("node"), "strength")
+        .agg(
+            *(F.max_by(name, "own").alias(name) for name in ("community", "volume", "fit")),
+            F.max_by("community", preference).alias("proposed"),
+            F.max("fit").alias("proposed_fit"),
         )
     )
 
 
-def _relabel(df: DataFrame, column: str, level: DataFrame) -> DataFrame:
-    joined = df.join(level.toDF(column, "_community"), column)
-    return joined.withColumn(column, F.col("_community")).select(*df.columns)
+def _merge_communities(
+    edges: DataFrame, placed: DataFrame, total: float, min_gain: float
+) -> list[DataFrame]:
+    """Per pass, the communities that merge because each gains most from the other."""
+    links = edges.withColumns({"a_volume": F.lit(0), "b_volume": F.lit(0)})
+    gain = F.col("weight") - F.col("a_volume") / total * F.col("b_volume")
+    merges, passes = placed, []
+    while True:
+        links = materialize(_contract(links, merges))
+        wishes = links.withColumn("gain", gain + _TIE_BREAK * _lot("a", "b")).where(gain > 0)
+        mutual, seen = materialize_and_measure(
+            wishes.withColumn("node", F.explode(F.array("a", "b")))
+            .groupBy("node")
+            .agg(F.expr("max(struct(gain, a, b, a_volume + b_volume AS volume))").alias("link"))
+            .groupBy("link")
+            .count()
+            .where("count = 2")
+            .select("link.*"),
+            gain=F.sum("gain") * 2 / total,
+        )
+        merges = mutual.select(F.explode(F.array("a", "b")), "a", "volume")
+        passes.append(merges)
+        if (seen["gain"] or 0) < min_gain:
+            return passes
+
+
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The links between communities after ``merges``: old label, new label and new volume."""
+    for end in ("a", "b"):
+        links = links.join(merges.toDF(end, "merged", "volume"), end, "left")
+        label, volume = F.coalesce("merged", end), F.coalesce("volume", f"{end}_volume")
+        described = F.struct(label.alias("label"), volume.alias("volume"))
+        links = links.withColumn(f"{end}_end", described).drop("merged", "volume")
+    return (
+        links.where("a_end != b_end")
+        .groupBy(F.least("a_end", "b_end").alias("a"), F.greatest("a_end", "b_end").alias("b"))
+        .agg(F.sum("weight").alias("weight"))
+        .select("a.*", "b.*", "weight")
+        .toDF("a", "a_volume", "b", "b_volume", "weight")
+    )
+
+
+def _lot(*columns: str) -> Column:
+    """A number between 0 and 1 that looks random but depends on the columns alone."""
+    return (F.pmod(F.xxhash64(*columns), F.lit(2**40)) + 0.5) / 2**40

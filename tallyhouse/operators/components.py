@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
@@ -13,18 +13,16 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the component's nodes, the same for all of them.
 
-    ``edges`` has two columns of node ids. In each pass every node joins the neighbour, or itself,
-    with the smallest hash, and the graph is contracted accordingly (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). Fresh hashes shrink even a long chain by a constant factor,
-    so the passes are logarithmic in number and ever cheaper. Both sides of each join are stored
-    tables, which lets adaptive execution split the edges of a hub.
+    ``edges`` has two columns of node ids. In each pass every node points to its neighbour with the
+    smallest hash and joins the smaller of the next two nodes along the pointers, and the graph is
+    contracted accordingly (after the randomised contraction of Bögeholz, Brand and Todor, 2020).
+    A star collapses at once and a chain to a third, so the passes are logarithmic in number and
+    ever cheaper. Both sides of each join are stored, which lets adaptive execution split a hub.
     """
     merges = []
     edges, remaining = _simple_graph(edges)
     while remaining:
-        closed = both_directions(edges, ("a", "b")).withColumn("b", F.explode(F.array("a", "b")))
-        chosen = F.min_by("b", F.xxhash64("b", F.lit(len(merges))))
-        merge = materialize(closed.groupBy("a").agg(chosen).toDF("node", "joined"))
+        merge = materialize(_choose_merges(edges, seed=len(merges)))
         merges.append(merge)
         contracted = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         edges, remaining = _simple_graph(contracted.select("new_a", "new_b"))
@@ -72,6 +70,21 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     return degrees.join(triangles, "node", "left").fillna({"triangles": 0})
 
 
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """The node that each ``node`` has ``joined``; it lies at most two edges away."""
+
+    def lot(column: str) -> Column:
+        return F.xxhash64(column, F.lit(seed))
+
+    neighbours = both_directions(edges, ("a", "b")).toDF("node", "next")
+    pointers = materialize(
+        neighbours.groupBy("node").agg(F.min_by("next", lot("next")).alias("next"))
+    )
+    smaller = F.when(lot("next") <= lot("after"), F.col("next")).otherwise(F.col("after"))
+    two_steps = pointers.join(pointers.toDF("next", "after"), "next")
+    return two_steps.select("node", smaller.alias("joined"))
+
+
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store each edge between different nodes once, and count the edges."""
     ends = edges.columns

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_slot
-from tallyhouse.functions.names import Names, as_list
-from tallyhouse.operators.skew import join_salted
+from tallyhouse.functions.names import Names, aliased, as_list
+from tallyhouse.operators.skew import heavy_keys, join_salted
 from tallyhouse.sources.scratch import materialize
 
 
@@ -42,12 +42,23 @@ def sessionize(
 
     Gives ``session_number``, ``session_start``, ``session_end`` and ``hits``. ``distinct`` maps
     further result columns to the columns whose distinct non-null values they count.
+
+    An ordinary key is finished in one task. A heavy key has only its clock slots numbered there,
+    and its distinct values are counted by a distributed aggregation.
     """
-    visits = activity_spans(events, [key, *distinct.values()], timestamp, gap)
-    numbers = _numbered(_combined(visits, [key, "slot"]), key, gap)
-    numbered = visits.join(numbers.select(key, "slot", "session_number"), [key, "slot"])
-    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
-    return _combined(numbered, [key, "session_number"], *counts)
+    visits = materialize(activity_spans(events, [key, *distinct.values()], timestamp, gap))
+    heavy = F.broadcast(heavy_keys(visits, key))
+    session = [key, "session_number"]
+
+    ordinary = _numbered(visits.join(heavy, key, "left_anti"), key, gap)
+    set_sizes = {name: F.array_size(F.collect_set(of)).cast("long") for name, of in distinct.items()}
+
+    busy = visits.join(heavy, key, "left_semi")
+    slots = _numbered(_combined(busy, [key, "slot"]), key, gap).select(*session, "slot")
+    counts = {name: F.count_distinct(of) for name, of in distinct.items()}
+    return _combined(ordinary, session, *aliased(set_sizes)).unionByName(
+        _combined(busy.join(slots, [key, "slot"]), session, *aliased(counts))
+    )
 
 
 def transitions(

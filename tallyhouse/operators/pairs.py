@@ -49,7 +49,7 @@ def cooccurrences(
     a, b = F.col("a"), F.col("b")
     return (
         tiled.join(tiled.withColumnRenamed("a", "b").hint("merge"), tile)
-        .where((a[member] < b[member]) & (a["_own"] == b["_other"]))
+        .where((a["_own"] == b["_other"]) & (b["_own"] == a["_other"]) & (a[member] < b[member]))
         .select(*context, "a", "b")
     )
 

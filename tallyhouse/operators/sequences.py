@@ -1,7 +1,7 @@
 """Ordered computations per key that never sort a whole key in one task.
 
-Rows are windowed within time slices. What a slice needs from the past travels through one summary
-row per slice, so a key with a large share of all rows is spread over the calendar.
+The rows of a heavy key are windowed within time slices, and what a slice needs from the past
+travels through one summary row per slice. Every other key is a single slice.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import array_mean, last_elements
+from tallyhouse.functions.arrays import array_mean, concat_present, last_elements
 from tallyhouse.functions.names import Names, as_list
-from tallyhouse.operators.skew import with_earlier_slices
+from tallyhouse.operators.skew import slice_heavy_keys, with_earlier_slices
+from tallyhouse.sources.scratch import materialize
 
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
@@ -46,7 +47,7 @@ def running_stats(
     """
     in_slice = Window.partitionBy(*as_list(key), "_slice").orderBy(*order_by)
     latest = [F.lag(value, back).over(in_slice) for back in reversed(range(recent))]
-    local = df.withColumn("_slice", time_slice).withColumns(
+    local = slice_heavy_keys(materialize(df), key, time_slice).withColumns(
         {
             "_position": F.row_number().over(in_slice),
             "_total": F.sum(value).over(in_slice.rowsBetween(_START, _HERE)),
@@ -64,16 +65,17 @@ def running_stats(
     def carry(slices: WindowSpec) -> dict[str, Column]:
         earlier = slices.rowsBetween(_START, -1)
         return {
-            "_rows_before": F.coalesce(F.sum("rows").over(earlier), F.lit(0)),
-            "_total_before": F.coalesce(F.sum("total").over(earlier), F.lit(0)),
+            "_rows_before": F.sum("rows").over(earlier),
+            "_total_before": F.sum("total").over(earlier),
             "_max_before": F.max("max").over(earlier),
             "_tail_before": F.flatten(F.collect_list("tail").over(slices.rowsBetween(-recent, -1))),
         }
 
-    lately = last_elements(F.array_compact(F.concat("_tail_before", "_recent")), recent)
+    lately = F.array_compact(concat_present(F.col("_tail_before"), F.col("_recent")))
     return (
-        with_earlier_slices(local, key, "_slice", summary, carry)
-        .withColumn("_recent", lately)
+        with_earlier_slices(local, key, summary, carry)
+        .fillna({"_rows_before": 0, "_total_before": 0})
+        .withColumn("_recent", last_elements(lately, recent))
         .select(
             *df.columns,
             (F.col("_rows_before") + F.col("_position")).alias("position"),
@@ -94,10 +96,10 @@ def spells(
     """
     key = as_list(key)
     in_slice = Window.partitionBy(*key, "_slice").orderBy(*order_by)
-    same = (F.row_number().over(in_slice) > 1) & F.lag(value).over(in_slice).eqNullSafe(df[value])
+    same = F.lag(value).over(in_slice).eqNullSafe(F.col(value))
     pieces = (
-        df.withColumn("_slice", time_slice)
-        .withColumn("_opens", (~same).cast("int"))
+        slice_heavy_keys(materialize(df), key, time_slice)
+        .withColumn("_opens", ((F.row_number().over(in_slice) == 1) | ~same).cast("int"))
         .withColumn("_piece", F.sum("_opens").over(in_slice.rowsBetween(_START, _HERE)))
         .groupBy(*key, "_slice", "_piece", value)
         .agg(
@@ -105,6 +107,7 @@ def spells(
             F.max(order_by[0]).alias("last"),
             F.count("*").alias("rows"),
         )
+        .withColumn("_pieces", F.max("_piece").over(Window.partitionBy(*key, "_slice")))
     )
     summary = {
         "pieces": F.count("*"),
@@ -121,13 +124,13 @@ def spells(
         }
 
     return (
-        with_earlier_slices(pieces, key, "_slice", summary, carry)
-        .withColumn("spell", F.col("_offset") + F.col("_piece"))
+        with_earlier_slices(pieces, key, summary, carry)
+        .withColumn("spell", F.coalesce("_offset", F.lit(0)) + F.col("_piece"))
         .groupBy(*key, "spell", value)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("rows").alias("rows"),
-            (F.col("spell") == F.max("_spells")).alias("is_last"),
+            (F.col("spell") == F.max(F.coalesce("_spells", "_pieces"))).alias("is_last"),
         )
     )

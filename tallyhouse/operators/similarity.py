@@ -28,9 +28,8 @@ def similar_sets(
     candidates misses no such pair; candidates are then measured with sketches of bounded size.
     """
     links = memberships.select(F.col(set_id).alias("id"), F.col(element).alias("element"))
-    links = materialize(
-        with_group_totals(links.dropna().distinct(), "element", popularity=F.count("*"))
-    )
+    links = materialize(links.dropna().distinct())
+    links = materialize(with_group_totals(links, "element", popularity=F.count("*")))
     sketches = links.groupBy("id").agg(
         F.theta_sketch_agg(F.col("element").cast("string"), _SKETCH_BITS).alias("sketch")
     )

@@ -7,7 +7,6 @@ window. These operators cover those cases.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, aliased, as_list
+from tallyhouse.sources.scratch import cached, materialize_and_measure
 
+# A key with more rows than this is heavy.
 ROWS_PER_SALT = 200_000
 
 # The list of heavy keys is broadcast, so its length is fixed. A key that misses the list holds
@@ -28,9 +29,9 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -> DataFrame:
     """The keys with more than ``rows_per_salt`` rows, and into how many ``_salts`` to cut each."""
-    keys = as_list(keys)
+    keys, rows_per_salt = as_list(keys), rows_per_salt or ROWS_PER_SALT
     return (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
@@ -60,7 +61,7 @@ def join_salted(
     lookup: DataFrame,
     keys: Names,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the heavy keys of ``rows`` over many tasks.
 
@@ -73,56 +74,62 @@ def join_salted(
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, keys: Names, **totals: Column) -> DataFrame:
-    """Add aggregates of each non-null key's rows to them, without gathering the rows in a task."""
+def with_group_totals(stored: DataFrame, keys: Names, **totals: Column) -> DataFrame:
+    """Add aggregates of each non-null key's rows to them, without gathering a key in one task."""
     keys = as_list(keys)
-    return join_salted(rows, rows.groupBy(*keys).agg(*aliased(totals)), keys)
+    groups = stored.groupBy(*keys).agg(*aliased(totals))
+    return stored.join(groups, keys) if _fits_one_task(stored) else join_salted(stored, groups, keys)
 
 
 @contextmanager
-def repeated_join(
-    rows: DataFrame, keys: Names, rows_per_salt: int = ROWS_PER_SALT
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Prepare stored ``rows`` for the many inner joins of an iterative job.
+def repeated_join(stored: DataFrame, keys: Names) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare stored rows for the many inner joins of an iterative job.
 
     The rows are salted, partitioned, sorted and cached once. The function that this yields joins
     a lookup to them, and shuffles only the lookup.
     """
     keys = as_list(keys)
-    heavy = heavy_keys(rows, keys, rows_per_salt).persist()
-    skewed = not heavy.isEmpty()
-    on = [*keys, "_salt"] if skewed else keys
-    width = min(shuffle_width(rows), math.ceil((rows.count() + 1) / ROWS_PER_SALT) + 1)
-    scattered = _salted(rows, heavy, keys, one_salt(*rows.columns)) if skewed else rows
-    pinned = scattered.repartition(width, *on).sortWithinPartitions(*on).persist()
+    if _fits_one_task(stored):
+        yield lambda lookup: stored.join(lookup, keys)
+        return
+    heavy, seen = materialize_and_measure(heavy_keys(stored, keys), keys=F.count("*"))
+    on = [*keys, "_salt"] if seen["keys"] else keys
+
+    def prepared(df: DataFrame, salt: Column) -> DataFrame:
+        return _salted(df, heavy, keys, salt) if seen["keys"] else df
+
+    scattered = prepared(stored, one_salt(*stored.columns))
+    with cached(scattered.repartition(*on).sortWithinPartitions(*on)) as pinned:
+        yield lambda lookup: pinned.join(prepared(lookup, every_salt()), on).drop("_salt")
 
-    def join(lookup: DataFrame) -> DataFrame:
-        copied = _salted(lookup, heavy, keys, every_salt()) if skewed else lookup
-        return pinned.join(copied, on).drop("_salt")
 
-    try:
-        yield join
-    finally:
-        pinned.unpersist()
-        heavy.unpersist()
+def slice_heavy_keys(stored: DataFrame, key: Names, time_slice: Column) -> DataFrame:
+    """Add ``_slice``: ``time_slice`` for the rows of heavy keys, and null for all others."""
+    marked = with_salt_count(stored, heavy_keys(stored, key), key)
+    return marked.withColumn("_slice", F.when(F.col("_salts") > 1, time_slice)).drop("_salts")
 
 
 def with_earlier_slices(
-    rows: DataFrame,
+    sliced: DataFrame,
     key: Names,
-    time_slice: str,
     summary: Mapping[str, Column],
     carry: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
-    """Tell each time slice of a key what came before it, so a window can run slice by slice.
+    """Tell each ``_slice`` of a key what came before it, so a window can run slice by slice.
 
     ``summary`` reduces a slice to one row. ``carry`` receives the window over a key's summaries
-    in time order, whose size the calendar bounds, and names the columns to add to ``rows``.
+    in time order, whose size the calendar bounds, and names the columns to add. They are null for
+    the keys that are not sliced.
     """
-    on = [*as_list(key), time_slice]
-    in_order = Window.partitionBy(*as_list(key)).orderBy(time_slice)
-    carried = rows.groupBy(*on).agg(*aliased(summary)).select(*on, *aliased(carry(in_order)))
-    return rows.join(carried, on)
+    on = [*as_list(key), "_slice"]
+    in_order = Window.partitionBy(*as_list(key)).orderBy("_slice")
+    summaries = sliced.where("_slice IS NOT NULL").groupBy(*on).agg(*aliased(summary))
+    return sliced.join(summaries.select(*on, *aliased(carry(in_order))), on, "left")
+
+
+def _fits_one_task(stored: DataFrame) -> bool:
+    """Whether no key can be heavy. Counting stored rows reads only the files' footers."""
+    return stored.count() <= ROWS_PER_SALT
 
 
 def _salted(df: DataFrame, heavy: DataFrame, keys: list[str], salt: Column) -> DataFrame:

@@ -73,7 +73,10 @@ class SnapshotLoader:
     def load_range(self, start: date, end: date, emit_from: date | None = None) -> DataFrame:
         """Replace the snapshots from ``emit_from`` on with the activity since ``start``."""
         snapshots = self.backfill(start=start, end=end, emit_from=emit_from)
-        return self.table.replace_partitions(snapshots, day_range(emit_from or start, end))
+        days = day_range(emit_from or start, end)
+        if len(days) > 1:
+            snapshots = self.table.spec.regrouped(snapshots)
+        return self.table.replace_partitions(snapshots, days)
 
     def load_day(self, day: date, start: date) -> DataFrame:
         """Step from the day before, which is backfilled from ``start`` if it is not stored."""

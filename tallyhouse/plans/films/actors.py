@@ -33,7 +33,7 @@ def actors_cumulative_backfill(
     Any one year then answers questions about whole careers without a join or an aggregation.
     """
     snapshots = cumulative_dimension(read_credits(spark, data_dir), CAREER, first_year, last_year)
-    return Warehouse(spark, output_dir).table(ACTORS).replace(snapshots)
+    return Warehouse(spark, output_dir).table(ACTORS).replace(ACTORS.regrouped(snapshots))
 
 
 def actors_cumulative_year_step(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.learning import fit_probability
 from tallyhouse.plans.games.model import home_side_won, played_games, team_results
+from tallyhouse.sources.scratch import materialize
 
 # Each feature is a team's mean point margin over so many days before the game.
 FORM_DAYS = {"season_form": 200, "two_season_form": 565, "long_form": 1500}
@@ -26,7 +27,7 @@ def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("season"), F.max_by("opening_day", "season")
     ).first()
 
-    form = _team_form(games)
+    form = materialize(_team_form(games))
     matchups = games.withColumn("home_won", home_side_won())
     for side in ("home", "visitor"):
         named = form.select(
@@ -63,4 +64,5 @@ def _team_form(games: DataFrame) -> DataFrame:
         .agg(F.expr("sum(scored - conceded)").alias("margin"), F.count("*").alias("games"))
         .withColumn("day", F.unix_date("game_date_est"))
         .withColumns({name: mean_margin(days) for name, days in FORM_DAYS.items()})
+        .select("team_id", "game_date_est", *FORM_DAYS)
     )

@@ -69,16 +69,10 @@ def teammate_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group players into communities that played far more games together than chance suggests."""
     lines = appearances(spark, data_dir, "team_abbreviation")
-    teammates = materialize(_teammates(lines))
-    degrees = (
-        teammates.select(F.explode(F.array("a", "b")).alias("player_id"))
-        .groupBy("player_id")
-        .agg(F.count("*").alias("teammate_count"))
-    )
+    found = modularity_communities(materialize(_teammates(lines)))
     labelled = materialize(
         _players(lines)
-        .join(degrees, "player_id", "left")
-        .join(modularity_communities(teammates).toDF("player_id", "community"), "player_id", "left")
+        .join(found.toDF("player_id", "teammate_count", "community"), "player_id", "left")
         .fillna({"teammate_count": 0})
         .withColumn("community", F.coalesce("community", "player_id"))
     )

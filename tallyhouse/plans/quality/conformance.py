@@ -30,12 +30,10 @@ def web_events_conform(
     accepted, rejected = split_conforming(
         hits, DAILY_HITS.schema, DAILY_HITS.defaults, DAILY_HITS.required
     )
-    # Late hits scatter every day over many input files; rebalancing avoids as many small outputs.
-    by_day = accepted.hint("rebalance", DAILY_HITS.partition)
     warehouse = Warehouse(spark, output_dir)
     stored, _ = run_together(
         spark,
-        lambda: warehouse.table(DAILY_HITS).replace(by_day),
+        lambda: warehouse.table(DAILY_HITS).replace(DAILY_HITS.regrouped(accepted)),
         lambda: warehouse.table(QUARANTINE).replace(rejected),
     )
     return stored

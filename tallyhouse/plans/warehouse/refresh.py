@@ -27,6 +27,9 @@ from tallyhouse.sources.tables import TableSpec, Warehouse
 # Tables that must be built in order, each with the function that computes its rows.
 Chain = list[tuple[TableSpec, Callable[[], DataFrame]]]
 
+# The partition columns of the tables that hold a snapshot for each of many periods.
+SNAPSHOT_PERIODS = ("year", "date")
+
 
 def warehouse_full_refresh(
     spark: SparkSession,
@@ -62,7 +65,8 @@ def warehouse_full_refresh(
         for spec, rows in chain:
             table = warehouse.table(spec)
             if table.note("built_from") != built_from:
-                table.replace(rows(), notes={"built_from": built_from})
+                built = spec.regrouped(rows()) if spec.partition in SNAPSHOT_PERIODS else rows()
+                table.replace(built, notes={"built_from": built_from})
 
     run_together(spark, *(partial(build, chain) for chain in chains))
     return union_all(

@@ -31,9 +31,14 @@ class RawTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.file_name}")
 
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> DataFrame:
         """The Parquet files that appear anywhere under ``folder``, as a stream."""
-        return spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        reader = spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
         """Refuse files that differ from the declaration; a missing column would read as null."""

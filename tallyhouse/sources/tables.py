@@ -56,6 +56,13 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def regrouped(self, df: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, in pieces of even size.
+
+        Without this, a load of many partitions writes a small file for each from every task.
+        """
+        return df.hint("rebalance", self.partition)
+
 
 @dataclass(frozen=True)
 class Manifest:

@@ -6,7 +6,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.cumulative import merge_period_totals, period_totals, states_from_totals
@@ -39,8 +38,7 @@ def maintain_actor_history(
     def take(credits: DataFrame, batch_id: int) -> None:
         arrived = period_totals(credits, CAREER, last_year)
         totals.merge(arrived, batch_id, partial(merge_period_totals, model=CAREER))
-        touched = totals.table.read().where(F.col("batch") == batch_id)
-        states = states_from_totals(touched, CAREER, first_year, last_year)
+        states = states_from_totals(totals.added_by(batch_id), CAREER, first_year, last_year)
         named = states.withColumnRenamed("actor", "actor_name")
         history.add(scd2_backfill(named, HISTORY, last_year), batch_id)
 

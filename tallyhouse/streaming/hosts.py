@@ -23,7 +23,6 @@ from tallyhouse.plans.traffic.model import (
     VISITORS,
 )
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay
@@ -62,9 +61,8 @@ def maintain_distinct_hits(
     log = LiveLog(warehouse, DISTINCT_HITS)
 
     def take(deliveries: DataFrame, batch_id: int) -> None:
-        with cached(deliveries.distinct()) as hits:
-            new = log.unseen(hits, HIT_IDENTITY, batch_id, _days(hits))
-            log.add(new.hint("rebalance", "date"), batch_id)
+        new = log.unseen(deliveries.distinct(), deliveries.columns, batch_id, _days(deliveries))
+        log.add(DISTINCT_HITS.regrouped(new), batch_id)
 
     identified = web_events.select(*HIT_IDENTITY).withColumns(
         {
@@ -137,29 +135,24 @@ def maintain_host_arrays(
     visit = COUNTED_VISITS.schema.names
 
     def take(hits: DataFrame, batch_id: int) -> None:
-        with cached(hits.groupBy(*visit).count()) as arrived:
-            days = _days(arrived)
-            if not days:
-                return
-            through = max(*days, date.fromisoformat(arrays.table.note("through", str(date.min))))
-            visits = arrived.where("host_name IS NOT NULL")
-            by_users = visits.where("user_id IS NOT NULL").select(*visit)
-            new = counted.unseen(by_users, visit, batch_id, days)
-            increments = (
-                union_all([visits.drop("user_id"), new])
-                .groupBy("host_name", "date", month_of("date").alias("month_start"))
-                .agg(
-                    F.sum("count").alias(HOST_ARRAYS[HITS]),
-                    F.count("user_id").alias(HOST_ARRAYS[VISITORS]),
-                )
-            )
-            add = partial(patch_metric_arrays, model=HOST_METRICS, through=through, add=True)
-            months = F.col("month_start").isin(*{day.replace(day=1) for day in days})
-            run_together(
-                warehouse.spark,
-                lambda: arrays.merge(increments, batch_id, add, months, {"through": str(through)}),
-                lambda: counted.add(new.hint("rebalance", "date"), batch_id),
+        days = _days(hits)
+        if not days:
+            return
+        new = counted.unseen(hits.dropna().distinct(), visit, batch_id, days)
+        counted.add(COUNTED_VISITS.regrouped(new), batch_id)
+        on_hosts = hits.where("host_name IS NOT NULL").selectExpr("host_name", "date", "1 AS hit")
+        increments = (
+            union_all([on_hosts, counted.added_by(batch_id, days)])
+            .groupBy("host_name", "date", month_of("date").alias("month_start"))
+            .agg(
+                F.count("hit").alias(HOST_ARRAYS[HITS]),
+                F.count("user_id").alias(HOST_ARRAYS[VISITORS]),
             )
+        )
+        through = max(*days, date.fromisoformat(arrays.table.note("through", str(date.min))))
+        add = partial(patch_metric_arrays, model=HOST_METRICS, through=through, add=True)
+        months = F.col("month_start").isin(*{day.replace(day=1) for day in days})
+        arrays.merge(increments, batch_id, add, months, {"through": str(through)})
 
     dated = as_hits(web_events).withColumn("date", F.col("event_time").cast("date"))
     visits = dated.where("date IS NOT NULL").select(*visit)

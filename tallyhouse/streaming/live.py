@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Notes, Table, TableSpec, Warehouse
 
 # After so many batches, a keyed table is rewritten without its superseded rows.
@@ -58,6 +57,10 @@ class LiveLog:
             stamped = rows.withColumn("batch", F.lit(batch_id))
             self.table.append(stamped, {"batch": batch_id, **(notes or {})})
 
+    def added_by(self, batch_id: int, partitions: Iterable | None = None) -> DataFrame:
+        """The stored rows of the latest batch, also on a repeat that did not write them."""
+        return self.table.read(partitions).where(F.col("batch") == batch_id).drop("batch")
+
     def before(self, batch_id: int, partitions: Iterable | None = None) -> DataFrame:
         """The rows of earlier batches: the same on every attempt at this one."""
         return self.table.read(partitions).where(F.col("batch") < batch_id)
@@ -110,9 +113,8 @@ class LiveTable(LiveLog):
         stored = self.before(batch_id)
         if within is not None:
             stored = stored.where(within)
-        with cached(changes):
-            touched = stored.join(changes.select(*self.entity), self.entity, "left_semi")
-            self.add(combine(self._latest(touched).drop("batch"), changes), batch_id, notes)
+        touched = stored.join(changes.select(*self.entity), self.entity, "left_semi")
+        self.add(combine(self._latest(touched).drop("batch"), changes), batch_id, notes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.entity).orderBy(F.desc("batch"))

@@ -1,14 +1,17 @@
-"""Feed stored raw tables to a streaming job, to fill its tables before it goes live."""
+"""Feed stored raw tables to a streaming job, several batches in a row."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import RawTable
 from tallyhouse.sources.tables import Warehouse
@@ -22,26 +25,34 @@ def replay(
     sources: Sequence[RawTable],
     maintain: Callable[..., StreamingQuery],
     deliveries: int = DELIVERIES,
+    in_order: bool = False,
     **options: Any,
 ) -> None:
-    """Deliver every row of ``sources`` in several parts, running ``maintain`` after each.
+    """Run ``maintain(*streams, warehouse, **options)`` until it has every row of ``sources``.
 
-    ``maintain`` gets a stream per source, the warehouse and ``options``. It stops after each
-    delivery and resumes from its checkpoint, as a scheduled job does. Deliveries that an earlier
-    replay made are not made again, so a stopped replay can simply be repeated.
+    A table of many files is streamed where it lies. A table of too few files, or one that must
+    arrive ``in_order`` of delivery time, is first cut into parts. These arrive one by one, and the
+    job stops after each and resumes from its checkpoint, as a scheduled job does. Nothing is
+    delivered twice, so a stopped replay can simply be repeated.
     """
     spark = warehouse.spark
     inbox = Folder(spark, f"{warehouse.root}/live/inbox/{maintain.__name__}")
-    for source in sources:
+
+    def open_stream(source: RawTable) -> DataFrame:
         if not inbox.exists(f"{source.name}/waiting"):
             rows = source.read(spark, data_dir)
+            files = Folder(spark, data_dir).names(source.file_name)
+            if len(files) >= max(deliveries, 2) and not in_order:
+                per_batch = math.ceil(len(files) / deliveries)
+                return source.stream(spark, f"{data_dir}/{source.file_name}", per_batch)
             draft = inbox.draft_name(source.name)
             numbered = rows.withColumn("delivery", _delivery_number(rows, deliveries))
             numbered.write.parquet(f"{inbox.path}/{draft}", partitionBy="delivery")
             inbox.create(f"{source.name}/arrived")
             inbox.move(draft, f"{source.name}/waiting")
+        return source.stream(spark, f"{inbox.path}/{source.name}/arrived")
 
-    streams = [source.stream(spark, f"{inbox.path}/{source.name}/arrived") for source in sources]
+    streams = run_together(spark, *(partial(open_stream, source) for source in sources))
     waiting = {source.name: inbox.names(f"{source.name}/waiting") for source in sources}
     while True:
         for name, parts in waiting.items():
@@ -57,7 +68,7 @@ def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
     """Equal spans of ``loaded_at``. Without that column, rows arrive in no particular order."""
     if "loaded_at" in rows.columns:
         day = F.unix_date(F.col("loaded_at").cast("date"))
-        first, last = rows.agg(F.min(day).alias("first"), F.max(day).alias("last")).fillna(0).first()
+        first, last = (end or 0 for end in rows.agg(F.min(day), F.max(day)).first())
         number = F.floor((day - first) * deliveries / (last - first + 1))
     else:
         number = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
