@@ -27,12 +27,9 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFram
     unconnected nodes never share a community.
     """
     links = both_directions(edges.select("a", "b", "weight"), ("a", "b"))
-    # Every node starts with a neighbour drawn by weight. All draws use the same lot for a
-    # neighbour, so nodes with similar neighbours start together, which saves the first passes.
-    drawn = F.min_by("b", -F.log(_lot("b")) / F.col("weight"))
     nodes, seen = materialize_and_measure(
         links.groupBy(F.col("a").alias("node")).agg(
-            F.count("*").alias("degree"), F.sum("weight").alias("strength"), drawn.alias("community")
+            F.count("*").alias("degree"), F.sum("weight").alias("strength")
         ),
         total=F.sum("strength"),
     )
@@ -52,7 +49,8 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, min_gain: floa
     to_itself = strengths.withColumns({"a": F.col("b"), "weight": F.lit(0)})
     neighbours = materialize(links.join(strengths, "b").unionByName(to_itself))
 
-    labels, best, best_gain = nodes, None, None
+    labels = nodes.withColumn("community", F.col("node"))
+    best, best_gain = None, None
     with repeated_join(neighbours, "a") as announce:
         while True:
             placed, seen = materialize_and_measure(

@@ -136,7 +136,7 @@ def activity_maps(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """One row per entity with its map from category to dates in a range, such as one day."""
+    """One row per entity with its map from category to dates in a range."""
     entries = F.sort_array(F.collect_list(F.struct(model.category, "dates")))
     return (
         category_datelists(events, dimension, model, start, end)
@@ -145,6 +145,13 @@ def activity_maps(
     )
 
 
+def activity_map_daily(
+    events: DataFrame, dimension: DataFrame, model: ActivityMapModel, day: date
+) -> DataFrame:
+    """The maps of one ``date`` alone, for the entities that are active on it."""
+    return activity_maps(events, dimension, model, day, day).withColumn("date", F.lit(day))
+
+
 def activity_map_backfill(
     events: DataFrame,
     dimension: DataFrame,
@@ -177,7 +184,7 @@ def activity_map_step(
     previous: DataFrame, events: DataFrame, dimension: DataFrame, model: ActivityMapModel, day: date
 ) -> DataFrame:
     """The snapshot of ``day`` from the one before it and that day's events alone."""
-    today = activity_maps(events, dimension, model, day, day)
+    today = activity_map_daily(events, dimension, model, day)
     return merge_activity_maps(previous, today, model).withColumn("date", F.lit(day))
 
 

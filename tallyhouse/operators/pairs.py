@@ -22,7 +22,7 @@ BLOCK_SIZE = 500
 
 
 def cooccurrences(
-    members: DataFrame, context: Names, member: str, block_size: int = BLOCK_SIZE
+    members: DataFrame, context: Names, member: str, block_size: int | None = None
 ) -> DataFrame:
     """Each two members of a context, once, as structs ``a`` and ``b`` with the smaller in ``a``.
 
@@ -33,8 +33,9 @@ def cooccurrences(
     context = as_list(context)
     tile = [*context, "_low", "_high"]
     row = F.struct(*other_columns(members, context), "_own", "_other")
+    large = heavy_keys(members, context, block_size or BLOCK_SIZE)
     tiled = (
-        with_salt_count(members, heavy_keys(members, context, block_size), context)
+        with_salt_count(members, large, context)
         .withColumn("_own", one_salt(member))
         .withColumn("_other", every_salt())
         .select(

@@ -34,10 +34,11 @@ def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -
     keys, rows_per_salt = as_list(keys), rows_per_salt or ROWS_PER_SALT
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > rows_per_salt)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HEAVY_KEYS)
+        .select(*keys, F.ceil(F.col("_rows") / rows_per_salt).cast("int").alias("_salts"))
     )
 
 

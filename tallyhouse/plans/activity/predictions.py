@@ -60,22 +60,29 @@ def user_activity_segments(
         .withColumn("pattern", mask_flags(F.col("mask"), days)),
         patterns=F.count("*"),
     )
-    if seen["patterns"] > 1:
-        learner = KMeans(k=segments, weightCol="users", predictionCol="segment", seed=1, maxIter=60)
-        points = patterns.withColumn("features", array_to_vector("pattern"))
-        assigned = learner.setTol(5e-3).fit(points).transform(points)
-    else:
-        assigned = patterns.withColumn("segment", F.lit(0))
-
+    active_days = F.bit_count("mask").alias("active_days")
+    if seen["patterns"] < 2:
+        return users.select("user_id", active_days, F.expr("0 AS segment"), F.expr("0D AS distance"))
+
+    # Random distinct points always give k centres, which the default seeding does not promise.
+    learner = KMeans(
+        k=min(segments, seen["patterns"]),
+        initMode="random",
+        seed=1,
+        maxIter=60,
+        tol=0.01,
+        weightCol="users",
+        predictionCol="segment",
+    )
+    points = patterns.withColumn("features", array_to_vector("pattern"))
+    assigned = learner.fit(points).transform(points)
     day_means = (F.expr(f"sum(pattern[{day}] * users) / sum(users)") for day in range(days))
     means = assigned.groupBy("segment").agg(F.array(*day_means).alias("mean"))
     gaps = F.zip_with("pattern", "mean", lambda own, mean: (own - mean) * (own - mean))
     described = assigned.join(F.broadcast(means), "segment").select(
         "mask", "segment", F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b).alias("distance")
     )
-    return users.join(described, "mask").select(
-        "user_id", F.bit_count("mask").alias("active_days"), "segment", "distance"
-    )
+    return users.join(described, "mask").select("user_id", active_days, "segment", "distance")
 
 
 def _as_seen_on(lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -56,6 +56,13 @@ class Folder:
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that is removed again when the application ends."""
+        name = self.draft_name(prefix)
+        self.create(name)
+        self._fs.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
     def move(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):

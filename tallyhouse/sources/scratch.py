@@ -13,6 +13,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources.files import Folder
+
+# The folder of intermediate results that each application has made under each shared root.
+_STEP_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -35,9 +40,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return a scan of the files.
 
     Unlike ``checkpoint()``, the scan prunes columns and reports its true size, so size estimates
-    do not compound from one iteration of a loop to the next.
+    do not compound from one iteration of a loop to the next. The files last until the application
+    ends.
     """
-    path = new_folder(df.sparkSession, "step")
+    path = f"{_steps_folder(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,3 +63,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _steps_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_root(spark))
+    if owner not in _STEP_FOLDERS:
+        _STEP_FOLDERS[owner] = Folder(spark, f"{owner[1]}/tallyhouse").create_temporary("steps")
+    return _STEP_FOLDERS[owner]

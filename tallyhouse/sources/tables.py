@@ -94,12 +94,12 @@ class Table:
         self.spec = spec
         self._data = Folder(spark, f"{root}/{spec.name}/data")
         self._versions = Folder(spark, f"{root}/{spec.name}/versions")
+        self._known_version = 0
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The given or the latest version; version 0 is the table before its first load."""
         if version is None:
-            names = self._versions.names()
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = self._latest_version()
         if version == 0:
             return Manifest()
         return Manifest(**json.loads(self._versions.read_text(_manifest_name(version))))
@@ -181,6 +181,14 @@ class Table:
         }
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so after one listing it is enough to look for the next."""
+        if not self._known_version and (names := self._versions.names()):
+            self._known_version = int(names[-1].removesuffix(".json"))
+        while self._versions.exists(_manifest_name(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
+
     def _publish(self, load: StagedLoad, manifest: Manifest) -> DataFrame:
         spec = self.spec
         scope = [spec.partition] if spec.partition else []

@@ -22,7 +22,7 @@ from tallyhouse.streaming.replay import DELIVERIES, replay
 TICK = timedelta(minutes=5)
 HOUR_TICKS = timedelta(hours=1) // TICK
 DAY_TICKS = timedelta(days=1) // TICK
-# A silence is noticed at most a day after the last hit and is judged by the day before that hit.
+# Nothing older can influence an alert that is still to be raised.
 KEPT_TICKS = 2 * DAY_TICKS + 2 * HOUR_TICKS
 
 PROMPT_WITHIN = timedelta(hours=1)
@@ -67,11 +67,13 @@ def traffic_alerts(ticks: DataFrame, now: int) -> DataFrame:
         _alert("silence", tick + patience + 1, F.lit(0), day * patience / DAY_TICKS),
     )
     day_before_hour = hits_in_last(HOUR_TICKS + DAY_TICKS) - hits_in_last(HOUR_TICKS)
+    # A host's first day is too short a baseline, so it needs hits on the day before that too.
+    established = hits_in_last(HOUR_TICKS + 2 * DAY_TICKS) > hits_in_last(HOUR_TICKS + DAY_TICKS)
     return (
         ticks.withColumns(
             {
                 "hour": hits_in_last(HOUR_TICKS),
-                "usual_hour": day_before_hour / 24,
+                "usual_hour": F.when(established, day_before_hour / 24),
                 "day": hits_in_last(DAY_TICKS),
             }
         )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.names import union_all
-from tallyhouse.operators.facts import build_fact
+from tallyhouse.operators.facts import build_fact, keep_greatest
 from tallyhouse.plans.games.model import FACT_GRAIN, GAME_FACTS, fact_columns
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -35,9 +35,10 @@ def maintain_game_facts(
     facts, columns = LiveTable(warehouse, LIVE_FACTS), fact_columns()
 
     def take(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where("is_header IS NULL").selectExpr(*game_details.columns)
         run_together(
             warehouse.spark,
-            lambda: lines.add(batch.where("is_header IS NULL"), batch_id),
+            lambda: lines.add(keep_greatest(arrived, FACT_GRAIN), batch_id),
             lambda: headers.add(batch.where("is_header"), batch_id),
         )
         mentioned = batch.select("game_id").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.functions.dates import month_of, time_slot
+from tallyhouse.functions.dates import month_of, time_slot, within_days
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.metric_arrays import month_length, patch_metric_arrays
 from tallyhouse.plans.activity.model import as_hits
@@ -108,9 +108,10 @@ def maintain_hourly_traffic(
         counts = hits.groupBy(F.col("host").alias("host_name"), "hour_start").agg(
             *(F.count_if(condition).alias(name) for name, condition in counted.items())
         )
+        oldest = batch.agg(F.min("event_time").cast("date")).first()[0]
         run_together(
             warehouse.spark,
-            lambda: hourly.merge(counts, batch_id, combine),
+            lambda: hourly.merge(counts, batch_id, combine, within_days("hour_start", oldest, None)),
             lambda: too_late.add(hits.where(is_late), batch_id),
         )
 

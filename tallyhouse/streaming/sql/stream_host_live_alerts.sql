@@ -13,12 +13,13 @@ rates AS (
         sum(hits) OVER (clock RANGE 11 PRECEDING) AS last_hour,
         sum(hits) OVER (clock RANGE 287 PRECEDING) AS last_day,
         sum(hits) OVER (clock RANGE BETWEEN 299 PRECEDING AND 12 PRECEDING) / 24 AS usual_hour,
+        count(*) OVER (clock RANGE BETWEEN 587 PRECEDING AND 300 PRECEDING) > 0 AS established,
         coalesce(lead(tick) OVER clock, (SELECT max(tick) FROM deliveries)) AS quiet_until
     FROM ticks
     WINDOW clock AS (PARTITION BY host ORDER BY tick)
 ),
 judged AS (
-    SELECT *, (last_hour >= 30 AND last_hour > 6 * usual_hour) IS TRUE AS spiking,
+    SELECT *, (established AND last_hour >= 30 AND last_hour > 6 * usual_hour) IS TRUE AS spiking,
         greatest(ceil(60 * 288 / last_day), 12)::BIGINT AS patience
     FROM rates
 ),
