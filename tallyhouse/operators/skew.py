@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, aliased, as_list
-from tallyhouse.sources.scratch import cached, materialize_and_measure
+from tallyhouse.sources.scratch import materialize_and_measure
 
 # A key with more rows than this is heavy.
 ROWS_PER_SALT = 200_000
@@ -87,7 +87,7 @@ def repeated_join(stored: DataFrame, keys: Names) -> Iterator[Callable[[DataFram
     """Prepare stored rows for the many inner joins of an iterative job.
 
     The rows are salted, partitioned, sorted and cached once. The function that this yields joins
-    a lookup to them, and shuffles only the lookup.
+    a lookup to them, and shuffles only the lookup. Lost blocks are redone from the stored rows.
     """
     keys = as_list(keys)
     if _fits_one_task(stored):
@@ -100,8 +100,11 @@ def repeated_join(stored: DataFrame, keys: Names) -> Iterator[Callable[[DataFram
         return _salted(df, heavy, keys, salt) if seen["keys"] else df
 
     scattered = prepared(stored, one_salt(*stored.columns))
-    with cached(scattered.repartition(*on).sortWithinPartitions(*on)) as pinned:
+    pinned = scattered.repartition(*on).sortWithinPartitions(*on).persist()
+    try:
         yield lambda lookup: pinned.join(prepared(lookup, every_salt()), on).drop("_salt")
+    finally:
+        pinned.unpersist()
 
 
 def slice_heavy_keys(stored: DataFrame, key: Names, time_slice: Column) -> DataFrame:

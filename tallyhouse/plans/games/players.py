@@ -11,6 +11,7 @@ from tallyhouse.operators.history import HistoryLayout, scd2_backfill, scd2_incr
 from tallyhouse.operators.sequences import previous_period, rank_descending, running_stats, spells
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, FACT_GRAIN, dated_lines
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
 GAME_ORDER = ("game_date", "game_id")
@@ -122,5 +123,5 @@ def player_season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("scoring_ratio", F.try_divide("points_per_game", "previous_points_per_game"))
     )
-    ranked = rank_descending(seasons, "season", "total_points", "season_rank")
+    ranked = rank_descending(materialize(seasons), "season", "total_points", "season_rank")
     return ranked.select(*seasons.columns, "season_rank")

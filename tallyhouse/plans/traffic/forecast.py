@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +20,9 @@ HISTORY_DAYS = 28
 # The model learns from the forecasts it would have made so many days earlier.
 TRAINING_LAGS = (7, 14)
 
+MEAN_DAYS = {"three_days": 3, "one_week": 7, "two_weeks": 14, "four_weeks": HISTORY_DAYS}
+FEATURES = (*MEAN_DAYS, "median", "same_weekday")
+
 
 def host_traffic_forecast(spark: SparkSession, data_dir: str, as_of: date = MONTH_END) -> DataFrame:
     """Forecast the next seven days for each host with a hit in the month up to ``as_of``.
@@ -36,47 +38,35 @@ def host_traffic_forecast(spark: SparkSession, data_dir: str, as_of: date = MONT
         .groupBy("host_name")
         .agg(by_age.alias("hits_by_age"))
     )
-    features = _features()
-    examples = _forecast_rows(hosts, TRAINING_LAGS).withColumns(features).where("four_weeks > 0")
+    had_hits = F.exists(F.map_keys("hits_by_age"), lambda age: age >= F.col("lag"))
+    cutoffs = hosts.withColumn("lag", F.explode(F.lit(list(TRAINING_LAGS)))).where(had_hits)
     # Larger hosts have larger errors. The weights keep a few of them from deciding the fit.
     weight = 1 / F.pow(F.col("four_weeks") + 1, 1.5)
-    forecast = fit_quantity(examples, list(features), "actual_hits", weight, F.col("two_weeks"))
+    forecast = fit_quantity(_examples(cutoffs), FEATURES, "actual_hits", weight, F.col("two_weeks"))
     this_month = F.exists(F.map_keys("hits_by_age"), lambda age: age.between(0, as_of.day - 1))
-    return (
-        _forecast_rows(hosts.where(this_month), [0])
-        .withColumns(features)
-        .select(
-            "host_name",
-            F.date_add(F.lit(as_of), "ahead").alias("date"),
-            "actual_hits",
-            F.get("history", 7 - F.col("ahead")).alias("last_week_hits"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_hits"),
-        )
+    return _examples(hosts.where(this_month).withColumn("lag", F.lit(0))).select(
+        "host_name",
+        F.date_add(F.lit(as_of), "ahead").alias("date"),
+        "actual_hits",
+        F.get("history", 7 - F.col("ahead")).alias("last_week_hits"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_hits"),
     )
 
 
-def _forecast_rows(hosts: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """Per host, cut-off and day ``ahead``: the ``history``, newest first, and ``actual_hits``."""
+def _examples(cutoffs: DataFrame) -> DataFrame:
+    """Per host, cut-off ``lag`` days ago and day ``ahead``: the features and the ``actual_hits``."""
 
     def hits_at(age: Column) -> Column:
         return F.coalesce(F.try_element_at("hits_by_age", F.col("lag") + age), F.lit(0))
 
+    newest_first = F.transform(F.sequence(F.lit(0), F.lit(HISTORY_DAYS - 1)), hits_at)
+    means = {name: array_mean(F.slice("history", 1, days)) for name, days in MEAN_DAYS.items()}
+    fortnight = F.sort_array(F.slice("history", 1, 14))
+    weekdays = [F.get("history", age - F.col("ahead")) for age in range(7, HISTORY_DAYS + 1, 7)]
     return (
-        hosts.withColumn("lag", F.explode(F.lit(list(lags))))
-        .withColumn("history", F.transform(F.sequence(F.lit(0), F.lit(HISTORY_DAYS - 1)), hits_at))
+        cutoffs.withColumn("history", newest_first)
+        .withColumns({**means, "median": array_mean(F.slice(fortnight, 7, 2))})
         .withColumn("ahead", each_between(F.lit(1), F.lit(FORECAST_DAYS)))
+        .withColumn("same_weekday", sum(weekdays) / len(weekdays))
         .withColumn("actual_hits", hits_at(-F.col("ahead")))
     )
-
-
-def _features() -> dict[str, Column]:
-    fortnight = F.sort_array(F.slice("history", 1, 14))
-    weekdays = [F.get("history", age - F.col("ahead")) for age in range(7, HISTORY_DAYS + 1, 7)]
-    return {
-        "three_days": array_mean(F.slice("history", 1, 3)),
-        "one_week": array_mean(F.slice("history", 1, 7)),
-        "two_weeks": array_mean(fortnight),
-        "four_weeks": array_mean(F.col("history")),
-        "median": array_mean(F.slice(fortnight, 7, 2)),
-        "same_weekday": array_mean(F.array(*weekdays)),
-    }

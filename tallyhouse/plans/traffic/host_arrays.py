@@ -60,12 +60,13 @@ def host_metric_array_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_hits_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date | None = None
 ) -> DataFrame:
     """Recount the host days with hits delivered after their day, and report each correction.
 
     A visitor may have both punctual and late hits, so such days are counted anew and not added
-    to. A missing table is first built as the daily loads would have left it, without late hits.
+    to. A scheduled repair passes ``first_day`` to look back only as far as hits can be late. A
+    missing table is first built as the daily loads would have left it, without late hits.
     """
     hits = read_hits(spark, data_dir)
     last_day = latest_day(hits)
@@ -74,7 +75,7 @@ def late_hits_repair(
     if not table.exists():
         table.replace(metric_array_backfill(hits.where(~is_late), HOST_METRICS, None, last_day))
 
-    recounted = daily_metrics(hits, HOST_METRICS.with_metrics(has_late=F.max(is_late)))
+    recounted = daily_metrics(hits, HOST_METRICS.with_metrics(has_late=F.max(is_late)), first_day)
     corrections, seen = materialize_and_measure(
         recounted.where("has_late").withColumn("month_start", month_of("date")),
         months=F.collect_set("month_start"),

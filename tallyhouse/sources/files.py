@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,15 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def short_lived(self) -> Iterator[str]:
+        """Yield a new, unique path to write to, and remove what was written there afterwards."""
+        name = self.draft_name("short-lived")
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):

@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import aliased
 from tallyhouse.sources.files import Folder
 
 # The folder of intermediate results that each application has made under each shared root.
@@ -43,26 +45,30 @@ def materialize(df: DataFrame) -> DataFrame:
     do not compound from one iteration of a loop to the next. The files last until the application
     ends.
     """
-    path = f"{_steps_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, f"{_steps_folder(df.sparkSession)}/{uuid.uuid4().hex}")
 
 
 def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and compute the aggregates ``measures`` in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    return materialize(df.observe(observation, *aliased(measures))), observation.get
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for a few uses. Its lineage stays, so lost blocks are redone."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def temporary(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like ``materialize_and_measure``, for applications that never end: the files go on exit.
+
+    The measures always include the number of ``rows``.
+    """
+    observation = Observation()
+    observed = df.observe(observation, *aliased({"rows": F.count("*"), **measures}))
+    with Folder(df.sparkSession, _steps_folder(df.sparkSession)).short_lived() as path:
+        yield _store(observed, path), observation.get
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _steps_folder(spark: SparkSession) -> str:

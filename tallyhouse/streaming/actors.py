@@ -42,7 +42,7 @@ def maintain_actor_history(
         named = states.withColumnRenamed("actor", "actor_name")
         history.add(scd2_backfill(named, HISTORY, last_year), batch_id)
 
-    credits = actor_films.withColumnRenamed("film_year", "year")
+    credits = actor_films.selectExpr("actorid", "film_year AS year", "actor", "rating")
     return start_batches(credits, warehouse, LIVE_HISTORY.name, take, every)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay
@@ -96,10 +96,11 @@ def maintain_alerts(
         if batch_id <= recent.note("batch", -1):
             return
         before = recent.note("now", 0)
-        counts = batch.unionByName(recent.read()).groupBy("host_name", "tick")
-        with cached(counts.agg(F.sum("hits").alias("hits"))) as seen:
-            now = max(seen.agg(F.max("tick")).first()[0] or 0, before)
-            ticks = seen.where("hits > 0")
+        together = batch.unionByName(recent.read()).groupBy("host_name", "tick")
+        counts = together.agg(F.sum("hits").alias("hits"))
+        with temporary(counts, latest=F.max("tick")) as (stored, seen):
+            now = max(seen["latest"] or 0, before)
+            ticks = stored.where("hits > 0")
             due = traffic_alerts(ticks, now).where(F.col("tick") >= before)
             alerts.add(alerts.unseen(due, ALERTS.key, batch_id), batch_id)
             kept = ticks.where(F.col("tick") >= now - KEPT_TICKS)

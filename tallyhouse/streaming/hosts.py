@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.functions.dates import month_of, time_slot, within_days
+from tallyhouse.functions.dates import month_of, time_slot
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.metric_arrays import month_length, patch_metric_arrays
 from tallyhouse.plans.activity.model import as_hits
@@ -23,6 +23,7 @@ from tallyhouse.plans.traffic.model import (
     VISITORS,
 )
 from tallyhouse.sources.raw import WEB_EVENTS
+from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay
@@ -61,8 +62,9 @@ def maintain_distinct_hits(
     log = LiveLog(warehouse, DISTINCT_HITS)
 
     def take(deliveries: DataFrame, batch_id: int) -> None:
-        new = log.unseen(deliveries.distinct(), deliveries.columns, batch_id, _days(deliveries))
-        log.add(DISTINCT_HITS.regrouped(new), batch_id)
+        with temporary(deliveries.distinct(), days=F.collect_set("date")) as (hits, seen):
+            new = log.unseen(hits, HIT_IDENTITY, batch_id, partitions=[*seen["days"], None])
+            log.add(DISTINCT_HITS.regrouped(new), batch_id)
 
     identified = web_events.select(*HIT_IDENTITY).withColumns(
         {
@@ -108,10 +110,9 @@ def maintain_hourly_traffic(
         counts = hits.groupBy(F.col("host").alias("host_name"), "hour_start").agg(
             *(F.count_if(condition).alias(name) for name, condition in counted.items())
         )
-        oldest = batch.agg(F.min("event_time").cast("date")).first()[0]
         run_together(
             warehouse.spark,
-            lambda: hourly.merge(counts, batch_id, combine, within_days("hour_start", oldest, None)),
+            lambda: hourly.merge(counts, batch_id, combine, dated_by="hour_start"),
             lambda: too_late.add(hits.where(is_late), batch_id),
         )
 
@@ -136,28 +137,28 @@ def maintain_host_arrays(
     visit = COUNTED_VISITS.schema.names
 
     def take(hits: DataFrame, batch_id: int) -> None:
-        days = _days(hits)
-        if not days:
-            return
-        new = counted.unseen(hits.dropna().distinct(), visit, batch_id, days)
+        with temporary(hits.groupBy(*visit).count(), days=F.collect_set("date")) as (visits, seen):
+            if seen["rows"]:
+                add_visits(visits.where("host_name IS NOT NULL"), seen["days"], batch_id)
+
+    def add_visits(visits: DataFrame, days: list[date], batch_id: int) -> None:
+        new = counted.unseen(visits.select(*visit).dropna(), visit, batch_id, days)
         counted.add(COUNTED_VISITS.regrouped(new), batch_id)
-        on_hosts = hits.where("host_name IS NOT NULL").selectExpr("host_name", "date", "1 AS hit")
         increments = (
-            union_all([on_hosts, counted.added_by(batch_id, days)])
+            union_all([visits.drop("user_id"), counted.added_by(batch_id, days)])
             .groupBy("host_name", "date", month_of("date").alias("month_start"))
             .agg(
-                F.count("hit").alias(HOST_ARRAYS[HITS]),
+                F.sum("count").alias(HOST_ARRAYS[HITS]),
                 F.count("user_id").alias(HOST_ARRAYS[VISITORS]),
             )
         )
         through = max(*days, date.fromisoformat(arrays.table.note("through", str(date.min))))
         add = partial(patch_metric_arrays, model=HOST_METRICS, through=through, add=True)
-        months = F.col("month_start").isin(*{day.replace(day=1) for day in days})
-        arrays.merge(increments, batch_id, add, months, {"through": str(through)})
+        arrays.merge(increments, batch_id, add, "month_start", {"through": str(through)})
 
     dated = as_hits(web_events).withColumn("date", F.col("event_time").cast("date"))
-    visits = dated.where("date IS NOT NULL").select(*visit)
-    return start_batches(visits, warehouse, LIVE_HOST_ARRAYS.name, take, every)
+    usable = dated.where("date IS NOT NULL").select(*visit)
+    return start_batches(usable, warehouse, LIVE_HOST_ARRAYS.name, take, every)
 
 
 def read_host_arrays(warehouse: Warehouse) -> DataFrame:
@@ -179,8 +180,3 @@ def stream_host_metric_arrays(
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, [WEB_EVENTS], maintain_host_arrays, deliveries)
     return read_host_arrays(warehouse)
-
-
-def _days(rows: DataFrame) -> list[date | None]:
-    """The dates that a batch has rows for, which name the partitions to look at."""
-    return [row.date for row in rows.select("date").distinct().collect()]

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import within_days
+from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import Notes, Table, TableSpec, Warehouse
 
 # After so many batches, a keyed table is rewritten without its superseded rows.
@@ -70,13 +72,13 @@ class LiveLog:
     ) -> DataFrame:
         """The rows whose ``key`` no earlier batch brought. Nulls equal each other.
 
-        The stored rows are first narrowed to the batch's keys, so that Spark can broadcast a small
-        batch instead of shuffling the table.
+        The stored rows are first narrowed by a hash of the key, so that Spark can broadcast a few
+        bytes per row of a small batch instead of shuffling the table.
         """
-        keyed = rows.withColumn("_key", F.struct(*key))
-        stored = self.before(batch_id, partitions).select(F.struct(*key).alias("_key"))
-        repeated = stored.join(keyed, "_key", "left_semi")
-        return keyed.join(repeated, "_key", "left_anti").drop("_key")
+        hashed, whole = F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key")
+        stored = self.before(batch_id, partitions).select(hashed, whole)
+        suspects = stored.join(rows.select(hashed), "_hash", "left_semi")
+        return rows.select("*", whole).join(suspects, "_key", "left_anti").drop("_key")
 
 
 class LiveTable(LiveLog):
@@ -103,18 +105,21 @@ class LiveTable(LiveLog):
         changes: DataFrame,
         batch_id: int,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        within: Column | None = None,
+        dated_by: str | None = None,
         notes: Notes | None = None,
     ) -> None:
         """Replace the entities in ``changes`` by ``combine(their stored rows, changes)``.
 
-        ``within`` is a condition on the entity that all changes meet; it lets the scan skip files.
+        ``dated_by`` names a time column of the entity. Files that are older in it than all changes
+        are skipped.
         """
-        stored = self.before(batch_id)
-        if within is not None:
-            stored = stored.where(within)
-        touched = stored.join(changes.select(*self.entity), self.entity, "left_semi")
-        self.add(combine(self._latest(touched).drop("batch"), changes), batch_id, notes)
+        measures = {"oldest": F.min(dated_by).cast("date")} if dated_by else {}
+        with temporary(changes, **measures) as (arrived, seen):
+            stored = self.before(batch_id)
+            if dated_by:
+                stored = stored.where(within_days(dated_by, seen["oldest"], None))
+            touched = stored.join(arrived, self.entity, "left_semi")
+            self.add(combine(self._latest(touched).drop("batch"), arrived), batch_id, notes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.entity).orderBy(F.desc("batch"))

@@ -54,7 +54,7 @@ def maintain_datelists(
     def take(hits: DataFrame, batch_id: int) -> None:
         table.merge(datelists(hits, USER_DAYS), batch_id, partial(merge_datelists, model=USER_DAYS))
 
-    return start_batches(as_user_hits(web_events), warehouse, DATELISTS.name, take, every)
+    return start_batches(_hits(web_events), warehouse, DATELISTS.name, take, every)
 
 
 def stream_user_datelist(
@@ -77,7 +77,7 @@ def maintain_browser_maps(
         arrived = activity_maps(hits, devices, BROWSER_DAYS)
         table.merge(arrived, batch_id, partial(merge_activity_maps, model=BROWSER_DAYS))
 
-    return start_batches(as_user_hits(web_events), warehouse, BROWSER_MAPS.name, take, every)
+    return start_batches(_hits(web_events, "device_id"), warehouse, BROWSER_MAPS.name, take, every)
 
 
 def stream_user_devices(
@@ -116,7 +116,7 @@ def maintain_masks(
         )
         table.merge(arrived, batch_id, combine)
 
-    return start_batches(as_user_hits(web_events), warehouse, MASKS.name, take, every)
+    return start_batches(_hits(web_events), warehouse, MASKS.name, take, every)
 
 
 def stream_user_bitmask(
@@ -147,7 +147,7 @@ def maintain_sessions(
         spans = activity_spans(hits, "user_id", "event_time", SESSION_GAP)
         table.merge(spans.drop("slot"), batch_id, combine)
 
-    return start_batches(as_user_hits(web_events), warehouse, SESSIONS.name, take, every)
+    return start_batches(_hits(web_events), warehouse, SESSIONS.name, take, every)
 
 
 def stream_user_sessions(
@@ -157,3 +157,8 @@ def stream_user_sessions(
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, [WEB_EVENTS], maintain_sessions, deliveries)
     return LiveTable(warehouse, SESSIONS, entity=["user_id"]).read()
+
+
+def _hits(web_events: DataFrame, *more: str) -> DataFrame:
+    """Only the columns needed. A selection inside a batch would not reach the stream's scan."""
+    return as_user_hits(web_events).select("user_id", "event_time", *more)
