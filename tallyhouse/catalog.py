@@ -12,7 +12,7 @@ from tallyhouse.plans import activity, films, games, graph, quality, traffic, wa
 
 Job = Callable[..., DataFrame]
 
-SUBJECTS = (warehouse, films, games, graph, activity, traffic, quality, streaming)
+SUBJECTS = (films, games, graph, activity, traffic, quality, warehouse, streaming)
 
 
 def jobs() -> dict[str, Job]:

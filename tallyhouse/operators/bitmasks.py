@@ -32,7 +32,9 @@ def activity_calendar(
     )
 
 
-def activity_mask(dates: Column, as_of: date, days: int = 31, include_today: bool = False) -> Column:
+def activity_mask(
+    dates: Column, as_of: date, days: int = 31, include_today: bool = False
+) -> Column:
     """The mask of the ``days`` dates ending on ``as_of``.
 
     ``include_today`` moves every date one place to the right to make room for ``as_of`` itself.

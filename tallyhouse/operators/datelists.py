@@ -175,7 +175,7 @@ def merge_activity_maps(
 ) -> DataFrame:
     """The union of two sets of activity maps, entity by entity and category by category."""
     old, new = F.col("_stored"), F.col("_arrived")
-    both = F.map_zip_with(old, new, lambda _, first, second: model.kept(sorted_union(first, second)))
+    both = F.map_zip_with(old, new, lambda _, had, adds: model.kept(sorted_union(had, adds)))
     paired = _side_by_side(stored, arrived, model.key, model.activity)
     return paired.select(model.key, F.coalesce(both, old, new).alias(model.activity))
 

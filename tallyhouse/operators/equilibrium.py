@@ -54,9 +54,8 @@ def membership_pagerank(
         start = members.where("diagonal > 0").withColumns(
             {"estimate": F.lit(0.0), "residual": F.lit(teleport)}
         )
-        solved = _solve(
-            start, with_neighbour_sum, damping, error=F.max(F.abs("residual")) / teleport / tolerance
-        )
+        error = F.max(F.abs("residual")) / teleport / tolerance
+        solved = _solve(start, with_neighbour_sum, damping, error)
     linked = solved.select(member, "diagonal", F.expr("estimate * diagonal"))
     alone = members.where("diagonal = 0").select(member, "diagonal", F.lit(teleport))
     return linked.union(alone).toDF(member, "total_weight", "score")

@@ -51,7 +51,7 @@ def sessionize(
     session = [key, "session_number"]
 
     ordinary = _numbered(visits.join(heavy, key, "left_anti"), key, gap)
-    set_sizes = {name: F.array_size(F.collect_set(of)).cast("long") for name, of in distinct.items()}
+    set_sizes = {name: F.size(F.collect_set(of)).cast("long") for name, of in distinct.items()}
 
     busy = visits.join(heavy, key, "left_semi")
     slots = _numbered(_combined(busy, [key, "slot"]), key, gap).select(*session, "slot")

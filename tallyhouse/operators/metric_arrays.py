@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import each_between, month_of, within_days
-from tallyhouse.functions.names import Names, as_list
+from tallyhouse.functions.names import Names, aliased, as_list
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def metric_array_backfill(
 def metric_array_step(
     previous: DataFrame, events: DataFrame, model: MetricModel, days: Sequence[date]
 ) -> DataFrame:
-    """The new rows of the months that ``days`` fall in, from the stored rows and those days' events.
+    """The new rows of the months of ``days``, from the stored rows and those days' events alone.
 
     Each of the days is set to its new value, 0 when idle, and all other days stay. Rows of other
     months and metrics are not returned.
@@ -135,7 +135,7 @@ def patch_metric_arrays(
 
 
 def month_length(through: Column) -> Column:
-    """The days from ``month_start`` to the end of its month, or to ``through`` if that is earlier."""
+    """How many days the month of ``month_start`` has, up to ``through`` at most."""
     return F.dayofmonth(F.least(F.last_day("month_start"), through))
 
 
@@ -181,13 +181,14 @@ def metric_arrays_to_series(arrays: DataFrame, model: MetricModel, through: date
     first_busy = F.array_position(F.transform(model.arrays[0], lambda value: value != 0), True)
     first = F.when(F.row_number().over(by_month) == 1, first_busy.cast("int")).otherwise(1)
     next_start = F.coalesce(F.lead("month_start").over(by_month), F.date_add(F.lit(through), 1))
+    values = {name: F.ifnull(F.try_element_at(name, "_day"), F.lit(0)) for name in model.arrays}
     return (
         arrays.withColumns({"_first": first, "_last": F.datediff(next_start, "month_start")})
         .withColumn("_day", each_between(F.greatest("_first", F.lit(1)), F.col("_last")))
         .select(
             model.key,
             F.date_add("month_start", F.col("_day") - 1).alias("date"),
-            *(F.ifnull(F.try_element_at(name, "_day"), F.lit(0)).alias(name) for name in model.arrays),
+            *aliased(values),
         )
     )
 
@@ -195,7 +196,8 @@ def metric_arrays_to_series(arrays: DataFrame, model: MetricModel, through: date
 def _by_month(daily: DataFrame, model: MetricModel) -> DataFrame:
     """One row per stored row, with ``_days``, a map from day of month to its values."""
     if model.layout == "long":
-        daily = daily.unpivot([model.key, "date"], list(model.metrics), "metric_name", "metric_array")
+        day_key = [model.key, "date"]
+        daily = daily.unpivot(day_key, list(model.metrics), "metric_name", "metric_array")
     entry = F.struct(F.dayofmonth("date"), F.struct(*model.arrays))
     return (
         daily.withColumn("month_start", month_of("date"))

@@ -80,6 +80,44 @@ def orphans(df: DataFrame, column: str, target: DataFrame, target_column: str) -
     return counted.join(known, column, "left_anti")
 
 
+def unmatched_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """One row: the ``checked_rows`` of ``df``, and the ``unmatched_rows`` that ``other`` lacks.
+
+    Columns are matched by position. Equal rows are counted together before the shuffle.
+    """
+    names = [f"_{place}" for place in range(len(df.columns))]
+    return (
+        df.toDF(*names)
+        .withColumn("_checked", F.lit(True))
+        .union(other.withColumn("_checked", F.lit(False)))
+        .groupBy(*names)
+        .agg(F.count_if("_checked").alias("_rows"), F.bool_and("_checked").alias("_unmatched"))
+        .selectExpr(
+            "coalesce(sum(_rows), 0) AS checked_rows",
+            "coalesce(sum(_rows) FILTER (WHERE _unmatched), 0) AS unmatched_rows",
+        )
+    )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column its rows and nulls, and for text the blank and padded values, in one scan."""
+
+    def profile(name: str, data_type: str) -> Column:
+        trimmed = F.trim(name)
+        blank, padded = trimmed == "", (trimmed != "") & (trimmed != F.col(name))
+        is_text, absent = data_type == "string", F.lit(None).cast("long")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            (F.count_if(blank) if is_text else absent).alias("blank_count"),
+            (F.count_if(padded) if is_text else absent).alias("padded_count"),
+        )
+
+    profiles = F.array(*(profile(*column) for column in df.dtypes))
+    return df.agg(profiles.alias("_profiles")).select(F.inline("_profiles"))
+
+
 def conform(
     df: DataFrame,
     schema: StructType,

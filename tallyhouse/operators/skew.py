@@ -79,7 +79,9 @@ def with_group_totals(stored: DataFrame, keys: Names, **totals: Column) -> DataF
     """Add aggregates of each non-null key's rows to them, without gathering a key in one task."""
     keys = as_list(keys)
     groups = stored.groupBy(*keys).agg(*aliased(totals))
-    return stored.join(groups, keys) if _fits_one_task(stored) else join_salted(stored, groups, keys)
+    if _fits_one_task(stored):
+        return stored.join(groups, keys)
+    return join_salted(stored, groups, keys)
 
 
 @contextmanager

@@ -62,7 +62,8 @@ def user_activity_segments(
     )
     active_days = F.bit_count("mask").alias("active_days")
     if seen["patterns"] < 2:
-        return users.select("user_id", active_days, F.expr("0 AS segment"), F.expr("0D AS distance"))
+        alike = {"segment": F.lit(0), "distance": F.lit(0.0)}
+        return users.select("user_id", active_days).withColumns(alike)
 
     # Random distinct points always give k centres, which the default seeding does not promise.
     learner = KMeans(

@@ -10,7 +10,8 @@ users AS (
     GROUP BY user_id
 ),
 offsets AS (
-    SELECT *, unnest(range(((SELECT max(day) FROM active) - cohort_week) // 7 + 1))::INT AS week_offset
+    SELECT *, unnest(range(((SELECT max(day) FROM active) - cohort_week) // 7 + 1))::INT
+        AS week_offset
     FROM users
 )
 SELECT cohort_week, week_offset, count(*) AS cohort_size,

@@ -17,7 +17,8 @@ labels(user_id, label) USING KEY (user_id) AS (
     GROUP BY other
 ),
 clusters AS (
-    SELECT label, count(DISTINCT user_id) AS cluster_users, count(DISTINCT device_id) AS cluster_devices
+    SELECT label, count(DISTINCT user_id) AS cluster_users,
+        count(DISTINCT device_id) AS cluster_devices
     FROM labels JOIN used USING (user_id)
     GROUP BY label
 )

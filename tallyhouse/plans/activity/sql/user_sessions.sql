@@ -7,7 +7,8 @@ WITH marked AS (
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, (count_if(opens) OVER (PARTITION BY user_id ORDER BY event_time))::INT AS session_number
+    SELECT *, (count_if(opens) OVER (PARTITION BY user_id ORDER BY event_time))::INT
+        AS session_number
     FROM marked
 )
 SELECT user_id, session_number, min(event_time) AS session_start, max(event_time) AS session_end,

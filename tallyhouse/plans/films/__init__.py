@@ -14,6 +14,7 @@ from tallyhouse.plans.films.credits import actor_films_upsert, costar_edges
 from tallyhouse.plans.films.history import (
     actor_change_streaks,
     actors_history_backfill,
+    actors_history_change_feed,
     actors_history_increment,
     actors_history_restatement,
     credits_point_in_time,
@@ -29,6 +30,7 @@ __all__ = [
     "actors_cumulative_backfill",
     "actors_cumulative_year_step",
     "actors_history_backfill",
+    "actors_history_change_feed",
     "actors_history_increment",
     "actors_history_restatement",
     "costar_edges",

@@ -61,6 +61,20 @@ def actors_history_increment(
     return table.replace_partitions(advanced, [year])
 
 
+def actors_history_change_feed(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, year: int = NEXT_YEAR
+) -> DataFrame:
+    """List only the intervals that adding ``year`` extends, closes or opens.
+
+    A copy of the history elsewhere stays current by upserting these rows.
+    """
+    credits = read_credits(spark, data_dir)
+    history = actor_history(credits, first_year, year - 1)
+    states = actor_states(credits, year, year)
+    advanced = scd2_increment(history, states, HISTORY, year, restamp=False, keep_missing=False)
+    return advanced.where(F.col(HISTORY.stamp) == year)
+
+
 def actors_history_restatement(
     spark: SparkSession,
     data_dir: str,

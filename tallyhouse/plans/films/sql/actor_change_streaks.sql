@@ -26,5 +26,6 @@ compared AS (
             AS change_indicator
     FROM states s LEFT JOIN states p ON p.actorid = s.actorid AND p.year = s.year - 1
 )
-SELECT *, (sum(change_indicator) OVER (PARTITION BY actorid ORDER BY year))::BIGINT AS streak_identifier
+SELECT *, (sum(change_indicator) OVER (PARTITION BY actorid ORDER BY year))::BIGINT
+    AS streak_identifier
 FROM compared

@@ -27,7 +27,8 @@ names AS (
 )
 SELECT coalesce(name, '-') AS actor, actorid,
     list({'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid}
-        ORDER BY film_year, film NULLS FIRST, votes NULLS FIRST, rating NULLS FIRST, filmid) AS films,
+        ORDER BY film_year, film NULLS FIRST, votes NULLS FIRST, rating NULLS FIRST, filmid)
+            AS films,
     year, quality_class, is_active
 FROM states JOIN credits USING (actorid) LEFT JOIN names USING (actorid)
 WHERE film_year <= year

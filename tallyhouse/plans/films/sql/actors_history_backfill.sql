@@ -21,7 +21,8 @@ states AS (
 ),
 islands AS (
     SELECT *,
-        year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY year) AS island
+        year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY year)
+            AS island
     FROM states
 ),
 history AS (

@@ -16,7 +16,11 @@ from tallyhouse.plans.games.players import (
     players_cumulative_seasons,
 )
 from tallyhouse.plans.games.star import game_star_schema_load
-from tallyhouse.plans.games.teams import team_season_standings, team_strength_ratings
+from tallyhouse.plans.games.teams import (
+    team_result_streaks,
+    team_season_standings,
+    team_strength_ratings,
+)
 
 __all__ = [
     "box_score_reconciliation",
@@ -31,6 +35,7 @@ __all__ = [
     "player_season_over_season",
     "player_team_history",
     "players_cumulative_seasons",
+    "team_result_streaks",
     "team_season_standings",
     "team_strength_ratings",
 ]

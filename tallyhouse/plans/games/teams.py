@@ -1,12 +1,13 @@
-"""Teams by season: standings, and ratings that allow for the strength of opponents."""
+"""Teams by season: standings, streaks, and ratings that allow for the strength of opponents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import week_of
 from tallyhouse.operators.equilibrium import opponent_adjusted_ratings
-from tallyhouse.operators.sequences import previous_period
+from tallyhouse.operators.sequences import previous_period, spells
 from tallyhouse.plans.games.model import played_games, team_results
 
 
@@ -28,13 +29,25 @@ def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each team's winning and losing streaks within each season."""
+    results = _results_against_others(spark, data_dir)
+    key, order = ["team_id", "season"], ["game_date_est", "game_id"]
+    streaks = spells(results.select(*key, *order, "won"), key, week_of(order[0]), order, "won")
+    return streaks.toDF(*key, "streak", "won", "start_date", "end_date", "num_games", "ends_season")
+
+
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each team per season by its point margins plus the ratings of its opponents.
 
     Two imagined draws against a team rated 100 keep short seasons modest and the average at 100.
     """
-    games = played_games(spark, data_dir).where("home_team_id != visitor_team_id")
-    results = team_results(games).withColumn("margin", F.col("scored") - F.col("conceded"))
+    margin = F.col("scored") - F.col("conceded")
+    results = _results_against_others(spark, data_dir).withColumn("margin", margin)
     return opponent_adjusted_ratings(
         results, "team_id", "opponent_id", "margin", within=["season"], prior=100, prior_games=2
     )
+
+
+def _results_against_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    return team_results(played_games(spark, data_dir).where("home_team_id != visitor_team_id"))

@@ -54,7 +54,7 @@ def host_traffic_forecast(spark: SparkSession, data_dir: str, as_of: date = MONT
 
 
 def _examples(cutoffs: DataFrame) -> DataFrame:
-    """Per host, cut-off ``lag`` days ago and day ``ahead``: the features and the ``actual_hits``."""
+    """Per host, cut-off ``lag`` days ago and day ``ahead``: the features and ``actual_hits``."""
 
     def hits_at(age: Column) -> Column:
         return F.coalesce(F.try_element_at("hits_by_age", F.col("lag") + age), F.lit(0))

@@ -16,7 +16,8 @@ positions AS (
     FROM months
 ),
 dense AS (
-    SELECT host_name, month_start, date, coalesce(hits, 0) AS hits, coalesce(visitors, 0) AS visitors
+    SELECT host_name, month_start, date, coalesce(hits, 0) AS hits,
+        coalesce(visitors, 0) AS visitors
     FROM positions LEFT JOIN daily USING (host_name, date)
 )
 SELECT host_name, month_start, 'site_hits' AS metric_name_hits,

@@ -16,11 +16,13 @@ positions AS (
     FROM months
 ),
 dense AS (
-    SELECT host_name, month_start, date, coalesce(hits, 0) AS hits, coalesce(visitors, 0) AS visitors
+    SELECT host_name, month_start, date, coalesce(hits, 0) AS hits,
+        coalesce(visitors, 0) AS visitors
     FROM positions LEFT JOIN daily USING (host_name, date)
 ),
 sums AS (
-    SELECT month_start, date, count(*) AS hosts, unnest(['site_hits', 'unique_visitors']) AS metric_name,
+    SELECT month_start, date, count(*) AS hosts,
+        unnest(['site_hits', 'unique_visitors']) AS metric_name,
         unnest([sum(hits), sum(visitors)])::BIGINT AS total
     FROM dense
     GROUP BY month_start, date

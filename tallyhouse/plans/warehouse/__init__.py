@@ -1,5 +1,6 @@
-"""The whole warehouse in one run."""
+"""The whole warehouse in one run, and checks across its tables."""
 
+from tallyhouse.plans.warehouse.consistency import warehouse_consistency_report
 from tallyhouse.plans.warehouse.refresh import warehouse_full_refresh
 
-__all__ = ["warehouse_full_refresh"]
+__all__ = ["warehouse_consistency_report", "warehouse_full_refresh"]

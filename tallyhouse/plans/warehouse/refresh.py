@@ -24,6 +24,19 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import DEVICES, RAW_TABLES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
+TABLES = (
+    films.ACTORS,
+    films.ACTORS_HISTORY,
+    games.GAME_FACTS,
+    graph.VERTICES,
+    graph.EDGES,
+    activity.USERS_CUMULATED,
+    activity.HOSTS_CUMULATED,
+    activity.USER_DEVICES_CUMULATED,
+    traffic.ARRAY_METRICS,
+    traffic.HOST_ARRAY_METRICS,
+)
+
 # Tables that must be built in order, each with the function that computes its rows.
 Chain = list[tuple[TableSpec, Callable[[], DataFrame]]]
 
@@ -73,11 +86,16 @@ def warehouse_full_refresh(
         warehouse.table(spec)
         .read()
         .agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
-        for chain in chains
-        for spec, _ in chain
+        for spec in TABLES
     )
 
 
+def create_views(warehouse: Warehouse) -> None:
+    """Make the current version of each table available to ``spark.sql`` under its name."""
+    for spec in TABLES:
+        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+
+
 def _film_tables(warehouse: Warehouse, data_dir: str, first_year: int, last_year: int) -> Chain:
     def actors() -> DataFrame:
         credits = films.read_credits(warehouse.spark, data_dir)

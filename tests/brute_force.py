@@ -120,7 +120,7 @@ def host_visitors_approx(result: pd.DataFrame, data_dir: str) -> dict:
         HITS
         + """SELECT level, name AS host_name, date_trunc('month', day)::DATE AS month_start,
             count(*) AS hits, count(DISTINCT user_id) AS visitors
-        FROM (SELECT unnest(['host', 'all']) AS level, unnest([host_name, '*']) AS name, user_id, day
+        FROM (SELECT unnest(['host', 'all']) AS level, unnest([host_name, '*']) AS name, *
             FROM hits WHERE host_name IS NOT NULL)
         GROUP BY ALL""",
         data_dir,

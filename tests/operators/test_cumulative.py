@@ -30,7 +30,8 @@ def test_the_spine_runs_from_the_later_of_start_and_debut(spark):
 
 def test_collected_items_keep_repeats_and_those_before_the_start(spark):
     values = [("a", "A", 2001, 1.0), ("a", "A", 2001, None), *[("a", "A", 1990, 5.0)] * 2]
-    collected = cumulative_collect(frame(spark, COLUMNS, values), "id", "year", ["score"], 2000, 2001)
+    facts = frame(spark, COLUMNS, values)
+    collected = cumulative_collect(facts, "id", "year", ["score"], 2000, 2001)
     assert rows(collected, "year", "items.score", "last_active") == [
         (2000, [5.0, 5.0], 1990),
         (2001, [5.0, 5.0, None, 1.0], 2001),

@@ -26,7 +26,7 @@ NEW_YEARS_EVE = date(2022, 12, 31)
 
 @pytest.fixture
 def events(spark):
-    usable = [("u", 1, at(1)), ("u", 1, at(2)), ("u", 1, at(2, 23)), ("u", 1, at(4)), ("u", 2, at(4))]
+    usable = [("u", 1, time) for time in (at(1), at(2), at(2, 23), at(4))] + [("u", 2, at(4))]
     unusable = [(None, 1, at(3)), ("u", 1, None), ("v", 1, at(9))]
     return frame(spark, "user string, device int, time timestamp_ntz", usable + unusable)
 

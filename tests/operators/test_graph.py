@@ -1,5 +1,6 @@
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import union_all
@@ -65,7 +66,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 def test_routes_along_a_ring_are_shortest_and_prefer_the_smaller_neighbour(spark):
     ring = [(member % 10, link) for link in range(10) for member in (link, link + 1)]
     members = spark.range(11).selectExpr("id", "int(id IN (3, 6)) AS games")
-    routes = hops_from_leader(members, frame(spark, "id bigint, link int", ring), "id", "link", "games")
+    links = frame(spark, "id bigint, link int", ring)
+    routes = hops_from_leader(members, links, "id", "link", "games")
     by_member = {member: tuple(route) for member, *route in rows(routes)}
     assert [by_member[member] for member in (3, 6, 8, 9, 10)] == [
         (3, 0, None),
@@ -102,6 +104,7 @@ def test_similar_sets_at_the_threshold_and_beyond_the_sketch_size(spark):
         "big too": range(11_000, 31_000),
     }
     values = [(name, element) for name, elements in sets.items() for element in elements]
-    found = rows(similar_sets(frame(spark, "name string, element int", values), "name", "element", 0.2))
-    assert [pair[:4] for pair in found] == [("big", "big too", 20_000, 20_000), ("part", "whole", 3, 15)]
-    assert abs(found[0][4] - 1 / 3) < 0.03 and found[1][4] == 0.2
+    memberships = frame(spark, "name string, element int", values)
+    estimated, exact = rows(similar_sets(memberships, "name", "element", 0.2))
+    assert estimated == ("big", "big too", 20_000, 20_000, pytest.approx(1 / 3, abs=0.03))
+    assert exact == ("part", "whole", 3, 15, 0.2)

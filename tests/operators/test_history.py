@@ -21,7 +21,8 @@ HISTORY = "id string, state string, start_date int, end_date int, current_year i
 def test_nulls_and_gaps_start_new_intervals(spark):
     years = [(1, "A"), (2, None), (3, None), (4, "A"), (6, "A"), (7, "A"), (8, "A")]
     snapshots = frame(spark, SNAPSHOT, [("x", *year) for year in years])
-    streaks = rows(change_streaks(snapshots, LAYOUT), "year", "change_indicator", "streak_identifier")
+    marked = change_streaks(snapshots, LAYOUT)
+    streaks = rows(marked, "year", "change_indicator", "streak_identifier")
     assert streaks == [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 1, 2), (6, 1, 3), (7, 0, 3), (8, 0, 3)]
     assert rows(scd2_backfill(snapshots, LAYOUT, as_of=7), "start_date", "end_date", "state") == [
         (1, 1, "A"),

@@ -28,7 +28,8 @@ def test_a_session_that_never_pauses_spans_days(spark):
 def test_transitions_cross_the_hour_and_count_copies_once(spark):
     times = {"a": at(1, 9, 30), "b": at(1, 9, 30), "c": at(1, 10), "d": at(1, 10, 30, 1)}
     events = frame(spark, EVENTS, [("u", time, page) for page, time in times.items()] * 2)
-    assert rows(transitions(events, "user", "time", "page", GAP)) == [("u", "a", "b"), ("u", "b", "c")]
+    moves = transitions(events, "user", "time", "page", GAP)
+    assert rows(moves) == [("u", "a", "b"), ("u", "b", "c")]
 
 
 def test_funnel_steps_count_only_in_order(spark):
@@ -70,4 +71,5 @@ def test_spells_continue_across_slices(series):
 
 def test_ranks_from_the_histogram_equal_a_ranking_window(series):
     expected = series.withColumn("rank", F.expr("rank() OVER (PARTITION BY key ORDER BY -value)"))
-    assert rows(rank_descending(series, "key", "value", "rank"), *expected.columns) == rows(expected)
+    ranked = rank_descending(series, "key", "value", "rank")
+    assert rows(ranked, *expected.columns) == rows(expected)

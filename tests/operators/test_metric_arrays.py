@@ -19,6 +19,7 @@ from tests.support import at, frame, jan, rows
 
 MODEL = MetricModel("user", "time", {"hits": "count(*)"})
 EVENTS = "user string, time timestamp_ntz"
+LEAP_WINTER = st.datetimes(datetime(2023, 12, 1), datetime(2024, 3, 9))
 
 
 @pytest.fixture
@@ -59,12 +60,7 @@ def test_steps_equal_the_backfill(events, options, days):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True)
-@given(
-    st.lists(
-        st.tuples(st.sampled_from("uvw"), st.datetimes(datetime(2023, 12, 1), datetime(2024, 3, 9))),
-        min_size=30,
-    )
-)
+@given(st.lists(st.tuples(st.sampled_from("uvw"), LEAP_WINTER), min_size=30))
 def test_arrays_summed_and_unfolded_equal_a_daily_count(spark, hits):
     arrays = metric_array_backfill(frame(spark, EVENTS, hits), MODEL, None, date(2024, 3, 9))
     summed = sum_metric_arrays(arrays, "month_start", "metric_array")

@@ -77,10 +77,6 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    return _tuples(run_sql(sql, data_dir))
-
-
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any order; doubles may differ by 1e-9."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

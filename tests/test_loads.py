@@ -16,7 +16,8 @@ from tallyhouse.plans.games.facts import SAME_DAY_REPEATS, UNREADABLE_MINUTES
 from tallyhouse.plans.graph.model import EDGES, VERTICES
 from tallyhouse.plans.quality.conformance import QUARANTINE
 from tallyhouse.plans.traffic.model import ARRAY_METRICS, HOST_ARRAY_METRICS
-from tallyhouse.plans.warehouse import warehouse_full_refresh
+from tallyhouse.plans.warehouse import warehouse_consistency_report, warehouse_full_refresh
+from tallyhouse.plans.warehouse.refresh import create_views
 from tallyhouse.sources.raw import SchemaMismatch
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import stream_host_metric_arrays
@@ -174,6 +175,19 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_tables(
     assert [table.manifest().version for table in tables] == [2, 2, 2]
 
 
+def test_the_consistency_report_notices_a_table_that_has_drifted(spark, awkward, warehouse):
+    warehouse_full_refresh(spark, awkward, warehouse.root, first_year=2019)
+    history = warehouse.table(ACTORS_HISTORY)
+    history.replace(history.read().where("actorid != 'e'"))
+    report = warehouse_consistency_report(spark, awkward, warehouse.root)
+    findings = rows(report.where("unmatched_rows > 0"), "check_name", "unmatched_rows")
+    assert findings == [("actor_years_in_history", 2), ("edge_ends_in_vertices", 3)]
+
+    create_views(warehouse)
+    lost = "SELECT actorid FROM actors EXCEPT SELECT actorid FROM actors_history_scd"
+    assert rows(spark.sql(lost)) == [("e",)]
+
+
 def test_a_refresh_refuses_inputs_with_another_schema(spark, warehouse, tmp_path):
     data_dir = write_raw(tmp_path / "raw")
     teams = pq.read_table(f"{data_dir}/teams.parquet")

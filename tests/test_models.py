@@ -53,7 +53,8 @@ def test_results_from_its_own_day_on_do_not_move_a_game_prediction(spark, tmp_pa
     day = min(game["game_date_est"] for game in games if game["game_date_est"] > date(2023, 1, 1))
     upset = {"pts_home": 0, "pts_away": 200, "home_team_wins": 0}
     altered = [
-        game | upset if game["game_date_est"] >= day and game["pts_home"] else game for game in games
+        game | upset if game["game_date_est"] >= day and game["pts_home"] else game
+        for game in games
     ]
     so_far = {game["game_id"] for game in games if game["game_date_est"] <= day}
 
