@@ -9,7 +9,7 @@ from datetime import date
 from typing import get_args, get_type_hints
 
 from tallyhouse.catalog import Job, jobs
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 
 _HELP = {
     "data_dir": "folder with the raw Parquet tables",

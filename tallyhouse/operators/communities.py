@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
 from tallyhouse.operators.skew import repeated_join, with_group_totals
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 
 # Far below any difference in link weight that matters, so it only breaks ties.
 _TIE_BREAK = 1e-6

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
 from tallyhouse.operators.skew import shuffle_width
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

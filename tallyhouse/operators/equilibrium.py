@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import Names
 from tallyhouse.operators.memberships import group_exchange
 from tallyhouse.operators.skew import repeated_join
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 
 _MAX_PASSES = 2_000
 

@@ -114,7 +114,12 @@ def encode_properties(df: DataFrame) -> DataFrame:
     return df.withColumn("properties", F.to_json("properties", {"ignoreNullFields": "false"}))
 
 
+def typed_properties(df: DataFrame, columns: str) -> DataFrame:
+    """Turn JSON properties back into a struct of ``columns``; those a row lacks are null."""
+    return df.withColumn("properties", F.from_json("properties", columns))
+
+
 def decode_properties(df: DataFrame, columns: str) -> DataFrame:
-    """Replace JSON properties by the declared ``columns``; those a row lacks are null."""
-    parsed = F.inline(F.array(F.from_json("properties", columns)))
-    return df.select("*", parsed).drop("properties")
+    """Like ``typed_properties``, with a column for each. Every object is parsed only once."""
+    spread = F.inline(F.array("properties"))
+    return typed_properties(df, columns).select("*", spread).drop("properties")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_slot
 from tallyhouse.functions.names import Names, aliased, as_list
 from tallyhouse.operators.skew import heavy_keys, join_salted
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 
 def activity_spans(events: DataFrame, key: Names, timestamp: str, gap: timedelta) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure
 
 
 def fit_probability(

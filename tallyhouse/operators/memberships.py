@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, as_list
 from tallyhouse.operators.skew import repeated_join, with_group_totals
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure
 
 
 @contextmanager

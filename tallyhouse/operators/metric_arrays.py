@@ -92,8 +92,7 @@ def metric_array_step(
     stored = _stored_rows(previous, model, days)
     loaded = F.lit(sorted(days))
     # Entities first seen now are padded as far as the month's stored arrays reach.
-    stored_through = F.date_add("month_start", F.array_size(model.arrays[0]) - 1)
-    through = F.greatest(F.lit(max(days)), stored.agg(F.max(stored_through)).scalar())
+    through = F.greatest(F.lit(max(days)), last_array_day(stored, model).scalar())
 
     def updated(name: str) -> Column:
         def element(day: Column) -> Column:
@@ -134,6 +133,11 @@ def patch_metric_arrays(
     )
 
 
+def last_array_day(arrays: DataFrame, model: MetricModel) -> DataFrame:
+    """One value: the latest day that any of the padded arrays reaches."""
+    return arrays.agg(F.max(F.date_add("month_start", F.array_size(model.arrays[0]) - 1)))
+
+
 def month_length(through: Column) -> Column:
     """How many days the month of ``month_start`` has, up to ``through`` at most."""
     return F.dayofmonth(F.least(F.last_day("month_start"), through))

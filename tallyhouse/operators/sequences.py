@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import array_mean, concat_present, last_elements
 from tallyhouse.functions.names import Names, as_list
 from tallyhouse.operators.skew import slice_heavy_keys, with_earlier_slices
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_salted, with_group_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # A theta sketch of 2 ** 12 entries is exact up to that size. Beyond it, a similarity estimated from
 # two sketches has a standard error below 0.008, and the threshold is relaxed by four times that.

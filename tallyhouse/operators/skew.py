@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, aliased, as_list
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure
 
 # A key with more rows than this is heavy.
 ROWS_PER_SALT = 200_000

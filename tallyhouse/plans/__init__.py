@@ -1,5 +1,7 @@
 """Batch jobs, one package per subject.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that publish tables also take
-``output_dir``; without it they publish to a new folder in the shared scratch space.
+``output_dir``; without it they publish to a new folder in the shared scratch space. Reports that
+take ``warehouse_dir`` read the tables published there; without it they derive those tables' rows
+from the raw ones.
 """

@@ -13,8 +13,8 @@ from tallyhouse.operators.memberships import with_smallest_member
 from tallyhouse.operators.pairs import cooccurrences
 from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.plans.activity.model import BROWSER_DAYS, read_user_hits
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 WINDOW_DAYS = {"weekly_users": 7, "monthly_users": 30}
 

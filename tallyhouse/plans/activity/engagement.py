@@ -13,7 +13,7 @@ from tallyhouse.functions.arrays import consecutive_runs
 from tallyhouse.functions.dates import each_between, week_of
 from tallyhouse.operators.datelists import datelists
 from tallyhouse.plans.activity.model import USER_DAYS, read_user_hits
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure
 
 WINDOW_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

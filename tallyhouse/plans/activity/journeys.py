@@ -9,7 +9,7 @@ from tallyhouse.functions.text import url_page
 from tallyhouse.operators.journeys import funnel_depth, sessionize, transitions
 from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.plans.activity.model import SESSION_GAP, read_user_hits
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # The funnel's result columns and the page of each step, in order.
 FUNNEL = {"pricing_users": "/pricing", "signup_users": "/signup", "welcome_users": "/welcome"}

@@ -20,25 +20,31 @@ from tallyhouse.plans.activity.model import (
     FIRST_DAY,
     LAST_DAY,
     USER_DAYS,
+    USER_DEVICES_CUMULATED,
+    USERS_CUMULATED,
     read_user_hits,
 )
 from tallyhouse.sources.raw import DEVICES
+from tallyhouse.sources.tables import Warehouse
+
+# How far back a snapshot reaches that is derived from raw hits instead of read from a warehouse.
+LOOKBACK = LAST_DAY - FIRST_DAY
 
 
 def user_activity_calendar(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = LAST_DAY
 ) -> DataFrame:
     """Expand each user's date list to the 31 days ending on ``as_of``, with each day's weight."""
-    snapshot = datelists(read_user_hits(spark, data_dir), USER_DAYS, first_day, as_of)
+    snapshot = _user_snapshot(spark, data_dir, warehouse_dir, as_of)
     calendar = activity_calendar(snapshot, "user_id", USER_DAYS.dates, as_of)
     return calendar.withColumnRenamed("weight", "placeholder_int_value")
 
 
 def user_activity_bitmask(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = LAST_DAY
 ) -> DataFrame:
     """Encode the 30 days before ``as_of`` in a mask per user, and in a variant with that day."""
-    snapshot = datelists(read_user_hits(spark, data_dir), USER_DAYS, first_day, as_of)
+    snapshot = _user_snapshot(spark, data_dir, warehouse_dir, as_of)
     with_today = activity_mask(F.col(USER_DAYS.dates), as_of, include_today=True)
     return (
         datelist_to_bitmask(snapshot, USER_DAYS.dates, as_of)
@@ -48,19 +54,22 @@ def user_activity_bitmask(
 
 
 def user_device_bitmask(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = LAST_DAY
 ) -> DataFrame:
     """Encode the 30 days before ``as_of`` in a mask per user and recently used browser."""
-    hits, devices = read_user_hits(spark, data_dir), DEVICES.read(spark, data_dir)
-    maps = activity_maps(hits, devices, BROWSER_DAYS, first_day, as_of)
+    if warehouse_dir:
+        maps = Warehouse(spark, warehouse_dir).published(USER_DEVICES_CUMULATED, as_of)
+    else:
+        hits, devices = read_user_hits(spark, data_dir), DEVICES.read(spark, data_dir)
+        maps = activity_maps(hits, devices, BROWSER_DAYS, as_of - LOOKBACK, as_of)
     return activity_map_to_bitmask(maps, "user_id", BROWSER_DAYS.activity, "browser_type", as_of)
 
 
 def engagement_histogram(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = LAST_DAY
 ) -> DataFrame:
     """Count users by their active days in the last 30 and last 7, from their masks alone."""
-    masks = user_activity_bitmask(spark, data_dir, first_day, as_of)
+    masks = user_activity_bitmask(spark, data_dir, warehouse_dir, as_of)
     mask = F.col("datelist_int")
     histogram = masks.groupBy(
         F.bit_count(mask).alias("days_active_30"), active_day_count(mask, 7).alias("days_active_7")
@@ -76,3 +85,11 @@ def engagement_histogram(
         .withColumn("share", F.col("user_count") / F.col("all_users"))
         .drop("all_users")
     )
+
+
+def _user_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, as_of: date
+) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).published(USERS_CUMULATED, as_of).drop("date")
+    return datelists(read_user_hits(spark, data_dir), USER_DAYS, as_of - LOOKBACK, as_of)

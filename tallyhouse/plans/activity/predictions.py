@@ -14,7 +14,7 @@ from tallyhouse.functions.bits import dates_to_mask, mask_flags
 from tallyhouse.operators.datelists import datelists
 from tallyhouse.operators.learning import fit_probability
 from tallyhouse.plans.activity.model import LAST_DAY, USER_DAYS, read_user_hits
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 
 HISTORY_DAYS = 28
 HORIZON_DAYS = 7

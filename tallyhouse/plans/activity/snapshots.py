@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import day_range
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.datelists import (
@@ -33,6 +32,7 @@ from tallyhouse.plans.activity.model import (
     browser_entries,
     read_hits,
 )
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import DEVICES
 from tallyhouse.sources.tables import Table, Warehouse
 

@@ -11,9 +11,9 @@ from tallyhouse.plans.films.model import (
     HISTORY,
     LAST_YEAR,
     QUALITY_CLASSES,
-    actor_history,
-    actor_states,
+    history_for_report,
     read_credits,
+    states_for_report,
 )
 
 
@@ -42,13 +42,13 @@ def actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_class_transitions(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: int = LAST_YEAR
 ) -> DataFrame:
     """Count per year the actors who move from each class to each other; debuts are ``new``."""
     before = F.lag("quality_class", default="new").over(HISTORY.in_order())
     leaving = F.sum("actor_count").over(Window.partitionBy("year", "from_class"))
     return (
-        actor_states(read_credits(spark, data_dir), first_year, last_year)
+        states_for_report(spark, data_dir, warehouse_dir, as_of)
         .select("year", before.alias("from_class"), F.col("quality_class").alias("to_class"))
         .groupBy("year", "from_class", "to_class")
         .agg(F.count("*").alias("actor_count"))
@@ -57,14 +57,14 @@ def actor_class_transitions(
 
 
 def actor_class_yearly_trend(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: int = LAST_YEAR
 ) -> DataFrame:
     """Read the history as of every year: each class's size, active actors and their growth.
 
     Equal intervals are counted before they are unrolled, so that step does not grow with actors.
     """
     covered = (
-        actor_history(read_credits(spark, data_dir), first_year, last_year)
+        history_for_report(spark, data_dir, warehouse_dir, as_of)
         .groupBy("quality_class", "is_active", "start_date", "end_date")
         .count()
         .select(
@@ -74,7 +74,7 @@ def actor_class_yearly_trend(
             F.when(F.col("is_active"), F.col("count")).alias("active"),
         )
     )
-    zeros = spark.range(first_year, last_year + 1).select(
+    zeros = spark.range(FIRST_YEAR, as_of + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("year"),
         F.explode(F.lit(list(QUALITY_CLASSES))).alias("quality_class"),
         F.lit(0).alias("actors"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.facts import keep_greatest, upsert
 from tallyhouse.operators.pairs import both_directions, cooccurrences
 from tallyhouse.plans.films.model import CREDITS, NEXT_YEAR, read_credits
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.tables import Warehouse
 

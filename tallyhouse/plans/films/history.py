@@ -16,17 +16,18 @@ from tallyhouse.plans.films.model import (
     NEXT_YEAR,
     actor_history,
     actor_states,
+    history_for_report,
     read_credits,
+    states_for_report,
 )
 from tallyhouse.sources.tables import Warehouse
 
 
 def actor_change_streaks(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: int = LAST_YEAR
 ) -> DataFrame:
     """Mark the years in which an actor's class or activity changed, and number the streaks."""
-    states = actor_states(read_credits(spark, data_dir), first_year, last_year)
-    return change_streaks(states.select("actorid", "year", *HISTORY.tracked), HISTORY)
+    return change_streaks(states_for_report(spark, data_dir, warehouse_dir, as_of), HISTORY)
 
 
 def actors_history_backfill(
@@ -98,11 +99,11 @@ def actors_history_restatement(
 
 
 def credits_point_in_time(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = NEXT_YEAR
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: int = NEXT_YEAR
 ) -> DataFrame:
     """Attach to each credit the actor's state in the year before the film; null for a debut."""
     credits = read_credits(spark, data_dir)
-    films = credits.where(F.col("year") <= last_year).select("actorid", "filmid", "year").distinct()
-    history = actor_history(credits, first_year, last_year)
+    films = credits.where(F.col("year") <= as_of).select("actorid", "filmid", "year").distinct()
+    history = history_for_report(spark, data_dir, warehouse_dir, as_of)
     with_state = lookup_as_of(films, history, HISTORY, F.col("year") - 1)
     return with_state.withColumnRenamed("year", "film_year")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cumulative import CumulativeModel, cumulative_states
 from tallyhouse.operators.history import HistoryLayout, scd2_backfill
 from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import TableSpec, Warehouse
 
 # The years that a backfill covers by default, and the year that the next increment adds.
 FIRST_YEAR = 1970
@@ -76,3 +77,23 @@ def actor_states(credits: DataFrame, first_year: int, last_year: int) -> DataFra
 def actor_history(credits: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The type 2 history of those states as of ``last_year``."""
     return scd2_backfill(actor_states(credits, first_year, last_year), HISTORY, last_year)
+
+
+def states_for_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, as_of: int
+) -> DataFrame:
+    """The yearly states through ``as_of``, published or derived."""
+    if warehouse_dir:
+        states = Warehouse(spark, warehouse_dir).published(ACTORS).where(F.col("year") <= as_of)
+    else:
+        states = actor_states(read_credits(spark, data_dir), FIRST_YEAR, as_of)
+    return states.select("actorid", "year", *HISTORY.tracked)
+
+
+def history_for_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, as_of: int
+) -> DataFrame:
+    """The history as of a year, published or derived."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).published(ACTORS_HISTORY, as_of)
+    return actor_history(read_credits(spark, data_dir), FIRST_YEAR, as_of)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import clock_minutes, mentions
 from tallyhouse.operators.facts import dedupe_with_counts, flag_rate
 from tallyhouse.operators.quality import key_violations
@@ -18,6 +17,7 @@ from tallyhouse.plans.games.model import (
     game_facts,
     kept_lines,
 )
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
@@ -68,11 +68,17 @@ def game_details_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_with_counts(GAME_DETAILS.read(spark, data_dir), APPEARANCE_GRAIN)
 
 
-def player_absence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_absence_rate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank player names by ``bail``, the share of games in which they were not with the team."""
-    lines = dated_lines(spark, data_dir, FACT_GRAIN, "player_name", "comment_text")
-    absent = mentions(F.col("comment_text"), ABSENCE_CODES["not_with_team"])
-    rates = flag_rate(lines, "player_name", absent)
+    if warehouse_dir:
+        facts = Warehouse(spark, warehouse_dir).published(GAME_FACTS)
+        rates = flag_rate(facts, "dim_player_name", "dim_not_with_team")
+    else:
+        lines = dated_lines(spark, data_dir, FACT_GRAIN, "player_name", "comment_text")
+        absent = mentions(F.col("comment_text"), ABSENCE_CODES["not_with_team"])
+        rates = flag_rate(lines, "player_name", absent)
     return rates.toDF("dim_player_name", "num_games", "num_not_with_team", "bail")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.learning import fit_probability
 from tallyhouse.plans.games.model import home_side_won, played_games, team_results
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # Each feature is a team's mean point margin over so many days before the game.
 FORM_DAYS = {"season_form": 200, "two_season_form": 565, "long_form": 1500}

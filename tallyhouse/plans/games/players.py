@@ -10,8 +10,8 @@ from tallyhouse.operators.cumulative import cumulative_collect
 from tallyhouse.operators.history import HistoryLayout, scd2_backfill, scd2_increment
 from tallyhouse.operators.sequences import previous_period, rank_descending, running_stats, spells
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, FACT_GRAIN, dated_lines
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
 GAME_ORDER = ("game_date", "game_id")

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import clock_minutes
 from tallyhouse.operators.facts import keep_greatest
 from tallyhouse.operators.quality import enforce_foreign_keys
 from tallyhouse.plans.games.model import FACT_GRAIN
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS
 from tallyhouse.sources.tables import TableSpec, Warehouse
 

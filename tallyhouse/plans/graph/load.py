@@ -10,28 +10,23 @@ from tallyhouse.operators.pairs import both_directions
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, kept_lines
 from tallyhouse.plans.graph.model import (
     EDGES,
+    GAME_EDGE_PROPERTIES,
     GAME_EDGE_TYPES,
     MEETINGS,
     PLAYER,
     TEAM,
+    TEAM_EDGE_PROPERTIES,
+    VERTEX_PROPERTIES,
     VERTICES,
     game_edge_sets,
     meeting_type,
     storable,
     vertex_sets,
 )
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAMES
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
-VERTEX_PROPERTIES = """pts_home int, pts_away int, winning_team bigint, player_name string,
-    number_of_games bigint, total_points bigint, teams array<bigint>, abbreviation string,
-    nickname string, city string, arena string, year_founded int"""
-GAME_EDGE_PROPERTIES = """start_position string, pts int, team_id bigint, team_abbreviation string,
-    num_games bigint, subject_points bigint, object_points bigint"""
-TEAM_EDGE_PROPERTIES = """num_games bigint, total_points bigint, first_game_date date,
-    last_game_date date"""
-
 # Each pair is stored once, with the smaller id as subject; the reverse edge is its mirror image.
 PAIR_EDGES = TableSpec(
     "player_pair_edges",
@@ -87,7 +82,8 @@ def pair_edges_season_merge(
     """Add the games up to ``season``, by default the latest, to the stored player-pair totals.
 
     A missing table is first built from the earlier games and those of unknown season. Totals are
-    additive, so the table notes the last season it holds and never takes a season twice.
+    additive, so the table notes the last season it holds and never takes a season twice. Merge a
+    season only once it is complete.
     """
     games = GAMES.read(spark, data_dir).select("game_id", "season")
     if season is None:

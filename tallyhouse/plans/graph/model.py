@@ -20,8 +20,8 @@ from tallyhouse.operators.graph import (
     vertices_from_rows,
 )
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, home_side_won, kept_lines
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec
 
 # The allowed vertex and edge types.
@@ -42,6 +42,15 @@ MEETINGS = {
     "measure": "pts",
 }
 
+# What the JSON properties hold.
+VERTEX_PROPERTIES = """pts_home int, pts_away int, winning_team bigint, player_name string,
+    number_of_games bigint, total_points bigint, teams array<bigint>, abbreviation string,
+    nickname string, city string, arena string, year_founded int"""
+GAME_EDGE_PROPERTIES = """start_position string, pts int, team_id bigint, team_abbreviation string,
+    num_games bigint, subject_points bigint, object_points bigint"""
+TEAM_EDGE_PROPERTIES = """num_games bigint, total_points bigint, first_game_date date,
+    last_game_date date"""
+
 VERTICES = TableSpec(
     "vertices",
     "identifier string, type string, properties string",

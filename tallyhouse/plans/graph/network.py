@@ -18,8 +18,8 @@ from tallyhouse.operators.pairs import cooccurrences
 from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN
 from tallyhouse.plans.graph.model import appearances
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAME_DETAILS
-from tallyhouse.sources.scratch import materialize
 
 SQUAD = ("game_id", "team_abbreviation")
 

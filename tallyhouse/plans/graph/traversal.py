@@ -6,14 +6,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import union_all
-from tallyhouse.operators.graph import cooccurrence_edges, out_edges
-from tallyhouse.plans.graph.model import MEETINGS, PLAYER, appearances, game_edge_sets, vertex_sets
+from tallyhouse.operators.graph import cooccurrence_edges, out_edges, typed_properties
+from tallyhouse.plans.graph.model import (
+    EDGES,
+    GAME_EDGE_PROPERTIES,
+    MEETINGS,
+    PLAYER,
+    VERTEX_PROPERTIES,
+    VERTICES,
+    appearances,
+    game_edge_sets,
+    vertex_sets,
+)
+from tallyhouse.sources.tables import Warehouse
 
 
-def graph_player_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_player_neighbours(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List every vertex with its outgoing edges that end at a player."""
-    vertices = union_all(vertex_sets(spark, data_dir))
-    edges = union_all(game_edge_sets(spark, data_dir))
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        vertices = typed_properties(warehouse.published(VERTICES), VERTEX_PROPERTIES)
+        edges = typed_properties(warehouse.published(EDGES), GAME_EDGE_PROPERTIES)
+    else:
+        vertices = union_all(vertex_sets(spark, data_dir))
+        edges = union_all(game_edge_sets(spark, data_dir))
     return out_edges(vertices, edges, PLAYER.type).select(
         "identifier",
         "type",

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.operators.quality import split_conforming
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.tables import TableSpec, Warehouse
 

@@ -13,7 +13,7 @@ from tallyhouse.operators.learning import fit_quantity
 from tallyhouse.operators.metric_arrays import daily_metrics
 from tallyhouse.plans.activity.model import read_hits
 from tallyhouse.plans.traffic.model import HOST_HITS, MONTH_END
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 FORECAST_DAYS = 7
 HISTORY_DAYS = 28

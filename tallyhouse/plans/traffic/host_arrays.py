@@ -25,9 +25,10 @@ from tallyhouse.plans.traffic.model import (
     MONTH_END,
     MONTH_START,
     VISITORS,
+    host_arrays,
     latest_day,
 )
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure
 from tallyhouse.sources.tables import Warehouse
 
 
@@ -49,10 +50,11 @@ def host_metric_array_month_load(
     return table.replace_partitions(rows, months)
 
 
-def host_metric_array_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_metric_array_rollup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sum all hosts' arrays day by day. A visitor of two hosts on one day counts twice."""
-    hits = read_hits(spark, data_dir)
-    arrays = metric_array_backfill(hits, HOST_METRICS, None, latest_day(hits))
+    arrays, _ = host_arrays(spark, data_dir, warehouse_dir)
     named = [F.col(column).alias(metric) for metric, column in HOST_ARRAYS.items()]
     stacked = arrays.unpivot("month_start", named, "metric_name", "metric_array")
     summed = sum_metric_arrays(stacked, ["metric_name", "month_start"], "metric_array")

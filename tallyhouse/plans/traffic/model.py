@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.metric_arrays import MetricModel
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.operators.metric_arrays import MetricModel, last_array_day, metric_array_backfill
+from tallyhouse.plans.activity.model import read_hits
+from tallyhouse.sources.tables import TableSpec, Warehouse
 
 # The month that the loads cover by default.
 MONTH_START = date(2023, 1, 1)
@@ -52,3 +53,15 @@ def latest_day(hits: DataFrame) -> date:
     Without any dated hit there are no arrays either, and any date serves.
     """
     return hits.agg(F.max("event_time").cast("date")).first()[0] or MONTH_END
+
+
+def host_arrays(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[DataFrame, date]:
+    """The hosts' arrays of all months, published or derived, and the day on which they end."""
+    if warehouse_dir:
+        arrays = Warehouse(spark, warehouse_dir).published(HOST_ARRAY_METRICS)
+        return arrays, last_array_day(arrays, HOST_METRICS).first()[0] or MONTH_END
+    hits = read_hits(spark, data_dir)
+    last_day = latest_day(hits)
+    return metric_array_backfill(hits, HOST_METRICS, None, last_day), last_day

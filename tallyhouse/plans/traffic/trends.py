@@ -9,25 +9,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.operators.metric_arrays import (
-    MetricModel,
-    metric_array_backfill,
-    metric_arrays_to_series,
-)
-from tallyhouse.plans.activity.model import read_hits
-from tallyhouse.plans.traffic.model import HOST_HITS, HOST_METRICS, latest_day
+from tallyhouse.operators.metric_arrays import metric_arrays_to_series
+from tallyhouse.plans.traffic.model import HOST_METRICS, host_arrays
 
 BASELINE_DAYS = 14
 SPIKE_SCORE = 3
 DROP_SCORE = -2
 
 
-def host_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_traffic_trend(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Unfold the hosts' arrays into days, with month-to-date hits, a weekly mean and growth."""
-    series = _daily_series(spark, data_dir, HOST_METRICS)
     by_day = Window.partitionBy("host_name").orderBy("date")
     in_month = Window.partitionBy("host_name", month_of("date")).orderBy("date")
-    return series.toDF("host_name", "date", "hits", "unique_visitors").withColumns(
+    return _daily_series(spark, data_dir, warehouse_dir).withColumns(
         {
             "month_to_date_hits": F.sum("hits").over(in_month),
             "moving_average": F.avg("hits").over(by_day.rowsBetween(-6, 0)),
@@ -36,7 +32,9 @@ def host_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def host_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_traffic_anomalies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Flag the days on which a host's hits spike or drop against its previous two weeks.
 
     The score is the distance from their mean in standard deviations, taken as at least 1 hit.
@@ -46,7 +44,7 @@ def host_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     # Six decimals keep floating point noise from tipping a score that lies exactly on a limit.
     score = F.round("score", 6)
     return (
-        _daily_series(spark, data_dir, HOST_HITS)
+        _daily_series(spark, data_dir, warehouse_dir)
         .withColumns(
             {
                 "day_number": F.row_number().over(by_day),
@@ -58,12 +56,11 @@ def host_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", F.expr("(hits - baseline) / spread"))
         .withColumn("kind", F.when(score > SPIKE_SCORE, "spike").when(score < DROP_SCORE, "drop"))
         .where("kind IS NOT NULL")
-        .drop("day_number", "spread")
+        .drop("unique_visitors", "day_number", "spread")
     )
 
 
-def _daily_series(spark: SparkSession, data_dir: str, model: MetricModel) -> DataFrame:
-    hits = read_hits(spark, data_dir)
-    last_day = latest_day(hits)
-    arrays = metric_array_backfill(hits, model, None, last_day)
-    return metric_arrays_to_series(arrays, model, last_day)
+def _daily_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    arrays, last_day = host_arrays(spark, data_dir, warehouse_dir)
+    series = metric_arrays_to_series(arrays, HOST_METRICS, last_day)
+    return series.toDF("host_name", "date", "hits", "unique_visitors")

@@ -49,10 +49,15 @@ def user_metric_array_daily_upsert(
     return table.read()
 
 
-def metric_array_daily_totals(spark: SparkSession, data_dir: str, days: int = 4) -> DataFrame:
+def metric_array_daily_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 4
+) -> DataFrame:
     """Read the site's total hits on the first ``days`` days of each month out of the arrays."""
-    hits = WEB_EVENTS.read(spark, data_dir)
-    arrays = metric_array_backfill(hits, USER_METRICS, None, latest_day(hits))
+    if warehouse_dir:
+        arrays = Warehouse(spark, warehouse_dir).published(ARRAY_METRICS)
+    else:
+        hits = WEB_EVENTS.read(spark, data_dir)
+        arrays = metric_array_backfill(hits, USER_METRICS, None, latest_day(hits))
     summed = sum_metric_arrays(arrays, ["metric_name", "month_start"], "metric_array", width=days)
     return metric_array_to_daily(summed.drop("array_count"), "month_start", "summed_array")
 

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.cumulative import cumulative_dimension
 from tallyhouse.operators.datelists import activity_map_backfill, datelist_backfill
@@ -20,7 +19,8 @@ from tallyhouse.plans.films import model as films
 from tallyhouse.plans.games import model as games
 from tallyhouse.plans.graph import model as graph
 from tallyhouse.plans.traffic import model as traffic
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.concurrency import run_together
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.raw import DEVICES, RAW_TABLES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
@@ -57,8 +57,8 @@ def warehouse_full_refresh(
 
     Raw tables that differ from their declared schemas are refused before anything is written.
     Each table notes the input files and periods it was built from, so a restart skips the finished
-    ones, while new input or other periods rebuild everything. The metric arrays cover the month of
-    ``last_day``.
+    ones, while new input, other periods or a load in between have a table rebuilt. The metric
+    arrays cover the month of ``last_day``.
     """
     run_together(spark, *(partial(raw.check, spark, data_dir) for raw in RAW_TABLES))
     inputs = Folder(spark, data_dir)
@@ -77,9 +77,10 @@ def warehouse_full_refresh(
     def build(chain: Chain) -> None:
         for spec, rows in chain:
             table = warehouse.table(spec)
-            if table.note("built_from") != built_from:
+            current = table.manifest()
+            if current.notes.get("refresh") != {**built_from, "version": current.version}:
                 built = spec.regrouped(rows()) if spec.partition in SNAPSHOT_PERIODS else rows()
-                table.replace(built, notes={"built_from": built_from})
+                table.replace(built, {"refresh": {**built_from, "version": current.version + 1}})
 
     run_together(spark, *(partial(build, chain) for chain in chains))
     return union_all(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import aliased
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 
 # The folder of intermediate results that each application has made under each shared root.
 _STEP_FOLDERS: dict[tuple[str, str], str] = {}

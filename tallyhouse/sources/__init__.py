@@ -1 +1 @@
-"""Where rows come from and go to: raw inputs, published tables and shared scratch space."""
+"""Where rows come from and go to: raw inputs and published tables."""

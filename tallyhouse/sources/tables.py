@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.quality import conform, enforce_constraints
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import new_folder
 
 Notes = Mapping[str, Any]
 
@@ -215,6 +215,14 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def published(self, spec: TableSpec, *partitions: Any) -> DataFrame:
+        """A table, or some of its partitions, for a report. What was never loaded is an error."""
+        table = self.table(spec)
+        missing = [str(value) for value in partitions if not table.has_partition(value)]
+        if missing or not table.exists():
+            raise LookupError(f"{self.root} has no published {' '.join([spec.name, *missing])}")
+        return table.read(partitions or None)
+
 
 def _label(value: Any) -> str:
     return _NULL_PARTITION if value is None else str(value)

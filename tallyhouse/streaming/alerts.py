@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay

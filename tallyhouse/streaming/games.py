@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.facts import build_fact, keep_greatest
 from tallyhouse.plans.games.model import FACT_GRAIN, GAME_FACTS, fact_columns
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches

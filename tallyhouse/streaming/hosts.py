@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import month_of, time_slot
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.metric_arrays import month_length, patch_metric_arrays
@@ -22,8 +21,9 @@ from tallyhouse.plans.traffic.model import (
     HOST_METRICS,
     VISITORS,
 )
+from tallyhouse.runtime.concurrency import run_together
+from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay

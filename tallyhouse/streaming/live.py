@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import within_days
-from tallyhouse.sources.scratch import temporary
+from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.tables import Notes, Table, TableSpec, Warehouse
 
 # After so many batches, a keyed table is rewritten without its superseded rows.

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.concurrency import run_together
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.concurrency import run_together
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.raw import RawTable
 from tallyhouse.sources.tables import Warehouse
 

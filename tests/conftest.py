@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.operators import pairs, skew
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.tables import Warehouse
 from tests import awkward_rows
 from tests.support import sample_dir, write_raw

@@ -14,7 +14,7 @@ from tallyhouse.operators.metric_arrays import (
     metric_array_to_daily,
     sum_metric_arrays,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 from tests.support import at, frame, jan, rows
 
 MODEL = MetricModel("user", "time", {"hits": "count(*)"})

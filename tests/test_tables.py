@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import ConstraintViolation
-from tallyhouse.sources.scratch import materialize, shared_root
+from tallyhouse.runtime.scratch import materialize, shared_root
 from tallyhouse.sources.tables import TableSpec
 from tests.support import frame, jan, rows
 
