@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import Names
+from tallyhouse.functions.names import Names, other_columns
 from tallyhouse.operators.memberships import group_exchange
 from tallyhouse.operators.skew import repeated_join
 from tallyhouse.runtime.scratch import materialize, materialize_and_measure
@@ -122,28 +122,32 @@ def _solve(
     This is the single-reduction form of preconditioned conjugate gradients (Chronopoulos and Gear,
     1989): both inner products of a pass are observed while its state is written.
     """
-    state = start.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
+    scaled_residual = F.expr("residual / diagonal")
     image = F.expr("diagonal * value") - coupling * F.col("neighbours")
     measures = {
         "progress": F.expr("sum(residual * value)"),
-        "curvature": F.sum(image * F.col("value")),
+        "curvature": F.expr("sum(image * value)"),
         "error": error,
     }
+    fixed = other_columns(start, ["estimate", "residual"])
+    state = start.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
     step, previous_progress = 1.0, None
     for _ in range(_MAX_PASSES):
-        proposed = state.withColumn("value", F.expr("residual / diagonal"))
-        state, seen = materialize_and_measure(with_neighbour_sum(proposed), **measures)
+        product = with_neighbour_sum(state.withColumn("value", scaled_residual))
+        state, seen = materialize_and_measure(product.withColumn("image", image), **measures)
         if seen["error"] is None or seen["error"] <= 1:
             return state
         progress = seen["progress"]
         momentum = progress / previous_progress if previous_progress else 0.0
         step = progress / (seen["curvature"] - momentum * progress / step)
         previous_progress = progress
-        state = (
-            state.withColumn("direction", F.col("value") + momentum * F.col("direction"))
-            .withColumn("direction_image", image + momentum * F.col("direction_image"))
-            .withColumn("estimate", F.col("estimate") + step * F.col("direction"))
-            .withColumn("residual", F.col("residual") - step * F.col("direction_image"))
-            .drop("value", "neighbours")
+        direction = f"(value + {momentum!r}D * direction)"
+        direction_image = f"(image + {momentum!r}D * direction_image)"
+        state = state.selectExpr(
+            *fixed,
+            f"estimate + {step!r}D * {direction} AS estimate",
+            f"residual - {step!r}D * {direction_image} AS residual",
+            f"{direction} AS direction",
+            f"{direction_image} AS direction_image",
         )
     raise NoConvergence(f"the scores are still moving after {_MAX_PASSES} passes")

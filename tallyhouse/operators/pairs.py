@@ -6,7 +6,7 @@ which never forms pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, as_list, other_columns
@@ -31,27 +31,30 @@ def cooccurrences(
     spread over the cluster and no task holds the whole context.
     """
     context = as_list(context)
-    tile = [*context, "_low", "_high"]
-    row = F.struct(*other_columns(members, context), "_own", "_other")
+    tile, values = [*context, "_low", "_high"], other_columns(members, context)
     large = heavy_keys(members, context, block_size or BLOCK_SIZE)
     tiled = (
         with_salt_count(members, large, context)
-        .withColumn("_own", one_salt(member))
+        .withColumn("_block", one_salt(member))
         .withColumn("_other", every_salt())
-        .select(
-            *context,
-            F.least("_own", "_other").alias("_low"),
-            F.greatest("_own", "_other").alias("_high"),
-            row.alias("a"),
-        )
+        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+        .select(*tile, "_block", *values)
         # The join multiplies its input, so its tasks must not be merged by input size.
         .repartition(shuffle_width(members), *tile)
     )
-    a, b = F.col("a"), F.col("b")
+
+    def side(prefix: str) -> DataFrame:
+        return tiled.toDF(*tile, f"_{prefix}_block", *(f"{prefix}_{name}" for name in values))
+
+    def gathered(prefix: str) -> Column:
+        return F.struct(*(F.col(f"{prefix}_{name}").alias(name) for name in values)).alias(prefix)
+
     return (
-        tiled.join(tiled.withColumnRenamed("a", "b").hint("merge"), tile)
-        .where((a["_own"] == b["_other"]) & (b["_own"] == a["_other"]) & (a[member] < b[member]))
-        .select(*context, "a", "b")
+        side("a")
+        .join(side("b").hint("merge"), tile)
+        .where("_low = _high OR _a_block != _b_block")
+        .where(F.col(f"a_{member}") < F.col(f"b_{member}"))
+        .select(*context, gathered("a"), gathered("b"))
     )
 
 

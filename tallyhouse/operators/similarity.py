@@ -49,7 +49,8 @@ def similar_sets(
 
 def _candidates(links: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """The pairs that share enough rare elements for their other elements to make them similar."""
-    shared = links.where("popularity > 1").join(_prefixes(links, threshold, min_size), "id")
+    prefixes = _prefixes(links, threshold, min_size)
+    shared = materialize(links.where("popularity > 1").join(prefixes, "id"))
 
     def postings(role: str) -> DataFrame:
         in_prefix = shared.where(F.col("popularity") <= F.col(role)["popularity"])

@@ -1,7 +1,7 @@
 """Engagement over time, read from each user's list of active dates.
 
-No report here makes a row per user and calendar day. Users are counted by the runs or gaps in
-their lists first, and only those counts are spread over the calendar.
+No report here makes a row per user and calendar day. Users are counted by the gaps in their
+lists first, and only those counts are spread over the calendar.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     longest = max(WINDOW_DAYS.values())
     latest_for = F.least(F.datediff("next", "date"), F.lit(longest)).alias("latest_for")
-    visits, calendar = _with_calendar(_visits(spark, data_dir).groupBy("date", latest_for).count())
+    by_pause = _visits(spark, data_dir).groupBy("date", latest_for).count()
+    visits, calendar, _ = _with_calendar(by_pause)
     windows = [
         F.sum(F.when(F.col("age") < days, F.col("count"))).alias(name)
         for name, days in WINDOW_DAYS.items()
@@ -38,8 +39,7 @@ def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*windows)
     )
     return (
-        calendar.select("date")
-        .join(counts, "date", "left")
+        calendar.join(counts, "date", "left")
         .fillna(0)
         .withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
     )
@@ -48,7 +48,7 @@ def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each day's known users into new, retained, resurrected, churned and stale."""
     since_previous = F.datediff("date", "previous")
-    active, calendar = _with_calendar(
+    active, calendar, last_date = _with_calendar(
         _visits(spark, data_dir)
         .groupBy("date")
         .agg(
@@ -58,10 +58,9 @@ def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~F.datediff("next", "date").eqNullSafe(1)).alias("leaving"),
         )
     )
-    days = calendar.join(active, "date", "left").fillna(0)
     tomorrow = F.date_add("date", 1)
     from_earlier_days = (
-        days.withColumn("later", each_between(tomorrow, F.col("last_date")))
+        active.withColumn("later", each_between(tomorrow, last_date))
         .groupBy("later")
         .agg(
             F.sum("new_users").alias("known"),
@@ -70,7 +69,8 @@ def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("later", "date")
     )
     return (
-        days.join(from_earlier_days, "date", "left")
+        calendar.join(active, "date", "left")
+        .join(from_earlier_days, "date", "left")
         .fillna(0)
         .selectExpr(
             "date",
@@ -161,9 +161,9 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_calendar(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store dated counts; also give every ``date`` from their first to their ``last_date``."""
+def _with_calendar(counts: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Store dated counts; also give every ``date`` from their first to their last, and the last."""
     stored, seen = materialize_and_measure(counts, first=F.min("date"), last=F.max("date"))
     first, last = (F.lit(seen[end]).cast("date") for end in ("first", "last"))
     one_row = counts.sparkSession.range(1, numPartitions=1)
-    return stored, one_row.select(each_between(first, last).alias("date"), last.alias("last_date"))
+    return stored, one_row.select(each_between(first, last).alias("date")), last

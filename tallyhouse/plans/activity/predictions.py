@@ -20,6 +20,8 @@ HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 # How many days before the scoring day each training cut-off lies; at least the horizon.
 TRAINING_LAGS = (7, 10, 14)
+# The features are much alike, so their weights are held back as if by so many more examples.
+PENALTY = 5
 
 
 def user_churn_model(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
@@ -33,7 +35,7 @@ def user_churn_model(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY)
     lists = materialize(datelists(read_user_hits(spark, data_dir), USER_DAYS, first_day, last_day))
     features = _churn_features()
     examples = _as_seen_on(lists, [as_of - timedelta(days=lag) for lag in TRAINING_LAGS])
-    risk = fit_probability(examples.withColumns(features), list(features), "churned", 5)
+    risk = fit_probability(examples.withColumns(features), list(features), "churned", PENALTY)
     return (
         _as_seen_on(lists, [as_of])
         .withColumns(features)

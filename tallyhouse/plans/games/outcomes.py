@@ -13,42 +13,42 @@ from tallyhouse.runtime.scratch import materialize
 FORM_DAYS = {"season_form": 200, "two_season_form": 565, "long_form": 1500}
 # Imagined games with margin 0 that pull a mean of few games towards an average team.
 PRIOR_GAMES = 6
+# The features are much alike, so their weights are held back as if by so many more games.
+PENALTY = 20
 
 
 def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict home wins in the latest season from the difference in the two teams' form.
 
-    The model is fitted on earlier seasons' games that took place before that season began, and
-    form counts only earlier days, so no prediction sees its own result or a later one.
+    The model is fitted on earlier seasons and form counts only earlier days, so no prediction sees
+    its own result or a later one. A misdated game that precedes a training game gets even odds.
     """
     games = played_games(spark, data_dir)
-    season_starts = games.groupBy("season").agg(F.min("game_date_est").alias("opening_day"))
-    season, opening_day = season_starts.agg(
-        F.max("season"), F.max_by("opening_day", "season")
-    ).first()
+    # A low percentile and not the minimum, which a single misdated game would set.
+    openings = games.groupBy("season").agg(F.percentile_approx("game_date_est", 0.02).alias("day"))
+    season, opening_day = openings.agg(F.max("season"), F.max_by("day", "season")).first()
+    day = F.col("game_date_est")
+    in_training = (F.col("season") < F.lit(season)) & (day < F.lit(opening_day))
 
-    form = materialize(_team_form(games))
-    matchups = games.withColumn("home_won", home_side_won())
-    for side in ("home", "visitor"):
-        named = form.select(
-            F.col("team_id").alias(f"{side}_team_id"),
-            "game_date_est",
-            F.struct(*FORM_DAYS).alias(side),
-        )
-        matchups = matchups.join(named, [f"{side}_team_id", "game_date_est"])
-    matchups = matchups.withColumns(
-        {name: F.col("home")[name] - F.col("visitor")[name] for name in FORM_DAYS}
-    )
-
-    earlier = (F.col("season") < F.lit(season)) & (F.col("game_date_est") < F.lit(opening_day))
-    probability = fit_probability(
-        matchups.where(earlier), list(FORM_DAYS), "home_won", prior_strength=20
-    )
+    matchups = _matchups(games)
+    learned = fit_probability(matchups.where(in_training), list(FORM_DAYS), "home_won", PENALTY)
+    trained_through = games.where(in_training).agg(F.max(day)).scalar()
+    probability = F.when(day > trained_through, learned).otherwise(0.5)
     return matchups.where(F.col("season") == F.lit(season)).select(
         "game_id", "season", "home_won", probability.alias("home_win_probability")
     )
 
 
+def _matchups(games: DataFrame) -> DataFrame:
+    """The games with ``home_won`` and the home side's lead in each kind of form."""
+    form = materialize(_team_form(games))
+    for side in ("home", "visitor"):
+        on = [f"{side}_team_id", "game_date_est"]
+        games = games.join(form.toDF(*on, side), on)
+    leads = {name: F.col("home")[name] - F.col("visitor")[name] for name in FORM_DAYS}
+    return games.withColumns({"home_won": home_side_won(), **leads})
+
+
 def _team_form(games: DataFrame) -> DataFrame:
     """Each team's form on the morning of each of its game days."""
     by_day = Window.partitionBy("team_id").orderBy("day")
@@ -64,5 +64,5 @@ def _team_form(games: DataFrame) -> DataFrame:
         .agg(F.expr("sum(scored - conceded)").alias("margin"), F.count("*").alias("games"))
         .withColumn("day", F.unix_date("game_date_est"))
         .withColumns({name: mean_margin(days) for name, days in FORM_DAYS.items()})
-        .select("team_id", "game_date_est", *FORM_DAYS)
+        .select("team_id", "game_date_est", F.struct(*FORM_DAYS).alias("form"))
     )

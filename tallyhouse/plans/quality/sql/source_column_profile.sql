@@ -1,27 +1,48 @@
 -- The nulls and the blank and padded texts of every raw column.
-WITH cells AS (
-    SELECT 'actor_films' AS table_name, name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM actor_films) ON COLUMNS(*))
+WITH profiles(table_name, column_name, counts) AS (
+    SELECT 'actor_films', name, value
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM actor_films) ON COLUMNS(*))
     UNION ALL
     SELECT 'games', name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM games) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM games) ON COLUMNS(*))
     UNION ALL
     SELECT 'game_details', name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM game_details) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM game_details) ON COLUMNS(*))
     UNION ALL
     SELECT 'teams', name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM teams) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM teams) ON COLUMNS(*))
     UNION ALL
     SELECT 'web_events', name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM web_events) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM web_events) ON COLUMNS(*))
     UNION ALL
     SELECT 'devices', name, value
-    FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::TEXT] FROM devices) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT [(typeof(max(COLUMNS(*))) = 'VARCHAR')::BIGINT, count(*), count(COLUMNS(*)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') = '', 1, NULL)),
+            count(if(trim(COLUMNS(*)::TEXT, ' ') NOT IN ('', COLUMNS(*)::TEXT), 1, NULL))]
+        FROM devices) ON COLUMNS(*))
 )
-SELECT table_name, name AS column_name, count(*) AS row_count,
-    count(*) FILTER (value[2] IS NULL) AS null_count,
-    if(value[1] = 'VARCHAR', count(*) FILTER (trim(value[2], ' ') = ''), NULL) AS blank_count,
-    if(value[1] = 'VARCHAR', count(*) FILTER (trim(value[2], ' ') NOT IN ('', value[2])), NULL)
-        AS padded_count
-FROM cells
-GROUP BY table_name, name, value[1]
+SELECT table_name, column_name, counts[2] AS row_count, counts[2] - counts[3] AS null_count,
+    if(counts[1] = 1, counts[4], NULL) AS blank_count,
+    if(counts[1] = 1, counts[5], NULL) AS padded_count
+FROM profiles

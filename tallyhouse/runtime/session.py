@@ -11,6 +11,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Many jobs unroll a few shuffled bytes over a calendar, so small partitions still mean work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The lists that jobs collect are short, so a task can hold many before it has to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Listing a few hundred partition folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A micro-batch or a pass of a loop compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

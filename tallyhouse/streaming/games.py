@@ -10,6 +10,7 @@ from tallyhouse.functions.names import union_all
 from tallyhouse.operators.facts import build_fact, keep_greatest
 from tallyhouse.plans.games.model import FACT_GRAIN, GAME_FACTS, fact_columns
 from tallyhouse.runtime.concurrency import run_together
+from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
@@ -43,8 +44,10 @@ def maintain_game_facts(
         )
         mentioned = batch.select("game_id").distinct()
         ready = headers.read().join(mentioned, "game_id", "left_semi").distinct()
-        their_lines = lines.read().join(ready, "game_id", "left_semi")
-        facts.add(build_fact(their_lines, ready, "game_id", FACT_GRAIN, columns), batch_id)
+        with temporary(ready) as (their_games, _):
+            # Regrouping by fact keeps a huge game from staying in the one task that joined it.
+            held = lines.read().join(their_games, "game_id", "left_semi").repartition(*FACT_GRAIN)
+            facts.add(build_fact(held, their_games, "game_id", FACT_GRAIN, columns), batch_id)
 
     both = union_all([game_details, games.withColumn("is_header", F.lit(True))])
     return start_batches(both, warehouse, LIVE_FACTS.name, take, every)

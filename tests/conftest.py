@@ -16,6 +16,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the time that the optimising JIT compiler takes.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone far from UTC, with daylight saving, exposes any dependence on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.plans.activity import user_churn_model
 from tallyhouse.plans.games import game_outcome_model
 from tallyhouse.plans.traffic import host_traffic_forecast
+from tests.awkward_rows import game as awkward_game
 from tests.job_checks import check_job
 from tests.support import rows, sample_dir, write_raw
 
@@ -47,6 +48,12 @@ def test_later_hits_do_not_move_a_prediction(spark, sample, tmp_path, job, colum
     assert_same_predictions(rows(job(spark, sample), *columns), rows(without_future, *columns))
 
 
+def test_one_misdated_game_does_not_spoil_the_outcome_model(spark, tmp_path):
+    games = pq.read_table(f"{sample_dir('sf0.1')}/games.parquet").to_pylist()
+    misdated = [awkward_game(-1, date(2001, 1, 1), 2022), awkward_game(-2, date(2031, 1, 1), 2019)]
+    check_job(spark, "game_outcome_model", write_raw(tmp_path, games=games + misdated))
+
+
 def test_results_from_its_own_day_on_do_not_move_a_game_prediction(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     games = pq.read_table(f"{data_dir}/games.parquet").to_pylist()

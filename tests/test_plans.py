@@ -4,9 +4,11 @@ import re
 
 from tallyhouse.operators.bitmasks import activity_calendar, datelist_to_bitmask
 from tallyhouse.operators.datelists import datelists
+from tallyhouse.operators.pairs import cooccurrences
 from tallyhouse.plans.activity.model import USER_DAYS, read_hits
 from tallyhouse.plans.films.model import actor_history, read_credits
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, kept_lines
+from tallyhouse.plans.graph.model import appearances
 from tests.support import frame, jan, physical_plan
 
 
@@ -37,6 +39,14 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample):
     assert columns_read(plan) == ["game_id", "team_id", "team_abbreviation", "player_id"]
 
 
+def test_both_sides_of_a_pair_join_share_one_shuffle(spark, sample):
+    pairs = cooccurrences(appearances(spark, sample), "game_id", "player_id")
+    counted = pairs.groupBy("a.player_id", "b.player_id").count()
+    counted.collect()
+    final_plan = physical_plan(counted).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == final_plan.count("ReusedExchange") == 1
+
+
 def test_masks_and_calendars_need_no_shuffle(spark):
     snapshot = frame(spark, "user string, dates array<date>", [("u", [jan(1)])])
     assert "Exchange" not in physical_plan(datelist_to_bitmask(snapshot, "dates", jan(31)))
