@@ -119,20 +119,16 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def conform(
-    df: DataFrame,
-    schema: StructType,
-    defaults: Mapping[str, Any] | None = None,
-    fill_missing: bool = False,
+    df: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Select the declared columns by name and cast them to their declared types.
 
     A default fills a column that ``df`` lacks, never a null in a column that it has. Any other
-    missing column is an error, or null with ``fill_missing``.
+    missing column is an error.
     """
     defaults, present = defaults or {}, set(df.columns)
     missing = [name for name in schema.names if name not in present]
-    unexplained = [name for name in missing if name not in defaults]
-    if unexplained and not fill_missing:
+    if unexplained := [name for name in missing if name not in defaults]:
         raise ValueError(f"no value and no default for {', '.join(unexplained)}")
     if missing:
         df = df.withColumns({name: F.lit(defaults.get(name)) for name in missing})

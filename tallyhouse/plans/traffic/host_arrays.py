@@ -67,17 +67,23 @@ def late_hits_repair(
     """Recount the host days with hits delivered after their day, and report each correction.
 
     A visitor may have both punctual and late hits, so such days are counted anew and not added
-    to. A scheduled repair passes ``first_day`` to look back only as far as hits can be late. A
-    missing table is first built as the daily loads would have left it, without late hits.
+    to. Only days that the table covers are repaired, and a scheduled repair passes ``first_day`` to
+    look back only as far as hits can be late. A missing table is first built for the whole log as
+    the daily loads would have left it, without late hits.
     """
     hits = read_hits(spark, data_dir)
-    last_day = latest_day(hits)
     is_late = F.col("loaded_at").cast("date") > F.col("event_time").cast("date")
     table = Warehouse(spark, output_dir).table(HOST_ARRAY_METRICS)
-    if not table.exists():
+    if table.exists():
+        _, last_day = host_arrays(spark, data_dir, output_dir)
+        loaded_months = [date.fromisoformat(month) for month in table.partitions()]
+        hits = hits.where(month_of(F.col("event_time").cast("date")).isin(loaded_months))
+    else:
+        last_day = latest_day(hits)
         table.replace(metric_array_backfill(hits.where(~is_late), HOST_METRICS, None, last_day))
 
-    recounted = daily_metrics(hits, HOST_METRICS.with_metrics(has_late=F.max(is_late)), first_day)
+    with_lateness = HOST_METRICS.with_metrics(has_late=F.max(is_late))
+    recounted = daily_metrics(hits, with_lateness, first_day, last_day)
     corrections, seen = materialize_and_measure(
         recounted.where("has_late").withColumn("month_start", month_of("date")),
         months=F.collect_set("month_start"),

@@ -8,9 +8,9 @@ WITH daily AS (
 ),
 days AS (
     SELECT host_name,
-        unnest(generate_series(min(date), (SELECT max(event_time)::DATE FROM web_events),
-        INTERVAL 1 DAY))
-            ::DATE AS date
+        unnest(generate_series(
+            min(date), (SELECT max(event_time)::DATE FROM web_events), INTERVAL 1 DAY
+        ))::DATE AS date
     FROM daily
     GROUP BY host_name
 ),
@@ -22,8 +22,8 @@ scored AS (
     SELECT host_name, date, hits, avg(hits) OVER fortnight AS baseline,
         (hits - avg(hits) OVER fortnight) / greatest(stddev_pop(hits) OVER fortnight, 1) AS score
     FROM series
-    WINDOW fortnight AS (PARTITION BY host_name ORDER BY date ROWS BETWEEN 14 PRECEDING
-        AND 1 PRECEDING)
+    WINDOW fortnight AS (
+        PARTITION BY host_name ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER fortnight = 14
 )
 SELECT *, if(score > 0, 'spike', 'drop') AS kind

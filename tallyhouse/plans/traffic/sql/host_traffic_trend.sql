@@ -8,9 +8,9 @@ WITH daily AS (
 ),
 days AS (
     SELECT host_name,
-        unnest(generate_series(min(date), (SELECT max(event_time)::DATE FROM web_events),
-        INTERVAL 1 DAY))
-            ::DATE AS date
+        unnest(generate_series(
+            min(date), (SELECT max(event_time)::DATE FROM web_events), INTERVAL 1 DAY
+        ))::DATE AS date
     FROM daily
     GROUP BY host_name
 ),

@@ -56,9 +56,9 @@ def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFram
 
 @contextmanager
 def temporary(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """Like ``materialize_and_measure``, for applications that never end: the files go on exit.
+    """Like ``materialize_and_measure``, but the files last only until the block ends.
 
-    The measures always include the number of ``rows``.
+    This suits streams, whose application never ends. The measures include the number of ``rows``.
     """
     observation = Observation()
     observed = df.observe(observation, *aliased({"rows": F.count("*"), **measures}))

@@ -171,7 +171,10 @@ class Table:
         return StagedLoad(self._scan(folders), folders)
 
     def unused_loads(self, keep_versions: int = 1) -> list[str]:
-        """Load folders that none of the latest versions reads, for a retention job to expire."""
+        """Load folders that none of the latest versions reads, for a retention job to expire.
+
+        Ask while no job is writing, or its unfinished load is listed too.
+        """
         latest = self.manifest().version
         used = {
             folder.partition("/")[0]
@@ -200,7 +203,8 @@ class Table:
         schema = self.spec.schema
         paths = [f"{self._data.path}/{name}" for names in folders.values() for name in names]
         if not paths:
-            return conform(self.spark.range(0).drop("id").where("false"), schema, fill_missing=True)
+            nothing = self.spark.range(0).drop("id").where("false")
+            return conform(nothing, schema, defaults=dict.fromkeys(schema.names))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 

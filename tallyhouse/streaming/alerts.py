@@ -121,7 +121,7 @@ def stream_host_live_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as a host's traffic spikes or falls silent, ignoring late hits."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_alerts, deliveries)
+    replay(warehouse, data_dir, [WEB_EVENTS], maintain_alerts, deliveries, in_order=True)
     return LiveLog(warehouse, ALERTS).read()
 
 

@@ -132,6 +132,12 @@ def test_repaired_arrays_equal_those_of_all_hits_and_stay_so(spark, awkward, war
         assert_matches_sql(stored, expected_sql(stream_host_metric_arrays), awkward)
 
 
+def test_a_repair_leaves_days_alone_that_were_never_loaded(spark, awkward, warehouse):
+    loaded = traffic.host_metric_array_month_load(spark, awkward, warehouse.root, jan(1), jan(3))
+    assert traffic.late_hits_repair(spark, awkward, warehouse.root).isEmpty()
+    assert rows(warehouse.table(HOST_ARRAY_METRICS).read()) == rows(loaded)
+
+
 def test_accepted_and_quarantined_hits_add_up_after_a_rerun(spark, awkward, warehouse):
     for _ in range(2):
         accepted = quality.web_events_conform(spark, awkward, warehouse.root)

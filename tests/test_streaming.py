@@ -81,6 +81,15 @@ def test_a_late_hit_bridges_two_sessions_across_a_compaction(warehouse, deliver,
     assert rows(sessions.read()) == [("1", at(1, 9), at(1, 10), 3), ("2", at(1, 9), at(1, 9), 1)]
 
 
+def test_alerts_replay_in_order_of_delivery_whatever_the_files(spark, tmp_path):
+    steady = [hit(1, at(1, 0) + timedelta(minutes=minute)) for minute in range(48 * 60)]
+    hits = [*steady, *[hit(2, at(3, 0))] * 400, hit(3, at(3, 9), host="b.example")]
+    for part in range(3):
+        write_file(tmp_path / WEB_EVENTS.file_name / f"{part}.parquet", WEB_EVENTS, hits[part::3])
+    alerts = streaming.stream_host_live_alerts(spark, str(tmp_path))
+    assert rows(alerts, "kind", "observed_hits") == [("silence", 0), ("spike", 455)]
+
+
 def test_alerts_are_raised_promptly_once_and_not_for_late_hits(warehouse, deliver):
     def raised():
         return rows(LiveLog(warehouse, ALERTS).read(), "raised_at", "kind", "observed_hits")
