@@ -47,16 +47,18 @@ def sessionize(
     and its distinct values are counted by a distributed aggregation.
     """
     visits = materialize(activity_spans(events, [key, *distinct.values()], timestamp, gap))
-    heavy = F.broadcast(heavy_keys(visits, key))
-    session = [key, "session_number"]
+    heavy, session = heavy_keys(visits, key), [key, "session_number"]
 
-    ordinary = _numbered(visits.join(heavy, key, "left_anti"), key, gap)
-    set_sizes = {name: F.size(F.collect_set(of)).cast("long") for name, of in distinct.items()}
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        sizes = {name: F.size(F.collect_set(of)).cast("long") for name, of in distinct.items()}
+        return _combined(_numbered(ordinary, key, gap), session, *aliased(sizes))
 
+    if heavy is None:
+        return in_one_task(visits)
     busy = visits.join(heavy, key, "left_semi")
     slots = _numbered(_combined(busy, [key, "slot"]), key, gap).select(*session, "slot")
     counts = {name: F.count_distinct(of) for name, of in distinct.items()}
-    return _combined(ordinary, session, *aliased(set_sizes)).unionByName(
+    return in_one_task(visits.join(heavy, key, "left_anti")).unionByName(
         _combined(busy.join(slots, [key, "slot"]), session, *aliased(counts))
     )
 

@@ -26,9 +26,9 @@ def cooccurrences(
 ) -> DataFrame:
     """Each two members of a context, once, as structs ``a`` and ``b`` with the smaller in ``a``.
 
-    ``members`` has one row per context and member. A context with more than ``block_size``
-    members is cut into blocks, and each two blocks meet under their own join key, so its work is
-    spread over the cluster and no task holds the whole context.
+    ``members`` is stored and has one row per context and member. A context with more than
+    ``block_size`` members is cut into blocks, and each two blocks meet under their own join key, so
+    its work is spread over the cluster and no task holds the whole context.
     """
     context = as_list(context)
     tile, values = [*context, "_low", "_high"], other_columns(members, context)

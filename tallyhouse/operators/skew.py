@@ -19,9 +19,9 @@ from tallyhouse.runtime.scratch import materialize_and_measure
 # A key with more rows than this is heavy.
 ROWS_PER_SALT = 200_000
 
-# The list of heavy keys is broadcast, so its length is fixed. A key that misses the list holds
-# less than 1/10,000 of the rows and is joined unsalted, with the same result.
-MAX_HEAVY_KEYS = 10_000
+# A list of heavy keys is broadcast up to this length. A longer one is joined by a shuffle, which
+# adaptive execution can split because both of its sides are stored.
+MAX_BROADCAST_KEYS = 10_000
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -29,22 +29,27 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -> DataFrame:
-    """The keys with more than ``rows_per_salt`` rows, and into how many ``_salts`` to cut each."""
-    keys, rows_per_salt = as_list(keys), rows_per_salt or ROWS_PER_SALT
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_salt)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HEAVY_KEYS)
-        .select(*keys, F.ceil(F.col("_rows") / rows_per_salt).cast("int").alias("_salts"))
+def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -> DataFrame | None:
+    """The keys with more than ``rows_per_salt`` rows, and into how many ``_salts`` to cut each.
+
+    This counts the rows at once, and gives None if no key is heavy.
+    """
+    heavy = (
+        rows.groupBy(*as_list(keys))
+        .agg(F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT)).cast("int").alias("_salts"))
+        .where("_salts > 1")
     )
+    if heavy.isEmpty():
+        return None
+    stored, seen = materialize_and_measure(heavy, keys=F.count("*"))
+    return F.broadcast(stored) if seen["keys"] <= MAX_BROADCAST_KEYS else stored
 
 
-def with_salt_count(df: DataFrame, heavy: DataFrame, keys: Names) -> DataFrame:
+def with_salt_count(df: DataFrame, heavy: DataFrame | None, keys: Names) -> DataFrame:
     """Add ``_salts`` from the result of ``heavy_keys``; it is 1 for every other key."""
-    return df.join(F.broadcast(heavy), as_list(keys), "left").fillna({"_salts": 1})
+    if heavy is None:
+        return df.withColumn("_salts", F.lit(1))
+    return df.join(heavy, as_list(keys), "left").fillna({"_salts": 1})
 
 
 def one_salt(*columns: str) -> Column:
@@ -70,6 +75,8 @@ def join_salted(
     """
     keys = as_list(keys)
     heavy = heavy_keys(rows, keys, rows_per_salt)
+    if heavy is None:
+        return rows.join(lookup, keys, how)
     scattered = _salted(rows, heavy, keys, one_salt(*rows.columns))
     copied = _salted(lookup, heavy, keys, every_salt())
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -77,11 +84,7 @@ def join_salted(
 
 def with_group_totals(stored: DataFrame, keys: Names, **totals: Column) -> DataFrame:
     """Add aggregates of each non-null key's rows to them, without gathering a key in one task."""
-    keys = as_list(keys)
-    groups = stored.groupBy(*keys).agg(*aliased(totals))
-    if _fits_one_task(stored):
-        return stored.join(groups, keys)
-    return join_salted(stored, groups, keys)
+    return join_salted(stored, stored.groupBy(*as_list(keys)).agg(*aliased(totals)), keys)
 
 
 @contextmanager
@@ -92,14 +95,14 @@ def repeated_join(stored: DataFrame, keys: Names) -> Iterator[Callable[[DataFram
     a lookup to them, and shuffles only the lookup. Lost blocks are redone from the stored rows.
     """
     keys = as_list(keys)
-    if _fits_one_task(stored):
+    if stored.count() <= ROWS_PER_SALT:
         yield lambda lookup: stored.join(lookup, keys)
         return
-    heavy, seen = materialize_and_measure(heavy_keys(stored, keys), keys=F.count("*"))
-    on = [*keys, "_salt"] if seen["keys"] else keys
+    heavy = heavy_keys(stored, keys)
+    on = keys if heavy is None else [*keys, "_salt"]
 
     def prepared(df: DataFrame, salt: Column) -> DataFrame:
-        return _salted(df, heavy, keys, salt) if seen["keys"] else df
+        return df if heavy is None else _salted(df, heavy, keys, salt)
 
     scattered = prepared(stored, one_salt(*stored.columns))
     pinned = scattered.repartition(*on).sortWithinPartitions(*on).persist()
@@ -133,10 +136,5 @@ def with_earlier_slices(
     return sliced.join(summaries.select(*on, *aliased(carry(in_order))), on, "left")
 
 
-def _fits_one_task(stored: DataFrame) -> bool:
-    """Whether no key can be heavy. Counting stored rows reads only the files' footers."""
-    return stored.count() <= ROWS_PER_SALT
-
-
 def _salted(df: DataFrame, heavy: DataFrame, keys: list[str], salt: Column) -> DataFrame:
     return with_salt_count(df, heavy, keys).withColumn("_salt", salt).drop("_salts")

@@ -11,6 +11,7 @@ from tallyhouse.operators.facts import keep_greatest, upsert
 from tallyhouse.operators.pairs import both_directions, cooccurrences
 from tallyhouse.plans.films.model import CREDITS, NEXT_YEAR, read_credits
 from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import ACTOR_FILMS
 from tallyhouse.sources.tables import Warehouse
 
@@ -46,7 +47,7 @@ def actor_films_upsert(
 
 def costar_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link actors who share films, in both directions, with the number and years of the films."""
-    casts = (
+    casts = materialize(
         read_credits(spark, data_dir).groupBy("filmid", "actorid").agg(F.min("year").alias("year"))
     )
     pairs = (

@@ -52,6 +52,6 @@ def tiny_tasks():
     """Make a handful of rows count as a heavy key, so that small inputs take the skew paths."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SALT", 9)
-        patch.setattr(skew, "MAX_HEAVY_KEYS", 30)
+        patch.setattr(skew, "MAX_BROADCAST_KEYS", 30)
         patch.setattr(pairs, "BLOCK_SIZE", 2)
         yield

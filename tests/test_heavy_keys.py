@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import skew
 from tallyhouse.operators.pairs import cooccurrences
 from tests.job_checks import started_checks
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 SPLITTING_JOBS = [
     "browser_overlap",
@@ -68,6 +68,11 @@ def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(shuffling):
     assert largest_task_share(pairs) < 0.3
 
 
-def test_the_broadcast_list_of_heavy_keys_is_bounded_and_keeps_the_heaviest(spark, tiny_tasks):
-    facts = spark.range(10_000).select(F.floor(F.sqrt("id")).alias("key"))
-    assert rows(skew.heavy_keys(facts, "key"), "key") == [(key,) for key in range(70, 100)]
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(30, True), (31, False)])
+def test_all_heavy_keys_are_found_but_only_a_short_list_is_broadcast(
+    shuffling, tiny_tasks, keys, is_broadcast
+):
+    facts = shuffling.range(10 * keys + 9).selectExpr("id div 10 AS key")
+    heavy = skew.heavy_keys(facts, "key")
+    assert rows(heavy) == [(key, 2) for key in range(keys)]
+    assert ("Broadcast" in physical_plan(skew.with_salt_count(facts, heavy, "key"))) == is_broadcast
