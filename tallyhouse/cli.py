@@ -14,6 +14,7 @@ from tallyhouse.runtime.session import build_session
 _HELP = {
     "data_dir": "folder with the raw Parquet tables",
     "output_dir": "warehouse folder to publish to (default: a new one in spark.checkpoint.dir)",
+    "warehouse_dir": "read the tables published here (default: derive them from the raw ones)",
 }
 
 

@@ -30,9 +30,9 @@ def activity_spans(events: DataFrame, key: Names, timestamp: str, gap: timedelta
     )
 
 
-def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Join the spans, or finished sessions, that overlap or lie at most ``gap`` apart."""
-    return _combined(_numbered(spans, key, gap), [key, "session_number"])
+def merge_spans(spans: DataFrame, key: str, gap: timedelta, *more: Column) -> DataFrame:
+    """Join the spans, or sessions, that lie at most ``gap`` apart, with ``more`` aggregates."""
+    return _combined(_numbered(spans, key, gap), [key, "session_number"], *more)
 
 
 def sessionize(

@@ -56,12 +56,12 @@ def latest_day(hits: DataFrame) -> date:
 
 
 def host_arrays(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, model: MetricModel = HOST_METRICS
 ) -> tuple[DataFrame, date]:
     """The hosts' arrays of all months, published or derived, and the day on which they end."""
     if warehouse_dir:
         arrays = Warehouse(spark, warehouse_dir).published(HOST_ARRAY_METRICS)
-        return arrays, last_array_day(arrays, HOST_METRICS).first()[0] or MONTH_END
+        return arrays, last_array_day(arrays, model).first()[0] or MONTH_END
     hits = read_hits(spark, data_dir)
     last_day = latest_day(hits)
-    return metric_array_backfill(hits, HOST_METRICS, None, last_day), last_day
+    return metric_array_backfill(hits, model, None, last_day), last_day

@@ -5,12 +5,14 @@ The series come from the monthly arrays, so the windows here see one row per cal
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.operators.metric_arrays import metric_arrays_to_series
-from tallyhouse.plans.traffic.model import HOST_METRICS, host_arrays
+from tallyhouse.operators.metric_arrays import MetricModel, metric_arrays_to_series
+from tallyhouse.plans.traffic.model import HITS, HOST_ARRAYS, HOST_METRICS, host_arrays
 
 BASELINE_DAYS = 14
 SPIKE_SCORE = 3
@@ -23,7 +25,8 @@ def host_traffic_trend(
     """Unfold the hosts' arrays into days, with month-to-date hits, a weekly mean and growth."""
     by_day = Window.partitionBy("host_name").orderBy("date")
     in_month = Window.partitionBy("host_name", month_of("date")).orderBy("date")
-    return _daily_series(spark, data_dir, warehouse_dir).withColumns(
+    series = _daily_series(spark, data_dir, warehouse_dir, HOST_METRICS)
+    return series.toDF("host_name", "date", "hits", "unique_visitors").withColumns(
         {
             "month_to_date_hits": F.sum("hits").over(in_month),
             "moving_average": F.avg("hits").over(by_day.rowsBetween(-6, 0)),
@@ -43,8 +46,10 @@ def host_traffic_anomalies(
     before = by_day.rowsBetween(-BASELINE_DAYS, -1)
     # Six decimals keep floating point noise from tipping a score that lies exactly on a limit.
     score = F.round("score", 6)
+    hits_only = replace(HOST_METRICS, metrics={HOST_ARRAYS[HITS]: "count(*)"})
     return (
-        _daily_series(spark, data_dir, warehouse_dir)
+        _daily_series(spark, data_dir, warehouse_dir, hits_only)
+        .toDF("host_name", "date", "hits")
         .withColumns(
             {
                 "day_number": F.row_number().over(by_day),
@@ -56,11 +61,12 @@ def host_traffic_anomalies(
         .withColumn("score", F.expr("(hits - baseline) / spread"))
         .withColumn("kind", F.when(score > SPIKE_SCORE, "spike").when(score < DROP_SCORE, "drop"))
         .where("kind IS NOT NULL")
-        .drop("unique_visitors", "day_number", "spread")
+        .drop("day_number", "spread")
     )
 
 
-def _daily_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    arrays, last_day = host_arrays(spark, data_dir, warehouse_dir)
-    series = metric_arrays_to_series(arrays, HOST_METRICS, last_day)
-    return series.toDF("host_name", "date", "hits", "unique_visitors")
+def _daily_series(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, model: MetricModel
+) -> DataFrame:
+    arrays, last_day = host_arrays(spark, data_dir, warehouse_dir, model)
+    return metric_arrays_to_series(arrays, model, last_day)

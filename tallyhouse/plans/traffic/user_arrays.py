@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,18 +63,21 @@ def metric_array_daily_totals(
     return metric_array_to_daily(summed.drop("array_count"), "month_start", "summed_array")
 
 
-def metric_array_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count arrays by length, loaded with and without leading zeros, to expose misalignment.
+def metric_array_length_check(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count arrays by length, to expose those whose positions do not line up with days.
 
-    Arrays can be summed by position only where all of a month have one length.
+    Arrays can be summed by position only where all of a month have one length. This checks the
+    published arrays or, without a warehouse, compares loads with and without leading zeros.
     """
-    hits = WEB_EVENTS.read(spark, data_dir)
-    last_day = latest_day(hits)
-    layouts = {"padded": USER_METRICS, "appended": replace(USER_METRICS, pad=False)}
-    arrays = union_all(
-        metric_array_backfill(hits, model, None, last_day).withColumn("layout", F.lit(layout))
-        for layout, model in layouts.items()
-    )
+    if warehouse_dir:
+        layouts = {"published": Warehouse(spark, warehouse_dir).published(ARRAY_METRICS)}
+    else:
+        hits = WEB_EVENTS.read(spark, data_dir)
+        load = partial(metric_array_backfill, hits, start=None, end=latest_day(hits))
+        layouts = {"padded": load(USER_METRICS), "appended": load(replace(USER_METRICS, pad=False))}
+    arrays = union_all(rows.withColumn("layout", F.lit(name)) for name, rows in layouts.items())
     lengths = F.count("*").over(Window.partitionBy("layout", "month_start"))
     histogram = array_length_histogram(arrays, "metric_array", by=["layout", "month_start"])
     return histogram.withColumn("is_aligned", lengths == 1)

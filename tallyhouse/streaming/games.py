@@ -44,9 +44,11 @@ def maintain_game_facts(
         )
         mentioned = batch.select("game_id").distinct()
         ready = headers.read().join(mentioned, "game_id", "left_semi").distinct()
-        with temporary(ready) as (their_games, _):
+        with temporary(ready, lowest=F.min("game_id")) as (their_games, seen):
+            # Ids mostly rise with time, so this bound lets the scan skip most old files.
+            recent = lines.read().where(F.col("game_id") >= F.lit(seen["lowest"]))
             # Regrouping by fact keeps a huge game from staying in the one task that joined it.
-            held = lines.read().join(their_games, "game_id", "left_semi").repartition(*FACT_GRAIN)
+            held = recent.join(their_games, "game_id", "left_semi").repartition(*FACT_GRAIN)
             facts.add(build_fact(held, their_games, "game_id", FACT_GRAIN, columns), batch_id)
 
     both = union_all([game_details, games.withColumn("is_header", F.lit(True))])

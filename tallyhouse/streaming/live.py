@@ -107,18 +107,19 @@ class LiveTable(LiveLog):
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         dated_by: str | None = None,
         notes: Notes | None = None,
+        on: Sequence[str] | None = None,
     ) -> None:
-        """Replace the entities in ``changes`` by ``combine(their stored rows, changes)``.
+        """Store ``combine(stored rows, changes)``, given the stored rows that the changes touch.
 
-        ``dated_by`` names a time column of the entity. Files that are older in it than all changes
-        are skipped.
+        Those are found ``on`` the entity or a part of it. ``dated_by`` names a time column; rows
+        that are more than a day older in it than all changes are not even read.
         """
-        measures = {"oldest": F.min(dated_by).cast("date")} if dated_by else {}
+        measures = {"oldest": F.date_sub(F.min(dated_by).cast("date"), 1)} if dated_by else {}
         with temporary(changes, **measures) as (arrived, seen):
             stored = self.before(batch_id)
             if dated_by:
                 stored = stored.where(within_days(dated_by, seen["oldest"], None))
-            touched = stored.join(arrived, self.entity, "left_semi")
+            touched = stored.join(arrived, list(on or self.entity), "left_semi")
             self.add(combine(self._latest(touched).drop("batch"), arrived), batch_id, notes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

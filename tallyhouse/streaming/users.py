@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.bits import advance_mask, dates_to_mask
+from tallyhouse.functions.names import union_all
 from tallyhouse.operators.datelists import (
     activity_maps,
     datelists,
@@ -38,6 +39,7 @@ BROWSER_MAPS = TableSpec(
 )
 # A mask is stored as of the user's own last active day, so idle users need no update.
 MASKS = TableSpec("user_masks", "user_id string, last_active date, mask bigint", key=("user_id",))
+# A session that has become part of an earlier one is stored once more, with 0 hits.
 SESSIONS = TableSpec(
     "user_sessions",
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint",
@@ -138,25 +140,43 @@ def maintain_sessions(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch with its users' stored sessions, which it may extend or bridge."""
-    table = LiveTable(warehouse, SESSIONS, entity=["user_id"])
+    table = LiveTable(warehouse, SESSIONS)
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(arrived), "user_id", SESSION_GAP)
+        is_new = F.isnotnull("slot")
+        merged = merge_spans(
+            union_all([stored.where("hits > 0"), arrived]),
+            "user_id",
+            SESSION_GAP,
+            F.bool_or(is_new).alias("changed"),
+            F.collect_set(F.when(~is_new, F.col("session_start"))).alias("replaced"),
+        )
+        start = F.explode(F.array_union(F.array("session_start"), "replaced"))
+        return (
+            merged.where("changed")
+            .withColumn("start", start)
+            .withColumn("hits", F.expr("if(start = session_start, hits, 0)"))
+            .withColumn("session_start", F.col("start"))
+        )
 
     def take(hits: DataFrame, batch_id: int) -> None:
         spans = activity_spans(hits, "user_id", "event_time", SESSION_GAP)
-        table.merge(spans.drop("slot"), batch_id, combine)
+        table.merge(spans, batch_id, combine, dated_by="session_end", on=["user_id"])
 
     return start_batches(_hits(web_events), warehouse, SESSIONS.name, take, every)
 
 
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    return LiveTable(warehouse, SESSIONS).read().where("hits > 0")
+
+
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep user sessions current as hits arrive, joining two when a late hit falls between them."""
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, [WEB_EVENTS], maintain_sessions, deliveries)
-    return LiveTable(warehouse, SESSIONS, entity=["user_id"]).read()
+    return read_sessions(warehouse)
 
 
 def _hits(web_events: DataFrame, *more: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.catalog import expected_sql
 from tallyhouse.plans import activity, films, games, graph, traffic
 from tallyhouse.runtime.concurrency import run_together
-from tests.support import assert_matches_sql, jan
+from tests.support import assert_matches_sql, jan, rows
 
 LOADS = [
     films.actors_cumulative_backfill,
@@ -53,6 +53,11 @@ def test_credits_are_looked_up_in_the_published_history(spark, awkward, loaded):
     assert_matches_sql(job(spark, awkward, warehouse_dir=loaded), expected_sql(job), awkward)
 
 
+def test_the_published_arrays_are_aligned(spark, awkward, loaded):
+    lengths = traffic.metric_array_length_check(spark, awkward, warehouse_dir=loaded)
+    assert set(rows(lengths, "array_length", "is_aligned")) == {(31, True), (2, True)}
+
+
 def test_a_day_that_was_never_loaded_is_an_error_and_not_an_empty_report(spark, awkward, loaded):
     with pytest.raises(LookupError, match="users_cumulated 2023-01-05"):
         activity.user_activity_bitmask(spark, awkward, warehouse_dir=loaded, as_of=jan(5))

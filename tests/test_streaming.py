@@ -14,7 +14,7 @@ from tallyhouse.streaming import live
 from tallyhouse.streaming.alerts import ALERTS, maintain_alerts
 from tallyhouse.streaming.hosts import TOO_LATE
 from tallyhouse.streaming.live import LiveLog, LiveTable
-from tallyhouse.streaming.users import SESSIONS, maintain_sessions
+from tallyhouse.streaming.users import SESSIONS, maintain_sessions, read_sessions
 from tests import awkward_rows
 from tests.support import assert_matches_sql, at, hit, rows, write_file
 
@@ -72,13 +72,17 @@ def test_repeating_a_replay_delivers_nothing_twice(spark, awkward, warehouse):
 
 def test_a_late_hit_bridges_two_sessions_across_a_compaction(warehouse, deliver, monkeypatch):
     monkeypatch.setattr(live, "COMPACT_AFTER", 2)
-    sessions = LiveTable(warehouse, SESSIONS, entity=["user_id"])
-    deliver(maintain_sessions, hit(1, at(1, 9)), hit(2, at(1, 9)))
-    deliver(maintain_sessions, hit(1, at(1, 10)))
-    assert sessions.read().count() == 3
-    assert rows(sessions.added_by(1), "user_id") == [("1",), ("1",)]
-    deliver(maintain_sessions, hit(1, at(1, 9, 30)))
-    assert rows(sessions.read()) == [("1", at(1, 9), at(1, 10), 3), ("2", at(1, 9), at(1, 9), 1)]
+    deliver(maintain_sessions, hit(1, at(1, 9)), hit(1, at(1, 23, 40)), hit(2, at(1, 9)))
+    deliver(maintain_sessions, hit(1, at(2, 0, 40)))
+    assert read_sessions(warehouse).count() == 4
+    assert LiveTable(warehouse, SESSIONS).added_by(1).count() == 1
+    deliver(maintain_sessions, hit(1, at(2, 0, 10)))
+    deliver(maintain_sessions, hit(1, at(2, 0, 40)), hit(2, at(1, 8, 30)))
+    assert rows(read_sessions(warehouse)) == [
+        ("1", at(1, 9), at(1, 9), 1),
+        ("1", at(1, 23, 40), at(2, 0, 40), 4),
+        ("2", at(1, 8, 30), at(1, 9), 2),
+    ]
 
 
 def test_alerts_replay_in_order_of_delivery_whatever_the_files(spark, tmp_path):
