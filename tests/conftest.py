@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.operators import pairs, skew
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.tables import Warehouse
-from tests import awkward_rows
+from tests import awkward_rows, random_rows
 from tests.support import sample_dir, write_raw
 
 
@@ -37,6 +37,11 @@ def awkward(spark, tmp_path_factory):
     return write_raw(tmp_path_factory.mktemp("awkward"), **awkward_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def scrambled(spark, tmp_path_factory):
+    return write_raw(tmp_path_factory.mktemp("scrambled"), **random_rows.tables(seed=3))
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     return write_raw(tmp_path_factory.mktemp("empty"))
