@@ -77,9 +77,8 @@ def cumulative_collect(
         df.where(F.col(period) <= end)
         .groupBy(*as_list(key), period)
         .agg(_sorted_items(item_cols).alias(items))
-        .withColumn(items, _items_so_far(items, key, period))
     )
-    return _carry_forward(collected, key, period, start, end)
+    return _carry_forward(collected, key, period, start, end, items)
 
 
 def period_totals(df: DataFrame, model: CumulativeModel, end: int, *more: Column) -> DataFrame:
@@ -112,7 +111,7 @@ def merge_period_totals(first: DataFrame, second: DataFrame, model: CumulativeMo
 def states_from_totals(
     totals: DataFrame, model: CumulativeModel, start: int, end: int
 ) -> DataFrame:
-    """Accumulate ``period_totals`` into a state for every entity and period."""
+    """Accumulate ``period_totals``, and any items in them, into a state per entity and period."""
     so_far = _so_far(model.key, model.period)
     whole_life = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest_name = F.last(model.name, ignorenulls=True).over(whole_life)
@@ -124,8 +123,9 @@ def states_from_totals(
         .withColumn("quality_class", label)
         .drop("score_sum", "score_count", "_mean")
     )
+    items = model.items if model.items in totals.columns else None
     return (
-        _carry_forward(described, model.key, model.period, start, end)
+        _carry_forward(described, model.key, model.period, start, end, items)
         .withColumn("is_active", F.col(model.period) == F.col("last_active"))
         .drop("last_active")
     )
@@ -143,8 +143,7 @@ def cumulative_dimension(df: DataFrame, model: CumulativeModel, start: int, end:
     ``cumulative_states``.
     """
     totals = period_totals(df, model, end, _sorted_items(model.item_cols).alias(model.items))
-    so_far = totals.withColumn(model.items, _items_so_far(model.items, model.key, model.period))
-    return states_from_totals(so_far, model, start, end)
+    return states_from_totals(totals, model, start, end)
 
 
 def cumulative_step(
@@ -168,13 +167,19 @@ def cumulative_step(
     )
 
 
-def _carry_forward(active: DataFrame, key: Names, period: str, start: int, end: int) -> DataFrame:
-    """Repeat each active period's row until the entity's next one."""
+def _carry_forward(
+    active: DataFrame, key: Names, period: str, start: int, end: int, items: str | None
+) -> DataFrame:
+    """Repeat each active period's row until the entity's next one, with all ``items`` so far.
+
+    The items accumulate in this last window, so that no window has to buffer the long arrays.
+    """
     following = F.lead(period).over(Window.partitionBy(*as_list(key)).orderBy(period))
+    carried = {"last_active": F.col(period), "_until": F.coalesce(following - 1, F.lit(end))}
+    if items:
+        carried[items] = F.flatten(F.collect_list(items).over(_so_far(key, period)))
     return (
-        active.withColumns(
-            {"last_active": F.col(period), "_until": F.coalesce(following - 1, F.lit(end))}
-        )
+        active.withColumns(carried)
         .withColumn(period, each_between(F.greatest(period, F.lit(start)), F.col("_until")))
         .drop("_until")
     )
@@ -184,10 +189,6 @@ def _sorted_items(item_cols: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*item_cols)))
 
 
-def _items_so_far(items: str, key: Names, period: str) -> Column:
-    return F.flatten(F.collect_list(items).over(_so_far(key, period)))
-
-
 def _so_far(key: Names, period: str) -> WindowSpec:
     in_order = Window.partitionBy(*as_list(key)).orderBy(period)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

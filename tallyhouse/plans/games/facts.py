@@ -39,16 +39,24 @@ ROLLUP_LEVELS = {
 }
 
 
-def game_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def game_fact_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
     """Rebuild ``fct_game_details``, one row per game, team and player, and two reports on it.
 
     The reports list the players with two games for a team on one day, which a key of date, team
-    and player would reject, and the raw lines whose minutes cannot be read.
+    and player would reject, and the raw lines whose minutes cannot be read. With ``season``, only
+    that season's facts are rebuilt and all others stay.
     """
     warehouse = Warehouse(spark, output_dir)
 
     def load_facts() -> DataFrame:
-        facts = warehouse.table(GAME_FACTS).replace(game_facts(spark, data_dir))
+        table = warehouse.table(GAME_FACTS)
+        if season is None:
+            table.replace(game_facts(spark, data_dir))
+        else:
+            table.replace_partitions(game_facts(spark, data_dir, season), [season])
+        facts = table.read()
         repeats = key_violations(facts, ["dim_game_date", "dim_team_id", "dim_player_id"])
         warehouse.table(SAME_DAY_REPEATS).replace(repeats)
         return facts

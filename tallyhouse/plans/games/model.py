@@ -49,9 +49,14 @@ def fact_columns() -> dict[str, Column]:
     return copied | derived
 
 
-def game_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per game, team and player whose game is known."""
+def game_facts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """One fact per game, team and player whose game is known, in one season or in all."""
     lines, games = GAME_DETAILS.read(spark, data_dir), GAMES.read(spark, data_dir)
+    if season is not None:
+        games = games.where(F.col("season") == season)
+        # Ids mostly rise with time, so their range spares most other seasons' lines the shuffle.
+        lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
+        lines = lines.where(F.col("game_id").between(lowest, highest))
     return build_fact(lines, games, "game_id", FACT_GRAIN, fact_columns())
 
 

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Each ``maintain_*`` function takes any streaming DataFrame and returns the started query. Each
-``stream_*`` job replays the raw tables through one of them and returns the resulting table.
+Each ``maintain_*`` function, like the general ``stream_datelist``, takes any streaming DataFrame
+and returns the started query. Each job exported here replays the raw tables through one of them and
+returns the resulting table.
 
 No row is ever too late for these tables, so their state cannot expire behind a watermark. It lives
 in the tables themselves instead of the executors' state stores, and batches are merged into them.

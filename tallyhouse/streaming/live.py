@@ -18,7 +18,7 @@ from tallyhouse.functions.dates import within_days
 from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.tables import Notes, Table, TableSpec, Warehouse
 
-# After so many batches, a keyed table is rewritten without its superseded rows.
+# A partition that so many batches have added to is rewritten as one, without superseded rows.
 COMPACT_AFTER = 16
 
 
@@ -51,11 +51,12 @@ class LiveLog:
         self.table = Table(warehouse.spark, f"{warehouse.root}/live", with_batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return self._current(self.table.read()).drop("batch")
 
     def add(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Publish the rows of a batch, unless the table has taken that batch already."""
         if batch_id > self.table.note("batch", -1):
+            self._compact()
             stamped = rows.withColumn("batch", F.lit(batch_id))
             self.table.append(stamped, {"batch": batch_id, **(notes or {})})
 
@@ -80,6 +81,15 @@ class LiveLog:
         suspects = stored.join(rows.select(hashed), "_hash", "left_semi")
         return rows.select("*", whole).join(suspects, "_key", "left_anti").drop("_key")
 
+    def _compact(self) -> None:
+        """Runs ahead of a batch, so the state before that batch stays intact for a repeat of it."""
+        folders = self.table.manifest().folders
+        if crowded := [label for label, loads in folders.items() if len(loads) >= COMPACT_AFTER]:
+            self.table.replace_partitions(self._current(self.table.read(crowded)), crowded)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class LiveTable(LiveLog):
     """A table in which a batch replaces all rows of each ``entity`` that it has rows for.
@@ -91,15 +101,6 @@ class LiveTable(LiveLog):
         super().__init__(warehouse, spec)
         self.entity = list(entity or spec.key)
 
-    def read(self) -> DataFrame:
-        return self._latest(self.table.read()).drop("batch")
-
-    def add(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
-        # Compacting first keeps the state before this batch intact for a repeat of it.
-        if batch_id % COMPACT_AFTER == 0 and self.table.note("batch", batch_id) < batch_id:
-            self.table.replace(self._latest(self.table.read()), self.table.manifest().notes)
-        super().add(rows, batch_id, notes)
-
     def merge(
         self,
         changes: DataFrame,
@@ -120,8 +121,8 @@ class LiveTable(LiveLog):
             if dated_by:
                 stored = stored.where(within_days(dated_by, seen["oldest"], None))
             touched = stored.join(arrived, list(on or self.entity), "left_semi")
-            self.add(combine(self._latest(touched).drop("batch"), arrived), batch_id, notes)
+            self.add(combine(self._current(touched).drop("batch"), arrived), batch_id, notes)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.entity).orderBy(F.desc("batch"))
         return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

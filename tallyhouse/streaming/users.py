@@ -10,12 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.bits import advance_mask, dates_to_mask
 from tallyhouse.functions.names import union_all
-from tallyhouse.operators.datelists import (
-    activity_maps,
-    datelists,
-    merge_activity_maps,
-    merge_datelists,
-)
+from tallyhouse.operators.datelists import activity_maps, datelists, merge_activity_maps
 from tallyhouse.operators.journeys import activity_spans, merge_spans
 from tallyhouse.plans.activity.model import (
     BROWSER_DAYS,
@@ -26,12 +21,10 @@ from tallyhouse.plans.activity.model import (
 )
 from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
 from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.streaming.datelists import read_datelist, stream_datelist
 from tallyhouse.streaming.live import LiveTable, start_batches
 from tallyhouse.streaming.replay import DELIVERIES, replay
 
-DATELISTS = TableSpec(
-    "user_datelists", "user_id string, dates_active array<date>", key=("user_id",)
-)
 BROWSER_MAPS = TableSpec(
     "user_browser_maps",
     "user_id string, device_activity_datelist map<string,array<date>>",
@@ -47,26 +40,13 @@ SESSIONS = TableSpec(
 )
 
 
-def maintain_datelists(
-    web_events: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Merge each batch's active dates into the users' lists, where late dates find their place."""
-    table = LiveTable(warehouse, DATELISTS)
-
-    def take(hits: DataFrame, batch_id: int) -> None:
-        table.merge(datelists(hits, USER_DAYS), batch_id, partial(merge_datelists, model=USER_DAYS))
-
-    return start_batches(_hits(web_events), warehouse, DATELISTS.name, take, every)
-
-
 def stream_user_datelist(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep one list of active dates per user as hits arrive, dated to the latest of them all."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_datelists, deliveries)
-    lists = LiveTable(warehouse, DATELISTS).read()
-    return lists.withColumn("date", lists.agg(F.max(F.array_max(USER_DAYS.dates))).scalar())
+    replay(warehouse, data_dir, [WEB_EVENTS], stream_datelist, deliveries, model=USER_DAYS)
+    return read_datelist(warehouse, USER_DAYS)
 
 
 def maintain_browser_maps(

@@ -94,6 +94,15 @@ def test_the_fact_load_reports_same_day_games_and_unreadable_minutes(spark, awkw
     assert unreadable == [(2, 1), (2, 1), (3, 3), (3, 5), (3, 6)]
 
 
+def test_reloading_one_season_leaves_the_other_facts_alone(spark, awkward, warehouse):
+    job = games.game_fact_load
+    before = set(job(spark, awkward, warehouse.root).inputFiles())
+    for season in (2018, 1999):
+        after = job(spark, awkward, warehouse.root, season)
+    assert_matches_sql(after, expected_sql(job), awkward)
+    assert {"dim_season=2018" in name for name in before ^ set(after.inputFiles())} == {True}
+
+
 def test_edge_types_share_a_table_and_keep_their_own_properties(spark, awkward, warehouse):
     for job in (graph.graph_edges_load, graph.graph_plays_on_edges, graph.graph_edges_load):
         job(spark, awkward, warehouse.root)

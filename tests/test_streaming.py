@@ -2,21 +2,23 @@
 
 import random
 from datetime import timedelta
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import streaming
 from tallyhouse.catalog import expected_sql
+from tallyhouse.operators.datelists import DateListModel
 from tallyhouse.sources.raw import RAW_TABLES, WEB_EVENTS
 from tallyhouse.streaming import live
 from tallyhouse.streaming.alerts import ALERTS, maintain_alerts
-from tallyhouse.streaming.hosts import TOO_LATE
+from tallyhouse.streaming.datelists import read_datelist, stream_datelist
+from tallyhouse.streaming.hosts import DISTINCT_HITS, TOO_LATE, maintain_distinct_hits
 from tallyhouse.streaming.live import LiveLog, LiveTable
 from tallyhouse.streaming.users import SESSIONS, maintain_sessions, read_sessions
 from tests import awkward_rows
-from tests.support import assert_matches_sql, at, hit, rows, write_file
+from tests.support import assert_matches_sql, at, hit, jan, rows, write_file
 
 ORDER_FREE_JOBS = [name for name in streaming.__all__ if name != "stream_host_live_alerts"]
 
@@ -85,6 +87,30 @@ def test_a_late_hit_bridges_two_sessions_across_a_compaction(warehouse, deliver,
     ]
 
 
+def test_compacting_a_log_keeps_its_rows_in_fewer_folders(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_AFTER", 2)
+    for user in (1, 2, 3):
+        deliver(maintain_distinct_hits, hit(1, at(1)), hit(user, at(1)), hit(user, None))
+    log = LiveLog(warehouse, DISTINCT_HITS)
+    assert rows(log.read(), "user_id", "date") == list(product("123", (None, jan(1))))
+    assert [len(loads) for loads in log.table.manifest().folders.values()] == [2, 2]
+
+
+def test_a_running_stream_keeps_the_date_lists_of_any_entity(spark, warehouse, tmp_path):
+    model = DateListModel("host", "event_time", "days", newest_first=True)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = stream_datelist(WEB_EVENTS.stream(spark, str(inbox)), warehouse, model, "1 second")
+    try:
+        for number, day in enumerate((3, 1, 3)):
+            write_file(tmp_path / "next.parquet", WEB_EVENTS, [hit(None, at(day))])
+            (tmp_path / "next.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(read_datelist(warehouse, model)) == [("a.example", [jan(3), jan(1)], jan(3))]
+
+
 def test_alerts_replay_in_order_of_delivery_whatever_the_files(spark, tmp_path):
     steady = [hit(1, at(1, 0) + timedelta(minutes=minute)) for minute in range(48 * 60)]
     hits = [*steady, *[hit(2, at(3, 0))] * 400, hit(3, at(3, 9), host="b.example")]
