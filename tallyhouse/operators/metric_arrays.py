@@ -152,18 +152,21 @@ def array_length_histogram(df: DataFrame, array_col: str, by: Names = ()) -> Dat
 def sum_metric_arrays(
     df: DataFrame, by: Names, array_col: str, width: int | None = None
 ) -> DataFrame:
-    """The element-wise ``summed_array`` of each group's monthly arrays, and their ``array_count``.
+    """The element-wise ``summed_array`` of each group's arrays, and their ``array_count``.
 
     With ``width``, it has that many positions, null where no array reaches. Without, it is as long
-    as the longest array. Each position is a plain sum, so no array is exploded or shuffled.
+    as the longest array. Positions are summed before the shuffle.
     """
-    sums = F.array(*(F.expr(f"sum(get(`{array_col}`, {day}))") for day in range(width or 31)))
-    if width is None:
-        longest = F.coalesce(F.max(F.array_size(array_col)), F.lit(0))
-        too_long = F.raise_error("an array is longer than a month; pass its width")
-        sums = F.when(longest <= 31, F.slice(sums, 1, longest)).otherwise(too_long)
-    return df.groupBy(*as_list(by)).agg(
-        sums.alias("summed_array"), F.count(array_col).alias("array_count")
+    by, values = as_list(by), F.col(array_col)
+    if width is not None:
+        values = F.array(*(F.get(values, position) for position in range(width)))
+    in_order = F.sort_array(F.collect_list(F.struct("_position", "_sum")))
+    return (
+        df.select(*by, F.posexplode(values).alias("_position", "_value"))
+        .groupBy(*by, "_position")
+        .agg(F.sum("_value").alias("_sum"), F.count("*").alias("_arrays"))
+        .groupBy(*by)
+        .agg(in_order["_sum"].alias("summed_array"), F.max("_arrays").alias("array_count"))
     )
 
 

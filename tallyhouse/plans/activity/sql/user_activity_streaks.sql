@@ -5,8 +5,8 @@ WITH active AS (
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 ),
 islands AS (
-    SELECT *, day - (row_number() OVER (PARTITION BY user_id ORDER BY day))::INT
-        AS island FROM active
+    SELECT *, day - (row_number() OVER (PARTITION BY user_id ORDER BY day))::INT AS island
+    FROM active
 )
 SELECT user_id, min(day) AS start_date, max(day) AS end_date, count(*)::INT AS streak_days,
     (min(day) - lag(max(day)) OVER (PARTITION BY user_id ORDER BY island) - 1)::INT

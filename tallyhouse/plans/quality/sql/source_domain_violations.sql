@@ -4,8 +4,9 @@ WITH findings(table_name, column_name, bad_value) AS (
     FROM game_details
     WHERE start_position NOT IN ('G', 'F', 'C')
     UNION ALL
-    SELECT 'games', 'home_team_wins', home_team_wins::TEXT FROM games
-        WHERE home_team_wins NOT IN (0, 1)
+    SELECT 'games', 'home_team_wins', home_team_wins::TEXT
+    FROM games
+    WHERE home_team_wins NOT IN (0, 1)
     UNION ALL
     SELECT 'actor_films', 'film_year', NULL FROM actor_films WHERE film_year IS NULL
     UNION ALL

@@ -2,12 +2,14 @@
 
 The clock is the time of delivery, in five-minute ticks, and only hits delivered promptly count.
 An alert therefore never waits for late hits and is never taken back. The state is each host's
-count per tick over the last two days and a bit.
+count per tick over the last three days.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,14 +25,17 @@ TICK = timedelta(minutes=5)
 HOUR_TICKS = timedelta(hours=1) // TICK
 DAY_TICKS = timedelta(days=1) // TICK
 # Nothing older can influence an alert that is still to be raised.
-KEPT_TICKS = 2 * DAY_TICKS + 2 * HOUR_TICKS
+KEPT_TICKS = 3 * DAY_TICKS + HOUR_TICKS
 
 PROMPT_WITHIN = timedelta(hours=1)
-# A spike is an hour with so many hits and so many times the hourly mean of the day before.
-SPIKE_MIN_HITS = 30
+# A spike has so many times the hits that the busier of the two days before it suggests.
 SPIKE_FACTOR = 6
-# A silence lasts at least an hour, and so long that the last day's rate promised so many hits.
-SILENCE_MISSED_HITS = 60
+# Window lengths in hours, and the hits that a spike needs in each. The short window reacts quickly
+# on large hosts, and the long one tells a small host's spike from one eager visitor.
+SPIKE_WINDOWS = {1: 120, 6: 50}
+# A silence lasts at least an hour, and until the quieter of the last two days would have brought so
+# many hits.
+SILENCE_MISSED_HITS = 40
 
 RECENT_TICKS = TableSpec("host_recent_ticks", "host_name string, tick bigint, hits bigint")
 ALERTS = TableSpec(
@@ -47,37 +52,43 @@ def traffic_alerts(ticks: DataFrame, now: int) -> DataFrame:
 
     A spike is raised when it begins, and a silence once, when it has lasted long enough.
     """
-    tick = F.col("tick")
+    tick, daily = F.col("tick"), F.col("daily")
     in_order = Window.partitionBy("host_name").orderBy("tick")
 
-    def hits_in_last(span: int) -> Column:
-        earlier = F.sum("hits").over(in_order.rangeBetween(Window.unboundedPreceding, -span))
-        return F.sum("hits").over(in_order) - F.coalesce(earlier, F.lit(0))
-
-    hour, usual_hour, day = F.col("hour"), F.col("usual_hour"), F.col("day")
-    spiking = (hour >= SPIKE_MIN_HITS) & (usual_hour > 0) & (hour > SPIKE_FACTOR * usual_hour)
-    was_spiking = F.lag(spiking).over(in_order) & (F.lag(tick).over(in_order) > tick - HOUR_TICKS)
-    patience = F.greatest(F.ceil(SILENCE_MISSED_HITS * DAY_TICKS / day), F.lit(HOUR_TICKS))
-    quiet_until = F.coalesce(F.lead(tick).over(in_order), F.lit(now))
-    spike = F.when(
-        spiking & ~F.coalesce(was_spiking, F.lit(False)), _alert("spike", tick, hour, usual_hour)
+    @cache
+    def hits_until(ago: int) -> Column:
+        total = F.sum("hits").over(in_order.rangeBetween(Window.unboundedPreceding, -ago))
+        return F.coalesce(total, F.lit(0))
+
+    def two_days_until(ago: int) -> list[Column]:
+        ends = [hits_until(ago + days * DAY_TICKS) for days in range(3)]
+        return [later - earlier for later, earlier in pairwise(ends)]
+
+    def spike_within(hours: int, min_hits: int) -> Column:
+        observed = hits_until(0) - hits_until(hours * HOUR_TICKS)
+        last_day, day_before = two_days_until(hours * HOUR_TICKS)
+        expected = F.greatest(last_day, day_before) * hours / 24
+        # Without hits on the day before, the last day may be too short a baseline.
+        spiking = (day_before > 0) & (observed >= min_hits) & (observed > SPIKE_FACTOR * expected)
+        return F.when(spiking, _alert("spike", tick, observed, expected))
+
+    spike = F.coalesce(*(spike_within(*window) for window in SPIKE_WINDOWS.items()))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_spike = F.max(F.when(F.isnotnull("spike"), tick)).over(earlier)
+    ongoing = last_spike > tick - max(SPIKE_WINDOWS) * HOUR_TICKS
+    new_spike = F.when(ongoing, None).otherwise(F.col("spike"))
+
+    patience = F.greatest(
+        F.ceil(F.try_divide(F.lit(SILENCE_MISSED_HITS * DAY_TICKS), daily)), F.lit(HOUR_TICKS)
     )
+    quiet_until = F.coalesce(F.lead(tick).over(in_order), F.lit(now))
     silence = F.when(
-        (day >= SILENCE_MISSED_HITS) & (quiet_until > tick + patience),
-        _alert("silence", tick + patience + 1, F.lit(0), day * patience / DAY_TICKS),
+        (daily >= SILENCE_MISSED_HITS) & (quiet_until > tick + patience),
+        _alert("silence", tick + patience + 1, F.lit(0), daily * patience / DAY_TICKS),
     )
-    day_before_hour = hits_in_last(HOUR_TICKS + DAY_TICKS) - hits_in_last(HOUR_TICKS)
-    # A host's first day is too short a baseline, so it needs hits on the day before that too.
-    established = hits_in_last(HOUR_TICKS + 2 * DAY_TICKS) > hits_in_last(HOUR_TICKS + DAY_TICKS)
     return (
-        ticks.withColumns(
-            {
-                "hour": hits_in_last(HOUR_TICKS),
-                "usual_hour": F.when(established, day_before_hour / 24),
-                "day": hits_in_last(DAY_TICKS),
-            }
-        )
-        .withColumn("alerts", F.array(spike, silence))
+        ticks.withColumns({"spike": spike, "daily": F.least(*two_days_until(0))})
+        .withColumn("alerts", F.array(new_spike, silence))
         .select("host_name", F.inline("alerts"))
         .where("kind IS NOT NULL")
         .withColumn("raised_at", _epoch() + F.lit(TICK) * tick)
@@ -102,16 +113,16 @@ def maintain_alerts(
             now = max(seen["latest"] or 0, before)
             ticks = stored.where("hits > 0")
             due = traffic_alerts(ticks, now).where(F.col("tick") >= before)
-            alerts.add(alerts.unseen(due, ALERTS.key, batch_id), batch_id)
+            alerts.add(due.join(alerts.before(batch_id), list(ALERTS.key), "left_anti"), batch_id)
             kept = ticks.where(F.col("tick") >= now - KEPT_TICKS)
             recent.replace(kept, {"batch": batch_id, "now": now})
 
     delay = F.col("loaded_at") - F.col("event_time")
-    counts = F.isnotnull("host") & (delay <= PROMPT_WITHIN)
+    is_prompt = F.isnotnull("host") & (delay <= PROMPT_WITHIN)
     ticked = web_events.select(
         F.col("host").alias("host_name"),
         F.floor((F.col("loaded_at") - _epoch()).cast("long") / TICK.seconds).alias("tick"),
-        F.when(counts, 1).otherwise(0).alias("hits"),
+        F.when(is_prompt, 1).otherwise(0).alias("hits"),
     )
     return start_batches(ticked, warehouse, ALERTS.name, take, every)
 

@@ -71,10 +71,10 @@ class LiveLog:
     def unseen(
         self, rows: DataFrame, key: Sequence[str], batch_id: int, partitions: Iterable | None = None
     ) -> DataFrame:
-        """The rows whose ``key`` no earlier batch brought. Nulls equal each other.
+        """Those of the stored ``rows`` whose ``key`` no earlier batch brought.
 
-        The stored rows are first narrowed by a hash of the key, so that Spark can broadcast a few
-        bytes per row of a small batch instead of shuffling the table.
+        Nulls equal each other. The table is first narrowed by a hash of the key, so that Spark can
+        broadcast a few bytes per row of a small batch instead of shuffling the table.
         """
         hashed, whole = F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key")
         stored = self.before(batch_id, partitions).select(hashed, whole)

@@ -10,28 +10,36 @@ ticks AS (
 ),
 rates AS (
     SELECT host, tick,
-        sum(hits) OVER (clock RANGE 11 PRECEDING) AS last_hour,
-        sum(hits) OVER (clock RANGE 287 PRECEDING) AS last_day,
-        sum(hits) OVER (clock RANGE BETWEEN 299 PRECEDING AND 12 PRECEDING) / 24 AS usual_hour,
-        count(*) OVER (clock RANGE BETWEEN 587 PRECEDING AND 300 PRECEDING) > 0 AS established,
+        sum(hits) OVER (clock RANGE 11 PRECEDING) AS short_hits,
+        [sum(hits) OVER (clock RANGE BETWEEN 299 PRECEDING AND 12 PRECEDING),
+            sum(hits) OVER (clock RANGE BETWEEN 587 PRECEDING AND 300 PRECEDING)] AS short_days,
+        sum(hits) OVER (clock RANGE 71 PRECEDING) AS long_hits,
+        [sum(hits) OVER (clock RANGE BETWEEN 359 PRECEDING AND 72 PRECEDING),
+            sum(hits) OVER (clock RANGE BETWEEN 647 PRECEDING AND 360 PRECEDING)] AS long_days,
+        least(sum(hits) OVER (clock RANGE 287 PRECEDING),
+            coalesce(sum(hits) OVER (clock RANGE BETWEEN 575 PRECEDING AND 288 PRECEDING), 0)
+        ) AS daily,
         coalesce(lead(tick) OVER clock, (SELECT max(tick) FROM deliveries)) AS quiet_until
     FROM ticks
     WINDOW clock AS (PARTITION BY host ORDER BY tick)
 ),
 judged AS (
-    SELECT *, (established AND last_hour >= 30 AND last_hour > 6 * usual_hour) IS TRUE AS spiking,
-        greatest(ceil(60 * 288 / last_day), 12)::BIGINT AS patience
+    SELECT *, list_max(short_days) / 24 AS short_usual, list_max(long_days) / 4 AS long_usual,
+        short_days[2] > 0 AND short_hits >= 120 AND short_hits > 6 * short_usual AS short_spike,
+        long_days[2] > 0 AND long_hits >= 50 AND long_hits > 6 * long_usual AS long_spike,
+        greatest(ceil(40 * 288 / nullif(daily, 0)), 12)::BIGINT AS patience
     FROM rates
 ),
 alerts(host_name, kind, tick, observed, expected_hits) AS (
-    SELECT host, 'spike', tick, last_hour, usual_hour
+    SELECT host, 'spike', tick, if(short_spike, short_hits, long_hits),
+        if(short_spike, short_usual, long_usual)
     FROM judged
-    WINDOW clock AS (PARTITION BY host ORDER BY tick)
-    QUALIFY spiking AND (lag(spiking) OVER clock AND tick - lag(tick) OVER clock < 12) IS NOT TRUE
+    WHERE short_spike OR long_spike
+    QUALIFY (tick - lag(tick) OVER (PARTITION BY host ORDER BY tick) < 72) IS NOT TRUE
     UNION ALL
-    SELECT host, 'silence', tick + patience + 1, 0, last_day * patience / 288
+    SELECT host, 'silence', tick + patience + 1, 0, daily * patience / 288
     FROM judged
-    WHERE last_day >= 60 AND quiet_until > tick + patience
+    WHERE daily >= 40 AND quiet_until > tick + patience
 )
 SELECT host_name, kind, make_timestamp(tick * 300000000) AS raised_at,
     observed::BIGINT AS observed_hits, expected_hits

@@ -39,6 +39,11 @@ def test_only_padding_keeps_positions_aligned(events, pad, late_starter, summed,
     assert rows(array_length_histogram(arrays, "metric_array")) == lengths
 
 
+def test_arrays_of_any_length_are_summed(spark):
+    arrays = frame(spark, "id int, days array<int>", [(1, [1] * 366), (1, [None, 2])])
+    assert rows(sum_metric_arrays(arrays, "id", "days")) == [(1, [1, 3] + [1] * 364, 2)]
+
+
 def test_a_position_that_no_array_reaches_is_a_day_with_null(events):
     arrays = metric_array_backfill(events, MODEL, jan(1), jan(2))
     summed = sum_metric_arrays(arrays, "month_start", "metric_array", width=3)
