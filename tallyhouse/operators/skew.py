@@ -39,9 +39,9 @@ def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -
         .agg(F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT)).cast("int").alias("_salts"))
         .where("_salts > 1")
     )
-    if heavy.isEmpty():
-        return None
     stored, seen = materialize_and_measure(heavy, keys=F.count("*"))
+    if not seen["keys"]:
+        return None
     return F.broadcast(stored) if seen["keys"] <= MAX_BROADCAST_KEYS else stored
 
 
