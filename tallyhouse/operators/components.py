@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
 from tallyhouse.operators.skew import shuffle_width
-from tallyhouse.runtime.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure, release
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -22,21 +22,24 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     merges = []
     edges, remaining = _simple_graph(edges)
     while remaining:
-        merge = materialize(_choose_merges(edges, seed=len(merges)))
+        merge, superseded = _choose_merges(edges, seed=len(merges)), edges
         merges.append(merge)
         contracted = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         edges, remaining = _simple_graph(contracted.select("new_a", "new_b"))
+        release(superseded)
 
     if not merges:
         return nodes.withColumn("component", F.col(node))
     # The merges are composed from the last and smallest back to the first.
-    final = merges.pop()
-    for merge in reversed(merges):
+    final = merges[-1]
+    for merge in reversed(merges[:-1]):
         final = merge.join(final.toDF("joined", "final"), "joined", "left").select(
             "node", F.coalesce("final", "joined")
         )
     labelled = nodes.join(final.toDF(node, "component"), node, "left")
-    return materialize(labelled.withColumn("component", F.coalesce("component", node)))
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", node)))
+    release(*merges)
+    return labelled
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """The node that each ``node`` has ``joined``; it lies at most two edges away."""
+    """Store the node that each ``node`` has ``joined``; it lies at most two edges away."""
 
     def lot(column: str) -> Column:
         return F.xxhash64(column, F.lit(seed))
@@ -82,7 +85,9 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     )
     smaller = F.when(lot("next") <= lot("after"), F.col("next")).otherwise(F.col("after"))
     two_steps = pointers.join(pointers.toDF("next", "after"), "next")
-    return two_steps.select("node", smaller.alias("joined"))
+    merges = materialize(two_steps.select("node", smaller.alias("joined")))
+    release(pointers)
+    return merges
 
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import Names, other_columns
 from tallyhouse.operators.memberships import group_exchange
 from tallyhouse.operators.skew import repeated_join
-from tallyhouse.runtime.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure, release
 
 _MAX_PASSES = 2_000
 
@@ -131,10 +131,12 @@ def _solve(
     }
     fixed = other_columns(start, ["estimate", "residual"])
     state = start.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
-    step, previous_progress = 1.0, None
+    step, previous_progress, superseded = 1.0, None, None
     for _ in range(_MAX_PASSES):
         product = with_neighbour_sum(state.withColumn("value", scaled_residual))
         state, seen = materialize_and_measure(product.withColumn("image", image), **measures)
+        release(superseded)
+        superseded = state
         if seen["error"] is None or seen["error"] <= 1:
             return state
         progress = seen["progress"]

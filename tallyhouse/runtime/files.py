@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +15,7 @@ class Folder:
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self.path).getFileSystem(settings)
+        self.claimed: set[str] = set()
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -34,8 +33,13 @@ class Folder:
     def fingerprint(self, name: str) -> str:
         """A text that changes when files are added to, removed from or replaced in ``name``."""
         summary = self._fs.getContentSummary(self._at(name))
-        modified = self._fs.getFileStatus(self._at(name)).getModificationTime()
-        return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        return f"{summary.getFileCount()}:{summary.getLength()}:{self.modified(name)}"
+
+    def modified(self, name: str) -> int:
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -54,24 +58,22 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def create(self, name: str) -> None:
-        self._fs.mkdirs(self._at(name))
-
     def create_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed again when the application ends."""
         name = self.draft_name(prefix)
-        self.create(name)
+        self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
-    @contextmanager
-    def short_lived(self) -> Iterator[str]:
-        """Yield a new, unique path to write to, and remove what was written there afterwards."""
-        name = self.draft_name("short-lived")
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._fs.delete(self._at(name), True)
+    def claim(self, prefix: str) -> str:
+        """A new, unique name to write to. Only such names can be removed again."""
+        name = self.draft_name(prefix)
+        self.claimed.add(name)
+        return name
+
+    def remove_claimed(self, name: str) -> None:
+        self.claimed.remove(name)
+        self._fs.delete(self._at(name), True)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""

@@ -9,7 +9,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,10 @@ from tallyhouse.functions.names import aliased
 from tallyhouse.runtime.files import Folder
 
 # The folder of intermediate results that each application has made under each shared root.
-_STEP_FOLDERS: dict[tuple[str, str], str] = {}
+_STEP_FOLDERS: dict[tuple[str, str], Folder] = {}
+# Where each scan that ``materialize`` has handed out finds its files.
+_STORED: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_TRACKED: ContextVar[list[DataFrame]] = ContextVar("tracked_steps")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,10 +47,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return a scan of the files.
 
     Unlike ``checkpoint()``, the scan prunes columns and reports its true size, so size estimates
-    do not compound from one iteration of a loop to the next. The files last until the application
-    ends.
+    do not compound from one iteration of a loop to the next. The files last until they are
+    released or the application ends.
     """
-    return _store(df, f"{_steps_folder(df.sparkSession)}/{uuid.uuid4().hex}")
+    folder = _steps_folder(df.sparkSession)
+    name = folder.claim("step")
+    df.write.parquet(f"{folder.path}/{name}")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+    _STORED[stored] = folder, name
+    _TRACKED.get([]).append(stored)
+    return stored
+
+
+def release(*steps: DataFrame | None) -> None:
+    """Remove the files of results of ``materialize`` that nothing reads any more.
+
+    Any other argument is passed over, so a loop need not tell its first pass from the later ones.
+    """
+    for step in steps:
+        if step is not None and step in _STORED:
+            folder, name = _STORED.pop(step)
+            folder.remove_claimed(name)
+
+
+@contextmanager
+def tracked_steps() -> Iterator[list[DataFrame]]:
+    """Yield a list that gathers what this thread materialises in the block, for ``release``."""
+    token = _TRACKED.set([])
+    try:
+        yield _TRACKED.get()
+    finally:
+        _TRACKED.reset(token)
 
 
 def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,19 +92,16 @@ def temporary(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, di
 
     This suits streams, whose application never ends. The measures include the number of ``rows``.
     """
-    observation = Observation()
-    observed = df.observe(observation, *aliased({"rows": F.count("*"), **measures}))
-    with Folder(df.sparkSession, _steps_folder(df.sparkSession)).short_lived() as path:
-        yield _store(observed, path), observation.get
-
-
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored, seen = materialize_and_measure(df, rows=F.count("*"), **measures)
+    try:
+        yield stored, seen
+    finally:
+        release(stored)
 
 
-def _steps_folder(spark: SparkSession) -> str:
+def _steps_folder(spark: SparkSession) -> Folder:
     owner = (spark.sparkContext.applicationId, shared_root(spark))
     if owner not in _STEP_FOLDERS:
-        _STEP_FOLDERS[owner] = Folder(spark, f"{owner[1]}/tallyhouse").create_temporary("steps")
+        path = Folder(spark, f"{owner[1]}/tallyhouse").create_temporary("steps")
+        _STEP_FOLDERS[owner] = Folder(spark, path)
     return _STEP_FOLDERS[owner]
