@@ -13,14 +13,14 @@ was, and earlier versions stay readable. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.quality import conform, enforce_constraints
@@ -28,6 +28,8 @@ from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import new_folder
 
 Notes = Mapping[str, Any]
+# The folders of each partition, oldest first.
+Folders = Mapping[str, list[str]]
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,7 +43,7 @@ class TableSpec:
 
     ``key`` must be unique and filled within each partition, ``required`` columns filled, and the
     columns in ``domains`` null or one of the listed values. ``defaults`` fill the columns that a
-    load does not supply.
+    load does not supply. Within each file, rows ascend by ``key``.
     """
 
     name: str
@@ -69,10 +71,10 @@ class Manifest:
     """One version of a table: the folders of each partition, and notes left by its writers."""
 
     version: int = 0
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
-    def updated(self, folders: Mapping[str, list[str]], notes: Notes | None) -> Manifest:
+    def updated(self, folders: Folders, notes: Notes | None) -> Manifest:
         """The next version, in which everything that is not mentioned stays as it is."""
         merged_notes = {**self.notes, **(notes or {})}
         return Manifest(self.version + 1, {**self.folders, **folders}, merged_notes)
@@ -83,7 +85,15 @@ class StagedLoad:
     """Rows that are written but that no reader sees yet."""
 
     rows: DataFrame
-    folders: Mapping[str, list[str]]
+    folders: Folders
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A version that has passed its table's own checks, with the ``rows`` that are new in it."""
+
+    rows: DataFrame
+    manifest: Manifest
 
 
 class Table:
@@ -117,12 +127,13 @@ class Table:
     def has_partition(self, value: Any) -> bool:
         return _label(value) in self.manifest().folders
 
+    def published_at(self) -> int:
+        """When the latest version appeared, in milliseconds since 1970."""
+        return self._versions.modified(_manifest_name(self._latest_version()))
+
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The published rows, or those of some partitions without listing the others."""
-        folders = self.manifest(version).folders
-        if partitions is not None:
-            folders = {label: folders.get(label, []) for label in map(_label, partitions)}
-        return self._scan(folders)
+        return self.scan(self.manifest(version).folders, partitions)
 
     def replace(
         self,
@@ -134,10 +145,10 @@ class Table:
 
         ``check`` sees the written rows first and may raise to keep them unpublished.
         """
-        current, load = self.manifest(), self.stage(df)
+        draft = self.draft(df, notes=notes, afresh=True)
         if check:
-            check(load.rows)
-        return self._publish(load, Manifest(current.version + 1, load.folders, notes or {}))
+            check(draft.rows)
+        return self.publish(draft)
 
     def replace_partitions(
         self, df: DataFrame, partitions: Iterable = (), notes: Notes | None = None
@@ -146,43 +157,92 @@ class Table:
 
         The ``partitions`` named are replaced even if that leaves them empty. All others stay.
         """
-        current, load = self.manifest(), self.stage(df)
-        emptied = {_label(value): [] for value in partitions}
-        return self._publish(load, current.updated({**emptied, **load.folders}, notes))
+        return self.publish(self.draft(df, partitions, notes))
 
-    def append(self, df: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add ``df`` to the table and return it as stored. Its key is checked within ``df``."""
-        current, load = self.manifest(), self.stage(df)
+    def append(
+        self, df: DataFrame, notes: Notes | None = None, instead_of: Folders | None = None
+    ) -> DataFrame:
+        """Add ``df`` to the table and return it as stored. Its key is checked within ``df``.
+
+        The folders ``instead_of`` leave the table in the same step.
+        """
+        current, load = self.manifest(), self._audited(df)
+        dropped = {name for names in (instead_of or {}).values() for name in names}
         extended = {
-            label: current.folders.get(label, []) + added for label, added in load.folders.items()
+            label: [name for name in current.folders.get(label, []) if name not in dropped]
+            + load.folders.get(label, [])
+            for label in {*load.folders, *(instead_of or {})}
         }
-        return self._publish(load, current.updated(extended, notes))
+        return self.publish(Draft(load.rows, current.updated(extended, notes)))
+
+    def draft(
+        self,
+        df: DataFrame,
+        partitions: Iterable = (),
+        notes: Notes | None = None,
+        afresh: bool = False,
+    ) -> Draft:
+        """Do all of ``replace_partitions`` but publish. ``afresh`` drops all else, notes too."""
+        current, load = self.manifest(), self._audited(df)
+        kept = Manifest(current.version) if afresh else current
+        emptied = {_label(value): [] for value in partitions}
+        return Draft(load.rows, kept.updated({**emptied, **load.folders}, notes))
+
+    def publish(self, draft: Draft) -> DataFrame:
+        manifest = draft.manifest
+        self._versions.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        return draft.rows
 
     def stage(self, df: DataFrame) -> StagedLoad:
         """Write ``df``, matched to the declared columns by name, without publishing it."""
-        load, partition = f"load=id-{uuid.uuid4().hex}", self.spec.partition
+        load, partition = self._data.claim("load=id"), self.spec.partition
         rows = conform(df, self.spec.schema, self.spec.defaults)
+        if self.spec.key:
+            rows = rows.sortWithinPartitions(*filter(None, [partition, *self.spec.key]))
         rows.write.parquet(f"{self._data.path}/{load}", partitionBy=partition)
         if partition:
             names = self._data.names(load)
             folders = {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in names}
         else:
             folders = {_WHOLE_TABLE: [load]}
-        return StagedLoad(self._scan(folders), folders)
+        return StagedLoad(self.scan(folders), folders)
 
     def unused_loads(self, keep_versions: int = 1) -> list[str]:
         """Load folders that none of the latest versions reads, for a retention job to expire.
 
         Ask while no job is writing, or its unfinished load is listed too.
         """
+        used = self._used_loads(keep_versions)
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
+
+    def expire_own_loads(self, keep_versions: int) -> None:
+        """Remove the loads that this writer made and that none of the latest versions reads."""
+        for name in self._data.claimed - self._used_loads(keep_versions):
+            self._data.remove_claimed(name)
+
+    def size(self, folder: str) -> int:
+        """The bytes of a folder that a manifest lists."""
+        return self._data.size(folder)
+
+    def scan(self, folders: Folders, partitions: Iterable | None = None) -> DataFrame:
+        """The rows in a manifest's ``folders``, or in those of some partitions."""
+        schema = self.spec.schema
+        labels = folders if partitions is None else set(map(_label, partitions))
+        paths = [f"{self._data.path}/{name}" for label in labels for name in folders.get(label, [])]
+        if not paths:
+            nothing = self.spark.range(0).drop("id").where("false")
+            return conform(nothing, schema, defaults=dict.fromkeys(schema.names))
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*sorted(paths)).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _used_loads(self, keep_versions: int) -> set[str]:
         latest = self.manifest().version
-        used = {
+        return {
             folder.partition("/")[0]
             for version in range(max(latest - keep_versions, 0) + 1, latest + 1)
             for folders in self.manifest(version).folders.values()
             for folder in folders
         }
-        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so after one listing it is enough to look for the next."""
@@ -192,21 +252,11 @@ class Table:
             self._known_version += 1
         return self._known_version
 
-    def _publish(self, load: StagedLoad, manifest: Manifest) -> DataFrame:
-        spec = self.spec
+    def _audited(self, df: DataFrame) -> StagedLoad:
+        spec, load = self.spec, self.stage(df)
         scope = [spec.partition] if spec.partition else []
         enforce_constraints(load.rows, spec.name, spec.key, spec.required, spec.domains, scope)
-        self._versions.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-        return load.rows
-
-    def _scan(self, folders: Mapping[str, list[str]]) -> DataFrame:
-        schema = self.spec.schema
-        paths = [f"{self._data.path}/{name}" for names in folders.values() for name in names]
-        if not paths:
-            nothing = self.spark.range(0).drop("id").where("false")
-            return conform(nothing, schema, defaults=dict.fromkeys(schema.names))
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        return load
 
 
 class Warehouse:
@@ -219,13 +269,35 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def streamed(self, spec: TableSpec) -> Table:
+        """The edition of a table that a stream keeps, with the ``batch`` of each row."""
+        with_batch = replace(spec, columns=f"{spec.columns}, batch bigint")
+        return Table(self.spark, f"{self.root}/live", with_batch)
+
+    def newest(self, spec: TableSpec, *partitions: Any) -> Table | None:
+        """Of the loaded and the streamed edition that have ``partitions``, the last published."""
+        editions = [
+            table
+            for table in (self.table(spec), self.streamed(spec))
+            if table.exists() and all(map(table.has_partition, partitions))
+        ]
+        return max(editions, key=Table.published_at, default=None)
+
     def published(self, spec: TableSpec, *partitions: Any) -> DataFrame:
         """A table, or some of its partitions, for a report. What was never loaded is an error."""
-        table = self.table(spec)
-        missing = [str(value) for value in partitions if not table.has_partition(value)]
-        if missing or not table.exists():
-            raise LookupError(f"{self.root} has no published {' '.join([spec.name, *missing])}")
-        return table.read(partitions or None)
+        table = self.newest(spec, *partitions)
+        if table is None:
+            wanted = " ".join([spec.name, *map(str, partitions)])
+            raise LookupError(f"{self.root} has no published {wanted}")
+        return latest_rows(table.read(partitions or None), table.note("entity")).drop("batch")
+
+
+def latest_rows(rows: DataFrame, entity: Sequence[str] | None) -> DataFrame:
+    """The rows of each ``entity`` from the last batch that had any. Without one, all rows."""
+    if not entity:
+        return rows
+    newest_first = Window.partitionBy(*entity).orderBy(F.desc("batch"))
+    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def _label(value: Any) -> str:
