@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import array_mean, concat_present
 from tallyhouse.functions.dates import each_between
-from tallyhouse.functions.names import Names, as_list
+from tallyhouse.functions.names import Names, as_list, other_columns
 from tallyhouse.functions.text import class_label
 
+# An entity whose snapshots list more items than this in all is spread over tasks, by periods.
+ITEMS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class CumulativeModel:
@@ -95,16 +98,14 @@ def period_totals(df: DataFrame, model: CumulativeModel, end: int, *more: Column
     )
 
 
-def merge_period_totals(first: DataFrame, second: DataFrame, model: CumulativeModel) -> DataFrame:
-    """The ``period_totals`` of two sets of facts together."""
-    return (
-        first.unionByName(second)
-        .groupBy(model.key, model.period)
-        .agg(
-            F.max(model.name).alias(model.name),
-            F.sum("score_sum").alias("score_sum"),
-            F.sum("score_count").alias("score_count"),
-        )
+def totals_so_far(totals: DataFrame, model: CumulativeModel) -> DataFrame:
+    """Fold ``period_totals`` into one row per entity, which is all that later states depend on."""
+    named = F.when(F.isnotnull(model.name), F.struct(model.period, model.name))
+    return totals.groupBy(model.key).agg(
+        F.max(model.period).alias(model.period),
+        F.max(named)[model.name].alias(model.name),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_count").alias("score_count"),
     )
 
 
@@ -170,18 +171,32 @@ def cumulative_step(
 def _carry_forward(
     active: DataFrame, key: Names, period: str, start: int, end: int, items: str | None
 ) -> DataFrame:
-    """Repeat each active period's row until the entity's next one, with all ``items`` so far.
-
-    The items accumulate in this last window, so that no window has to buffer the long arrays.
-    """
+    """Repeat each active period's row until the entity's next one, with all ``items`` so far."""
     following = F.lead(period).over(Window.partitionBy(*as_list(key)).orderBy(period))
-    carried = {"last_active": F.col(period), "_until": F.coalesce(following - 1, F.lit(end))}
-    if items:
-        carried[items] = F.flatten(F.collect_list(items).over(_so_far(key, period)))
+    held = active.withColumns(
+        {"last_active": F.col(period), "_until": F.coalesce(following - 1, F.lit(end))}
+    )
+    each_period = each_between(F.greatest(period, F.lit(start)), F.col("_until"))
+    if not items:
+        return held.withColumn(period, each_period).drop("_until")
+
+    # An entity is shuffled as one row that holds each item once. The arrays are cut from it last.
+    counted = held.withColumn("_listed", F.sum(F.size(items)).over(_so_far(key, period)))
+    spells = F.collect_list(F.struct(*other_columns(counted, [*as_list(key), items])))
+    all_items = F.flatten(F.sort_array(F.collect_list(F.struct(period, items)))[items])
+    periods = max(end - start + 1, 1)
+    blocks = F.least(F.ceil(F.size(items) * (periods / ITEMS_PER_TASK)), F.lit(periods))
     return (
-        active.withColumns(carried)
-        .withColumn(period, each_between(F.greatest(period, F.lit(start)), F.col("_until")))
-        .drop("_until")
+        counted.groupBy(*as_list(key))
+        .agg(spells.alias("_spells"), all_items.alias(items))
+        .withColumn("_blocks", blocks)
+        .withColumn("_block", each_between(F.lit(0), F.col("_blocks") - 1))
+        .repartition(*as_list(key), "_block")
+        .select(*as_list(key), items, "_blocks", "_block", F.inline("_spells"))
+        .withColumn(period, each_period)
+        .where(F.pmod(period, "_blocks") == F.col("_block"))
+        .withColumn(items, F.slice(items, 1, F.col("_listed").cast("int")))
+        .drop("_blocks", "_block", "_until", "_listed")
     )
 
 

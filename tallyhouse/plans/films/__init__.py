@@ -10,6 +10,7 @@ from tallyhouse.plans.films.careers import (
     actor_class_transitions,
     actor_class_yearly_trend,
 )
+from tallyhouse.plans.films.close import actors_yearly_close
 from tallyhouse.plans.films.credits import actor_films_upsert, costar_edges
 from tallyhouse.plans.films.history import (
     actor_change_streaks,
@@ -33,6 +34,7 @@ __all__ = [
     "actors_history_change_feed",
     "actors_history_increment",
     "actors_history_restatement",
+    "actors_yearly_close",
     "costar_edges",
     "credits_point_in_time",
 ]

@@ -7,19 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cumulative import (
+    cumulative_step,
+    period_totals,
+    states_from_totals,
+    totals_so_far,
+)
 from tallyhouse.operators.history import change_streaks, history_diff, lookup_as_of, scd2_increment
 from tallyhouse.plans.films.model import (
+    ACTORS,
     ACTORS_HISTORY,
+    CAREER,
+    CAREER_TOTALS,
     FIRST_YEAR,
     HISTORY,
     LAST_YEAR,
     NEXT_YEAR,
     actor_history,
-    actor_states,
+    as_states,
     history_for_report,
     read_credits,
     states_for_report,
 )
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.tables import Warehouse
 
 
@@ -38,8 +48,8 @@ def actors_history_backfill(
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Rebuild ``actors_history_scd``: a row per actor and run of years in the same state."""
-    history = actor_history(read_credits(spark, data_dir), first_year, last_year)
-    return Warehouse(spark, output_dir).table(ACTORS_HISTORY).replace(history)
+    credits = read_credits(spark, data_dir)
+    return _backfill(Warehouse(spark, output_dir), credits, first_year, last_year, afresh=True)
 
 
 def actors_history_increment(
@@ -51,27 +61,29 @@ def actors_history_increment(
 ) -> DataFrame:
     """Advance the stored history by one year and publish it beside last year's version.
 
-    If last year's version is not stored yet, it is backfilled from ``first_year`` first.
+    The year's states are read from ``actors`` if it has that year. Otherwise they follow from what
+    is stored of the year before and that year's credits alone. If last year's version is not
+    stored yet, it is backfilled from ``first_year`` first.
     """
-    credits = read_credits(spark, data_dir)
-    table = Warehouse(spark, output_dir).table(ACTORS_HISTORY)
-    if not table.has_partition(year - 1):
-        table.replace_partitions(actor_history(credits, first_year, year - 1), [year - 1])
-    states = actor_states(credits, year, year)
-    advanced = scd2_increment(table.read([year - 1]), states, HISTORY, year)
-    return table.replace_partitions(advanced, [year])
+    warehouse = Warehouse(spark, output_dir)
+    history, states = _increment_inputs(warehouse, data_dir, first_year, year)
+    advanced = scd2_increment(history, states, HISTORY, year)
+    return warehouse.table(ACTORS_HISTORY).replace_partitions(advanced, [year])
 
 
 def actors_history_change_feed(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, year: int = NEXT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_year: int = FIRST_YEAR,
+    year: int = NEXT_YEAR,
 ) -> DataFrame:
-    """List only the intervals that adding ``year`` extends, closes or opens.
+    """List only the intervals of the stored history that adding ``year`` extends, closes or opens.
 
-    A copy of the history elsewhere stays current by upserting these rows.
+    A copy of the history elsewhere stays current by upserting these rows. The job reads what
+    ``actors_history_increment`` reads, and may run before or after it.
     """
-    credits = read_credits(spark, data_dir)
-    history = actor_history(credits, first_year, year - 1)
-    states = actor_states(credits, year, year)
+    history, states = _increment_inputs(Warehouse(spark, output_dir), data_dir, first_year, year)
     advanced = scd2_increment(history, states, HISTORY, year, restamp=False, keep_missing=False)
     return advanced.where(F.col(HISTORY.stamp) == year)
 
@@ -88,14 +100,13 @@ def actors_history_restatement(
     If no history as of ``last_year`` is stored, the one known at that year's end is stored first.
     The version that is replaced stays readable.
     """
-    credits = read_credits(spark, data_dir)
-    table = Warehouse(spark, output_dir).table(ACTORS_HISTORY)
+    credits, warehouse = read_credits(spark, data_dir), Warehouse(spark, output_dir)
+    table = warehouse.table(ACTORS_HISTORY)
     if not table.has_partition(last_year):
         known_then = credits.where(F.col("loaded_at").cast("date") <= date(last_year, 12, 31))
-        table.replace_partitions(actor_history(known_then, first_year, last_year), [last_year])
+        _backfill(warehouse, known_then, first_year, last_year)
     old = table.read([last_year])
-    new = table.replace_partitions(actor_history(credits, first_year, last_year), [last_year])
-    return history_diff(old, new, HISTORY)
+    return history_diff(old, _backfill(warehouse, credits, first_year, last_year), HISTORY)
 
 
 def credits_point_in_time(
@@ -107,3 +118,47 @@ def credits_point_in_time(
     history = history_for_report(spark, data_dir, warehouse_dir, as_of)
     with_state = lookup_as_of(films, history, HISTORY, F.col("year") - 1)
     return with_state.withColumnRenamed("year", "film_year")
+
+
+def _backfill(
+    warehouse: Warehouse, credits: DataFrame, first_year: int, last_year: int, afresh: bool = False
+) -> DataFrame:
+    """Publish the history as of ``last_year``, after the totals that its increment starts from."""
+    history = warehouse.table(ACTORS_HISTORY)
+    rows = actor_history(credits, first_year, last_year)
+    draft, _ = run_together(
+        warehouse.spark,
+        lambda: history.draft(rows, [last_year], afresh=afresh),
+        lambda: _store_totals(warehouse, period_totals(credits, CAREER, last_year), last_year),
+    )
+    return history.publish(draft)
+
+
+def _store_totals(warehouse: Warehouse, totals: DataFrame, year: int) -> DataFrame:
+    careers = totals_so_far(totals, CAREER).withColumn("as_of", F.lit(year))
+    return warehouse.table(CAREER_TOTALS).replace_partitions(careers, [year])
+
+
+def _increment_inputs(
+    warehouse: Warehouse, data_dir: str, first_year: int, year: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored history of the year before, and the states of ``year``."""
+    history = warehouse.table(ACTORS_HISTORY)
+    if not history.has_partition(year - 1):
+        _backfill(warehouse, read_credits(warehouse.spark, data_dir), first_year, year - 1)
+    return history.read([year - 1]), as_states(_actors_in(warehouse, data_dir, year))
+
+
+def _actors_in(warehouse: Warehouse, data_dir: str, year: int) -> DataFrame:
+    actors, totals = warehouse.table(ACTORS), warehouse.table(CAREER_TOTALS)
+    if actors.has_partition(year):
+        return actors.read([year])
+    credits = read_credits(warehouse.spark, data_dir)
+    known = [table for table in (totals, actors) if table.has_partition(year - 1)]
+    fresher = max(known, key=lambda table: table.published_at(), default=None)
+    if fresher is actors:
+        return cumulative_step(actors.read([year - 1]), credits, CAREER, year)
+    added = period_totals(credits.where(F.col("year") == year) if known else credits, CAREER, year)
+    earlier = totals.read([year - 1]).drop("as_of")
+    careers = _store_totals(warehouse, added.unionByName(earlier), year)
+    return states_from_totals(careers, CAREER, year, year)

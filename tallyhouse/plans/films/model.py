@@ -55,6 +55,12 @@ ACTORS_HISTORY = TableSpec(
     required=("quality_class", "end_date"),
     domains={"quality_class": QUALITY_CLASSES},
 )
+# Each partition sums up every career through one year, for the history's next increment.
+CAREER_TOTALS = TableSpec(
+    "actor_career_totals",
+    "actorid string, year int, actor string, score_sum double, score_count bigint, as_of int",
+    partition="as_of",
+)
 CREDITS = TableSpec(
     "credits",
     """actorid string, filmid string, actor string, film string, film_year int, votes int,
@@ -70,8 +76,12 @@ def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_states(credits: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Each actor's name, quality class and activity in every year from their debut on."""
-    states = cumulative_states(credits, CAREER, first_year, last_year)
-    return states.withColumnRenamed("actor", "actor_name")
+    return as_states(cumulative_states(credits, CAREER, first_year, last_year))
+
+
+def as_states(actors: DataFrame) -> DataFrame:
+    """What the history needs of rows of ``actors``, under its names."""
+    return actors.selectExpr("actorid", "year", "actor AS actor_name", *HISTORY.tracked)
 
 
 def actor_history(credits: DataFrame, first_year: int, last_year: int) -> DataFrame:
