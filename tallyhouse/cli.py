@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from tallyhouse.catalog import Job, jobs
 from tallyhouse.runtime.session import build_session
@@ -48,16 +48,27 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "spark":
             continue
-        kind = (get_args(types[name]) or [types[name]])[0]
-        if kind is bool:
-            reading = {"action": argparse.BooleanOptionalAction}
-        else:
-            reading = {"type": date.fromisoformat if kind is date else kind}
         required = parameter.default is parameter.empty
         command.add_argument(
             f"--{name.replace('_', '-')}",
             required=required,
             default=None if required else parameter.default,
             help=_HELP.get(name, "default: %(default)s"),
-            **reading,
+            **_reading(types[name]),
         )
+
+
+def _reading(annotation: Any) -> dict[str, Any]:
+    """How argparse is to read an option of that type."""
+    if get_origin(annotation) is Mapping:
+        return {"nargs": "+", "metavar": "NAME=VALUE", "action": _NamedValues}
+    kind = (get_args(annotation) or [annotation])[0]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    several = {"nargs": "+"} if get_origin(annotation) is Sequence else {}
+    return {"type": date.fromisoformat if kind is date else kind, **several}
+
+
+class _NamedValues(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(value.partition("=")[::2] for value in values))

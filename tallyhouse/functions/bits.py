@@ -31,10 +31,16 @@ def advance_mask(mask: Column, days: Column) -> Column:
     return F.call_function("shiftright", mask, F.least(days, F.lit(MASK_WIDTH)))
 
 
+def matching_days(mask: Column, pattern: str) -> Column:
+    """The mask of the days that are set both in ``mask`` and in 32 binary digits."""
+    if len(pattern) != MASK_WIDTH or set(pattern) - {"0", "1"}:
+        raise ValueError(f"a pattern has {MASK_WIDTH} binary digits, unlike {pattern!r}")
+    return mask.bitwiseAND(text_to_mask(F.lit(pattern)))
+
+
 def active_day_count(mask: Column, days: int, skip: int = 0) -> Column:
     """How many of ``days`` consecutive days are set, after skipping the newest ``skip``."""
-    window = ((1 << days) - 1) << (MASK_WIDTH - skip - days)
-    return F.bit_count(mask.bitwiseAND(F.lit(window).cast("long")))
+    return F.bit_count(matching_days(mask, ("0" * skip + "1" * days).ljust(MASK_WIDTH, "0")))
 
 
 def mask_flags(mask: Column, days: int) -> Column:

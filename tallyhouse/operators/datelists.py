@@ -85,11 +85,17 @@ def datelist_backfill(
 
     All snapshots together grow with the square of the range; ``emit_from`` skips the early ones.
     """
-    days = active_days(events, model.key, model.timestamp, start, end)
-    lists = days.groupBy(model.key).agg(F.sort_array(F.collect_list("date")).alias("_days"))
+    return datelist_snapshots(datelists(events, model, start, end), model, emit_from or start, end)
+
+
+def datelist_snapshots(
+    lists: DataFrame, model: DateListModel, first: date, last: date
+) -> DataFrame:
+    """What the ``lists`` of day ``last`` were on each ``date`` from ``first`` on; row-local."""
+    lists = lists.select(model.key, F.sort_array(model.dates).alias("_days"))
     so_far = F.slice("_days", 1, F.col("_index") + 1)
     listed = F.reverse(so_far) if model.newest_first else so_far
-    return _daily_snapshots(lists, model.key, model.dates, listed, emit_from or start, end)
+    return _daily_snapshots(lists, model.key, model.dates, listed, first, last)
 
 
 def merge_datelists(stored: DataFrame, arrived: DataFrame, model: DateListModel) -> DataFrame:
@@ -161,13 +167,21 @@ def activity_map_backfill(
     emit_from: date | None = None,
 ) -> DataFrame:
     """Like ``datelist_backfill``, with a map of the categories seen so far in each row."""
+    maps = activity_maps(events, dimension, model, start, end)
+    return activity_map_snapshots(maps, model, emit_from or start, end)
+
+
+def activity_map_snapshots(
+    maps: DataFrame, model: ActivityMapModel, first: date, last: date
+) -> DataFrame:
+    """What the ``maps`` of day ``last`` were on each ``date`` from ``first`` on; row-local."""
     any_category = F.sort_array(F.array_distinct(F.flatten(F.map_values(model.activity))))
-    maps = activity_maps(events, dimension, model, start, end).withColumn("_days", any_category)
+    maps = maps.withColumn("_days", any_category)
     cut = F.transform_values(
         model.activity, lambda _, dates: F.filter(dates, lambda day: day <= F.col("_day"))
     )
     so_far = F.map_filter(cut, lambda _, dates: F.array_size(dates) > 0)
-    return _daily_snapshots(maps, model.key, model.activity, so_far, emit_from or start, end)
+    return _daily_snapshots(maps, model.key, model.activity, so_far, first, last)
 
 
 def merge_activity_maps(

@@ -17,6 +17,7 @@ from tallyhouse.plans.activity.masks import (
     engagement_histogram,
     user_activity_bitmask,
     user_activity_calendar,
+    user_activity_pattern_match,
     user_device_bitmask,
 )
 from tallyhouse.plans.activity.predictions import user_activity_segments, user_churn_model
@@ -43,6 +44,7 @@ __all__ = [
     "signup_funnel",
     "user_activity_bitmask",
     "user_activity_calendar",
+    "user_activity_pattern_match",
     "user_activity_segments",
     "user_activity_streaks",
     "user_browsers_first_seen",

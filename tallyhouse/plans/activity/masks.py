@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bits import active_day_count
+from tallyhouse.functions.bits import active_day_count, mask_to_text, matching_days
 from tallyhouse.operators.bitmasks import (
     activity_calendar,
     activity_map_to_bitmask,
@@ -30,6 +31,13 @@ from tallyhouse.sources.tables import Warehouse
 # How far back a snapshot reaches that is derived from raw hits instead of read from a warehouse.
 LOOKBACK = LAST_DAY - FIRST_DAY
 
+# Days of interest, from yesterday backwards. The weekends are those before a Tuesday.
+DAY_PATTERNS = {
+    "custom": "01100000000000100001010000110000",
+    "last_week": "11111110000000000000000000000000",
+    "weekends": "01100000110000011000001100000100",
+}
+
 
 def user_activity_calendar(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = LAST_DAY
@@ -62,7 +70,47 @@ def user_device_bitmask(
     else:
         hits, devices = read_user_hits(spark, data_dir), DEVICES.read(spark, data_dir)
         maps = activity_maps(hits, devices, BROWSER_DAYS, as_of - LOOKBACK, as_of)
-    return activity_map_to_bitmask(maps, "user_id", BROWSER_DAYS.activity, "browser_type", as_of)
+    masks = activity_map_to_bitmask(maps, "user_id", BROWSER_DAYS.activity, "browser_type", as_of)
+    return masks.sortWithinPartitions("user_id", "browser_type")
+
+
+def user_activity_pattern_match(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = LAST_DAY,
+    patterns: Mapping[str, str] = DAY_PATTERNS,
+) -> DataFrame:
+    """Select the users who were active on a day of a named pattern of 32 binary digits.
+
+    Each match tells the days in common, and whether they are all of the pattern's days and all of
+    the user's.
+    """
+    if not patterns:
+        raise ValueError("name at least one pattern")
+    mask, matched = F.col("datelist_int"), F.col("matched_int")
+    matches = [
+        F.struct(
+            F.lit(name).alias("pattern_name"),
+            F.lit(digits).alias("pattern"),
+            matching_days(mask, digits).alias("matched_int"),
+        )
+        for name, digits in patterns.items()
+    ]
+    return (
+        user_activity_bitmask(spark, data_dir, warehouse_dir, as_of)
+        .select("user_id", mask, F.inline(F.array(*matches)))
+        .where(matched != 0)
+        .select(
+            "user_id",
+            "pattern_name",
+            mask_to_text(matched).alias("matched_bits"),
+            matched,
+            F.bit_count(matched).alias("matched_days"),
+            (mask_to_text(matched) == F.col("pattern")).alias("on_all_days"),
+            (matched == mask).alias("on_no_other_day"),
+        )
+    )
 
 
 def engagement_histogram(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import within_days
 from tallyhouse.operators.datelists import ActivityMapModel, DateListModel
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.tables import TableSpec
@@ -46,6 +47,13 @@ USER_DEVICES_CUMULATED = TableSpec(
     key=("user_id", "date"),
     partition="date",
 )
+SNAPSHOT_TABLES = (USERS_CUMULATED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED)
+
+
+def listed_dates(snapshots: TableSpec) -> Column:
+    """All the dates that a row of a snapshot table lists, those of each browser separately."""
+    listed = F.col(snapshots.schema.names[1])
+    return F.flatten(F.map_values(listed)) if snapshots is USER_DEVICES_CUMULATED else listed
 
 
 def as_hits(web_events: DataFrame) -> DataFrame:
@@ -67,6 +75,16 @@ def read_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_user_hits(WEB_EVENTS.read(spark, data_dir))
 
 
+def daily_hits(hits: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
+    """All that the five activity tables need: the ``hits`` per user, device, host and day.
+
+    ``event_time`` becomes the day, so these rows can stand in for raw hits in the date lists.
+    """
+    day = F.col("event_time").cast("date").alias("event_time")
+    dated = hits.where(within_days("event_time", first_day, last_day))
+    return dated.groupBy("user_id", "device_id", "host_name", day).agg(F.count("*").alias("hits"))
+
+
 def browser_entries(maps: DataFrame) -> DataFrame:
     """Replace the browser map by a row per entry, as ``browser_type`` and ``activity_dates``."""
     entry = F.explode(BROWSER_DAYS.activity).alias("browser_type", "activity_dates")

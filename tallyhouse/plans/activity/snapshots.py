@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_range
@@ -30,6 +30,7 @@ from tallyhouse.plans.activity.model import (
     USER_DEVICES_CUMULATED,
     USERS_CUMULATED,
     browser_entries,
+    listed_dates,
     read_hits,
 )
 from tallyhouse.runtime.concurrency import run_together
@@ -42,41 +43,28 @@ class SnapshotLoader:
     """A table of daily snapshots together with the two ways to compute them.
 
     ``backfill`` takes ``start``, ``end`` and ``emit_from``, and ``step`` takes ``previous`` and
-    ``day``. ``listed_dates`` gives all the dates that a row lists.
+    ``day``.
     """
 
     table: Table
     backfill: Callable[..., DataFrame]
     step: Callable[..., DataFrame]
-    listed_dates: Column
 
     @classmethod
     def of_datelists(cls, table: Table, hits: DataFrame, model: DateListModel) -> SnapshotLoader:
         inputs = {"events": hits, "model": model}
-        return cls(
-            table,
-            partial(datelist_backfill, **inputs),
-            partial(datelist_step, **inputs),
-            F.col(model.dates),
-        )
+        return cls(table, partial(datelist_backfill, **inputs), partial(datelist_step, **inputs))
 
     @classmethod
     def of_browser_maps(cls, table: Table, hits: DataFrame, devices: DataFrame) -> SnapshotLoader:
         inputs = {"events": hits, "dimension": devices, "model": BROWSER_DAYS}
-        return cls(
-            table,
-            partial(activity_map_backfill, **inputs),
-            partial(activity_map_step, **inputs),
-            F.flatten(F.map_values(BROWSER_DAYS.activity)),
-        )
+        backfill = partial(activity_map_backfill, **inputs)
+        return cls(table, backfill, partial(activity_map_step, **inputs))
 
     def load_range(self, start: date, end: date, emit_from: date | None = None) -> DataFrame:
         """Replace the snapshots from ``emit_from`` on with the activity since ``start``."""
         snapshots = self.backfill(start=start, end=end, emit_from=emit_from)
-        days = day_range(emit_from or start, end)
-        if len(days) > 1:
-            snapshots = self.table.spec.regrouped(snapshots)
-        return self.table.replace_partitions(snapshots, days)
+        return self.table.replace_partitions(snapshots, day_range(emit_from or start, end))
 
     def load_day(self, day: date, start: date) -> DataFrame:
         """Step from the day before, which is backfilled from ``start`` if it is not stored."""
@@ -87,19 +75,20 @@ class SnapshotLoader:
         return self.table.replace_partitions(snapshot, [day])
 
     def catch_up(self, start: date, through: date) -> None:
-        """Load, in order, each day after the last published one; backfill an empty table."""
+        """Load, in order, each day missing since the first published; backfill an empty table."""
         published = self.table.partitions()
         if not published:
             self.load_range(start, through)
             return
-        for day in day_range(date.fromisoformat(published[-1]) + ONE_DAY, through):
-            self.load_day(day, start)
+        for day in day_range(date.fromisoformat(published[0]), through):
+            if str(day) not in published:
+                self.load_day(day, start)
 
     def describe(self) -> DataFrame:
         """Per published day: its rows, those active that day, and the dates in all their lists."""
         days = [date.fromisoformat(day) for day in self.table.partitions()]
         one_row = self.table.spark.range(1, numPartitions=1)
-        stored = self.table.read().select("date", self.listed_dates.alias("listed"))
+        stored = self.table.read().select("date", listed_dates(self.table.spec).alias("listed"))
         return (
             union_all([stored, one_row.select(F.explode(F.lit(days)).alias("date"))])
             .groupBy(F.lit(self.table.spec.name).alias("table_name"), "date")
@@ -130,7 +119,7 @@ def users_cumulated_daily_load(
     output_dir: str | None = None,
     day: date = LAST_DAY,
     first_day: date = FIRST_DAY,
-    newest_first: bool = True,
+    newest_first: bool = False,
 ) -> DataFrame:
     """Add one day to ``users_cumulated`` from yesterday's snapshot and that day's hits alone."""
     table = Warehouse(spark, output_dir).table(USERS_CUMULATED)
@@ -173,7 +162,8 @@ def user_devices_daily_merge(
 ) -> DataFrame:
     """Merge one day into ``user_devices_cumulated``; return each entry with its ``change``."""
     loader = _browser_loader(Warehouse(spark, output_dir), data_dir)
-    snapshot = loader.load_day(day, first_day).withColumn("since", F.array_min(loader.listed_dates))
+    since = F.array_min(listed_dates(USER_DEVICES_CUMULATED))
+    snapshot = loader.load_day(day, first_day).withColumn("since", since)
     change = (
         F.when(F.col("since") == day, "new_user")
         .when(F.array_min("activity_dates") == day, "new_browser")
@@ -212,8 +202,8 @@ def activity_snapshots_catch_up(
 ) -> DataFrame:
     """Bring all three snapshot tables up to ``last_day``, and describe the days they hold.
 
-    Each table resumes after its own last published day. A day whose load was stopped was never
-    published, so it is loaded again and never taken as state.
+    Each table resumes at its own first gap. A day whose load was stopped was never published, so
+    it is loaded again and never taken as state.
     """
     loaders = snapshot_loaders(Warehouse(spark, output_dir), data_dir)
     run_together(spark, *(partial(loader.catch_up, first_day, last_day) for loader in loaders))

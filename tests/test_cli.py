@@ -29,3 +29,10 @@ def test_a_job_runs_with_typed_options(spark, awkward, warehouse, tmp_path):
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         build_parser().parse_args(arguments)
+
+
+def test_lists_and_named_values_are_options_too():
+    parse, folder = build_parser().parse_args, ["--data-dir", "raw"]
+    days = parse(["activity_warehouse_sync", *folder, "--days", "2023-01-02", "2023-01-05"]).days
+    matching = parse(["user_activity_pattern_match", *folder, "--patterns", "a=01", "b=10"])
+    assert (days, matching.patterns) == ([jan(2), jan(5)], {"a": "01", "b": "10"})
