@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_range, month_of
+from tallyhouse.functions.dates import month_of, within_days
 from tallyhouse.operators.facts import upsert
 from tallyhouse.operators.metric_arrays import (
     daily_metrics,
@@ -25,10 +25,12 @@ from tallyhouse.plans.traffic.model import (
     MONTH_END,
     MONTH_START,
     VISITORS,
+    days_to_load,
     host_arrays,
     latest_day,
+    loaded_through,
 )
-from tallyhouse.runtime.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure
 from tallyhouse.sources.tables import Warehouse
 
 
@@ -41,11 +43,12 @@ def host_metric_array_month_load(
 ) -> DataFrame:
     """Upsert one day or many into ``host_array_metrics``, and return the months that they touch.
 
-    A whole month in one run gives the same rows as its days one by one, in any order.
+    A whole month in one run gives the same rows as its days one by one, in any order. Days that
+    were skipped are loaded too, because an array cannot tell a missing day from an idle one.
     """
-    days = day_range(first_day, last_day)
-    months = {day.replace(day=1) for day in days}
     table = Warehouse(spark, output_dir).table(HOST_ARRAY_METRICS)
+    days = days_to_load(table, HOST_METRICS, first_day, last_day)
+    months = {day.replace(day=1) for day in days}
     rows = metric_array_step(table.read(months), read_hits(spark, data_dir), HOST_METRICS, days)
     return table.replace_partitions(rows, months)
 
@@ -62,32 +65,41 @@ def host_metric_array_rollup(
 
 
 def late_hits_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivered_since: date | None = None,
 ) -> DataFrame:
     """Recount the host days with hits delivered after their day, and report each correction.
 
     A visitor may have both punctual and late hits, so such days are counted anew and not added
-    to. Only days that the table covers are repaired, and a scheduled repair passes ``first_day`` to
-    look back only as far as hits can be late. A missing table is first built for the whole log as
-    the daily loads would have left it, without late hits.
+    to, and no other day is counted. Only days that the table covers are repaired. A scheduled
+    repair passes the day of its last run as ``delivered_since``, and older deliveries are not
+    searched. A missing table is first built as the daily loads would have left it.
     """
     hits = read_hits(spark, data_dir)
     is_late = F.col("loaded_at").cast("date") > F.col("event_time").cast("date")
     table = Warehouse(spark, output_dir).table(HOST_ARRAY_METRICS)
     if table.exists():
-        _, last_day = host_arrays(spark, data_dir, output_dir)
+        last_day = loaded_through(table, HOST_METRICS) or MONTH_END
         loaded_months = [date.fromisoformat(month) for month in table.partitions()]
         hits = hits.where(month_of(F.col("event_time").cast("date")).isin(loaded_months))
     else:
         last_day = latest_day(hits)
         table.replace(metric_array_backfill(hits.where(~is_late), HOST_METRICS, None, last_day))
 
-    with_lateness = HOST_METRICS.with_metrics(has_late=F.max(is_late))
-    recounted = daily_metrics(hits, with_lateness, first_day, last_day)
-    corrections, seen = materialize_and_measure(
-        recounted.where("has_late").withColumn("month_start", month_of("date")),
-        months=F.collect_set("month_start"),
+    hits = hits.where(within_days("event_time", None, last_day) & F.isnotnull("host_name"))
+    hits = hits.withColumn("date", F.col("event_time").cast("date"))
+    late = hits.where(is_late & within_days("loaded_at", delivered_since, None))
+    affected, seen = materialize_and_measure(
+        late.select("host_name", "date").distinct(),
+        first_day=F.min("date"),
+        last_day=F.max("date"),
+        months=F.collect_set(month_of("date")),
     )
+    their_hits = hits.join(affected, ["host_name", "date"], "left_semi")
+    recounted = daily_metrics(their_hits, HOST_METRICS, seen["first_day"], seen["last_day"])
+    corrections = materialize(recounted.withColumn("month_start", month_of("date")))
     stored = table.read(seen["months"]).select(*HOST_METRICS.row_key, *HOST_METRICS.arrays)
     patched = patch_metric_arrays(stored, corrections, HOST_METRICS, last_day)
     table.replace_partitions(upsert(stored, patched, HOST_METRICS.row_key))

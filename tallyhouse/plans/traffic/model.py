@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_range
 from tallyhouse.operators.metric_arrays import MetricModel, last_array_day, metric_array_backfill
-from tallyhouse.plans.activity.model import read_hits
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.plans.activity.model import ONE_DAY, read_hits
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 # The month that the loads cover by default.
 MONTH_START = date(2023, 1, 1)
@@ -29,6 +30,9 @@ HOST_METRICS = MetricModel(
     layout="wide",
 )
 HOST_HITS = MetricModel("host_name", "event_time", {"hits": "count(*)"}, layout="wide")
+# The same metrics from ``daily_hits``, in which a row stands for many hits.
+DAILY_USER_METRICS = USER_METRICS.with_metrics(**{HITS: "sum(hits)"})
+DAILY_HOST_METRICS = HOST_METRICS.with_metrics(**{HOST_ARRAYS[HITS]: "sum(hits)"})
 
 ARRAY_METRICS = TableSpec(
     "array_metrics",
@@ -55,6 +59,32 @@ def latest_day(hits: DataFrame) -> date:
     return hits.agg(F.max("event_time").cast("date")).first()[0] or MONTH_END
 
 
+def loaded_through(table: Table, model: MetricModel) -> date | None:
+    """The last day that the stored hit arrays reach; only the latest month with any is read."""
+    for month in reversed(table.partitions()):
+        arrays = table.read([month])
+        if model.layout == "long":
+            arrays = arrays.where(F.col("metric_name").isin(*model.metrics))
+        if day := last_array_day(arrays, model).first()[0]:
+            return day
+    return None
+
+
+def days_to_load(table: Table, model: MetricModel, first_day: date, last_day: date) -> list[date]:
+    """The days asked for, and all that loading only those would leave behind as false zeros.
+
+    These are the days skipped since the last load, and the other days of a month that is new.
+    """
+    asked, stored_months = day_range(first_day, last_day), set(table.partitions())
+    through = loaded_through(table, model) or last_day
+    days = {*asked, *day_range(through + ONE_DAY, last_day)}
+    for month in {day.replace(day=1) for day in asked}:
+        if str(month) not in stored_months:
+            whole = day_range(month, min(month + 30 * ONE_DAY, max(through, last_day)))
+            days.update(day for day in whole if day.month == month.month)
+    return sorted(days)
+
+
 def host_arrays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, model: MetricModel = HOST_METRICS
 ) -> tuple[DataFrame, date]:

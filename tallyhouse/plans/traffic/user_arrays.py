@@ -17,7 +17,13 @@ from tallyhouse.operators.metric_arrays import (
     metric_array_to_daily,
     sum_metric_arrays,
 )
-from tallyhouse.plans.traffic.model import ARRAY_METRICS, HITS, USER_METRICS, latest_day
+from tallyhouse.plans.traffic.model import (
+    ARRAY_METRICS,
+    HITS,
+    USER_METRICS,
+    days_to_load,
+    latest_day,
+)
 from tallyhouse.sources.raw import WEB_EVENTS
 from tallyhouse.sources.tables import Warehouse
 
@@ -36,16 +42,19 @@ def user_metric_array_daily_upsert(
 ) -> DataFrame:
     """Write one day's hits into that month's stored arrays, and return the whole table.
 
-    Other months and other metrics stay as they are. A missing table is first backfilled through
-    the day before.
+    Days that were skipped since the last load are loaded with it, because an array cannot tell a
+    missing day from an idle one. Other months and other metrics stay as they are. A missing table
+    is first backfilled through the day before.
     """
-    hits = WEB_EVENTS.read(spark, data_dir)
+    hits, days = WEB_EVENTS.read(spark, data_dir), [day]
     table = Warehouse(spark, output_dir).table(ARRAY_METRICS)
-    if not table.exists():
+    if table.partitions():
+        days = days_to_load(table, USER_METRICS, day, day)
+    else:
         table.replace(metric_array_backfill(hits, USER_METRICS, None, day - timedelta(days=1)))
-    stored = table.read([day.replace(day=1)])
+    stored = table.read({loaded.replace(day=1) for loaded in days})
     # The step returns every stored row of its metric, so the upsert needs no second join.
-    upserted = metric_array_step(stored, hits, USER_METRICS, [day])
+    upserted = metric_array_step(stored, hits, USER_METRICS, days)
     table.replace_partitions(upserted.unionByName(stored.where(F.col("metric_name") != HITS)))
     return table.read()
 
