@@ -1,6 +1,7 @@
-"""The whole warehouse in one run, and checks across its tables."""
+"""Jobs that load several tables together, and checks across the tables."""
 
 from tallyhouse.plans.warehouse.consistency import warehouse_consistency_report
 from tallyhouse.plans.warehouse.refresh import warehouse_full_refresh
+from tallyhouse.plans.warehouse.sync import activity_warehouse_sync
 
-__all__ = ["warehouse_consistency_report", "warehouse_full_refresh"]
+__all__ = ["activity_warehouse_sync", "warehouse_consistency_report", "warehouse_full_refresh"]

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import each_between, month_of
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.graph import VERTEX_KEY
-from tallyhouse.operators.metric_arrays import metric_array_to_daily
+from tallyhouse.operators.metric_arrays import MetricModel, last_array_day, metric_array_to_daily
 from tallyhouse.operators.quality import unmatched_rows
-from tallyhouse.plans.activity import model as activity
+from tallyhouse.plans.activity.model import (
+    HOSTS_CUMULATED,
+    SNAPSHOT_TABLES,
+    USER_DEVICES_CUMULATED,
+    USERS_CUMULATED,
+    listed_dates,
+)
 from tallyhouse.plans.films.model import ACTORS, ACTORS_HISTORY, HISTORY
 from tallyhouse.plans.games.model import GAME_FACTS
 from tallyhouse.plans.graph.model import EDGES, VERTICES
-from tallyhouse.plans.traffic.model import ARRAY_METRICS, HITS, HOST_ARRAY_METRICS, HOST_ARRAYS
+from tallyhouse.plans.traffic.model import (
+    ARRAY_METRICS,
+    HITS,
+    HOST_ARRAY_METRICS,
+    HOST_METRICS,
+    USER_METRICS,
+)
 from tallyhouse.plans.warehouse.refresh import TABLES, warehouse_full_refresh
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
@@ -21,74 +39,142 @@ from tallyhouse.sources.tables import TableSpec, Warehouse
 Checks = dict[str, tuple[DataFrame, DataFrame]]
 
 
+@dataclass(frozen=True)
+class TableState:
+    """A version of a table, published or not: its sorted partitions and a way to ``read`` some."""
+
+    spec: TableSpec
+    partitions: Sequence[str]
+    read: Callable[..., DataFrame]
+
+    def latest(self) -> DataFrame:
+        return self.read(*self.partitions[-1:])
+
+
 def warehouse_consistency_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the rows of one published table that another should confirm and does not.
 
     Tables loaded by different jobs can drift apart, for example when only one was repaired for
-    late hits. A warehouse that lacks a table is refreshed first.
+    late hits or a day was skipped. Two tables are compared in both directions, on the periods that
+    both cover. Checks on tables that do not exist are left out; an empty warehouse is built first.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not all(warehouse.table(spec).exists() for spec in TABLES):
+    if not any(map(warehouse.newest, TABLES)):
         warehouse_full_refresh(spark, data_dir, warehouse.root)
-    checks = _film_checks(warehouse) | _game_checks(warehouse) | _web_checks(warehouse)
+    tables = {
+        spec.name: TableState(spec, table.partitions(), partial(warehouse.published, spec))
+        for spec in TABLES
+        if (table := warehouse.newest(spec))
+    }
+    checks = _film_checks(tables) | _game_checks(tables) | _gap_checks(tables)
+    checks |= activity_checks(tables)
+    if not checks:
+        raise LookupError(f"{warehouse.root} has no tables that confirm each other")
+    return findings(checks)
+
+
+def findings(checks: Checks) -> DataFrame:
+    """The ``checked_rows`` and ``unmatched_rows`` of each ``check_name``."""
     return union_all(
         unmatched_rows(*sides).select(F.lit(name).alias("check_name"), "*")
         for name, sides in checks.items()
     )
 
 
-def _film_checks(warehouse: Warehouse) -> Checks:
-    state = ["actorid", *HISTORY.tracked]
-    each_year = F.explode(F.sequence(HISTORY.start, HISTORY.end))
-    unrolled = _latest(warehouse, ACTORS_HISTORY).select(*state, each_year)
-    yearly = warehouse.table(ACTORS).read().select(*state, "year")
-    return {"actor_years_in_history": (yearly, unrolled)}
-
-
-def _game_checks(warehouse: Warehouse) -> Checks:
-    edges = warehouse.table(EDGES)
-    ends = [
-        F.struct(*(F.col(f"{end}_{name}").alias(name) for name in VERTEX_KEY))
-        for end in ("subject", "object")
-    ]
-    facts = warehouse.table(GAME_FACTS).read()
-    return {
-        "edge_ends_in_vertices": (
-            edges.read().select(F.inline(F.array(*ends))),
-            warehouse.table(VERTICES).read().select(*VERTEX_KEY),
-        ),
-        "facts_in_edges": (
-            facts.selectExpr("string(dim_player_id)", "string(dim_game_id)"),
-            edges.read(["plays_in"]).select("subject_identifier", "object_identifier"),
-        ),
+def activity_checks(tables: Mapping[str, TableState]) -> Checks:
+    """The user lists confirm each browser's days, and lists and hit arrays confirm each other."""
+    lists = {
+        spec.name: _listed_days(tables[spec.name])
+        for spec in SNAPSHOT_TABLES
+        if spec.name in tables and tables[spec.name].partitions
     }
-
-
-def _web_checks(warehouse: Warehouse) -> Checks:
-    def listed_days(spec: TableSpec, dates: Column | str) -> DataFrame:
-        return _latest(warehouse, spec).select(spec.key[0], F.explode(dates))
-
-    def busy_days(spec: TableSpec, array: str) -> DataFrame:
-        days = metric_array_to_daily(warehouse.table(spec).read(), "month_start", array)
-        return days.where("value > 0").select(F.col(spec.key[0]).cast("string"), "date")
-
-    user_days = listed_days(activity.USERS_CUMULATED, activity.USER_DAYS.dates)
-    in_any_browser = F.flatten(F.map_values(activity.BROWSER_DAYS.activity))
+    checks = {}
+    if {USERS_CUMULATED.name, USER_DEVICES_CUMULATED.name} <= set(lists):
+        user_days, covered = lists[USERS_CUMULATED.name]
+        browser_days, _ = lists[USER_DEVICES_CUMULATED.name]
+        checks["browser_days_in_user_lists"] = (browser_days.where(covered), user_days)
+    for entity, snapshots, arrays, model in (
+        ("user", USERS_CUMULATED, ARRAY_METRICS, USER_METRICS),
+        ("host", HOSTS_CUMULATED, HOST_ARRAY_METRICS, HOST_METRICS),
+    ):
+        if snapshots.name in lists and arrays.name in tables:
+            listed, in_lists = lists[snapshots.name]
+            busy, in_arrays = _busy_days(tables[arrays.name], model)
+            checks[f"{entity}_array_days_in_lists"] = (busy.where(in_lists), listed)
+            checks[f"{entity}_list_days_in_arrays"] = (listed.where(in_arrays), busy)
+    return checks
+
+
+def _listed_days(snapshots: TableState) -> tuple[DataFrame, Column]:
+    """Each entity's dates in the latest snapshot, and whether that snapshot covers a ``date``."""
+    spec = snapshots.spec
+    days = snapshots.latest().select(spec.key[0], F.explode(listed_dates(spec)).alias("date"))
+    first_day = snapshots.latest().agg(F.min(F.array_min(listed_dates(spec)))).scalar()
+    return days, F.col("date").between(first_day, date.fromisoformat(snapshots.partitions[-1]))
+
+
+def _busy_days(table: TableState, model: MetricModel) -> tuple[DataFrame, Column]:
+    """Each entity's dates with hits in the arrays, and whether the arrays cover a ``date``."""
+    arrays = table.read()
+    if model.layout == "long":
+        arrays = arrays.where(F.col("metric_name") == HITS)
+    days = metric_array_to_daily(arrays, "month_start", model.arrays[0]).where("value > 0")
+    loaded = month_of("date").isin(*map(date.fromisoformat, table.partitions))
+    reached = F.col("date") <= last_array_day(arrays, model).scalar()
+    return days.select(F.col(model.key).cast("string"), "date"), loaded & reached
+
+
+def _gap_checks(tables: Mapping[str, TableState]) -> Checks:
+    """Every entity of the latest snapshot has a row in each earlier one since its first day."""
+    checks = {}
+    for spec in SNAPSHOT_TABLES:
+        if (snapshots := tables.get(spec.name)) and snapshots.partitions:
+            first_stored = F.lit(date.fromisoformat(snapshots.partitions[0]))
+            since = F.greatest(F.array_min(listed_dates(spec)), first_stored)
+            due = snapshots.latest().select(spec.key[0], each_between(since, F.col("date")))
+            checks[f"days_in_{spec.name}"] = (due, snapshots.read().select(*spec.key))
+    return checks
+
+
+def _film_checks(tables: Mapping[str, TableState]) -> Checks:
+    actors, history = tables.get(ACTORS.name), tables.get(ACTORS_HISTORY.name)
+    if not (actors and actors.partitions and history and history.partitions):
+        return {}
+    state, year = ["actorid", *HISTORY.tracked], F.col("year")
+    each_year = F.explode(F.sequence(HISTORY.start, HISTORY.end)).alias("year")
+    unrolled = history.latest().select(*state, each_year)
+    yearly = actors.read().select(*state, year)
+    first_version, last_version = (int(history.partitions[end]) for end in (0, -1))
+    in_history = year.between(history.latest().agg(F.min(HISTORY.start)).scalar(), last_version)
+    in_actors = year.between(int(actors.partitions[0]), int(actors.partitions[-1]))
     return {
-        "browser_days_in_user_lists": (
-            listed_days(activity.USER_DEVICES_CUMULATED, in_any_browser),
-            user_days,
-        ),
-        "user_array_days_in_lists": (busy_days(ARRAY_METRICS, "metric_array"), user_days),
-        "host_array_days_in_lists": (
-            busy_days(HOST_ARRAY_METRICS, HOST_ARRAYS[HITS]),
-            listed_days(activity.HOSTS_CUMULATED, activity.HOST_DAYS.dates),
+        "actor_years_in_history": (yearly.where(in_history), unrolled),
+        "history_years_in_actors": (unrolled.where(in_actors), yearly),
+        "years_in_history_versions": (
+            unrolled.where(year >= first_version).select(year).distinct(),
+            history.read().select(HISTORY.stamp),
         ),
     }
 
 
-def _latest(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    table = warehouse.table(spec)
-    return table.read(table.partitions()[-1:])
+def _game_checks(tables: Mapping[str, TableState]) -> Checks:
+    edges, vertices, facts = (tables.get(spec.name) for spec in (EDGES, VERTICES, GAME_FACTS))
+    checks = {}
+    if edges and vertices:
+        ends = [
+            F.struct(*(F.col(f"{end}_{name}").alias(name) for name in VERTEX_KEY))
+            for end in ("subject", "object")
+        ]
+        checks["edge_ends_in_vertices"] = (
+            edges.read().select(F.inline(F.array(*ends))),
+            vertices.read().select(*VERTEX_KEY),
+        )
+    if edges and facts:
+        appearances = edges.read().where("edge_type = 'plays_in'")
+        checks["facts_in_edges"] = (
+            facts.read().selectExpr("string(dim_player_id)", "string(dim_game_id)"),
+            appearances.select("subject_identifier", "object_identifier"),
+        )
+    return checks

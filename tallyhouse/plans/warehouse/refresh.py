@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_range
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.cumulative import cumulative_dimension
 from tallyhouse.operators.datelists import activity_map_backfill, datelist_backfill
@@ -21,7 +23,8 @@ from tallyhouse.plans.graph import model as graph
 from tallyhouse.plans.traffic import model as traffic
 from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.runtime.files import Folder
-from tallyhouse.sources.raw import DEVICES, RAW_TABLES
+from tallyhouse.runtime.scratch import materialize, release
+from tallyhouse.sources import raw
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
 TABLES = (
@@ -37,11 +40,19 @@ TABLES = (
     traffic.HOST_ARRAY_METRICS,
 )
 
-# Tables that must be built in order, each with the function that computes its rows.
-Chain = list[tuple[TableSpec, Callable[[], DataFrame]]]
 
-# The partition columns of the tables that hold a snapshot for each of many periods.
-SNAPSHOT_PERIODS = ("year", "date")
+@dataclass(frozen=True)
+class Build:
+    """How a table's ``rows`` are computed, and the ``inputs`` and ``period`` that they depend on.
+
+    The ``partitions`` are published even where they have no rows.
+    """
+
+    spec: TableSpec
+    rows: Callable[[], DataFrame]
+    inputs: Sequence[raw.RawTable]
+    period: Sequence = ()
+    partitions: Sequence = ()
 
 
 def warehouse_full_refresh(
@@ -52,37 +63,54 @@ def warehouse_full_refresh(
     last_year: int = films.LAST_YEAR,
     first_day: date = activity.FIRST_DAY,
     last_day: date = activity.LAST_DAY,
+    first_month: date = traffic.MONTH_START,
 ) -> DataFrame:
     """Rebuild all ten warehouse tables from the raw ones, and return their stored row counts.
 
     Raw tables that differ from their declared schemas are refused before anything is written.
-    Each table notes the input files and periods it was built from, so a restart skips the finished
-    ones, while new input, other periods or a load in between have a table rebuilt. The metric
-    arrays cover the month of ``last_day``.
+    Each table notes the input files and the period it was built from, so a restart skips the
+    finished ones, while new files of its own inputs, another period or a load in between have it
+    rebuilt. The metric arrays cover every month from that of ``first_month`` through ``last_day``.
     """
-    run_together(spark, *(partial(raw.check, spark, data_dir) for raw in RAW_TABLES))
-    inputs = Folder(spark, data_dir)
-    built_from = {
-        "folder": inputs.path,
-        "files": {raw.name: inputs.fingerprint(raw.file_name) for raw in RAW_TABLES},
-        "periods": [first_year, last_year, str(first_day), str(last_day)],
-    }
-    warehouse = Warehouse(spark, output_dir)
-    chains = [
-        _film_tables(warehouse, data_dir, first_year, last_year),
-        *_game_tables(spark, data_dir),
-        *_web_tables(spark, data_dir, first_day, last_day),
-    ]
-
-    def build(chain: Chain) -> None:
-        for spec, rows in chain:
-            table = warehouse.table(spec)
-            current = table.manifest()
-            if current.notes.get("refresh") != {**built_from, "version": current.version}:
-                built = spec.regrouped(rows()) if spec.partition in SNAPSHOT_PERIODS else rows()
-                table.replace(built, {"refresh": {**built_from, "version": current.version + 1}})
-
-    run_together(spark, *(partial(build, chain) for chain in chains))
+    run_together(spark, *(partial(table.check, spark, data_dir) for table in raw.RAW_TABLES))
+    folder, warehouse = Folder(spark, data_dir), Warehouse(spark, output_dir)
+    files = {table.name: folder.fingerprint(table.file_name) for table in raw.RAW_TABLES}
+
+    def origin(build: Build, version: int) -> dict:
+        return {
+            "folder": folder.path,
+            "files": {table.name: files[table.name] for table in build.inputs},
+            "period": list(map(str, build.period)),
+            "version": version,
+        }
+
+    def is_due(build: Build) -> bool:
+        current = warehouse.table(build.spec).manifest()
+        return current.notes.get("refresh") != origin(build, current.version)
+
+    def build_in_order(*builds: Build) -> None:
+        for build in filter(is_due, builds):
+            table = warehouse.table(build.spec)
+            notes = {"refresh": origin(build, table.manifest().version + 1)}
+            table.publish(table.draft(build.rows(), build.partitions, notes, afresh=True))
+
+    def build_from_one_scan_of_hits() -> None:
+        array_start = min(first_month, last_day).replace(day=1)
+        hits = activity.read_hits(spark, data_dir)
+        reduced = activity.daily_hits(hits, min(first_day, array_start), last_day)
+        stored, devices = cache(partial(materialize, reduced)), raw.DEVICES.read(spark, data_dir)
+        builds = _web_tables(stored, devices, first_day, array_start, last_day)
+        if due := list(filter(is_due, builds)):
+            daily = stored()
+            run_together(spark, *(partial(build_in_order, build) for build in due))
+            release(daily)
+
+    run_together(
+        spark,
+        build_from_one_scan_of_hits,
+        partial(build_in_order, *_film_tables(warehouse, data_dir, first_year, last_year)),
+        *(partial(build_in_order, build) for build in _game_tables(spark, data_dir)),
+    )
     return union_all(
         warehouse.table(spec)
         .read()
@@ -92,40 +120,65 @@ def warehouse_full_refresh(
 
 
 def create_views(warehouse: Warehouse) -> None:
-    """Make the current version of each table available to ``spark.sql`` under its name."""
+    """Make each table, loaded or streamed, available to ``spark.sql`` under its name.
+
+    A table that has never been published is an empty view.
+    """
     for spec in TABLES:
-        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+        rows = warehouse.published(spec) if warehouse.newest(spec) else warehouse.table(spec).read()
+        rows.createOrReplaceTempView(spec.name)
 
 
-def _film_tables(warehouse: Warehouse, data_dir: str, first_year: int, last_year: int) -> Chain:
+def _film_tables(
+    warehouse: Warehouse, data_dir: str, first_year: int, last_year: int
+) -> list[Build]:
     def actors() -> DataFrame:
         credits = films.read_credits(warehouse.spark, data_dir)
         return cumulative_dimension(credits, films.CAREER, first_year, last_year)
 
     def history() -> DataFrame:
-        states = warehouse.table(films.ACTORS).read().withColumnRenamed("actor", "actor_name")
+        states = films.as_states(warehouse.table(films.ACTORS).read())
         return scd2_backfill(states, films.HISTORY, last_year)
 
-    return [(films.ACTORS, actors), (films.ACTORS_HISTORY, history)]
+    inputs, period = [raw.ACTOR_FILMS], [first_year, last_year]
+    return [
+        Build(films.ACTORS, actors, inputs, period, range(first_year, last_year + 1)),
+        Build(films.ACTORS_HISTORY, history, inputs, period, [last_year]),
+    ]
+
 
+def _game_tables(spark: SparkSession, data_dir: str) -> list[Build]:
+    def graph_rows(sets: Callable[[SparkSession, str], list[DataFrame]]) -> DataFrame:
+        return graph.storable(sets(spark, data_dir))
 
-def _game_tables(spark: SparkSession, data_dir: str) -> list[Chain]:
+    lines, headers, teams = raw.GAME_DETAILS, raw.GAMES, raw.TEAMS
     return [
-        [(games.GAME_FACTS, lambda: games.game_facts(spark, data_dir))],
-        [(graph.VERTICES, lambda: graph.storable(graph.vertex_sets(spark, data_dir)))],
-        [(graph.EDGES, lambda: graph.storable(graph.game_edge_sets(spark, data_dir)))],
+        Build(games.GAME_FACTS, partial(games.game_facts, spark, data_dir), [lines, headers]),
+        Build(graph.VERTICES, partial(graph_rows, graph.vertex_sets), [lines, headers, teams]),
+        Build(graph.EDGES, partial(graph_rows, graph.game_edge_sets), [lines]),
     ]
 
 
-def _web_tables(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> list[Chain]:
-    hits, devices = activity.read_hits(spark, data_dir), DEVICES.read(spark, data_dir)
-    lists = partial(datelist_backfill, hits, start=first_day, end=last_day)
-    maps = partial(activity_map_backfill, hits, devices, start=first_day, end=last_day)
-    arrays = partial(metric_array_backfill, hits, start=last_day.replace(day=1), end=last_day)
+def _web_tables(
+    daily: Callable[[], DataFrame], devices: DataFrame, start: date, array_start: date, end: date
+) -> list[Build]:
+    def snapshots(spec: TableSpec, backfill: Callable, *more: raw.RawTable, **options) -> Build:
+        def rows() -> DataFrame:
+            return backfill(daily(), start=start, end=end, **options)
+
+        return Build(spec, rows, [raw.WEB_EVENTS, *more], [start, end], day_range(start, end))
+
+    def arrays(spec: TableSpec, **options) -> Build:
+        def rows() -> DataFrame:
+            return metric_array_backfill(daily(), start=array_start, end=end, **options)
+
+        return Build(spec, rows, [raw.WEB_EVENTS], [array_start, end])
+
+    browsers = {"dimension": devices, "model": activity.BROWSER_DAYS}
     return [
-        [(activity.USERS_CUMULATED, lambda: lists(activity.USER_DAYS))],
-        [(activity.HOSTS_CUMULATED, lambda: lists(activity.HOST_DAYS))],
-        [(activity.USER_DEVICES_CUMULATED, lambda: maps(activity.BROWSER_DAYS))],
-        [(traffic.ARRAY_METRICS, lambda: arrays(traffic.USER_METRICS))],
-        [(traffic.HOST_ARRAY_METRICS, lambda: arrays(traffic.HOST_METRICS))],
+        snapshots(activity.USERS_CUMULATED, datelist_backfill, model=activity.USER_DAYS),
+        snapshots(activity.HOSTS_CUMULATED, datelist_backfill, model=activity.HOST_DAYS),
+        snapshots(activity.USER_DEVICES_CUMULATED, activity_map_backfill, raw.DEVICES, **browsers),
+        arrays(traffic.ARRAY_METRICS, model=traffic.DAILY_USER_METRICS),
+        arrays(traffic.HOST_ARRAY_METRICS, model=traffic.DAILY_HOST_METRICS),
     ]

@@ -28,8 +28,25 @@ hits AS (
     FROM web_events
     WHERE event_time::DATE BETWEEN '2022-12-31' AND '2023-01-31'
 ),
+carried AS (
+    SELECT *, unnest(generate_series(day, DATE '2023-01-31', INTERVAL 1 DAY)) AS stored_on FROM hits
+),
 checks(check_name, checked_rows, unmatched_rows) AS (
-    SELECT 'actor_years_in_history', count(*), 0 FROM years
+    SELECT unnest(['actor_years_in_history', 'history_years_in_actors']), count(*), 0 FROM years
+    UNION ALL
+    SELECT 'years_in_history_versions', least(count(*), 1), 0 FROM years
+    UNION ALL
+    SELECT 'days_in_users_cumulated', count(DISTINCT (user_id, stored_on)), 0
+    FROM carried
+    WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT 'days_in_hosts_cumulated', count(DISTINCT (host, stored_on)), 0
+    FROM carried
+    WHERE host IS NOT NULL
+    UNION ALL
+    SELECT 'days_in_user_devices_cumulated', count(DISTINCT (user_id, stored_on)), 0
+    FROM carried JOIN devices USING (device_id)
+    WHERE user_id IS NOT NULL
     UNION ALL
     SELECT 'edge_ends_in_vertices',
         2 * (count(*) + (SELECT count(DISTINCT (player, other, edge_type)) FROM meetings)),
@@ -43,11 +60,13 @@ checks(check_name, checked_rows, unmatched_rows) AS (
     FROM hits JOIN devices USING (device_id)
     WHERE user_id IS NOT NULL
     UNION ALL
-    SELECT 'user_array_days_in_lists', count(DISTINCT (user_id, day)), 0
+    SELECT unnest(['user_array_days_in_lists', 'user_list_days_in_arrays']),
+        count(DISTINCT (user_id, day)), 0
     FROM hits
     WHERE user_id IS NOT NULL AND day >= '2023-01-01'
     UNION ALL
-    SELECT 'host_array_days_in_lists', count(DISTINCT (host, day)), 0
+    SELECT unnest(['host_array_days_in_lists', 'host_list_days_in_arrays']),
+        count(DISTINCT (host, day)), 0
     FROM hits
     WHERE host IS NOT NULL AND day >= '2023-01-01'
 )
