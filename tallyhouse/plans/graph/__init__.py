@@ -4,8 +4,8 @@ from tallyhouse.plans.graph.load import (
     graph_edges_load,
     graph_plays_on_edges,
     graph_vertices_load,
-    pair_edges_season_merge,
 )
+from tallyhouse.plans.graph.merge import pair_edges_season_merge
 from tallyhouse.plans.graph.network import (
     player_communities,
     player_pagerank,

@@ -5,35 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import cooccurrence_totals, decode_properties, edges_from_rows
-from tallyhouse.operators.pairs import both_directions
+from tallyhouse.operators.graph import decode_properties, edges_from_rows
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, kept_lines
 from tallyhouse.plans.graph.model import (
     EDGES,
     GAME_EDGE_PROPERTIES,
     GAME_EDGE_TYPES,
-    MEETINGS,
     PLAYER,
     TEAM,
     TEAM_EDGE_PROPERTIES,
     VERTEX_PROPERTIES,
     VERTICES,
     game_edge_sets,
-    meeting_type,
     storable,
     vertex_sets,
 )
-from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAMES
-from tallyhouse.sources.tables import TableSpec, Warehouse
-
-# Each pair is stored once, with the smaller id as subject; the reverse edge is its mirror image.
-PAIR_EDGES = TableSpec(
-    "player_pair_edges",
-    """subject_player_id bigint, object_player_id bigint, edge_type string, num_games bigint,
-    added_games bigint, subject_points bigint, object_points bigint""",
-    key=("subject_player_id", "object_player_id", "edge_type"),
-)
+from tallyhouse.sources.tables import Warehouse
 
 
 def graph_vertices_load(
@@ -74,53 +62,3 @@ def graph_plays_on_edges(
     edges = storable([edges_from_rows(stints, PLAYER, TEAM, "plays_on", properties)])
     stored = Warehouse(spark, output_dir).table(EDGES).replace_partitions(edges, ["plays_on"])
     return decode_properties(stored, TEAM_EDGE_PROPERTIES)
-
-
-def pair_edges_season_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
-) -> DataFrame:
-    """Add the games up to ``season``, by default the latest, to the stored player-pair totals.
-
-    A missing table is first built from the earlier games and those of unknown season. Totals are
-    additive, so the table notes the last season it holds and never takes a season twice. Merge a
-    season only once it is complete.
-    """
-    games = GAMES.read(spark, data_dir).select("game_id", "season")
-    if season is None:
-        season = games.agg(F.max("season")).first()[0] or 0
-    table = Warehouse(spark, output_dir).table(PAIR_EDGES)
-    held_through = table.note("through_season", season - 1)
-
-    if held_through < season:
-        is_new = F.col("season").between(held_through + 1, season)
-        lines = kept_lines(spark, data_dir, APPEARANCE_GRAIN, "team_abbreviation", "pts")
-        lines = lines.join(games, "game_id", "left")
-        lines = materialize(lines.where(is_new) if table.exists() else lines)
-        if not table.exists():
-            earlier = lines.where(F.isnull("season") | (F.col("season") < season))
-            table.replace(_pair_totals(earlier), {"through_season": held_through})
-        sums = ("num_games", "added_games", "subject_points", "object_points")
-        merged = (
-            table.read()
-            .withColumn("added_games", F.lit(0))
-            .unionByName(_pair_totals(lines.where(is_new)))
-            .groupBy(*PAIR_EDGES.key)
-            .agg(*(F.sum(name).alias(name) for name in sums))
-        )
-        table.replace(merged, {"through_season": season})
-
-    return both_directions(
-        table.read(), ("subject_player_id", "object_player_id"), ("subject_points", "object_points")
-    ).select(*PAIR_EDGES.schema.names)
-
-
-def _pair_totals(lines: DataFrame) -> DataFrame:
-    return cooccurrence_totals(lines, **MEETINGS).select(
-        F.col("subject").alias("subject_player_id"),
-        F.col("object").alias("object_player_id"),
-        meeting_type().alias("edge_type"),
-        F.col("contexts").alias("num_games"),
-        F.col("contexts").alias("added_games"),
-        F.col("subject_total").alias("subject_points"),
-        F.col("object_total").alias("object_points"),
-    )
