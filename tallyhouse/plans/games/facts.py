@@ -15,6 +15,7 @@ from tallyhouse.plans.games.model import (
     GAME_FACTS,
     dated_lines,
     game_facts,
+    in_id_range,
     kept_lines,
 )
 from tallyhouse.runtime.concurrency import run_together
@@ -46,26 +47,34 @@ def game_fact_load(
 
     The reports list the players with two games for a team on one day, which a key of date, team
     and player would reject, and the raw lines whose minutes cannot be read. With ``season``, only
-    that season's facts are rebuilt and all others stay.
+    that season's facts and findings are rebuilt and all others stay.
     """
     warehouse = Warehouse(spark, output_dir)
 
     def load_facts() -> DataFrame:
-        table = warehouse.table(GAME_FACTS)
+        table, report = warehouse.table(GAME_FACTS), warehouse.table(SAME_DAY_REPEATS)
+        day, reloaded = F.col("dim_game_date"), F.lit(True)
         if season is None:
             table.replace(game_facts(spark, data_dir))
         else:
-            table.replace_partitions(game_facts(spark, data_dir, season), [season])
+            old = table.read([season])
+            new = table.replace_partitions(game_facts(spark, data_dir, season), [season])
+            if report.exists():
+                reloaded = day.isin(old.union(new).agg(F.collect_set(day)).first()[0])
         facts = table.read()
-        repeats = key_violations(facts, ["dim_game_date", "dim_team_id", "dim_player_id"])
-        warehouse.table(SAME_DAY_REPEATS).replace(repeats)
+        repeats = key_violations(facts.where(reloaded), SAME_DAY_REPEATS.schema.names[:-1])
+        report.replace(repeats.unionByName(report.read().where(~reloaded)))
         return facts
 
     def report_minutes() -> None:
-        minutes = F.col("min_played")
-        unreadable = minutes.isNotNull() & clock_minutes(minutes).isNull()
-        lines = GAME_DETAILS.read(spark, data_dir)
-        warehouse.table(UNREADABLE_MINUTES).replace(lines.where(unreadable))
+        report, minutes = warehouse.table(UNREADABLE_MINUTES), F.col("min_played")
+        lines = GAME_DETAILS.read(spark, data_dir).select(UNREADABLE_MINUTES.schema.names)
+        unreadable = lines.where(minutes.isNotNull() & clock_minutes(minutes).isNull())
+        if season is not None:
+            games = GAMES.read(spark, data_dir).where(F.col("season") == season)
+            unreadable = unreadable.where(in_id_range(games)).join(games, "game_id", "left_semi")
+            unreadable = unreadable.unionByName(report.read().join(games, "game_id", "left_anti"))
+        report.replace(unreadable)
 
     facts, _ = run_together(spark, load_facts, report_minutes)
     return facts

@@ -54,12 +54,16 @@ def game_facts(spark: SparkSession, data_dir: str, season: int | None = None) ->
     lines, games = GAME_DETAILS.read(spark, data_dir), GAMES.read(spark, data_dir)
     if season is not None:
         games = games.where(F.col("season") == season)
-        # Ids mostly rise with time, so their range spares most other seasons' lines the shuffle.
-        lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
-        lines = lines.where(F.col("game_id").between(lowest, highest))
+        lines = lines.where(in_id_range(games))
     return build_fact(lines, games, "game_id", FACT_GRAIN, fact_columns())
 
 
+def in_id_range(games: DataFrame) -> Column:
+    """A filter for the scan of lines. Ids mostly rise with time, so it skips most other games."""
+    lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
+    return F.col("game_id").between(lowest, highest)
+
+
 def kept_lines(
     spark: SparkSession, data_dir: str, grain: Sequence[str], *columns: str
 ) -> DataFrame:

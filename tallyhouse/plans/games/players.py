@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_of
 from tallyhouse.operators.cumulative import cumulative_collect
 from tallyhouse.operators.history import HistoryLayout, scd2_backfill, scd2_increment
 from tallyhouse.operators.sequences import previous_period, rank_descending, running_stats, spells
-from tallyhouse.plans.games.model import APPEARANCE_GRAIN, FACT_GRAIN, dated_lines
+from tallyhouse.plans.games.model import APPEARANCE_GRAIN, FACT_GRAIN, dated_lines, in_id_range
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.raw import GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -65,18 +65,24 @@ def player_history_increment(
     """
     games = GAMES.read(spark, data_dir).select("game_id", "season")
     lines = GAME_DETAILS.read(spark, data_dir)
+
+    def lines_in(seasons: Column) -> DataFrame:
+        chosen = games.where(seasons)
+        return lines.where(in_id_range(chosen)).join(chosen, "game_id")
+
+    def states_in(seasons: Column) -> DataFrame:
+        roles = (F.max(name).alias(name) for name in ROLES.tracked)
+        return lines_in(seasons).groupBy("player_id", "season").agg(*roles)
+
+    number = F.col("season")
     if season is None:
-        listed = games.join(lines.select("game_id").distinct(), "game_id")
-        season = listed.agg(F.max("season")).first()[0] or 0
-    states = (
-        lines.join(games, "game_id")
-        .groupBy("player_id", "season")
-        .agg(*(F.max(name).alias(name) for name in ROLES.tracked))
-    )
+        newest_first = sorted(games.agg(F.collect_set(number)).first()[0], reverse=True)
+        season = next((year for year in newest_first if not lines_in(number == year).isEmpty()), 0)
     table = Warehouse(spark, output_dir).table(PLAYER_HISTORY)
     if not table.has_partition(season - 1):
-        table.replace_partitions(scd2_backfill(states, ROLES, season - 1), [season - 1])
-    advanced = scd2_increment(table.read([season - 1]), states, ROLES, season)
+        earlier = scd2_backfill(states_in(number < season), ROLES, season - 1)
+        table.replace_partitions(earlier, [season - 1])
+    advanced = scd2_increment(table.read([season - 1]), states_in(number == season), ROLES, season)
     return table.replace_partitions(advanced, [season])
 
 
