@@ -1,4 +1,4 @@
-"""Linear models fitted with Spark ML and returned as column expressions.
+"""Linear models fitted on the cluster and returned as column expressions.
 
 Scoring is then plain arithmetic inside whole-stage code generation.
 """
@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,31 +33,35 @@ def fit_probability(
         return F.lit((seen["positives"] + 1) / (seen["rows"] + 2))
     learner = LogisticRegression(regParam=prior_strength / seen["rows"], tol=1e-5)
     model = learner.fit(_assembled(stored, features))
-    return 1 / (1 + F.exp(-_linear(model, features)))
+    return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients) - model.intercept))
 
 
 def fit_quantity(
-    examples: DataFrame, features: Sequence[str], label: str, weight: Column, fallback: Column
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: Column,
+    prior: Column,
+    prior_strength: float = 1.0,
 ) -> Column:
-    """Learn ``label`` as a weighted sum of the features by weighted least squares.
+    """Learn ``label`` as ``prior`` plus a weighted sum of the features, by ridge regression.
 
-    The result is ``fallback`` where the examples are too few or too uniform to learn from.
+    The penalty weighs as much as ``prior_strength`` average examples. Few examples therefore move
+    the estimate only a little from the prior, and many decide it alone. The normal equations are
+    summed in one pass.
     """
-    stored, seen = materialize_and_measure(
-        examples.select(*features, F.col(label).cast("double").alias("label"), weight.alias("w")),
-        rows=F.count("*"),
-        spread=F.max("label") - F.min("label"),
-    )
-    if seen["rows"] < 10 * len(features) or not seen["spread"]:
-        return fallback
-    learner = LinearRegression(weightCol="w", fitIntercept=False, regParam=1e-3, solver="normal")
-    return _linear(learner.fit(_assembled(stored, features)), features)
+    terms = [*map(F.col, features), F.col(label) - prior]
+    products = [F.zeroifnull(F.sum(weight * row * term)) for row in terms[:-1] for term in terms]
+    count, *sums = examples.agg(F.count("*"), *products).first()
+    equations = np.reshape(sums, (len(features), -1))
+    gram, moments = equations[:, :-1], equations[:, -1]
+    penalised = gram + np.diag(gram.diagonal()) * prior_strength / max(count, 1)
+    return prior + _weighted_sum(features, np.linalg.pinv(penalised) @ moments)
 
 
 def _assembled(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
-def _linear(model, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(float(model.intercept)))
+def _weighted_sum(features: Sequence[str], weights: Sequence[float]) -> Column:
+    return sum(F.col(name) * float(weight) for name, weight in zip(features, weights))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -24,17 +25,25 @@ TRAINING_LAGS = (7, 10, 14)
 PENALTY = 5
 
 
-def user_churn_model(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
+def user_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = LAST_DAY,
+    training_lags: Sequence[int] = TRAINING_LAGS,
+) -> DataFrame:
     """Estimate for each user of the last 28 days the risk of staying away for the next week.
 
-    The model learns from earlier cut-off days whose following week had ended by ``as_of``.
-    ``churned`` is what then really happened, for evaluation only.
+    ``training_lags`` bounds what the model learns from: all users as they were so many days before
+    ``as_of``. Each lag is at least a week, so that its outcome was known by then. ``churned`` is
+    what really happened after ``as_of``, for evaluation only.
     """
-    first_day = as_of - timedelta(days=max(TRAINING_LAGS) + HISTORY_DAYS - 1)
+    if min(training_lags) < HORIZON_DAYS:
+        raise ValueError(f"every training lag must be at least {HORIZON_DAYS} days")
+    first_day = as_of - timedelta(days=max(training_lags) + HISTORY_DAYS - 1)
     last_day = as_of + timedelta(days=HORIZON_DAYS)
     lists = materialize(datelists(read_user_hits(spark, data_dir), USER_DAYS, first_day, last_day))
     features = _churn_features()
-    examples = _as_seen_on(lists, [as_of - timedelta(days=lag) for lag in TRAINING_LAGS])
+    examples = _as_seen_on(lists, [as_of - timedelta(days=lag) for lag in training_lags])
     risk = fit_probability(examples.withColumns(features), list(features), "churned", PENALTY)
     return (
         _as_seen_on(lists, [as_of])
@@ -44,12 +53,18 @@ def user_churn_model(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY)
 
 
 def user_activity_segments(
-    spark: SparkSession, data_dir: str, as_of: date = LAST_DAY, days: int = 31, segments: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = LAST_DAY,
+    days: int = 31,
+    segments: int = 5,
+    max_passes: int = 60,
 ) -> DataFrame:
     """Cluster users by which of the last ``days`` days they were active on, with k-means.
 
     ``distance`` is the squared distance from a user's pattern to the mean of their segment. Users
-    with the same pattern are one weighted point, so the fit does not repeat work for them.
+    with the same pattern are one weighted point, so the fit does not repeat work for them. A fit
+    that has not settled after ``max_passes`` is reported with a warning.
     """
     first_day = as_of - timedelta(days=days - 1)
     lists = datelists(read_user_hits(spark, data_dir), USER_DAYS, first_day, as_of)
@@ -72,13 +87,16 @@ def user_activity_segments(
         k=min(segments, seen["patterns"]),
         initMode="random",
         seed=1,
-        maxIter=60,
+        maxIter=max_passes,
         tol=0.01,
         weightCol="users",
         predictionCol="segment",
     )
     points = patterns.withColumn("features", array_to_vector("pattern"))
-    assigned = learner.fit(points).transform(points)
+    model = learner.fit(points)
+    if model.summary.numIter >= max_passes:
+        warnings.warn(f"the segments have not settled after {max_passes} passes", stacklevel=2)
+    assigned = model.transform(points)
     day_means = (F.expr(f"sum(pattern[{day}] * users) / sum(users)") for day in range(days))
     means = assigned.groupBy("segment").agg(F.array(*day_means).alias("mean"))
     gaps = F.zip_with("pattern", "mean", lambda own, mean: (own - mean) * (own - mean))

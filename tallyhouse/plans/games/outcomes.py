@@ -17,24 +17,27 @@ PRIOR_GAMES = 6
 PENALTY = 20
 
 
-def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_outcome_model(spark: SparkSession, data_dir: str, refit_growth: float = 1.5) -> DataFrame:
     """Predict home wins in the latest season from the difference in the two teams' form.
 
-    The model is fitted on earlier seasons and form counts only earlier days, so no prediction sees
-    its own result or a later one. A misdated game that precedes a training game gets even odds.
+    The model is fitted on all games of earlier seasons that precede the games it scores, and form
+    counts only earlier days, so no prediction sees its own result or a later one. Where seasons
+    overlap, it is refitted whenever those games have grown by the factor ``refit_growth``. With 1,
+    every prediction learns from all of them.
     """
     games = played_games(spark, data_dir)
-    # A low percentile and not the minimum, which a single misdated game would set.
-    openings = games.groupBy("season").agg(F.percentile_approx("game_date_est", 0.02).alias("day"))
-    season, opening_day = openings.agg(F.max("season"), F.max_by("day", "season")).first()
-    day = F.col("game_date_est")
-    in_training = (F.col("season") < F.lit(season)) & (day < F.lit(opening_day))
+    is_scored = F.col("season") == F.lit(games.agg(F.max("season")).first()[0])
+    day, matchups = F.col("game_date_est"), _matchups(games)
+    calendar = games.groupBy(day).agg(F.count_if(is_scored), F.count_if(~is_scored)).collect()
 
-    matchups = _matchups(games)
-    learned = fit_probability(matchups.where(in_training), list(FORM_DAYS), "home_won", PENALTY)
-    trained_through = games.where(in_training).agg(F.max(day)).scalar()
-    probability = F.when(day > trained_through, learned).otherwise(0.5)
-    return matchups.where(F.col("season") == F.lit(season)).select(
+    probability, known, fitted_on = F.lit(None).cast("double"), 0, -1
+    for today, scored, earlier in sorted(calendar):
+        if scored and known > fitted_on * refit_growth:
+            examples = matchups.where(~is_scored & (day < today))
+            learned = fit_probability(examples, list(FORM_DAYS), "home_won", PENALTY)
+            probability, fitted_on = F.when(day >= today, learned).otherwise(probability), known
+        known += earlier
+    return matchups.where(is_scored).select(
         "game_id", "season", "home_won", probability.alias("home_win_probability")
     )
 

@@ -17,8 +17,6 @@ from tallyhouse.runtime.scratch import materialize
 
 FORECAST_DAYS = 7
 HISTORY_DAYS = 28
-# The model learns from the forecasts it would have made so many days earlier.
-TRAINING_LAGS = (7, 14)
 
 MEAN_DAYS = {"three_days": 3, "one_week": 7, "two_weeks": 14, "four_weeks": HISTORY_DAYS}
 FEATURES = (*MEAN_DAYS, "median", "same_weekday")
@@ -28,18 +26,19 @@ def host_traffic_forecast(spark: SparkSession, data_dir: str, as_of: date = MONT
     """Forecast the next seven days for each host with a hit in the month up to ``as_of``.
 
     One linear model for all hosts weighs a host's recent means, its median and its usual traffic
-    on that weekday. ``actual_hits`` and the naive ``last_week_hits`` are there for evaluation.
+    on that weekday. It learns from the forecasts it would have made in every earlier week of each
+    host's life. ``actual_hits`` and the naive ``last_week_hits`` are there for evaluation.
     """
-    known_days = max(TRAINING_LAGS) + HISTORY_DAYS
-    first_day, last_day = as_of - timedelta(known_days - 1), as_of + timedelta(FORECAST_DAYS)
+    last_day = as_of + timedelta(FORECAST_DAYS)
     by_age = F.map_from_entries(F.collect_list(F.struct(F.datediff(F.lit(as_of), "date"), "hits")))
     hosts = materialize(
-        daily_metrics(read_hits(spark, data_dir), HOST_HITS, first_day, last_day)
+        daily_metrics(read_hits(spark, data_dir), HOST_HITS, None, last_day)
         .groupBy("host_name")
         .agg(by_age.alias("hits_by_age"))
+        .withColumn("first_age", F.array_max(F.map_keys("hits_by_age")))
     )
-    had_hits = F.exists(F.map_keys("hits_by_age"), lambda age: age >= F.col("lag"))
-    cutoffs = hosts.withColumn("lag", F.explode(F.lit(list(TRAINING_LAGS)))).where(had_hits)
+    weeks = each_between(F.lit(1), F.expr(f"int(first_age / {FORECAST_DAYS})"))
+    cutoffs = hosts.withColumn("weeks", weeks).withColumn("lag", F.col("weeks") * FORECAST_DAYS)
     # Larger hosts have larger errors. The weights keep a few of them from deciding the fit.
     weight = 1 / F.pow(F.col("four_weeks") + 1, 1.5)
     forecast = fit_quantity(_examples(cutoffs), FEATURES, "actual_hits", weight, F.col("two_weeks"))
@@ -48,25 +47,31 @@ def host_traffic_forecast(spark: SparkSession, data_dir: str, as_of: date = MONT
         "host_name",
         F.date_add(F.lit(as_of), "ahead").alias("date"),
         "actual_hits",
-        F.get("history", 7 - F.col("ahead")).alias("last_week_hits"),
+        "last_week_hits",
         F.greatest(forecast, F.lit(0.0)).alias("forecast_hits"),
     )
 
 
 def _examples(cutoffs: DataFrame) -> DataFrame:
-    """Per host, cut-off ``lag`` days ago and day ``ahead``: the features and ``actual_hits``."""
+    """Per host, cut-off ``lag`` days ago and day ``ahead``: the features and ``actual_hits``.
+
+    The days before a host's first hit are unknown and not zeros, so they are in no mean.
+    """
 
     def hits_at(age: Column) -> Column:
         return F.coalesce(F.try_element_at("hits_by_age", F.col("lag") + age), F.lit(0))
 
-    newest_first = F.transform(F.sequence(F.lit(0), F.lit(HISTORY_DAYS - 1)), hits_at)
+    oldest = F.least(F.col("first_age") - F.col("lag"), F.lit(HISTORY_DAYS - 1))
     means = {name: array_mean(F.slice("history", 1, days)) for name, days in MEAN_DAYS.items()}
-    fortnight = F.sort_array(F.slice("history", 1, 14))
-    weekdays = [F.get("history", age - F.col("ahead")) for age in range(7, HISTORY_DAYS + 1, 7)]
+    known = F.size("fortnight")
+    middle = F.slice("fortnight", F.ceil(known / 2).cast("int"), 2 - known % 2)
+    weekdays = F.filter("history", lambda _, age: (age + F.col("ahead")) % 7 == 0)
     return (
-        cutoffs.withColumn("history", newest_first)
-        .withColumns({**means, "median": array_mean(F.slice(fortnight, 7, 2))})
+        cutoffs.withColumn("history", F.transform(F.sequence(F.lit(0), oldest), hits_at))
+        .withColumn("fortnight", F.sort_array(F.slice("history", 1, 14)))
+        .withColumns({**means, "median": array_mean(middle)})
         .withColumn("ahead", each_between(F.lit(1), F.lit(FORECAST_DAYS)))
-        .withColumn("same_weekday", sum(weekdays) / len(weekdays))
+        .withColumn("same_weekday", F.coalesce(array_mean(weekdays), "one_week"))
         .withColumn("actual_hits", hits_at(-F.col("ahead")))
+        .withColumn("last_week_hits", hits_at(7 - F.col("ahead")))
     )
