@@ -1,30 +1,32 @@
 """Communities of a weighted graph, found by raising its modularity.
 
 First single nodes move, all at once, to the neighbouring community they fit best, as in the Louvain
-method (Blondel et al., 2008). Then whole communities merge in pairs, on an ever smaller graph.
+method (Blondel et al., 2008). Then small communities join larger ones, on an ever smaller graph.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import both_directions
 from tallyhouse.operators.skew import repeated_join, with_group_totals
-from tallyhouse.runtime.scratch import materialize, materialize_and_measure
+from tallyhouse.runtime.scratch import materialize, materialize_and_measure, release
 
 # Far below any difference in link weight that matters, so it only breaks ties.
 _TIE_BREAK = 1e-6
+# A smaller gain in modularity is rounding noise.
+_NO_GAIN = 1e-9
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """The ``degree`` and ``community`` of each ``node``.
 
-    ``edges`` is stored and has each edge once, as ``a``, ``b`` and ``weight``. Either phase ends
-    when a pass is worth less than ``min_gain`` in modularity. Labels travel only along edges, so
-    unconnected nodes never share a community.
+    ``edges`` is stored and has each edge once, as ``a``, ``b`` and ``weight``. Either phase runs
+    until a pass gains nothing. Labels travel only along edges, so unconnected nodes never share a
+    community.
     """
     links = both_directions(edges.select("a", "b", "weight"), ("a", "b"))
     nodes, seen = materialize_and_measure(
@@ -34,15 +36,12 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFram
         total=F.sum("strength"),
     )
     total = float(seen["total"] or 1)
-    placed = _move_nodes(links, nodes, total, min_gain).select("node", "community", "volume")
-    assignment = placed.drop("volume")
-    for merges in _merge_communities(edges, placed, total, min_gain):
-        merged = assignment.join(merges.toDF("community", "merged", "volume"), "community", "left")
-        assignment = merged.select("node", F.coalesce("merged", "community").alias("community"))
-    return nodes.select("node", "degree").join(assignment, "node")
+    placed = _move_nodes(links, nodes, total).select("node", "community", "volume")
+    merged = placed.join(_merge_communities(edges, placed, total), "community")
+    return nodes.join(merged, "node").selectExpr("node", "degree", "final AS community")
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, min_gain: float) -> DataFrame:
+def _move_nodes(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """The best grouping that the passes reach. Simultaneous moves can also make it worse."""
     strengths = nodes.selectExpr("node AS b", "strength")
     # A weightless link to itself keeps a node's own community among its candidates.
@@ -58,9 +57,11 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, min_gain: floa
                 gain=F.sum("fit") / total,
                 promised=F.expr("sum(proposed_fit - fit)") * 2 / total,
             )
-            if best is not None and seen["gain"] < best_gain + min_gain:
-                return placed if seen["gain"] > best_gain else best
-            if (seen["promised"] or 0) < min_gain:
+            if best is not None and seen["gain"] < best_gain + _NO_GAIN:
+                release(placed)
+                return best
+            release(best)
+            if (seen["promised"] or 0) < _NO_GAIN:
                 return placed
             best, best_gain = placed, seen["gain"]
             labels = placed.withColumn("community", F.col("proposed"))
@@ -93,30 +94,48 @@ def _propose_moves(
     )
 
 
-def _merge_communities(
-    edges: DataFrame, placed: DataFrame, total: float, min_gain: float
-) -> list[DataFrame]:
-    """Per pass, the communities that merge because each gains most from the other."""
-    links = edges.withColumns({"a_volume": F.lit(0), "b_volume": F.lit(0)})
+def _merge_communities(edges: DataFrame, placed: DataFrame, total: float) -> DataFrame:
+    """The ``final`` label of each ``community`` once no two linked ones would gain by merging."""
+    labels = placed.selectExpr("community", "community AS final").distinct()
+    links, merges = edges.withColumns({"a_volume": F.lit(0), "b_volume": F.lit(0)}), placed
     gain = F.col("weight") - F.col("a_volume") / total * F.col("b_volume")
-    merges, passes = placed, []
     while True:
-        links = materialize(_contract(links, merges))
-        wishes = links.withColumn("gain", gain + _TIE_BREAK * _lot("a", "b")).where(gain > 0)
-        mutual, seen = materialize_and_measure(
-            wishes.withColumn("node", F.explode(F.array("a", "b")))
-            .groupBy("node")
-            .agg(F.expr("max(struct(gain, a, b, a_volume + b_volume AS volume))").alias("link"))
-            .groupBy("link")
-            .count()
-            .where("count = 2")
-            .select("link.*"),
-            gain=F.sum("gain") * 2 / total,
-        )
-        merges = mutual.select(F.explode(F.array("a", "b")), "a", "volume")
-        passes.append(merges)
-        if (seen["gain"] or 0) < min_gain:
-            return passes
+        superseded = links, merges
+        contracted = _contract(links, merges)
+        links, seen = materialize_and_measure(contracted, open=F.count_if(gain > 0))
+        release(*superseded)
+        if not seen["open"]:
+            release(links)
+            return labels
+        merges, superseded = materialize(_stars(links.withColumn("gain", gain), total)), labels
+        joined = labels.join(merges.toDF("final", "merged", "volume"), "final", "left")
+        labels = materialize(joined.selectExpr("community", "coalesce(merged, final) AS final"))
+        release(superseded)
+
+
+def _stars(links: DataFrame, total: float) -> DataFrame:
+    """Merges of many communities into one, as old label, new label and new volume.
+
+    A community joins its best partner if that is larger and joins nobody itself. Those that share
+    a partner are admitted one by one while each still gains, so every pass raises the modularity.
+    """
+    wishes = links.where("gain > 0").withColumn("lot", _lot("a", "b"))
+    best = (
+        both_directions(wishes, ("a", "b"), ("a_volume", "b_volume"))
+        .groupBy("a", "a_volume")
+        .agg(F.max(F.struct("gain", "lot", "b", "b_volume")).alias("best"))
+        .select("a", "a_volume", "best.*")
+    )
+    joiners = best.where("a_volume < b_volume OR (a_volume = b_volume AND a < b)")
+    queue = Window.partitionBy("b").orderBy(F.desc(F.col("gain") / F.col("a_volume")), "a")
+    ahead = F.sum("a_volume").over(queue) - F.col("a_volume")
+    return (
+        joiners.join(joiners.selectExpr("a AS b"), "b", "left_anti")
+        .withColumn("ahead", ahead)
+        .where(F.col("gain") > F.col("a_volume") / total * F.col("ahead"))
+        .withColumn("volume", F.col("b_volume") + F.sum("a_volume").over(Window.partitionBy("b")))
+        .selectExpr("explode(if(ahead = 0, array(a, b), array(a))) AS old", "b", "volume")
+    )
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:

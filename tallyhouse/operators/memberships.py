@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import Names, as_list
+from tallyhouse.functions.names import Names, as_list, union_all
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import repeated_join, with_group_totals
 from tallyhouse.runtime.scratch import materialize_and_measure
 
@@ -49,27 +50,23 @@ def hops_from_leader(
     """Breadth-first search from the most senior member of each connected set, all sets at once.
 
     Gives every member its ``leader`` (ties to the smallest), the ``hops`` to it, and ``via``, its
-    smallest neighbour one hop nearer. Everyone starts as their own leader and adopts any better
-    route that a neighbour offers, so leaders need not be known beforehand. Only members whose
-    route just changed make offers, and the search takes one pass per hop.
+    smallest neighbour one hop nearer. The leaders are found first. Each pass then handles only the
+    members that it reaches for the first time, so every member is written once.
     """
-    own_route = F.struct(
-        (-F.col(seniority)).alias("juniority"),
-        F.col(member).alias("leader"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast(members.schema[member].dataType).alias("via"),
-    )
-    route = F.col("route")
-    offer = route.withField("hops", route["hops"] + 1).withField("via", F.col(member))
-    improved = F.coalesce(F.col("value") < route, F.lit(False))
-    adopted = [member, F.least("route", "value").alias("route"), improved.alias("changed")]
-
-    routes = members.select(member, own_route.alias("route"), F.lit(True).alias("changed"))
+    links = with_smallest_member(memberships, member, group).select(member, "smallest")
+    first = F.min(F.struct(-F.col(seniority), member))[member].alias(member)
+    leaders = connected_components(members, member, links).groupBy("component").agg(first)
+    nobody = F.lit(None).cast(members.schema[member].dataType)
+    reached = leaders.select(member, F.col(member).alias("leader"), nobody.alias("via"))
+
+    route, rings = F.struct("leader", F.col(member).alias("via")), []
     with group_exchange(memberships, member, group, F.min) as exchange:
         while True:
-            offers = exchange(routes.where("changed").withColumn("value", offer))
-            routes, seen = materialize_and_measure(
-                routes.join(offers, member, "left").select(*adopted), changed=F.max("changed")
-            )
-            if not seen["changed"]:
-                return routes.select(member, "route.leader", "route.hops", "route.via")
+            ring = reached.select(member, "leader", F.lit(len(rings)).alias("hops"), "via")
+            ring, seen = materialize_and_measure(ring, members=F.count("*"))
+            rings.append(ring)
+            if not seen["members"]:
+                return union_all(rings)
+            # The neighbours of a ring lie in it, in the one before it or in the next.
+            offers = exchange(ring.withColumn("value", route)).select(member, "value.*")
+            reached = offers.join(union_all(rings[-2:]), member, "left_anti")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import join_salted, with_group_totals
 from tallyhouse.runtime.scratch import materialize
 
-# A theta sketch of 2 ** 12 entries is exact up to that size. Beyond it, a similarity estimated from
-# two sketches has a standard error below 0.008, and the threshold is relaxed by four times that.
-_SKETCH_BITS = 12
-_SKETCH_SLACK = 0.03
+# A theta sketch of 2 ** 14 entries is exact up to that size. Beyond it, a similarity estimated from
+# two sketches has a standard error below 0.004.
+_SKETCH_BITS = 14
 _ROWS_PER_SALT = 1_000
 
 
@@ -35,14 +34,13 @@ def similar_sets(
     )
     common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     sizes = F.col("size_a") + F.col("size_b")
-    slack = F.when(F.greatest("size_a", "size_b") > 2**_SKETCH_BITS, _SKETCH_SLACK).otherwise(0.0)
     return (
         _candidates(links, threshold, min_size)
         .join(sketches.toDF("set_a", "sketch_a"), "set_a")
         .join(sketches.toDF("set_b", "sketch_b"), "set_b")
         .withColumn("common", F.least(common, "size_a", "size_b"))
         .withColumn("similarity", F.col("common") / (sizes - F.col("common")))
-        .where(F.col("similarity") >= threshold - slack)
+        .where(F.col("similarity") >= threshold)
         .select("set_a", "set_b", "size_a", "size_b", "similarity")
     )
 
