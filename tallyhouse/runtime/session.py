@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A micro-batch or a pass of a loop compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of a stream may outgrow the executors' memory, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+BYTES_PER_BATCH = 16 << 30
+
 
 class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or stores it with another type."""
@@ -32,13 +34,12 @@ class RawTable:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.file_name}")
 
     def stream(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> DataFrame:
-        """The Parquet files that appear anywhere under ``folder``, as a stream."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder, recursiveFileLookup=True)
+        """The table's files, present and future, as a stream. A batch has at least one file."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
+        # A plain path would have to be a folder, while a pattern may match a single file too.
+        return reader.parquet(f"{data_dir}/{{{self.file_name}}}", recursiveFileLookup=True)
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
         """Refuse files that differ from the declaration; a missing column would read as null."""

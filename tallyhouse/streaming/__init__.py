@@ -1,11 +1,13 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Each ``maintain_*`` function, like the general ``stream_datelist``, takes any streaming DataFrame
-and returns the started query. Each job exported here replays the raw tables through one of them and
-returns the resulting table.
+and returns the started query. Each job exported here streams the files of the raw tables, where
+they lie, through one of them until it has taken all, and returns the resulting table. Run again on
+the same warehouse, it takes the files that have arrived since.
 
-No row is ever too late for these tables, so their state cannot expire behind a watermark. It lives
-in the tables themselves instead of the executors' state stores, and batches are merged into them.
+No row is ever too late for these tables, so their state cannot expire behind a watermark. State per
+user or actor is an aggregate in Spark's state store, of which a batch publishes the changed groups.
+State that grows with time lies in partitioned tables, of which a batch reads the parts it touches.
 """
 
 from tallyhouse.streaming.actors import stream_actors_history

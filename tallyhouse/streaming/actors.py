@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.cumulative import merge_period_totals, period_totals, states_from_totals
+from tallyhouse.operators.cumulative import states_from_totals
 from tallyhouse.operators.history import scd2_backfill
-from tallyhouse.plans.films.model import ACTORS_HISTORY, CAREER, FIRST_YEAR, HISTORY, NEXT_YEAR
-from tallyhouse.sources.raw import ACTOR_FILMS
-from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.streaming.live import LiveTable, start_batches
-from tallyhouse.streaming.replay import DELIVERIES, replay
-
-# All that a history depends on, in at most one row per actor and year.
-YEAR_TOTALS = TableSpec(
-    "actor_year_totals",
-    "actorid string, year int, actor string, score_sum double, score_count bigint",
+from tallyhouse.plans.films.model import (
+    ACTORS_HISTORY,
+    CAREER,
+    FIRST_YEAR,
+    HISTORY,
+    NEXT_YEAR,
+    as_states,
 )
-LIVE_HISTORY = replace(ACTORS_HISTORY, partition=None)
+from tallyhouse.sources.raw import ACTOR_FILMS, BYTES_PER_BATCH
+from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.live import LiveTable, publish_changes
 
 
 def maintain_actor_history(
@@ -31,25 +28,51 @@ def maintain_actor_history(
     last_year: int = NEXT_YEAR,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch to its actors' yearly totals, and derive just their intervals anew."""
-    totals = LiveTable(warehouse, YEAR_TOTALS, entity=HISTORY.key)
-    history = LiveTable(warehouse, LIVE_HISTORY, entity=HISTORY.key)
+    """Add each batch to its actors' yearly totals, and derive just their intervals anew.
+
+    An actor's state has a fixed size: a rating sum and count for each year of the history, and one
+    more for all years before it.
+    """
+    years = range(first_year - 1, last_year + 1)
+
+    def per_year(function: str) -> str:
+        return f"array({', '.join(f'{function}(if(year = {y}, rating, NULL))' for y in years)})"
+
+    careers = (
+        actor_films.where(F.col("film_year") <= last_year)
+        .withColumn("year", F.greatest("film_year", F.lit(years[0])))
+        .groupBy("actorid")
+        .agg(
+            F.expr("max(if(actor IS NULL, NULL, struct(film_year, actor))).actor").alias("actor"),
+            F.collect_set("year").alias("years"),
+            F.expr(per_year("sum")).alias("sums"),
+            F.expr(per_year("count")).alias("counts"),
+        )
+    )
 
-    def take(credits: DataFrame, batch_id: int) -> None:
-        arrived = period_totals(credits, CAREER, last_year)
-        totals.merge(arrived, batch_id, partial(merge_period_totals, model=CAREER))
-        states = states_from_totals(totals.added_by(batch_id), CAREER, first_year, last_year)
-        named = states.withColumnRenamed("actor", "actor_name")
-        history.add(scd2_backfill(named, HISTORY, last_year), batch_id)
+    def intervals(changed: DataFrame) -> DataFrame:
+        totals = changed.withColumn("year", F.explode("years")).selectExpr(
+            "actorid",
+            "year",
+            "actor",
+            f"sums[year - {years[0]}] AS score_sum",
+            f"counts[year - {years[0]}] AS score_count",
+        )
+        states = as_states(states_from_totals(totals, CAREER, first_year, last_year))
+        return scd2_backfill(states, HISTORY, last_year)
 
-    credits = actor_films.selectExpr("actorid", "film_year AS year", "actor", "rating")
-    return start_batches(credits, warehouse, LIVE_HISTORY.name, take, every)
+    history = LiveTable(warehouse, ACTORS_HISTORY, entity=HISTORY.key)
+    return publish_changes(careers, warehouse, history, intervals, every)
 
 
 def stream_actors_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the actors' history current as credits arrive, restating the past for late ones."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [ACTOR_FILMS], maintain_actor_history, deliveries)
-    return LiveTable(warehouse, LIVE_HISTORY, entity=HISTORY.key).read().drop("actor_name")
+    credits = ACTOR_FILMS.stream(spark, data_dir, bytes_per_batch)
+    maintain_actor_history(credits, warehouse).awaitTermination()
+    return LiveTable(warehouse, ACTORS_HISTORY, entity=HISTORY.key).read().drop("actor_name")

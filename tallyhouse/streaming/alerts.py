@@ -1,149 +1,111 @@
 """Alerts on hosts whose traffic spikes or falls silent.
 
-The clock is the time of delivery, in five-minute ticks, and only hits delivered promptly count.
-An alert therefore never waits for late hits and is never taken back. The state is each host's
-count per tick over the last three days.
+Only hits that are delivered promptly count, at their time of delivery. An alert therefore never
+waits for late hits and is never taken back.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import cache
-from itertools import pairwise
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.alerts import SPIKE_WINDOWS, TICK, AlertRule, count_alerts
 from tallyhouse.runtime.scratch import temporary
-from tallyhouse.sources.raw import WEB_EVENTS
-from tallyhouse.sources.tables import Table, TableSpec, Warehouse
+from tallyhouse.sources.raw import BYTES_PER_BATCH, WEB_EVENTS
+from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, start_batches
-from tallyhouse.streaming.replay import DELIVERIES, replay
-
-TICK = timedelta(minutes=5)
-HOUR_TICKS = timedelta(hours=1) // TICK
-DAY_TICKS = timedelta(days=1) // TICK
-# Nothing older can influence an alert that is still to be raised.
-KEPT_TICKS = 3 * DAY_TICKS + HOUR_TICKS
 
 PROMPT_WITHIN = timedelta(hours=1)
-# A spike has so many times the hits that the busier of the two days before it suggests.
-SPIKE_FACTOR = 6
-# Window lengths in hours, and the hits that a spike needs in each. The short window reacts quickly
-# on large hosts, and the long one tells a small host's spike from one eager visitor.
-SPIKE_WINDOWS = {1: 120, 6: 50}
-# A silence lasts at least an hour, and until the quieter of the last two days would have brought so
-# many hits.
-SILENCE_MISSED_HITS = 40
-
-RECENT_TICKS = TableSpec("host_recent_ticks", "host_name string, tick bigint, hits bigint")
+
+PROMPT_HITS = TableSpec(
+    "host_prompt_hits", "source string, tick bigint, hits bigint, date date", partition="date"
+)
 ALERTS = TableSpec(
     "host_alerts",
-    """host_name string, kind string, raised_at timestamp_ntz, observed_hits bigint,
-    expected_hits double""",
+    """host_name string, kind string, since timestamp_ntz, raised_at timestamp_ntz,
+    observed_hits bigint, expected_hits double""",
     key=("host_name", "kind", "raised_at"),
     domains={"kind": ("spike", "silence")},
 )
 
 
-def traffic_alerts(ticks: DataFrame, now: int) -> DataFrame:
-    """The alerts, with their ``tick``, that counts per host and tick give rise to until ``now``.
-
-    A spike is raised when it begins, and a silence once, when it has lasted long enough.
-    """
-    tick, daily = F.col("tick"), F.col("daily")
-    in_order = Window.partitionBy("host_name").orderBy("tick")
-
-    @cache
-    def hits_until(ago: int) -> Column:
-        total = F.sum("hits").over(in_order.rangeBetween(Window.unboundedPreceding, -ago))
-        return F.coalesce(total, F.lit(0))
-
-    def two_days_until(ago: int) -> list[Column]:
-        ends = [hits_until(ago + days * DAY_TICKS) for days in range(3)]
-        return [later - earlier for later, earlier in pairwise(ends)]
-
-    def spike_within(hours: int, min_hits: int) -> Column:
-        observed = hits_until(0) - hits_until(hours * HOUR_TICKS)
-        last_day, day_before = two_days_until(hours * HOUR_TICKS)
-        expected = F.greatest(last_day, day_before) * hours / 24
-        # Without hits on the day before, the last day may be too short a baseline.
-        spiking = (day_before > 0) & (observed >= min_hits) & (observed > SPIKE_FACTOR * expected)
-        return F.when(spiking, _alert("spike", tick, observed, expected))
-
-    spike = F.coalesce(*(spike_within(*window) for window in SPIKE_WINDOWS.items()))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    last_spike = F.max(F.when(F.isnotnull("spike"), tick)).over(earlier)
-    ongoing = last_spike > tick - max(SPIKE_WINDOWS) * HOUR_TICKS
-    new_spike = F.when(ongoing, None).otherwise(F.col("spike"))
-
-    patience = F.greatest(
-        F.ceil(F.try_divide(F.lit(SILENCE_MISSED_HITS * DAY_TICKS), daily)), F.lit(HOUR_TICKS)
-    )
-    quiet_until = F.coalesce(F.lead(tick).over(in_order), F.lit(now))
-    silence = F.when(
-        (daily >= SILENCE_MISSED_HITS) & (quiet_until > tick + patience),
-        _alert("silence", tick + patience + 1, F.lit(0), daily * patience / DAY_TICKS),
-    )
-    return (
-        ticks.withColumns({"spike": spike, "daily": F.least(*two_days_until(0))})
-        .withColumn("alerts", F.array(new_spike, silence))
-        .select("host_name", F.inline("alerts"))
-        .where("kind IS NOT NULL")
-        .withColumn("raised_at", _epoch() + F.lit(TICK) * tick)
-    )
-
-
 def maintain_alerts(
-    web_events: DataFrame, warehouse: Warehouse, every: str | None = None
+    web_events: DataFrame,
+    warehouse: Warehouse,
+    rule: AlertRule = AlertRule(),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Raise the alerts that each batch brings about. Batches must come in order of delivery."""
-    alerts = LiveLog(warehouse, ALERTS)
-    recent = Table(warehouse.spark, f"{warehouse.root}/live", RECENT_TICKS)
+    """Add each batch to the counts, judge the days it can influence and raise what is new.
+
+    Batches may come in any order.
+    """
+    alerts, counts = LiveLog(warehouse, ALERTS), LiveLog(warehouse, PROMPT_HITS)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        # The ticks are published last, so a repeated batch either is done or starts afresh.
-        if batch_id <= recent.note("batch", -1):
-            return
-        before = recent.note("now", 0)
-        together = batch.unionByName(recent.read()).groupBy("host_name", "tick")
-        counts = together.agg(F.sum("hits").alias("hits"))
-        with temporary(counts, latest=F.max("tick")) as (stored, seen):
-            now = max(seen["latest"] or 0, before)
-            ticks = stored.where("hits > 0")
-            due = traffic_alerts(ticks, now).where(F.col("tick") >= before)
-            alerts.add(due.join(alerts.before(batch_id), list(ALERTS.key), "left_anti"), batch_id)
-            kept = ticks.where(F.col("tick") >= now - KEPT_TICKS)
-            recent.replace(kept, {"batch": batch_id, "now": now})
+        per_tick = batch.groupBy("source", "tick", "date").agg(F.count("*").alias("hits"))
+        with temporary(per_tick, days=F.collect_set("date")) as (arrived, seen):
+            counts.add(PROMPT_HITS.regrouped(arrived), batch_id)
+        stored_days = set(map(date.fromisoformat, counts.table.partitions()))
+        judged = _around(seen["days"], 0, rule.memory_days) & stored_days
+        recent = counts.read(_around(judged, -rule.memory_days, 0))
+        totals = recent.groupBy("source", "tick").agg(F.sum("hits").alias("hits"))
+        with temporary(totals) as (stored, _):
+            due = count_alerts(stored, rule).withColumns(
+                {"host_name": F.col("source"), "since": _time("since"), "raised_at": _time("tick")}
+            )
+            due = due.where(F.col("raised_at").cast("date").isin(*judged))
+            alerts.add(_not_yet_raised(due, alerts.before(batch_id)), batch_id)
 
     delay = F.col("loaded_at") - F.col("event_time")
-    is_prompt = F.isnotnull("host") & (delay <= PROMPT_WITHIN)
-    ticked = web_events.select(
-        F.col("host").alias("host_name"),
+    prompt = web_events.where(F.isnotnull("host") & (F.abs(delay) <= PROMPT_WITHIN)).select(
+        F.col("host").alias("source"),
         F.floor((F.col("loaded_at") - _epoch()).cast("long") / TICK.seconds).alias("tick"),
-        F.when(is_prompt, 1).otherwise(0).alias("hits"),
+        F.col("loaded_at").cast("date").alias("date"),
     )
-    return start_batches(ticked, warehouse, ALERTS.name, take, every)
+    return start_batches(prompt, warehouse, ALERTS.name, take, every)
 
 
 def stream_host_live_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    false_alarms_per_day: float = AlertRule.false_alarms_per_day,
 ) -> DataFrame:
-    """Raise an alert as soon as a host's traffic spikes or falls silent, ignoring late hits."""
+    """Raise an alert as soon as a host's traffic spikes or falls silent, ignoring late hits.
+
+    Each host is judged against its own rate of the last week, so that it raises about
+    ``false_alarms_per_day`` alerts at most while nothing is wrong.
+    """
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_alerts, deliveries, in_order=True)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_alerts(hits, warehouse, AlertRule(false_alarms_per_day)).awaitTermination()
     return LiveLog(warehouse, ALERTS).read()
 
 
+def _not_yet_raised(due: DataFrame, raised: DataFrame) -> DataFrame:
+    """More counts may shift an alert a little, which does not make it another incident."""
+    reach = F.when(F.col("kind") == "spike", max(SPIKE_WINDOWS) * TICK).otherwise(timedelta(0))
+    known = raised.select(
+        F.struct("host_name", "kind").alias("subject"),
+        (F.col("since") - reach).alias("first"),
+        (F.col("raised_at") + reach).alias("last"),
+    )
+    same = F.expr("struct(host_name, kind) = subject AND since <= last AND raised_at >= first")
+    return due.join(known, same, "left_anti")
+
+
+def _around(days: Iterable[date], first: int, last: int) -> set[date]:
+    return {day + timedelta(days=offset) for day in days for offset in range(first, last + 1)}
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _alert(kind: str, tick: Column, observed: Column, expected: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        tick.alias("tick"),
-        observed.cast("long").alias("observed_hits"),
-        expected.alias("expected_hits"),
-    )
+def _time(tick: str) -> Column:
+    return _epoch() + F.lit(TICK) * F.col(tick)

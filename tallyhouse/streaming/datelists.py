@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.datelists import DateListModel, datelists, merge_datelists
+from tallyhouse.operators.datelists import DateListModel
 from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.streaming.live import LiveTable, start_batches
+from tallyhouse.streaming.live import LiveTable, publish_changes
 
 
 def stream_datelist(
     events: DataFrame, warehouse: Warehouse, model: DateListModel, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch's active dates into the stored lists, where late dates find their place."""
-    spec = _spec(model)
-    table = LiveTable(warehouse, spec)
+    days = (
+        events.where(F.isnotnull(model.key) & F.isnotnull(model.timestamp))
+        .groupBy(F.col(model.key).cast("string").alias(model.key))
+        .agg(F.collect_set(F.col(model.timestamp).cast("date")).alias(model.dates))
+    )
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        table.merge(datelists(batch, model), batch_id, partial(merge_datelists, model=model))
+    def in_order(changed: DataFrame) -> DataFrame:
+        return changed.withColumn(model.dates, F.sort_array(model.dates, not model.newest_first))
 
-    needed = events.select(F.col(model.key).cast("string"), model.timestamp)
-    return start_batches(needed, warehouse, spec.name, take, every)
+    return publish_changes(days, warehouse, LiveTable(warehouse, _spec(model)), in_order, every)
 
 
 def read_datelist(warehouse: Warehouse, model: DateListModel) -> DataFrame:

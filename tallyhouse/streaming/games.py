@@ -11,21 +11,20 @@ from tallyhouse.operators.facts import build_fact, keep_greatest
 from tallyhouse.plans.games.model import FACT_GRAIN, GAME_FACTS, fact_columns
 from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.runtime.scratch import temporary
-from tallyhouse.sources.raw import GAME_DETAILS, GAMES
+from tallyhouse.sources.raw import BYTES_PER_BATCH, GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
-from tallyhouse.streaming.replay import DELIVERIES, replay
 
-# Lines are held for good: their game may be late, and so may a greater version of them.
-HELD_LINES = TableSpec("held_box_score_lines", GAME_DETAILS.columns)
-HELD_GAMES = TableSpec("held_games", GAMES.columns)
-LIVE_FACTS = TableSpec(
-    GAME_FACTS.name,
-    """dim_game_id bigint, dim_team_id bigint, dim_player_id bigint, dim_game_date date,
-    dim_season int, dim_player_name string, dim_is_playing_at_home boolean, m_pts int, m_reb int,
-    m_ast int""",
-    key=GAME_FACTS.key,
+# Rows are held for good, since a line's game may be late and so may a greater version of it. They
+# lie in ranges of 2 ** 12 game ids; ids mostly rise with time, so a batch touches few ranges.
+RANGE_BITS = 12
+HELD_LINES = TableSpec(
+    "held_box_score_lines", f"{GAME_DETAILS.columns}, id_range bigint", partition="id_range"
 )
+HELD_GAMES = TableSpec("held_games", f"{GAMES.columns}, id_range bigint", partition="id_range")
+
+SUMMARY_COLUMNS = """dim_game_id dim_team_id dim_player_id dim_game_date dim_season dim_player_name
+    dim_is_playing_at_home m_pts m_reb m_ast""".split()
 
 
 def maintain_game_facts(
@@ -33,32 +32,42 @@ def maintain_game_facts(
 ) -> StreamingQuery:
     """Hold both kinds of rows, and upsert the facts of the games that either kind mentions."""
     lines, headers = LiveLog(warehouse, HELD_LINES), LiveLog(warehouse, HELD_GAMES)
-    facts, columns = LiveTable(warehouse, LIVE_FACTS), fact_columns()
+    facts, columns = LiveTable(warehouse, GAME_FACTS), fact_columns()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("is_header IS NULL").selectExpr(*game_details.columns)
+        arrived = batch.where("is_header IS NULL").selectExpr(*HELD_LINES.schema.names)
         run_together(
             warehouse.spark,
             lambda: lines.add(keep_greatest(arrived, FACT_GRAIN), batch_id),
             lambda: headers.add(batch.where("is_header"), batch_id),
         )
-        mentioned = batch.select("game_id").distinct()
-        ready = headers.read().join(mentioned, "game_id", "left_semi").distinct()
-        with temporary(ready, lowest=F.min("game_id")) as (their_games, seen):
-            # Ids mostly rise with time, so this bound lets the scan skip most old files.
-            recent = lines.read().where(F.col("game_id") >= F.lit(seen["lowest"]))
+        mentions = batch.select("game_id", "id_range").distinct()
+        with temporary(mentions, ranges=F.collect_set("id_range")) as (mentioned, seen):
+            held_lines, held_games = (
+                log.read(seen["ranges"]).drop("id_range").join(mentioned, "game_id", "left_semi")
+                for log in (lines, headers)
+            )
             # Regrouping by fact keeps a huge game from staying in the one task that joined it.
-            held = recent.join(their_games, "game_id", "left_semi").repartition(*FACT_GRAIN)
-            facts.add(build_fact(held, their_games, "game_id", FACT_GRAIN, columns), batch_id)
+            spread = held_lines.repartition(*FACT_GRAIN)
+            built = build_fact(spread, held_games.distinct(), "game_id", FACT_GRAIN, columns)
+            facts.add(built, batch_id)
 
     both = union_all([game_details, games.withColumn("is_header", F.lit(True))])
-    return start_batches(both, warehouse, LIVE_FACTS.name, take, every)
+    ranged = both.withColumn("id_range", F.shiftright("game_id", RANGE_BITS))
+    return start_batches(ranged, warehouse, GAME_FACTS.name, take, every)
 
 
 def stream_game_fact_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the game facts current, matching box-score lines and games whichever arrives first."""
+    """Keep the game facts current, matching box-score lines and games whichever arrives first.
+
+    The table has all the columns of a loaded one, and the job returns the main ones.
+    """
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [GAME_DETAILS, GAMES], maintain_game_facts, deliveries)
-    return LiveTable(warehouse, LIVE_FACTS).read()
+    streams = (table.stream(spark, data_dir, bytes_per_batch) for table in (GAME_DETAILS, GAMES))
+    maintain_game_facts(*streams, warehouse).awaitTermination()
+    return LiveTable(warehouse, GAME_FACTS).read().select(SUMMARY_COLUMNS)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +22,9 @@ from tallyhouse.plans.traffic.model import (
 )
 from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.runtime.scratch import temporary
-from tallyhouse.sources.raw import WEB_EVENTS
+from tallyhouse.sources.raw import BYTES_PER_BATCH, WEB_EVENTS
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
-from tallyhouse.streaming.replay import DELIVERIES, replay
 
 # Deliveries that agree in these columns are one and the same hit.
 HIT_IDENTITY = ("user_id", "device_id", "host", "event_time", "url")
@@ -43,8 +41,9 @@ HOUR_STAYS_OPEN = timedelta(hours=24)
 HOURLY_TRAFFIC = TableSpec(
     "host_hourly_traffic",
     """host_name string, hour_start timestamp_ntz, hits bigint, anonymous_hits bigint,
-    late_hits bigint""",
+    late_hits bigint, date date""",
     key=("host_name", "hour_start"),
+    partition="date",
 )
 TOO_LATE = TableSpec("hits_after_closing", WEB_EVENTS.columns)
 
@@ -77,11 +76,15 @@ def maintain_distinct_hits(
 
 
 def stream_hit_dedupe(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Land the hit stream in a table that holds each hit once, however often or late it comes."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_distinct_hits, deliveries)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_distinct_hits(hits, warehouse).awaitTermination()
     return LiveLog(warehouse, DISTINCT_HITS).read().select(*HIT_IDENTITY)
 
 
@@ -101,18 +104,22 @@ def maintain_hourly_traffic(
         "late_hits": is_late,
     }
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        together = stored.unionByName(arrived).groupBy(*HOURLY_TRAFFIC.key)
-        return together.agg(*(F.sum(name).alias(name) for name in counted))
+    def add_counts(hits: DataFrame, batch_id: int) -> None:
+        day = F.col("hour_start").cast("date").alias("date")
+        counts = hits.groupBy(F.col("host").alias("host_name"), "hour_start", day).agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items())
+        )
+        with temporary(counts, days=F.collect_set("date")) as (arrived, seen):
+            stored = hourly.touched_by(arrived, HOURLY_TRAFFIC.key, batch_id, seen["days"])
+            together = stored.unionByName(arrived).groupBy(*HOURLY_TRAFFIC.key, "date")
+            totals = together.agg(*(F.sum(name).alias(name) for name in counted))
+            hourly.add(HOURLY_TRAFFIC.regrouped(totals), batch_id)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         hits = batch.withColumn("hour_start", time_slot("event_time", HOUR))
-        counts = hits.groupBy(F.col("host").alias("host_name"), "hour_start").agg(
-            *(F.count_if(condition).alias(name) for name, condition in counted.items())
-        )
         run_together(
             warehouse.spark,
-            lambda: hourly.merge(counts, batch_id, combine, dated_by="hour_start"),
+            lambda: add_counts(hits, batch_id),
             lambda: too_late.add(hits.where(is_late), batch_id),
         )
 
@@ -121,12 +128,16 @@ def maintain_hourly_traffic(
 
 
 def stream_host_hourly_traffic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Count hits per host and hour as they arrive; those over a day late are counted apart."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_hourly_traffic, deliveries)
-    return LiveTable(warehouse, HOURLY_TRAFFIC).read()
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_hourly_traffic(hits, warehouse).awaitTermination()
+    return LiveTable(warehouse, HOURLY_TRAFFIC).read().drop("date")
 
 
 def maintain_host_arrays(
@@ -144,39 +155,39 @@ def maintain_host_arrays(
     def add_visits(visits: DataFrame, days: list[date], batch_id: int) -> None:
         new = counted.unseen(visits.select(*visit).dropna(), visit, batch_id, days)
         counted.add(COUNTED_VISITS.regrouped(new), batch_id)
+        before = date.fromisoformat(arrays.table.note("through", str(min(days))))
+        through = max(*days, before)
+        parts = [visits.drop("user_id"), counted.added_by(batch_id, days)]
+        if through > before:
+            # A new day lengthens all arrays of the month that was open, also those of idle hosts.
+            hosts = arrays.before(batch_id, [before.replace(day=1)])
+            parts.append(hosts.select("host_name", F.lit(before).alias("date")))
         increments = (
-            union_all([visits.drop("user_id"), counted.added_by(batch_id, days)])
+            union_all(parts)
             .groupBy("host_name", "date", month_of("date").alias("month_start"))
             .agg(
                 F.sum("count").alias(HOST_ARRAYS[HITS]),
                 F.count("user_id").alias(HOST_ARRAYS[VISITORS]),
             )
         )
-        through = max(*days, date.fromisoformat(arrays.table.note("through", str(date.min))))
-        add = partial(patch_metric_arrays, model=HOST_METRICS, through=through, add=True)
-        arrays.merge(increments, batch_id, add, "month_start", {"through": str(through)})
+        with temporary(increments, months=F.collect_set("month_start")) as (added, seen):
+            stored = arrays.touched_by(added, HOST_METRICS.row_key, batch_id, seen["months"])
+            patched = patch_metric_arrays(stored, added, HOST_METRICS, through, add=True)
+            arrays.add(patched, batch_id, {"through": str(through)})
 
     dated = as_hits(web_events).withColumn("date", F.col("event_time").cast("date"))
     usable = dated.where("date IS NOT NULL").select(*visit)
     return start_batches(usable, warehouse, LIVE_HOST_ARRAYS.name, take, every)
 
 
-def read_host_arrays(warehouse: Warehouse) -> DataFrame:
-    """The live arrays. Those of hosts that recent batches did not touch are padded to date."""
-    arrays = LiveTable(warehouse, LIVE_HOST_ARRAYS)
-    length = month_length(F.lit(arrays.table.note("through")).cast("date"))
-    return arrays.read().withColumns(
-        {
-            name: F.concat(name, F.array_repeat(F.lit(0), length - F.array_size(name)))
-            for name in HOST_METRICS.arrays
-        }
-    )
-
-
 def stream_host_metric_arrays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the hosts' monthly arrays of hits and exact unique visitors current as hits arrive."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_host_arrays, deliveries)
-    return read_host_arrays(warehouse)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_host_arrays(hits, warehouse).awaitTermination()
+    return LiveTable(warehouse, LIVE_HOST_ARRAYS).read()

@@ -8,19 +8,19 @@ checkpoint is kept in the same warehouse as the tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import within_days
-from tallyhouse.runtime.scratch import temporary
-from tallyhouse.sources.tables import Notes, Table, TableSpec, Warehouse
+from tallyhouse.sources.tables import Notes, TableSpec, Warehouse, latest_rows
 
-# A partition that so many batches have added to is rewritten as one, without superseded rows.
+# Once so many batches have added to a partition, the small loads among them are merged.
 COMPACT_AFTER = 16
 
+# A running stream removes the files it has superseded once they are so many versions old.
+KEPT_VERSIONS = 64
+
 
 def start_batches(
     stream: DataFrame,
@@ -32,33 +32,59 @@ def start_batches(
     """Pass each micro-batch to ``take_batch``, resuming where the stream ``name`` last stopped.
 
     With an interval such as ``every="1 minute"`` the query keeps running. Without, it ends once it
-    has taken all rows that were waiting.
+    has taken all rows that were waiting. Of an aggregated stream, a batch has the changed groups.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(take_batch)
+        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/live/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
+def publish_changes(
+    aggregated: DataFrame,
+    warehouse: Warehouse,
+    table: LiveTable,
+    shape: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Upsert ``shape`` of the groups that each batch changes.
+
+    The groups live in Spark's state store, so a batch reads nothing of the table.
+    """
+
+    def take(changed: DataFrame, batch_id: int) -> None:
+        if table.has_taken(batch_id):
+            # The state store advances only when the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        table.add(shape(changed), batch_id)
+
+    return start_batches(aggregated, warehouse, table.table.spec.name, take, every)
+
+
 class LiveLog:
     """A table that only grows. Rows are stored with the ``batch`` that brought them."""
 
+    entity: Sequence[str] = ()
+
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        with_batch = replace(spec, columns=f"{spec.columns}, batch bigint")
-        self.table = Table(warehouse.spark, f"{warehouse.root}/live", with_batch)
+        self.table = warehouse.streamed(spec)
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        return latest_rows(self.table.read(partitions), self.entity).drop("batch")
 
-    def read(self) -> DataFrame:
-        return self._current(self.table.read()).drop("batch")
+    def has_taken(self, batch_id: int) -> bool:
+        return batch_id <= self.table.note("batch", -1)
 
     def add(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Publish the rows of a batch, unless the table has taken that batch already."""
-        if batch_id > self.table.note("batch", -1):
+        if not self.has_taken(batch_id):
             self._compact()
             stamped = rows.withColumn("batch", F.lit(batch_id))
-            self.table.append(stamped, {"batch": batch_id, **(notes or {})})
+            self.table.append(stamped, {"batch": batch_id, "entity": self.entity, **(notes or {})})
 
     def added_by(self, batch_id: int, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows of the latest batch, also on a repeat that did not write them."""
@@ -83,46 +109,41 @@ class LiveLog:
 
     def _compact(self) -> None:
         """Runs ahead of a batch, so the state before that batch stays intact for a repeat of it."""
-        folders = self.table.manifest().folders
-        if crowded := [label for label, loads in folders.items() if len(loads) >= COMPACT_AFTER]:
-            self.table.replace_partitions(self._current(self.table.read(crowded)), crowded)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows
+        crowded = {
+            label: self._small_loads(loads)
+            for label, loads in self.table.manifest().folders.items()
+            if len(loads) >= COMPACT_AFTER
+        }
+        if crowded:
+            merged = latest_rows(self.table.scan(crowded), self.entity)
+            self.table.append(merged, instead_of=crowded)
+            self.table.expire_own_loads(KEPT_VERSIONS)
+
+    def _small_loads(self, loads: list[str]) -> list[str]:
+        """The newest loads, up to one that is larger than all of them together.
+
+        A large load is therefore rewritten only after as much has been added again.
+        """
+        sizes, taken = [self.table.size(load) for load in loads], 2
+        while taken < len(loads) and sizes[-taken - 1] <= sum(sizes[-taken:]):
+            taken += 1
+        return loads[-taken:]
 
 
 class LiveTable(LiveLog):
     """A table in which a batch replaces all rows of each ``entity`` that it has rows for.
 
-    A batch writes only the entities it touches, and readers take each entity's latest rows.
+    A batch writes only the entities it touches, and readers take each entity's latest rows. An
+    entity must stay in one partition.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, entity: Sequence[str] | None = None):
         super().__init__(warehouse, spec)
         self.entity = list(entity or spec.key)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        batch_id: int,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        dated_by: str | None = None,
-        notes: Notes | None = None,
-        on: Sequence[str] | None = None,
-    ) -> None:
-        """Store ``combine(stored rows, changes)``, given the stored rows that the changes touch.
-
-        Those are found ``on`` the entity or a part of it. ``dated_by`` names a time column; rows
-        that are more than a day older in it than all changes are not even read.
-        """
-        measures = {"oldest": F.date_sub(F.min(dated_by).cast("date"), 1)} if dated_by else {}
-        with temporary(changes, **measures) as (arrived, seen):
-            stored = self.before(batch_id)
-            if dated_by:
-                stored = stored.where(within_days(dated_by, seen["oldest"], None))
-            touched = stored.join(arrived, list(on or self.entity), "left_semi")
-            self.add(combine(self._current(touched).drop("batch"), arrived), batch_id, notes)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.entity).orderBy(F.desc("batch"))
-        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+    def touched_by(
+        self, changes: DataFrame, on: Sequence[str], batch_id: int, partitions: Iterable
+    ) -> DataFrame:
+        """The rows of ``partitions``, as they were before the batch, that ``changes`` match."""
+        matched = self.before(batch_id, partitions).join(changes, list(on), "left_semi")
+        return latest_rows(matched, self.entity).drop("batch")

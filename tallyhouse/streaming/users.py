@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.bits import advance_mask, dates_to_mask
+from tallyhouse.functions.bits import MASK_WIDTH, advance_mask, dates_to_mask
 from tallyhouse.functions.names import union_all
-from tallyhouse.operators.datelists import activity_maps, datelists, merge_activity_maps
 from tallyhouse.operators.journeys import activity_spans, merge_spans
 from tallyhouse.plans.activity.model import (
     BROWSER_DAYS,
@@ -19,11 +16,11 @@ from tallyhouse.plans.activity.model import (
     as_user_hits,
     browser_entries,
 )
-from tallyhouse.sources.raw import DEVICES, WEB_EVENTS
+from tallyhouse.runtime.scratch import temporary
+from tallyhouse.sources.raw import BYTES_PER_BATCH, DEVICES, WEB_EVENTS
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.datelists import read_datelist, stream_datelist
-from tallyhouse.streaming.live import LiveTable, start_batches
-from tallyhouse.streaming.replay import DELIVERIES, replay
+from tallyhouse.streaming.live import LiveTable, publish_changes, start_batches
 
 BROWSER_MAPS = TableSpec(
     "user_browser_maps",
@@ -32,20 +29,27 @@ BROWSER_MAPS = TableSpec(
 )
 # A mask is stored as of the user's own last active day, so idle users need no update.
 MASKS = TableSpec("user_masks", "user_id string, last_active date, mask bigint", key=("user_id",))
-# A session that has become part of an earlier one is stored once more, with 0 hits.
+# Sessions lie under the day on which they end. One that now ends later is stored once more under
+# its old end, with 0 hits.
 SESSIONS = TableSpec(
     "user_sessions",
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint",
-    key=("user_id", "session_start"),
+    """user_id string, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint,
+    date date""",
+    key=("user_id", "session_end"),
+    partition="date",
 )
 
 
 def stream_user_datelist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep one list of active dates per user as hits arrive, dated to the latest of them all."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], stream_datelist, deliveries, model=USER_DAYS)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    stream_datelist(hits, warehouse, USER_DAYS).awaitTermination()
     return read_datelist(warehouse, USER_DAYS)
 
 
@@ -53,22 +57,35 @@ def maintain_browser_maps(
     web_events: DataFrame, warehouse: Warehouse, devices: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Look up each batch's browsers in ``devices`` and merge its dates into the users' maps."""
-    table = LiveTable(warehouse, BROWSER_MAPS)
+    visit = F.struct("browser_type", F.col("event_time").cast("date").alias("date"))
+    visits = (
+        _hits(web_events, "device_id")
+        .join(devices.select("device_id", "browser_type").dropna().distinct(), "device_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(visit)).alias("visits"))
+    )
 
-    def take(hits: DataFrame, batch_id: int) -> None:
-        arrived = activity_maps(hits, devices, BROWSER_DAYS)
-        table.merge(arrived, batch_id, partial(merge_activity_maps, model=BROWSER_DAYS))
+    def entry(browser: Column) -> Column:
+        return F.struct(browser, F.filter("visits", lambda v: v.browser_type == browser)["date"])
 
-    return start_batches(_hits(web_events, "device_id"), warehouse, BROWSER_MAPS.name, take, every)
+    def as_maps(changed: DataFrame) -> DataFrame:
+        entries = F.transform(F.array_distinct("visits.browser_type"), entry)
+        return changed.withColumn(BROWSER_DAYS.activity, F.map_from_entries(entries))
+
+    return publish_changes(visits, warehouse, LiveTable(warehouse, BROWSER_MAPS), as_maps, every)
 
 
 def stream_user_devices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep each user's active dates per browser, and when each was first seen, as hits arrive."""
     warehouse = Warehouse(spark, output_dir)
     devices = DEVICES.read(spark, data_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_browser_maps, deliveries, devices=devices)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_browser_maps(hits, warehouse, devices).awaitTermination()
     first_seen = F.array_min("activity_dates").alias("first_seen")
     entries = browser_entries(LiveTable(warehouse, BROWSER_MAPS).read())
     return entries.select("user_id", "browser_type", first_seen, "activity_dates")
@@ -77,36 +94,35 @@ def stream_user_devices(
 def maintain_masks(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Fold each batch into a date and a 32-day mask per user, a state that never grows."""
-    table = LiveTable(warehouse, MASKS)
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        lag = F.datediff(F.max("last_active").over(Window.partitionBy("user_id")), "last_active")
-        return (
-            stored.unionByName(arrived)
-            .withColumn("mask", advance_mask(F.col("mask"), lag))
-            .groupBy("user_id")
-            .agg(F.max("last_active").alias("last_active"), F.bit_or("mask").alias("mask"))
-        )
+    """Fold each batch into a 32-day mask per user.
+
+    The state never grows: it is a ring of 32 places, each with the latest date that falls on it.
+    """
+    ring = ", ".join(f"max(if(place = {place}, date, NULL))" for place in range(MASK_WIDTH))
+    recent = (
+        _hits(web_events)
+        .withColumn("date", F.col("event_time").cast("date"))
+        .withColumn("place", F.pmod(F.unix_date("date"), F.lit(MASK_WIDTH)))
+        .groupBy("user_id")
+        .agg(F.max("date").alias("last_active"), F.expr(f"array({ring})").alias("dates"))
+    )
 
-    def take(hits: DataFrame, batch_id: int) -> None:
-        arrived = (
-            datelists(hits, USER_DAYS)
-            .withColumn("last_active", F.array_max(USER_DAYS.dates))
-            .withColumn("mask", dates_to_mask(F.col(USER_DAYS.dates), F.col("last_active")))
-            .drop(USER_DAYS.dates)
-        )
-        table.merge(arrived, batch_id, combine)
+    def as_masks(changed: DataFrame) -> DataFrame:
+        return changed.withColumn("mask", dates_to_mask(F.col("dates"), F.col("last_active")))
 
-    return start_batches(_hits(web_events), warehouse, MASKS.name, take, every)
+    return publish_changes(recent, warehouse, LiveTable(warehouse, MASKS), as_masks, every)
 
 
 def stream_user_bitmask(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep a rolling 32-day activity mask per user as hits arrive, read as of the latest day."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_masks, deliveries)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_masks(hits, warehouse).awaitTermination()
     masks = LiveTable(warehouse, MASKS).read()
     return (
         masks.withColumn("date", masks.agg(F.max("last_active")).scalar())
@@ -129,33 +145,42 @@ def maintain_sessions(
             "user_id",
             SESSION_GAP,
             F.bool_or(is_new).alias("changed"),
-            F.collect_set(F.when(~is_new, F.col("session_start"))).alias("replaced"),
+            F.collect_set(F.when(~is_new, F.col("session_end"))).alias("replaced"),
         )
-        start = F.explode(F.array_union(F.array("session_start"), "replaced"))
+        end = F.explode(F.array_union(F.array("session_end"), "replaced"))
         return (
             merged.where("changed")
-            .withColumn("start", start)
-            .withColumn("hits", F.expr("if(start = session_start, hits, 0)"))
-            .withColumn("session_start", F.col("start"))
+            .withColumn("end", end)
+            .withColumn("hits", F.expr("if(end = session_end, hits, 0)"))
+            .withColumns({"session_end": F.col("end"), "date": F.col("end").cast("date")})
         )
 
     def take(hits: DataFrame, batch_id: int) -> None:
         spans = activity_spans(hits, "user_id", "event_time", SESSION_GAP)
-        table.merge(spans, batch_id, combine, dated_by="session_end", on=["user_id"])
+        reach = (F.min("session_start") - SESSION_GAP).cast("date")
+        with temporary(spans, reach=reach) as (arrived, seen):
+            if seen["rows"]:
+                days = [day for day in table.table.partitions() if day >= str(seen["reach"])]
+                stored = table.touched_by(arrived, ["user_id"], batch_id, days)
+                table.add(SESSIONS.regrouped(combine(stored, arrived)), batch_id)
 
     return start_batches(_hits(web_events), warehouse, SESSIONS.name, take, every)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
-    return LiveTable(warehouse, SESSIONS).read().where("hits > 0")
+    return LiveTable(warehouse, SESSIONS).read().where("hits > 0").drop("date")
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep user sessions current as hits arrive, joining two when a late hit falls between them."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, [WEB_EVENTS], maintain_sessions, deliveries)
+    hits = WEB_EVENTS.stream(spark, data_dir, bytes_per_batch)
+    maintain_sessions(hits, warehouse).awaitTermination()
     return read_sessions(warehouse)
 
 
