@@ -165,6 +165,21 @@ def host_audience_overlap_approx(result: pd.DataFrame, data_dir: str) -> dict:
     return {"pairs": len(result)}
 
 
+def stream_host_live_alerts(result: pd.DataFrame, data_dir: str) -> dict:
+    """What an alert states is true. Which are raised is tested on planted cases."""
+    prompt = _query(
+        """SELECT host, time_bucket(INTERVAL 5 MINUTES, loaded_at) AS tick FROM web_events
+        WHERE abs(epoch(loaded_at - event_time)) <= 3600""",
+        data_dir,
+    )
+    for alert in result.itertuples():
+        ends = "both" if alert.kind == "spike" else "left"
+        during = prompt.tick.between(alert.since, alert.raised_at, inclusive=ends)
+        assert (during & (prompt.host == alert.host_name)).sum() == alert.observed_hits
+        assert (alert.observed_hits > alert.expected_hits) == (alert.kind == "spike")
+    return {"alerts": len(result)}
+
+
 def user_churn_model(result: pd.DataFrame, data_dir: str) -> dict:
     exact = _query(
         HITS

@@ -1,16 +1,18 @@
 """Learned models beat their baselines on held-out data, and never look ahead."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.activity import user_churn_model
 from tallyhouse.plans.games import game_outcome_model
+from tallyhouse.plans.graph import player_communities
 from tallyhouse.plans.traffic import host_traffic_forecast
+from tests import brute_force
 from tests.awkward_rows import game as awkward_game
 from tests.job_checks import check_job
-from tests.support import rows, sample_dir, write_raw
+from tests.support import hit, rows, sample_dir, write_raw
 
 
 @pytest.mark.parametrize(
@@ -70,3 +72,26 @@ def test_results_from_its_own_day_on_do_not_move_a_game_prediction(spark, tmp_pa
         return [row for row in predicted if row[0] in so_far]
 
     assert_same_predictions(predictions(data_dir), predictions(write_raw(tmp_path, games=altered)))
+
+
+def test_games_of_overlapping_seasons_get_learned_estimates(spark, tmp_path):
+    games = pq.read_table(f"{sample_dir('sf0.01')}/games.parquet").to_pylist()
+    early = next(game for game in games if game["season"] == 2021 and game["pts_home"])
+    games.append(early | {"game_id": -1, "season": 2022})
+    predicted = game_outcome_model(spark, write_raw(tmp_path, games=games))
+    assert predicted.where("game_id = -1").count() == 1
+    assert predicted.where("home_win_probability = 0.5").isEmpty()
+
+
+def test_a_single_host_teaches_the_forecast_its_weekly_rhythm(spark, tmp_path):
+    days = [datetime(2022, 10, 1) + timedelta(days=offset) for offset in range(130)]
+    hits = [hit(1, day) for day in days for _ in range(30 if day.weekday() >= 5 else 5)]
+    forecast = host_traffic_forecast(spark, write_raw(tmp_path, web_events=hits))
+    actual, expected = zip(*rows(forecast, "actual_hits", "forecast_hits"))
+    assert expected == pytest.approx(actual, abs=2)
+
+
+def test_communities_come_close_to_the_best_known_modularity(spark):
+    data_dir = sample_dir("sf0.1")
+    found = player_communities(spark, data_dir).toArrow().to_pandas()
+    assert brute_force.player_communities(found, data_dir)["modularity"] >= 0.85

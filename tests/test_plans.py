@@ -2,11 +2,14 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from tallyhouse.operators import cumulative
 from tallyhouse.operators.bitmasks import activity_calendar, datelist_to_bitmask
-from tallyhouse.operators.datelists import datelists
+from tallyhouse.operators.datelists import datelist_backfill, datelists
 from tallyhouse.operators.pairs import cooccurrences
 from tallyhouse.plans.activity.model import USER_DAYS, read_hits
-from tallyhouse.plans.films.model import actor_history, read_credits
+from tallyhouse.plans.films.model import CAREER, actor_history, read_credits
 from tallyhouse.plans.games.model import APPEARANCE_GRAIN, kept_lines
 from tallyhouse.plans.graph.model import appearances
 from tests.support import frame, jan, physical_plan
@@ -51,3 +54,23 @@ def test_masks_and_calendars_need_no_shuffle(spark):
     snapshot = frame(spark, "user string, dates array<date>", [("u", [jan(1)])])
     assert "Exchange" not in physical_plan(datelist_to_bitmask(snapshot, "dates", jan(31)))
     assert "Exchange" not in physical_plan(activity_calendar(snapshot, "user", "dates", jan(31)))
+
+
+def test_snapshots_are_expanded_after_the_last_shuffle(spark, sample):
+    actors = cumulative.cumulative_dimension(read_credits(spark, sample), CAREER, 1970, 2020)
+    users = datelist_backfill(read_hits(spark, sample), USER_DAYS, jan(1), jan(31))
+    for snapshots in (actors, users):
+        last_stage, _, earlier_stages = physical_plan(snapshots).partition("Exchange")
+        assert "slice(" in last_stage and "slice(" not in earlier_stages
+
+
+def test_the_years_of_a_hot_actor_are_spread_over_tasks(spark, sample, monkeypatch):
+    monkeypatch.setattr(cumulative, "ITEMS_PER_TASK", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    credits = read_credits(session, sample).withColumn("actorid", F.lit("hot"))
+    snapshots = cumulative.cumulative_dimension(credits, CAREER, 2001, 2020)
+    placed = snapshots.select("year", F.size("films"), F.spark_partition_id()).collect()
+    assert len(placed) == 20
+    assert max(placed)[1] == credits.where("year <= 2020").count()
+    assert len({task for _, _, task in placed}) > 4

@@ -1,7 +1,7 @@
 """Arrival order, batch boundaries, repeated batches and restarts do not change a live table."""
 
 import random
-from datetime import timedelta
+from functools import partial
 from itertools import count, product
 
 import pytest
@@ -10,13 +10,22 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import streaming
 from tallyhouse.catalog import expected_sql
 from tallyhouse.operators.datelists import DateListModel
+from tallyhouse.plans import films, games, traffic
+from tallyhouse.plans.activity.model import USER_DAYS
+from tallyhouse.plans.warehouse.refresh import create_views
+from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.sources.raw import RAW_TABLES, WEB_EVENTS
+from tallyhouse.sources.tables import Table, TableSpec
 from tallyhouse.streaming import live
-from tallyhouse.streaming.alerts import ALERTS, maintain_alerts
 from tallyhouse.streaming.datelists import read_datelist, stream_datelist
-from tallyhouse.streaming.hosts import DISTINCT_HITS, TOO_LATE, maintain_distinct_hits
+from tallyhouse.streaming.hosts import (
+    DISTINCT_HITS,
+    TOO_LATE,
+    maintain_distinct_hits,
+    maintain_hourly_traffic,
+)
 from tallyhouse.streaming.live import LiveLog, LiveTable
-from tallyhouse.streaming.users import SESSIONS, maintain_sessions, read_sessions
+from tallyhouse.streaming.users import SESSIONS, maintain_masks, maintain_sessions, read_sessions
 from tests import awkward_rows
 from tests.support import assert_matches_sql, at, hit, jan, rows, write_file
 
@@ -41,8 +50,8 @@ def deliver(spark, warehouse, tmp_path):
     numbers = count()
 
     def deliver(maintain, *hits):
-        write_file(tmp_path / "inbox" / f"{next(numbers)}.parquet", WEB_EVENTS, hits)
-        maintain(WEB_EVENTS.stream(spark, str(tmp_path / "inbox")), warehouse).awaitTermination()
+        write_file(tmp_path / WEB_EVENTS.file_name / f"{next(numbers)}.parquet", WEB_EVENTS, hits)
+        maintain(WEB_EVENTS.stream(spark, str(tmp_path)), warehouse).awaitTermination()
 
     return deliver
 
@@ -60,8 +69,72 @@ def test_a_batch_that_fails_after_publishing_counts_once(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         patch.setattr(LiveLog, "add", fail_in_second_batch)
-        job(spark, shuffled, warehouse.root)
-    assert_matches_sql(job(spark, shuffled, warehouse.root), expected_sql(job), awkward)
+        job(spark, shuffled, warehouse.root, bytes_per_batch=1)
+    resumed = job(spark, shuffled, warehouse.root, bytes_per_batch=1)
+    assert_matches_sql(resumed, expected_sql(job), awkward)
+
+
+@pytest.mark.parametrize("first_files", [1, 3])
+def test_a_rerun_takes_the_files_that_arrived_since(
+    spark, awkward, warehouse, tmp_path, first_files
+):
+    job, files = streaming.stream_host_hourly_traffic, first_files + 1
+    for part in range(files):
+        path = tmp_path / WEB_EVENTS.file_name / f"{part}.parquet"
+        write_file(path, WEB_EVENTS, awkward_rows.WEB_EVENTS[part::files])
+        if part >= first_files - 1:
+            result = job(spark, str(tmp_path), warehouse.root)
+    assert_matches_sql(result, expected_sql(job), awkward)
+
+
+@pytest.mark.parametrize(
+    ("maintain", "partitions_read"),
+    [
+        (partial(stream_datelist, model=USER_DAYS), set()),
+        (maintain_masks, set()),
+        (maintain_sessions, {"date=2023-01-20"}),
+        (maintain_hourly_traffic, {"date=2023-01-20"}),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_the_state_it_touches(
+    deliver, monkeypatch, maintain, partitions_read
+):
+    deliver(maintain, *(hit(user, at(day)) for user in range(5) for day in (1, 10, 20)))
+    read, files = Table.read, []
+
+    def watched(table, *arguments):
+        stored = read(table, *arguments)
+        files.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(Table, "read", watched)
+    deliver(maintain, hit(1, at(20)))
+    assert {name.split("/")[-2] for name in files} == partitions_read
+
+
+def test_compaction_spares_a_large_load_and_superseded_files_expire(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(live, "KEPT_VERSIONS", 1)
+    counts = LiveTable(warehouse, TableSpec("counts", "id bigint, n int", key=("id",)))
+    counts.add(spark.range(50_000).selectExpr("id", "0 AS n"), 0)
+    large = set(counts.table.read().inputFiles())
+    for batch in range(1, 6):
+        counts.add(spark.range(1).selectExpr("id", f"{batch} AS n"), batch)
+    assert rows(counts.read().groupBy("n").count()) == [(0, 49_999), (5, 1)]
+    assert large < set(counts.table.read().inputFiles())
+    assert counts.table.unused_loads() == []
+
+
+def test_reports_and_views_read_a_streamed_warehouse(spark, awkward, shuffled, warehouse):
+    streams = ("stream_host_metric_arrays", "stream_game_fact_upsert", "stream_actors_history")
+    jobs = [getattr(streaming, name) for name in streams]
+    run_together(spark, *(partial(job, spark, shuffled, warehouse.root, 1) for job in jobs))
+    reports = traffic.host_traffic_trend, games.player_absence_rate, films.credits_point_in_time
+    for report in reports:
+        result = report(spark, awkward, warehouse_dir=warehouse.root)
+        assert_matches_sql(result, expected_sql(report), awkward)
+    create_views(warehouse)
+    assert_matches_sql(spark.table("fct_game_details"), expected_sql(games.game_fact_load), awkward)
 
 
 def test_repeating_a_replay_delivers_nothing_twice(spark, awkward, warehouse):
@@ -98,9 +171,9 @@ def test_compacting_a_log_keeps_its_rows_in_fewer_folders(warehouse, deliver, mo
 
 def test_a_running_stream_keeps_the_date_lists_of_any_entity(spark, warehouse, tmp_path):
     model = DateListModel("host", "event_time", "days", newest_first=True)
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / WEB_EVENTS.file_name
     inbox.mkdir()
-    query = stream_datelist(WEB_EVENTS.stream(spark, str(inbox)), warehouse, model, "1 second")
+    query = stream_datelist(WEB_EVENTS.stream(spark, str(tmp_path)), warehouse, model, "1 second")
     try:
         for number, day in enumerate((3, 1, 3)):
             write_file(tmp_path / "next.parquet", WEB_EVENTS, [hit(None, at(day))])
@@ -109,29 +182,3 @@ def test_a_running_stream_keeps_the_date_lists_of_any_entity(spark, warehouse, t
     finally:
         query.stop()
     assert rows(read_datelist(warehouse, model)) == [("a.example", [jan(3), jan(1)], jan(3))]
-
-
-def test_alerts_replay_in_order_of_delivery_whatever_the_files(spark, tmp_path):
-    steady = [hit(1, at(1, 0) + timedelta(minutes=minute)) for minute in range(48 * 60)]
-    hits = [*steady, *[hit(2, at(3, 0))] * 400, hit(3, at(3, 9), host="b.example")]
-    for part in range(3):
-        write_file(tmp_path / WEB_EVENTS.file_name / f"{part}.parquet", WEB_EVENTS, hits[part::3])
-    alerts = streaming.stream_host_live_alerts(spark, str(tmp_path))
-    assert rows(alerts, "kind", "observed_hits") == [("silence", 0), ("spike", 455)]
-
-
-def test_alerts_are_raised_promptly_once_and_not_for_late_hits(warehouse, deliver):
-    def raised():
-        return rows(LiveLog(warehouse, ALERTS).read(), "raised_at", "kind", "observed_hits")
-
-    steady = [hit(1, at(1, 0) + timedelta(minutes=minute)) for minute in range(48 * 60)]
-    deliver(maintain_alerts, *steady, *[hit(2, at(1), loaded_at=at(2, 20))] * 500)
-    assert raised() == []
-
-    deliver(maintain_alerts, *[hit(3, at(3, 0))] * 400)
-    spike = (at(3, 0), "spike", 455)
-    assert raised() == [spike]
-
-    deliver(maintain_alerts, hit(3, at(3, 0, 1)), hit(4, at(3, 2), host="b.example"))
-    deliver(maintain_alerts, hit(4, at(3, 9), host="b.example"))
-    assert raised() == [spike, (at(3, 1, 5), "silence", 0)]
