@@ -1,15 +1,16 @@
-"""The visible text blocks of a page, and what its markup says about each."""
+"""The visible text blocks of a page, and the elements around them."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum
 from html.parser import HTMLParser
 
 # HTML elements by the part they play in a page's text.
-UNSEEN = set("title script style noscript template svg iframe object select textarea button".split())
+UNSEEN = set(
+    "title script style noscript template svg iframe object select textarea button".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q
@@ -45,53 +46,55 @@ CHROME_NAMES = set(
 CONTENT_NAMES = set("main article content post entry story".split())
 LAYOUT_NAMES = set("has with without no tag category".split())
 
+MAIN_AREA, ARTICLE = 1, 2
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such a number names no character, and Python refuses to read thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Place(Enum):
-    """Where a block stands. Pages that declare no article have a likely and an unlikely part."""
-
-    CHROME = "in a menu, advert, comment or the like"
-    ARTICLE = "in the declared article"
-    BESIDE = "outside the declared article"
-    LIKELY = "in the container with the most prose"
-    UNLIKELY = "outside that container"
-
-
 @dataclass(eq=False, slots=True)
 class Element:
-    """``landmark`` is 2 for an article, 1 for a main area and otherwise 0."""
+    """An element, what its markup declares it to be, and how much text lies within it."""
 
     tag: str
     parent: Element | None = None
+    classes: str | None = None
     hidden: bool = False
-    chrome: bool = False
+    chrome_hints: frozenset[str] = frozenset()
     named_content: bool = False
     landmark: int = 0
     has_title: bool = False
     characters: int = 0
+    blocks: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    """``container`` is the nearest element around the block that is more than prose markup."""
-
     text: str
     linked_characters: int
     element: Element
-    container: Element
-    place: Place = Place.UNLIKELY
 
+    @property
+    def prose(self) -> int:
+        return len(self.text) - self.linked_characters
+
+
+def read_page(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks and the elements in page order, the latter beginning with a root around all.
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
+    In a block, references are decoded and white space is reduced to single spaces.
+    """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD", html))
     reader.close()
     reader.end_block()
-    _assign_places(reader.blocks, reader.elements)
-    return reader.blocks
+    for element in reversed(reader.elements[1:]):
+        element.parent.characters += element.characters
+        element.parent.blocks += element.blocks
+        element.parent.has_title |= element.has_title
+    return reader.blocks, reader.elements
 
 
 class _BlockReader(HTMLParser):
@@ -100,8 +103,8 @@ class _BlockReader(HTMLParser):
         root = Element("")
         self.blocks: list[Block] = []
         self.elements = [root]
-        # Each open element, with the block element and the container that its text belongs to.
-        self.open = [(root, root, root)]
+        # Each open element, with the block element that its text belongs to.
+        self.open = [(root, root)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
@@ -111,33 +114,28 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        in_line = tag in INLINE or tag in UNSEEN
         if tag == "br":
             self.handle_data(" ")
             return
-        if not in_line and not self.open[-1][0].hidden:
-            self.end_block()
+        in_line = tag in INLINE or tag in UNSEEN or self._in_hidden_phrase()
         if not in_line:
+            self.end_block()
             while (last := self.open[-1][1].tag) == "p" or last in ENDS.get(tag, ()):
                 self.handle_endtag(last)
-        if tag in VOID:
-            return
-        parent, holder, container = self.open[-1]
-        element = Element(tag, parent, hidden=parent.hidden or tag in UNSEEN)
-        self._describe(element, dict(attrs))
-        element.hidden |= in_line and element.chrome and not self.open_tags["pre"]
-        self.elements.append(element)
-        self.open_tags[tag] += 1
-        self.open.append(
-            (element, holder if in_line else element, container if in_line or tag in PROSE else element)
-        )
+        if tag not in VOID:
+            parent, holder = self.open[-1]
+            element = _described(tag, dict(attrs), parent)
+            # Code listings call some of their spans comments.
+            in_code = self.open_tags["pre"] or self.open_tags["code"]
+            element.hidden |= in_line and bool(element.chrome_hints) and not in_code
+            self.elements.append(element)
+            self.open.append((element, holder if in_line else element))
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self.open_tags[tag]:
-            return
-        while True:
-            element, holder, _ = self.open[-1]
-            if element is holder and not element.hidden:
+        while self.open_tags[tag]:
+            element, holder = self.open[-1]
+            if element is holder:
                 self.end_block()
             self.open.pop()
             self.open_tags[element.tag] -= 1
@@ -151,62 +149,35 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            _, holder, container = self.open[-1]
+            holder = self.open[-1][1]
             holder.characters += len(text)
-            self.blocks.append(Block(text, min(self.linked, len(text)), holder, container))
+            holder.blocks += 1
+            self.blocks.append(Block(text, min(self.linked, len(text)), holder))
         self.pieces, self.linked = [], 0
 
-    def _describe(self, element: Element, attrs: dict) -> None:
-        tag, names = element.tag, set()
-        if attrs and tag not in ("html", "body"):
-            for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
-                words = {word.lower() for word in _NAME_WORDS.findall(name)}
-                names |= set() if words & LAYOUT_NAMES else words
-            element.hidden |= "hidden" in attrs or attrs.get("aria-hidden") == "true"
-            element.hidden |= bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-        hints = names & CHROME_NAMES | ({tag} & CHROME_TAGS)
-        if self.open_tags["article"]:
-            # An article's own header holds its title.
-            hints.discard("header")
-        element.chrome = bool(hints)
-        element.named_content = bool(names & CONTENT_NAMES) or element.parent.named_content
-        element.landmark = 2 * (tag == "article") or int("main" in (tag, attrs.get("role")))
-        element.has_title = tag == "h1" or element.landmark == 1
-
-
-def _assign_places(blocks: list[Block], elements: list[Element]) -> None:
-    for element in reversed(elements[1:]):
-        element.parent.characters += element.characters
-        element.parent.has_title |= element.has_title
-    for element in elements[1:]:
-        # What holds the title and most of the text wraps the page, whatever it is called.
-        wraps_page = element.has_title and 2 * element.characters > elements[0].characters
-        wraps_page &= element.tag == "form" or element.tag not in CHROME_TAGS
-        element.chrome = element.parent.chrome or (element.chrome and not wraps_page)
-        element.landmark = max(element.landmark, element.parent.landmark)
-
-    candidates = [block for block in blocks if not block.element.chrome]
-    by_landmark, by_container = Counter(), Counter()
-    for block in candidates:
-        prose = len(block.text) - block.linked_characters
-        by_landmark[block.element.landmark] += prose
-        favour = (1 + block.element.named_content) * (1 + block.container.has_title)
-        by_container[block.container] += prose * favour
-    # Teasers are often marked as articles, so a landmark must hold the title or real text.
-    titled = {block.element.landmark for block in candidates if block.element.tag == "h1"}
-    total = by_landmark.total()
-    landmark = max((n for n, size in by_landmark.items() if n in titled or 4 * size > total), default=0)
-
-    likely = {container for container, _ in by_container.most_common(1)}
-    # Sections of one kind side by side are parts of one text.
-    likely |= {container.parent for container in likely if container.tag == "section"}
-    for element in elements:
-        if element.parent in likely:
-            likely.add(element)
-    for block in blocks:
-        if block.element.chrome:
-            block.place = Place.CHROME
-        elif landmark:
-            block.place = Place.ARTICLE if block.element.landmark >= landmark else Place.BESIDE
-        elif block.element in likely:
-            block.place = Place.LIKELY
+    def _in_hidden_phrase(self) -> bool:
+        element, holder = self.open[-1]
+        return element.hidden and not holder.hidden
+
+
+def _described(tag: str, attrs: dict[str, str | None], parent: Element) -> Element:
+    names, hidden = set(), parent.hidden or tag in UNSEEN
+    if attrs and tag not in ("html", "body"):
+        # The id of a heading repeats its words and says nothing about its role.
+        keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+        for name in " ".join(attrs.get(key) or "" for key in keys).split():
+            words = {word.lower() for word in _NAME_WORDS.findall(name)}
+            names |= set() if words & LAYOUT_NAMES else words
+        hidden |= "hidden" in attrs or attrs.get("aria-hidden") == "true"
+        hidden |= bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    landmark = ARTICLE if tag == "article" else MAIN_AREA * ("main" in (tag, attrs.get("role")))
+    return Element(
+        tag,
+        parent,
+        classes=attrs.get("class"),
+        hidden=hidden,
+        chrome_hints=frozenset(names & CHROME_NAMES | {tag} & CHROME_TAGS),
+        named_content=parent.named_content or bool(names & CONTENT_NAMES),
+        landmark=max(landmark, parent.landmark),
+        has_title=tag == "h1" or landmark == MAIN_AREA,
+    )

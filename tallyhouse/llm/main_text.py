@@ -10,7 +10,8 @@ and a well-written sentence in a menu does not.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_blocks import HEADINGS, Block, Place, page_blocks
+from tallyhouse.llm.html_blocks import HEADINGS, Block, Element, read_page
+from tallyhouse.llm.html_places import Place, containers, places
 from tallyhouse.llm.logistic import fit_logistic
 from tallyhouse.llm.min_cut import source_side
 from tallyhouse.llm.steps import bounded_sample, lot, store
@@ -31,17 +33,17 @@ PRIOR_WEIGHTS = {
     "linked_share": -4.0,
     "ends_sentence": 1.0,
     "heading": 1.5,
-    "title": 2.5,
-    "legal_mark": -3.0,
+    "title": 3.5,
+    "stock_phrase": -3.0,
 }
 
 # The log odds that a block's place adds to those of its text.
 PLACE_ODDS = {
     Place.CHROME: -20.0,
     Place.BESIDE: -8.0,
-    Place.UNLIKELY: -3.0,
+    Place.UNLIKELY: -3.5,
     Place.LIKELY: 2.0,
-    Place.ARTICLE: 3.5,
+    Place.ARTICLE: 4.0,
 }
 
 # The cost, in log odds, of giving two blocks different labels.
@@ -49,6 +51,13 @@ ADJACENT_COST = 0.3
 SAME_CONTAINER_COST = 0.7
 SAME_PARENT_COST = 0.5
 
+# Wordings that give away a short block as a notice or an advert.
+STOCK_PHRASES = re.compile(
+    r"©|rights reserved|cookies|privacy policy|terms of|subscribe|sign (in|up)|log in|share this"
+    r"|advertisement|sponsored|read more"
+)
+
+_SHORT_BLOCK = 200
 _PRIOR_STRENGTH = 0.05
 _CAPACITY_UNITS = 100
 _TEACHING_PLACES = {Place.ARTICLE: 1.0, Place.BESIDE: 0.0, Place.CHROME: 0.0}
@@ -84,15 +93,16 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
     and other columns are ignored.
     """
     weights = fit_block_weights(pages) if weights is None else list(weights)
-    return map_texts(
-        _html_of(pages), partial(_extract, weights=weights), "page_id bigint, url string, text string"
-    )
+    extract = partial(_extract, weights=weights)
+    return map_texts(_html_of(pages), extract, "page_id bigint, url string, text string")
 
 
 def main_text(html: str, weights: Sequence[float]) -> str:
-    blocks = page_blocks(html)
-    pulls = [round(_CAPACITY_UNITS * _content_odds(block, weights)) for block in blocks]
-    ties = [(a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _ties(blocks)]
+    blocks, elements = read_page(html)
+    container = containers(elements)
+    odds = map(partial(_content_odds, weights), blocks, places(blocks, elements, container))
+    pulls = [round(_CAPACITY_UNITS * value) for value in odds]
+    ties = [(a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _ties(blocks, container)]
     return "\n".join(block.text for block, kept in zip(blocks, source_side(pulls, ties)) if kept)
 
 
@@ -113,39 +123,46 @@ def _features(block: Block) -> list[float]:
         float(text[-1] in ".!?。…\"”"),
         float(tag in HEADINGS),
         float(tag == "h1"),
-        float("©" in text),
+        float(len(text) <= _SHORT_BLOCK and bool(STOCK_PHRASES.search(text.lower()))),
     ]
 
 
-def _content_odds(block: Block, weights: Sequence[float]) -> float:
-    return PLACE_ODDS[block.place] + sum(w * x for w, x in zip(weights, _features(block)))
+def _content_odds(weights: Sequence[float], block: Block, place: Place) -> float:
+    if place is Place.UNLIKELY and block.element.tag == "h1":
+        # A title often stands just above the container of its text.
+        place = Place.LIKELY
+    return PLACE_ODDS[place] + sum(w * x for w, x in zip(weights, _features(block)))
 
 
-def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
+def _ties(
+    blocks: Sequence[Block], container: Mapping[Element, Element]
+) -> Iterator[tuple[int, int, float]]:
     """Tie each block to the one before it, and to the last one in its container and its parent.
 
     The latter reach across an advert, and keep the text on both sides of it together.
     """
     last_in_container, last_in_parent = {}, {}
     for number, block in enumerate(blocks):
+        box, parent = container[block.element], block.element.parent
         if number:
             yield number - 1, number, ADJACENT_COST
-        if block.container in last_in_container:
-            yield last_in_container[block.container], number, SAME_CONTAINER_COST
-        if block.element.parent in last_in_parent:
-            yield last_in_parent[block.element.parent], number, SAME_PARENT_COST
-        last_in_container[block.container] = last_in_parent[block.element.parent] = number
+        if box in last_in_container:
+            yield last_in_container[box], number, SAME_CONTAINER_COST
+        if parent in last_in_parent:
+            yield last_in_parent[parent], number, SAME_PARENT_COST
+        last_in_container[box] = last_in_parent[parent] = number
 
 
 def _teaching_blocks(batch: pa.RecordBatch) -> list:
-    rows = [
-        (page_id.as_py(), number, _features(block), _TEACHING_PLACES[block.place])
-        for page_id, html in zip(batch["page_id"], batch["text"])
-        for number, block in enumerate(page_blocks(html.as_py()))
-        if block.place in _TEACHING_PLACES
-    ]
+    rows = []
+    for page_id, html in zip(batch["page_id"].to_pylist(), batch["text"].to_pylist()):
+        blocks, elements = read_page(html)
+        for number, place in enumerate(places(blocks, elements, containers(elements))):
+            if place in _TEACHING_PLACES:
+                rows.append((page_id, number, _features(blocks[number]), _TEACHING_PLACES[place]))
     return [[row[column] for row in rows] for column in range(4)]
 
 
 def _extract(batch: pa.RecordBatch, weights: Sequence[float]) -> tuple:
-    return batch["page_id"], batch["url"], [main_text(x, weights) for x in batch["text"].to_pylist()]
+    texts = [main_text(html, weights) for html in batch["text"].to_pylist()]
+    return batch["page_id"], batch["url"], texts
