@@ -113,7 +113,7 @@ def _merge_same_role(turns: Column) -> Column:
 
 
 def _parts(messages: Column, trained_role: str) -> Column:
-    """Each escaped ``text``, the markup ``before`` and ``after`` it and whether it is ``trained``."""
+    """Each escaped ``text``, the markup ``before`` and ``after`` it, and if it is ``trained``."""
 
     def parts_of(message: Column) -> Column:
         heading = F.concat(F.lit(ROLE_START), _escape(message.role, _IN_ROLES), F.lit(ROLE_END))

@@ -21,8 +21,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     if not docs.groupBy("doc_id").count().where("count > 1").count():
         return docs
     best_first = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
-    ranked = docs.select(F.struct("*").alias("row")).withColumn("n", F.row_number().over(best_first))
-    return ranked.where("n = 1").select("row.*")
+    packed = docs.select(F.struct("*").alias("row"))
+    return packed.withColumn("n", F.row_number().over(best_first)).where("n = 1").select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

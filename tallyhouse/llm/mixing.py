@@ -58,15 +58,17 @@ def with_closest_seeds(rates: DataFrame, sized: DataFrame, tries: int = 16) -> D
 
     Any seed will do for a large source, but in a small one a few long documents decide the total.
     """
-    misses = [
-        F.struct(F.abs(F.sum(F.col("size") * _copies("doc_id", F.lit(seed))) - F.max("target")), F.lit(seed))
-        for seed in range(tries)
-    ]
+
+    def trial(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies("doc_id", seed))
+        return F.struct(F.abs(taken - F.max("target")).alias("miss"), seed.alias("seed"))
+
+    trials = F.array(*(trial(F.lit(seed)) for seed in range(tries)))
     best = (
         sized.selectExpr("doc_id", "size", "source AS drawn")
         .join(rates, F.expr("drawn <=> source"))
         .groupBy("drawn")
-        .agg(F.array_min(F.array(*misses))["col2"].alias("best"))
+        .agg(F.array_min(trials).seed.alias("best"))
     )
     seeded = rates.join(best, F.expr("drawn <=> source")).withColumn("seed", F.col("best"))
     return store_lookup(seeded.select(rates.columns))

@@ -20,7 +20,7 @@ from tallyhouse.llm.corpus import without
 from tallyhouse.llm.logistic import sigmoid
 from tallyhouse.llm.quality_features import VIEWS, document_views
 from tallyhouse.llm.quality_model import Examples, FaultModel
-from tallyhouse.llm.steps import bounded_sample, lot, store, store_lookup
+from tallyhouse.llm.steps import bounded_sample, lot, store, store_lookup, stored_result
 
 Models = Mapping[str, FaultModel]
 
@@ -41,6 +41,7 @@ class CoTraining:
     confidence: float = 0.95
 
 
+@stored_result
 def score_quality(
     docs: DataFrame, faults: DataFrame, training: CoTraining = CoTraining()
 ) -> DataFrame:

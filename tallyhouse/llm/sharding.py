@@ -72,7 +72,8 @@ def assign_shards(
         seats.select("node", "shard", "before"), "node"
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return seated.withColumn("slot", F.col("before") + copy - 1).select(row.alias("row")).select("row.*")
+    numbered = seated.withColumn("slot", F.col("before") + copy - 1)
+    return numbered.select(row.alias("row")).select("row.*")
 
 
 def _node(doc_id: Column) -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import shuffle_width
-from tallyhouse.runtime.scratch import materialize_and_measure
+from tallyhouse.runtime.scratch import materialize_and_measure, release, tracked_steps
 
 # A lookup of a few numbers per row is broadcast up to this length.
 MAX_BROADCAST_ROWS = 500_000
@@ -44,6 +45,20 @@ def store(df: DataFrame) -> DataFrame:
     return store_and_measure(df)[0]
 
 
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and remove the steps that it stored on the way."""
+
+    @wraps(build)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        with tracked_steps() as on_the_way:
+            result = build(*arguments, **options)
+        stored = store(result)
+        release(*on_the_way)
+        return stored
+
+    return run
+
+
 def store_lookup(df: DataFrame) -> DataFrame:
     """Store narrow rows for a join: a broadcast one if they prove few, else a shuffled one."""
     stored, seen = store_and_measure(df)
@@ -80,7 +95,8 @@ def with_total_before(
     within = [*keys, "slice"]
 
     def earlier(partition: Sequence[str], by: Sequence[Column | str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     totals = sliced.groupBy(*within).agg(F.sum(amount).alias("total"))
     bases = totals.select(*within, F.sum("total").over(earlier(keys, ["slice"])).alias("before"))

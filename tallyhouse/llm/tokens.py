@@ -82,7 +82,7 @@ class PieceAutomaton(NamedTuple):
 
 
 def read_vocabulary(path: str) -> list[bytes]:
-    """The pieces of a ``.tiktoken`` rank file, or of a word-piece list that marks sequels ``##``."""
+    """The pieces of a ``.tiktoken`` rank file, or of a list whose inner pieces begin ``##``."""
     lines = [line for line in Path(path).read_bytes().splitlines() if line]
     if str(path).endswith(".tiktoken"):
         return [base64.b64decode(line.split()[0]) for line in lines]
