@@ -3,9 +3,10 @@
 1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives each window an anchor that equal windows
    share. Text whose anchors are unique in the corpus cannot repeat, and needs no further look.
 2. The windows of the remaining stretches are counted. Those that recur are chained into phrases,
-   which belong to the first document that has them.
-3. Phrases are sharded by that document and compiled into Aho-Corasick automata. Every document's
-   text is streamed through the shards that can match it, and the automata locate each occurrence.
+   which are cut from the place where they first stand.
+3. Phrases are sharded by that document and compiled into Aho-Corasick automata. The text of all
+   documents is streamed through the shards whose phrases may begin in it, and the automata locate
+   each occurrence.
 
 Hashes only choose phrases and route text. A word is removed only if an automaton matched it.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts_of
-from tallyhouse.llm.steps import fair_share, store, store_and_measure
+from tallyhouse.llm.steps import fair_share, store, store_and_measure, stored_result
 from tallyhouse.llm.words import (
     Words,
     as_lists,
@@ -39,7 +40,7 @@ from tallyhouse.operators import skew
 
 # These bound what one task holds. No result depends on them.
 WINDOWS_PER_STRETCH = 1024
-WINDOWS_PER_SHARD = 20_000
+WORDS_PER_SHARD = 20_000
 EXCERPTS_PER_TASK = 4096
 CHARACTERS_PER_AUTOMATON = 1_000_000
 
@@ -61,17 +62,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = texts_of(docs)
-    stretches = store(_suspect_stretches(texts, window))
-    repeats = _locate(store(_phrases_and_excerpts(stretches, window)))
-    spans = store(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return map_texts(
-        texts.join(spans, "doc_id", "left"),
+        texts.join(_repeats(texts, window), "doc_id", "left"),
         _cut_out,
         """doc_id bigint, text string, n_words bigint, n_removed bigint,
         removed array<struct<start: bigint, end: bigint>>""",
     )
 
 
+@stored_result
+def _repeats(texts: DataFrame, window: int) -> DataFrame:
+    """Per document, the word ranges of all occurrences of phrases but their first."""
+    stretches = _suspect_stretches(texts, window)
+    windows = map_texts(
+        stretches,
+        partial(_fingerprints, window=window),
+        "fingerprint bigint, check int, next_word bigint, doc_id bigint, start int, offset int",
+    )
+    phrases = _sharded_phrases(stretches, windows, window)
+    located = _locate(phrases, _excerpts(stretches, windows, phrases))
+    return located.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+@stored_result
 def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The ``text`` from word ``start`` on of each run of windows whose anchors recur."""
     anchors = store(
@@ -95,51 +108,48 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _phrases_and_excerpts(stretches: DataFrame, window: int) -> DataFrame:
-    """For each ``shard``, the recurring phrases to compile and the excerpts to search for them."""
-    windows = map_texts(
-        stretches,
-        partial(_fingerprints, window=window),
-        "fingerprint bigint, check int, next_word bigint, doc_id bigint, start int, offset int",
-    )
+@stored_result
+def _sharded_phrases(stretches: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Each recurring phrase once, with its first place and the fingerprint of its first window."""
     recurring, seen = store_and_measure(
         windows.groupBy("fingerprint", "check")
         .agg(
             F.count("*").alias("occurrences"),
-            F.min("doc_id").alias("first_doc"),
+            F.min(F.struct("doc_id", "start", "offset")).alias("first"),
             (F.min("next_word") == F.max("next_word")).alias("one_sequel"),
         )
         .where("occurrences > 1")
-        .drop("check")
+        .select("first.*", "occurrences", "one_sequel")
     )
-    shards = max(4 * skew.shuffle_width(stretches), seen["rows"] // WINDOWS_PER_SHARD)
-    own_window = F.expr("IF(first_doc = doc_id, struct(offset, occurrences, one_sequel), NULL)")
-    routes = (
-        windows.join(recurring, "fingerprint")
-        .repartition("doc_id", "start")
-        .groupBy("doc_id", "start", F.pmod(F.xxhash64("first_doc"), F.lit(shards)).alias("shard"))
-        .agg(
-            F.min("offset").alias("first"),
-            F.max("offset").alias("last"),
-            F.collect_list(own_window).alias("own"),
-        )
+    by_stretch = (
+        recurring.repartition("doc_id", "start")
         .groupBy("doc_id", "start")
-        .agg(
-            F.collect_list(F.struct("shard", "first", "last")).alias("routes"),
-            F.flatten(F.collect_list("own")).alias("own"),
-        )
-        .withColumn("own_shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        .agg(F.collect_list(F.struct("offset", "occurrences", "one_sequel")).alias("recurring"))
     )
+    shards = max(4 * skew.shuffle_width(stretches), seen["rows"] // WORDS_PER_SHARD)
     return map_texts(
-        stretches.join(routes, ["doc_id", "start"]),
-        partial(_cut_for_shards, window=window),
-        "is_phrase boolean, shard bigint, doc_id bigint, start int, text string",
+        stretches.join(by_stretch, ["doc_id", "start"]),
+        partial(_chain_into_phrases, window=window),
+        "doc_id bigint, start int, text string, n_words int, fingerprint bigint",
+    ).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+
+
+@stored_result
+def _excerpts(stretches: DataFrame, windows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """For each shard, the part of each stretch in which its phrases may stand."""
+    routes = (
+        windows.join(phrases.select("fingerprint", "shard", "n_words"), "fingerprint")
+        .groupBy("doc_id", "start", "shard")
+        .agg(F.min("offset").alias("first"), F.max(F.expr("offset + n_words")).alias("end"))
+        .groupBy("doc_id", "start")
+        .agg(F.collect_list(F.struct("shard", "first", "end")).alias("routes"))
     )
+    routed = stretches.join(routes, ["doc_id", "start"])
+    return map_texts(routed, _cut_excerpts, "doc_id bigint, start int, text string, shard bigint")
 
 
-def _locate(routed: DataFrame) -> DataFrame:
-    """The word ranges of all occurrences but the first. A busy shard is compiled many times."""
-    excerpts, phrases = routed.where("NOT is_phrase"), routed.where("is_phrase")
+def _locate(phrases: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Stream the excerpts through their shards' automata. A busy shard is compiled many times."""
     busy = skew.heavy_keys(excerpts, "shard", min(EXCERPTS_PER_TASK, fair_share(excerpts)))
 
     def by_task(df: DataFrame, salt):
@@ -201,34 +211,34 @@ def _fingerprints(batch: pa.RecordBatch, window: int) -> tuple:
     return fingerprint, check, next_word, *stretch, words.position(starts)
 
 
-def _cut_for_shards(batch: pa.RecordBatch, window: int) -> tuple:
-    words = Words(batch["text"])
-    phrase_first, phrase_last = _chain_into_phrases(words, batch["own"])
-    rows, shards, first, last = unnest(batch["routes"])
-    starts = np.concatenate([phrase_first, words.offsets[rows] + first])
-    ends = np.concatenate([phrase_last, words.offsets[rows] + last]) + window
-    owner = words.owner[starts]
-    return (
-        np.arange(len(starts)) < len(phrase_first),
-        np.concatenate([batch["own_shard"].to_numpy()[words.owner[phrase_first]], shards]),
-        batch["doc_id"].take(owner),
-        batch["start"].to_numpy()[owner] + words.position(starts),
-        words.excerpts(starts, ends),
-    )
-
-
-def _chain_into_phrases(words: Words, own: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last window of each run of windows that only ever occur together.
+def _chain_into_phrases(batch: pa.RecordBatch, window: int) -> tuple:
+    """Make a phrase of each run of windows that only ever occur together.
 
     A window that is always followed by the same word, and is as frequent as the next window, never
     occurs apart from it. So wherever a part of such a phrase recurs, the whole of it does.
     """
-    rows, offsets, occurrences, one_sequel = unnest(own)
+    words = Words(batch["text"])
+    rows, offsets, occurrences, one_sequel = unnest(batch["recurring"])
     starts = words.offsets[rows] + offsets
     order = np.argsort(starts)
     starts, forks = starts[order], ~one_sequel[order]
-    first, end = runs(consecutive(starts), rows[order], occurrences[order], np.cumsum(forks) - forks)
-    return starts[first], starts[end - 1]
+    first, end = runs(consecutive(starts), rows[order], occurrences[order], forks.cumsum() - forks)
+    starts, ends = starts[first], starts[end - 1] + window
+    fingerprints = sequence_hashes(words.hashes(), range(window))[starts].view(np.int64)
+    return *_placed(batch, words, starts, ends), ends - starts, fingerprints
+
+
+def _cut_excerpts(batch: pa.RecordBatch) -> tuple:
+    words = Words(batch["text"])
+    rows, shards, first, end = unnest(batch["routes"])
+    return *_placed(batch, words, words.offsets[rows] + first, words.offsets[rows] + end), shards
+
+
+def _placed(stretches: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Ranges of words as their document, their start in it and their text."""
+    rows = words.owner[starts]
+    in_document = stretches["start"].to_numpy()[rows] + words.position(starts)
+    return stretches["doc_id"].take(rows), in_document, words.excerpts(starts, ends)
 
 
 def _search_shard(phrases: pa.Table, excerpts: pa.Table) -> pa.Table:
@@ -251,15 +261,12 @@ def _search_shard(phrases: pa.Table, excerpts: pa.Table) -> pa.Table:
 
 def _automata(phrases: pa.Table) -> Iterator[ahocorasick.Automaton]:
     """Automata of bounded size that know where each phrase first stands, and its word count."""
-    origins: dict[str, tuple[int, int]] = {}
-    for doc_id, start, phrase in sorted(_padded_rows(phrases)):
-        origins.setdefault(phrase, (doc_id, start))
-    filled = np.cumsum([len(phrase) for phrase in origins]) // CHARACTERS_PER_AUTOMATON
-    entries = list(origins.items())
+    entries = list(_padded_rows(phrases))
+    filled = np.cumsum([len(phrase) for _, _, phrase in entries]) // CHARACTERS_PER_AUTOMATON
     for first, end in zip(*runs(filled)):
         automaton = ahocorasick.Automaton()
-        for phrase, origin in entries[first:end]:
-            automaton.add_word(phrase, (origin, phrase.count(" ") - 1))
+        for doc_id, start, phrase in entries[first:end]:
+            automaton.add_word(phrase, ((doc_id, start), phrase.count(" ") - 1))
         automaton.make_automaton()
         yield automaton
 
