@@ -80,6 +80,7 @@ def _shape(words: Words, bare: pa.Array) -> np.ndarray:
         pc.utf8_is_upper(vocabulary),
         pc.utf8_is_numeric(bare),
         pc.ends_with(vocabulary, "."),
+        pc.match_substring_regex(vocabulary, "[[:punct:]]{2}$"),
     ]
     totals = [words.sum_per_text(np.asarray(trait, float)[words.ids]) for trait in traits]
 
@@ -89,7 +90,8 @@ def _shape(words: Words, bare: pa.Array) -> np.ndarray:
     fresh, _ = _distinct_per_text(words.owner[triples], phrases)
     totals.append(np.bincount(words.owner[doubled], minlength=len(counts)))
     totals.append(np.maximum(words.counts - 2, 0) - np.bincount(fresh, minlength=len(counts)))
-    return np.column_stack([np.log(counts), *(total / counts for total in totals)])
+    shares = np.column_stack(totals) / counts[:, None]
+    return np.column_stack([np.log(counts), shares, np.sqrt(shares)])
 
 
 def _distinct_per_text(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

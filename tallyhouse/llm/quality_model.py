@@ -14,7 +14,6 @@ from tallyhouse.llm.quality_features import TOKEN_BITS
 from tallyhouse.llm.words import lists_to_matrix
 
 FOLDS = 3
-MAX_TOKENS = 64
 
 # The G statistic that one in 100,000 unrelated tokens reaches by chance.
 MIN_TOKEN_EVIDENCE = 19.5
@@ -36,39 +35,43 @@ class Examples(NamedTuple):
         rows = np.repeat(np.arange(len(view), dtype=np.int32), pc.list_value_length(tokens))
         return cls(lists_to_matrix(numbers).astype(float), rows, tokens.flatten().to_numpy())
 
-    def presence(self, tokens: np.ndarray) -> np.ndarray:
-        """A column for each of ``tokens``, with 1 for the documents that have it."""
-        column = np.full(1 << TOKEN_BITS, -1, np.int16)
-        column[tokens] = np.arange(len(tokens))
-        columns = column[self.tokens]
-        found = np.flatnonzero(columns >= 0)
-        present = np.zeros((len(self.numbers), len(tokens)))
-        present[self.rows[found], columns[found]] = 1
-        return present
+    def token_features(self, tokens: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        """For each document, the greatest and the total strength of the ``tokens`` that it has."""
+        lexicon = np.zeros(1 << TOKEN_BITS, np.float32)
+        lexicon[tokens] = strengths
+        found = np.flatnonzero(lexicon[self.tokens])
+        rows, strength = self.rows[found], lexicon[self.tokens[found]]
+        greatest = np.zeros(len(self.numbers), np.float32)
+        np.maximum.at(greatest, rows, strength)
+        return np.column_stack([greatest, np.log1p(np.bincount(rows, strength, len(greatest)))])
 
 
 class ViewModel(NamedTuple):
-    """A logistic regression on standardised numbers and the presence of a few telling tokens."""
+    """A logistic regression on standardised numbers and on a learnt lexicon of telling tokens.
+
+    The tokens share their weights, so that each needs only a few examples.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
     tokens: np.ndarray
+    strengths: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(cls, examples: Examples, labels: np.ndarray) -> ViewModel:
         """Learn from the examples whose label is 0 or 1 and not NaN."""
         numbers, known = examples.numbers, ~np.isnan(labels)
-        tokens = _telling_tokens(examples, labels)
-        penalty = np.full(1 + numbers.shape[1] + len(tokens), _TOKEN_PENALTY)
-        penalty[1 : 1 + numbers.shape[1]] = _NUMBER_PENALTY
-        model = cls(numbers.mean(axis=0), numbers.std(axis=0) + 0.01, tokens, np.empty(0))
+        spread = numbers.std(axis=0) + 0.01
+        model = cls(numbers.mean(axis=0), spread, *_telling_tokens(examples, labels), np.empty(0))
         design = model.design(examples)[known]
+        penalty = np.full(design.shape[1], _TOKEN_PENALTY)
+        penalty[1 : 1 + numbers.shape[1]] = _NUMBER_PENALTY
         return model._replace(weights=fit_logistic(design, labels[known], penalty))
 
     def design(self, examples: Examples) -> np.ndarray:
         standard = np.clip((examples.numbers - self.mean) / self.scale, -8, 8)
-        return _with_bias(standard, examples.presence(self.tokens))
+        return _with_bias(standard, examples.token_features(self.tokens, self.strengths))
 
     def log_odds(self, examples: Examples) -> np.ndarray:
         return self.design(examples) @ self.weights
@@ -115,8 +118,8 @@ class FaultModel(NamedTuple):
         return sigmoid(_with_bias(*odds) @ self.blend)
 
 
-def _telling_tokens(examples: Examples, labels: np.ndarray) -> np.ndarray:
-    """The tokens whose presence speaks most surely for label 1, by a G test."""
+def _telling_tokens(examples: Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that speak for label 1 by a G test, surest first, and how purely each does."""
     sizes = np.array([[np.sum(labels == 0)], [np.sum(labels == 1)]])
     with_label = (examples.tokens[(labels == label)[examples.rows]] for label in (0, 1))
     present = np.stack([np.bincount(tokens, minlength=1 << TOKEN_BITS) for tokens in with_label])
@@ -125,8 +128,9 @@ def _telling_tokens(examples: Examples, labels: np.ndarray) -> np.ndarray:
     for seen in (present[:, tokens], sizes - present[:, tokens]):
         expected = np.maximum(seen.sum(axis=0) * sizes / max(sizes.sum(), 1), 1e-9)
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_TOKENS]
-    return tokens[best[evidence[best] >= MIN_TOKEN_EVIDENCE]]
+    best = np.argsort(-evidence, kind="stable")
+    tokens = tokens[best[evidence[best] >= MIN_TOKEN_EVIDENCE]]
+    return tokens, (present[1, tokens] / (present[:, tokens].sum(axis=0) + 1)) ** 2
 
 
 def _with_bias(*columns: np.ndarray) -> np.ndarray:
