@@ -20,7 +20,6 @@ from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.near_copies import near_copy_groups
 from tallyhouse.llm.passages import remove_repeated_passages
 from tallyhouse.llm.quality import score_quality
-from tallyhouse.llm.steps import store
 from tallyhouse.llm.tokens import count_tokens, read_vocabulary
 
 # The production mix: weights in the order of the sources, its size and the most a source repeats.
@@ -121,7 +120,7 @@ def mix_rates(sized: DataFrame) -> DataFrame:
     """The target and repetition rate of each source in the production mix."""
     sources = mixing.with_cycling_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS)
     rates = mixing.repetition_rates(sources, MIX_VOLUME, MAX_REPETITION)
-    return mixing.with_closest_seeds(rates, sized)
+    return mixing.with_closest_phases(rates, sized)
 
 
 def shard_by_bytes(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def with_cycling_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFram
 
 
 def repetition_rates(sources: DataFrame, volume: float, max_rate: float) -> DataFrame:
-    """Add ``target``, ``rate`` and ``seed`` to rows of ``source``, ``source_size`` and ``weight``.
+    """Add ``target``, ``rate`` and ``phase`` to rows of ``source``, ``source_size``, ``weight``.
 
     The sources share ``volume`` times their total size by weight. No target exceeds ``max_rate``
     times its source: the excess is shared among the others, until none is above or all are full.
@@ -50,46 +50,47 @@ def repetition_rates(sources: DataFrame, volume: float, max_rate: float) -> Data
         per_weight, settled = max(per_weight, (budget - (used or 0)) / open_weight), count
     target = F.least(ceiling, per_weight * F.col("weight"))
     rate = F.zeroifnull(F.try_divide(target, F.col("source_size")))
-    return store_lookup(sources.withColumns({"target": target, "rate": rate, "seed": F.lit(0)}))
+    return store_lookup(sources.withColumns({"target": target, "rate": rate, "phase": F.lit(0.0)}))
 
 
-def with_closest_seeds(rates: DataFrame, sized: DataFrame, tries: int = 16) -> DataFrame:
-    """Give each source the ``seed`` below ``tries`` whose draws come nearest to its target.
+def with_closest_phases(rates: DataFrame, sized: DataFrame, tries: int = 16) -> DataFrame:
+    """Give each source the one of ``tries`` evenly spaced phases that comes nearest to its target.
 
-    Any seed will do for a large source, but in a small one a few long documents decide the total.
+    Any phase will do for a large source, but in a small one a few long documents decide the total.
+    Over a full turn of the phase that total averages the target, so somewhere it passes by it.
     """
 
-    def trial(seed: Column) -> Column:
-        taken = F.sum(F.col("size") * _copies("doc_id", seed))
-        return F.struct(F.abs(taken - F.max("target")).alias("miss"), seed.alias("seed"))
+    def trial(phase: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies("doc_id", phase))
+        return F.struct(F.abs(taken - F.max("target")).alias("miss"), phase.alias("phase"))
 
-    trials = F.array(*(trial(F.lit(seed)) for seed in range(tries)))
+    trials = F.array(*(trial(F.lit(step / tries)) for step in range(tries)))
     best = (
         sized.selectExpr("doc_id", "size", "source AS drawn")
         .join(rates, F.expr("drawn <=> source"))
         .groupBy("drawn")
-        .agg(F.array_min(trials).seed.alias("best"))
+        .agg(F.array_min(trials).phase.alias("best"))
     )
-    seeded = rates.join(best, F.expr("drawn <=> source")).withColumn("seed", F.col("best"))
-    return store_lookup(seeded.select(rates.columns))
+    tuned = rates.join(best, F.expr("drawn <=> source")).withColumn("phase", F.col("best"))
+    return store_lookup(tuned.select(rates.columns))
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Emit each row ``floor(rate)`` times, and once more with the chance of the rate's fraction.
 
-    The draw is a hash of the source's ``seed`` and the ``doc_id``, so reruns agree however the rows
-    are partitioned. Rows keep exactly their columns. Every row is mixed whatever its text, and rows
-    that repeat or lack an id share one draw. A null source is matched like any other, and a source
-    without a rate is left out.
+    The draw is a hash of the ``doc_id``, turned by the source's ``phase``, so reruns agree however
+    the rows are partitioned. Rows keep exactly their columns. Every row is mixed whatever its text,
+    and rows that repeat or lack an id share one draw. A null source is matched like any other, and
+    a source without a rate is left out.
     """
     return (
         docs.select(F.struct("*").alias("row"))
-        .join(rates.select("source", "rate", "seed"), F.expr("row.source <=> source"))
-        .select("row", F.explode(F.array_repeat(F.lit(0), _copies("row.doc_id", F.col("seed")))))
+        .join(rates.select("source", "rate", "phase"), F.expr("row.source <=> source"))
+        .select("row", F.explode(F.array_repeat(F.lit(0), _copies("row.doc_id", F.col("phase")))))
         .select("row.*")
     )
 
 
-def _copies(doc_id: str, seed: Column) -> Column:
-    whole = F.floor("rate").cast("int")
-    return whole + (lot(seed, F.col(doc_id).cast("bigint")) < F.col("rate") - whole).cast("int")
+def _copies(doc_id: str, phase: Column) -> Column:
+    whole, draw = F.floor("rate").cast("int"), (lot(F.col(doc_id).cast("bigint")) + phase) % 1
+    return whole + (draw < F.col("rate") - whole).cast("int")
