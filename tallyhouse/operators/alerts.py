@@ -117,12 +117,15 @@ def _spikes(judged: DataFrame, rule: AlertRule) -> DataFrame:
         return F.zeroifnull(F.sum("hits").over(so_far))
 
     def spike_within(ticks: int) -> Column:
-        """A likelihood ratio test of the window's visits against the baseline's."""
+        """The surprise is the log chance of so many hits from visits of geometric length.
+
+        That tail is far heavier than a Poisson one, so one eager visitor is no spike.
+        """
         observed = F.col(f"hits_{ticks}")
         expected = usual * F.col(f"last_{ticks}") / F.col("usual_time")
         allowed = rule.spike_factor * expected
-        pooled = (observed + usual) / (allowed + usual)
-        surprise = observed * F.log(observed / allowed) - (observed + usual) * F.log(pooled)
+        spread = F.col("burst") * (1 + allowed / usual)
+        surprise = 2 * F.pow(F.sqrt(observed) - F.sqrt(allowed), 2) / spread
         tests_per_day = len(SPIKE_WINDOWS) * DAY_TICKS / ticks
         bar = math.log(tests_per_day / rule.false_alarms_per_day)
         alert = F.struct(
@@ -130,8 +133,7 @@ def _spikes(judged: DataFrame, rule: AlertRule) -> DataFrame:
             observed.alias("observed_hits"),
             expected.alias("expected_hits"),
         )
-        is_high = (allowed > 0) & (observed > allowed)
-        return F.when(is_high, F.when(surprise / F.col("burst") >= bar, alert))
+        return F.when((allowed > 0) & (observed > allowed) & (surprise >= bar), alert)
 
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     observed = {f"hits_{ticks}": hits_until(0) - hits_until(ticks) for ticks in SPIKE_WINDOWS}
