@@ -1,4 +1,4 @@
-"""Run a warehouse job. Each job is a subcommand, and its parameters are the options."""
+"""Run a job. Each job is a subcommand, and its parameters are the options."""
 
 from __future__ import annotations
 
@@ -18,10 +18,10 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -33,8 +33,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None
+) -> None:
+    options = vars(build_parser(available).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save_to:

@@ -34,7 +34,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    machine_temp = Folder(spark, f"file:{tempfile.gettempdir()}")
+    context.setCheckpointDir(machine_temp.create_temporary("tallyhouse"))
     return context.getCheckpointDir()
 
 
