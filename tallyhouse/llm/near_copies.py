@@ -45,6 +45,9 @@ TILE_SIDE = 256
 # An index is refused if a pair at the threshold falls outside its distance more often than this.
 MAX_MISS_RATE = 1e-4
 
+# Each shingle flips one of so many bits of its document's parity.
+PARITY_BITS = 2048
+
 _PAIRS = "a bigint, b bigint"
 
 
@@ -212,7 +215,8 @@ def _undecided(members: DataFrame) -> DataFrame | None:
 def _hopeful(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that have enough shingles in common with the rest, ``n_shared``, for a link.
 
-    This settles without any comparison the many that meet only because of a common passage.
+    This settles without any comparison the many that meet only because of a common passage. The
+    others get a ``parity``, which settles most of their pairs without the texts.
     """
     shingles = map_texts(
         suspects.select("doc_id", "text"),
@@ -227,11 +231,14 @@ def _hopeful(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
     )
     shared = F.col("n_shingles") - F.zeroifnull("count")
-    return store(
+    hopeful = (
         suspects.join(unshared, "doc_id", "left")
         .where(similarity.reached(shared, shared, F.col("n_shingles")))
-        .select("doc_id", "n_shingles", shared.alias("n_shared"), "signature")
+        .select("doc_id", "n_shingles", shared.alias("n_shared"), "signature", "text")
     )
+    columns = """doc_id bigint, n_shingles bigint, n_shared bigint, signature array<smallint>,
+        parity array<bigint>"""
+    return store(map_texts(hopeful, partial(_with_parity, similarity=similarity), columns))
 
 
 def _close_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -251,7 +258,7 @@ def _close_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     as_seeker = tiles("outsiders", "size", lambda own, other: tile(own, other, True))
     outsider = F.col("component") != F.col("largest")
     placed = F.when(outsider, F.concat(as_member, as_seeker)).otherwise(as_member)
-    entry = F.struct("doc_id", "component", "seeks", "n_shingles", "n_shared", "signature")
+    entry = F.struct("doc_id", "component", "seeks", "n_shingles", "n_shared", "signature", "parity")
     return (
         members.select("*", F.inline(placed))
         .repartition("key", "row", "column")
@@ -266,7 +273,7 @@ def _compare_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, largest, entries in zip(batch["key"], batch["largest"], batch["entries"]):
-            *fields, signatures = entries.values.flatten()
+            *fields, signatures, parities = entries.values.flatten()
             ids, component, seeks, size, shared = (f.to_numpy(zero_copy_only=False) for f in fields)
             signatures = lists_to_matrix(signatures)
             pairs = similarity.index.close_pairs(key.as_py(), signatures[seeks], signatures[~seeks])
@@ -274,6 +281,10 @@ def _compare_tiles(
             # Two outsiders meet in both roles, of which one is enough.
             wanted = (component[b] == largest.as_py()) | (component[a] < component[b])
             wanted &= similarity.reached(np.minimum(shared[a], shared[b]), size[a], size[b])
+            a, b, parities = a[wanted], b[wanted], lists_to_matrix(parities).view(np.uint64)
+            # A bit can differ only through a shingle that just one of the two has.
+            differing = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
+            wanted = similarity.reached((size[a] + size[b] - differing) // 2, size[a], size[b])
             if wanted.any():
                 yield pa.record_batch({"a": ids[a[wanted]], "b": ids[b[wanted]]})
 
@@ -341,6 +352,17 @@ def _shingle_rows(batch: pa.RecordBatch, similarity: Similarity) -> tuple:
     return hashes.view(np.int64), batch["doc_id"].take(words.owner[starts])
 
 
+def _with_parity(batch: pa.RecordBatch, similarity: Similarity) -> tuple:
+    words = Words(pc.ascii_lower(batch["text"]))
+    starts, hashes = _shingles(words, similarity.shingle_words)
+    order = np.lexsort([hashes, words.owner[starts]])
+    distinct = order[runs(hashes[order], words.owner[starts[order]])[0]]
+    bits = np.zeros((len(batch), PARITY_BITS), np.uint8)
+    flipped = (hashes[distinct] >> np.uint64(32)) % np.uint64(PARITY_BITS)
+    np.bitwise_xor.at(bits, (words.owner[starts[distinct]], flipped), 1)
+    return *batch.columns[:-1], matrix_to_lists(np.packbits(bits, axis=1).view(np.int64))
+
+
 def _keys(batches: Iterable[pa.RecordBatch], index: HammingIndex) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = index.keys(lists_to_matrix(batch["signature"]))
