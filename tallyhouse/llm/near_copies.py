@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts_of, without
 from tallyhouse.llm.hamming import HammingIndex
-from tallyhouse.llm.steps import store, store_and_measure, store_lookup
+from tallyhouse.llm.steps import store, store_and_measure, store_lookup, stored_result
 from tallyhouse.llm.words import (
     Words,
     hash_strings,
@@ -74,6 +74,7 @@ class Similarity:
         return 100 * common >= self.percent * (size_a + size_b - common)
 
 
+@stored_result
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are linked, directly or through others.
 
@@ -92,17 +93,14 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
             "doc_id bigint, n_shingles bigint, digest binary, signature array<smallint>",
         )
     )
-    originals = store(
-        sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    )
-    components = _components(sketches.join(originals, "doc_id", "left_semi"), texts, similarity)
-    groups = store(
-        originals.join(components, "doc_id", "left").selectExpr(
-            "digest", "coalesce(component, doc_id) AS component"
-        )
-    )
-    component = F.coalesce("component", "doc_id")
-    return sketches.join(groups, "digest", "left").select(
+    worded = sketches.where("n_shingles > 0")
+    repeated = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copies = worded.join(store(repeated.where("n > 1")), "digest").where("original < doc_id")
+    copies = store_lookup(copies.select("doc_id", "original"))
+    components = _components(worded.join(copies, "doc_id", "left_anti"), texts, similarity)
+    original, component = F.coalesce("original", "doc_id"), F.coalesce("component", "original")
+    represented = sketches.join(copies, "doc_id", "left").withColumn("original", original)
+    return represented.join(components.toDF("original", "component"), "original", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -119,7 +117,8 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     """The smallest id reachable, as ``component``, for each document that shares a bucket."""
     members = _shared_buckets(sketches, similarity.index)
     involved = store_lookup(members.select("doc_id").distinct())
-    suspects = store(texts.join(involved, "doc_id").join(sketches.drop("digest"), "doc_id"))
+    texts, sketches = (df.join(involved, "doc_id", "left_semi") for df in (texts, sketches))
+    suspects = store(texts.join(sketches.drop("digest"), "doc_id"))
 
     with_first = members.where("first < doc_id").selectExpr("first AS a", "doc_id AS b").distinct()
     links = _confirmed(_close(with_first, suspects, similarity), suspects, similarity)
