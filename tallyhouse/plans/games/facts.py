@@ -63,7 +63,7 @@ def game_fact_load(
                 reloaded = day.isin(old.union(new).agg(F.collect_set(day)).first()[0])
         facts = table.read()
         repeats = key_violations(facts.where(reloaded), SAME_DAY_REPEATS.schema.names[:-1])
-        report.replace(repeats.unionByName(report.read().where(~reloaded)))
+        report.replace(repeats.drop("has_null").unionByName(report.read().where(~reloaded)))
         return facts
 
     def report_minutes() -> None:

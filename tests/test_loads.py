@@ -97,8 +97,11 @@ def test_the_fact_load_reports_same_day_games_and_unreadable_minutes(spark, awkw
 def test_reloading_one_season_leaves_the_other_facts_alone(spark, awkward, warehouse):
     job = games.game_fact_load
     before = set(job(spark, awkward, warehouse.root).inputFiles())
+    reports = (SAME_DAY_REPEATS, UNREADABLE_MINUTES)
+    findings = [rows(warehouse.published(spec)) for spec in reports]
     for season in (2018, 1999):
         after = job(spark, awkward, warehouse.root, season)
+    assert [rows(warehouse.published(spec)) for spec in reports] == findings
     assert_matches_sql(after, expected_sql(job), awkward)
     assert {"dim_season=2018" in name for name in before ^ set(after.inputFiles())} == {True}
 
@@ -187,7 +190,8 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_tables(
     assert [table.manifest().version for table in tables] == [1, 1, 1]
 
     warehouse_full_refresh(spark, awkward, warehouse.root, first_year=2019, first_day=jan(30))
-    assert [table.manifest().version for table in tables] == [2, 2, 2]
+    assert [table.manifest().version for table in tables] == [2, 2, 1]
+    assert rows(tables[0].read().select("year").distinct()) == [(2019,), (2020,)]
 
 
 def test_the_consistency_report_notices_a_table_that_has_drifted(spark, awkward, warehouse):
