@@ -1,8 +1,8 @@
 """Sharding by balanced label propagation (after Ugander and Backstrom, 2013).
 
-Linked documents start evenly spread. In each pass they ask to move to the shard that holds most of
-their neighbours, and quotas admit as many moves as the shards' capacity allows, the most useful
-first. Documents without links then fill the shards up to equal sizes.
+Linked and large documents start evenly spread. In each pass they ask to move to the shard with
+most of their neighbours, and quotas admit as many moves as the shards' capacity allows, the most
+useful first. The small documents without links then fill the shards up to equal sizes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.steps import lot, store, store_and_measure, with_total_before
 from tallyhouse.operators.skew import shuffle_width
+from tallyhouse.runtime.scratch import release
 
 # Moves are admitted in classes: by the power of two of their gain, and then by one of these lots.
 LOTS = 64
@@ -61,10 +62,12 @@ def assign_shards(
     ends = F.array(*(F.struct(x.alias("node"), y.alias("neighbour")) for x, y in ((a, b), (b, a))))
     edges = store(links.dropna().where(a != b).select(F.inline(ends)).distinct())
 
-    linked = store(_deal(nodes.join(edges, "node", "left_semi"), [0] * shards))
-    capacity = (1 + slack) * (seen["size"] or 0) / shards
-    linked, loads = _propagate(linked, edges, shards, capacity, max_passes)
-    placed = store(linked.unionByName(_deal(nodes.join(linked, "node", "left_anti"), loads)))
+    mean = (seen["size"] or 0) / shards
+    large, linked = F.col("size") > slack * mean, edges.select("node").distinct()
+    first = nodes.where(~large).join(linked, "node", "left_semi").union(nodes.where(large))
+    first = store(_deal(first, [0] * shards))
+    first, loads = _propagate(first, edges, shards, (1 + slack) * mean, max_passes)
+    placed = store(first.unionByName(_deal(nodes.join(first, "node", "left_anti"), loads)))
     seats = store(with_total_before(_sliced(placed), ["shard"], _shuffled(), F.col("rows")))
 
     copy = F.row_number().over(Window.partitionBy("node").orderBy("size"))
@@ -105,11 +108,13 @@ def _propagate(
 ) -> tuple[DataFrame, list[int]]:
     """Move nodes towards their neighbours, and return them with the load of each shard."""
     sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
-    loads, idle = [sizes.get(shard, 0) for shard in range(shards)], 0
+    loads, idle, superseded = [sizes.get(shard, 0) for shard in range(shards)], 0, nodes
     for number in range(max_passes):
         wishes, seen = store_and_measure(_wishes(nodes, edges, number), open=F.count_if("unhappy"))
         if not seen["open"]:
             break
+        release(superseded)
+        superseded = wishes
         # At most a row for each pair of shards and each priority, however many nodes there are.
         asked = wishes.where("target IS NOT NULL").groupBy("shard", "target", "priority")
         classes = asked.agg(F.sum("size").alias("size")).collect()

@@ -71,5 +71,5 @@ def test_shards_have_nearly_equal_bytes_and_whole_groups_without_python(spark, f
     assert list(placed.text_crc32) == [zlib.crc32(text.encode()) for text in texts]
     sizes = placed.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(16))
-    assert (sizes - sizes.mean()).abs().max() <= placed["size"].max()
+    assert (sizes - sizes.mean()).abs().max() <= 0.01 * sizes.mean()
     assert (placed.groupby("text_crc32").shard.nunique() == 1).all()
