@@ -108,6 +108,7 @@ class _BlockReader(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
+        self.after_break = False
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -115,7 +116,11 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
+            # One line break is white space, and an empty line ends a paragraph.
+            if self.after_break:
+                self.end_block()
             self.handle_data(" ")
+            self.after_break = True
             return
         in_line = tag in INLINE or tag in UNSEEN or self._in_hidden_phrase()
         if not in_line:
@@ -145,6 +150,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][0].hidden:
             self.pieces.append(data)
+            self.after_break &= data.isspace()
             self.linked += len(data.strip()) if self.open_tags["a"] else 0
 
     def end_block(self) -> None:

@@ -70,7 +70,8 @@ def _chrome(
         # What holds the title and most of the text wraps the page, whatever it is called.
         wraps_page = element.has_title and 2 * element.characters > elements[0].characters
         wraps_page &= element.tag == "form" or element.tag not in CHROME_TAGS
-        announced = element in opening and _ASIDE_HEADING.fullmatch(opening[element][:40])
+        heading = opening.get(element, "")
+        announced = len(heading) < _PARAGRAPH_CHARACTERS and _ASIDE_HEADING.fullmatch(heading)
         if parent in chrome or (hints or announced) and not wraps_page:
             chrome.add(element)
     # Of the article's own header, only the title is part of the text.

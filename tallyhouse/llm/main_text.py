@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.html_blocks import HEADINGS, Block, Element, read_page
 from tallyhouse.llm.html_places import Place, containers, places

@@ -38,6 +38,7 @@ LAYOUTS = {
     "in two parts": f"""<h1>A title</h1><div class="t"><p>{FIRST}<p>Yes</div><div>Sponsored</div>
         <div class="t"><h2>Next part</h2><p>{SECOND}</div>
         <div><h3>2 Comments</h3><p>{NOISE}<p>{NOISE}</div>""",
+    "line breaks": f"<h1>A title</h1>{FIRST}<br> <br/>Yes<h2>Next<br>part</h2>{SECOND}",
     "teaser as article": f"<div>{STORY}</div><div><article>More on this</article></div>",
 }
 
