@@ -7,6 +7,7 @@ They share these rules, unless an operator says otherwise:
 - ``doc_id`` names a document. Rows that repeat an id are deliveries of one document, of which the
   greatest text counts. A row without an id is left out, since no result could name it.
 - Columns that an operator does not read never affect it, whatever their names.
+- The input may be read more than once, so it should be a stored table or a cheap view of one.
 """
 
 import sys

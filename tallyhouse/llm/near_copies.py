@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts_of, without
@@ -53,7 +53,7 @@ _PAIRS = "a bigint, b bigint"
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of ``shingle_words`` words share ``percent`` of their union."""
+    """Texts are linked if they share ``percent`` of their joint runs of ``shingle_words``."""
 
     percent: int = 75
     shingle_words: int = 5
@@ -94,9 +94,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         )
     )
     worded = sketches.where("n_shingles > 0")
-    repeated = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = worded.join(store(repeated.where("n > 1")), "digest").where("original < doc_id")
-    copies = store_lookup(copies.select("doc_id", "original"))
+    copies = _copies(worded)
     components = _components(worded.join(copies, "doc_id", "left_anti"), texts, similarity)
     original, component = F.coalesce("original", "doc_id"), F.coalesce("component", "original")
     represented = sketches.join(copies, "doc_id", "left").withColumn("original", original)
@@ -113,6 +111,15 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without(docs, near_copy_groups(docs, similarity).where("NOT kept"))
 
 
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has the same words as an earlier one, with that ``original``."""
+    firsts = sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
+    copies = sketches.join(store(firsts.where("n > 1")), "digest").where("original < doc_id")
+    return store_lookup(copies.select("doc_id", "original"))
+
+
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The smallest id reachable, as ``component``, for each document that shares a bucket."""
     members = _shared_buckets(sketches, similarity.index)
@@ -243,26 +250,27 @@ def _hopeful(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 def _close_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each bucket's outsiders, in rows, with all its members, in columns."""
 
-    def lines(count: str):
+    def lines(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_SIDE)
 
-    def tiles(own: str, across: str, place):
+    def tiles(own: str, across: str, place: Callable[[Column, Column], Column]) -> Column:
         line = F.pmod(F.xxhash64("doc_id"), lines(own))
-        return F.transform(F.sequence(F.lit(0), lines(across) - 1), lambda other: place(line, other))
+        crossing = F.sequence(F.lit(0), lines(across) - 1)
+        return F.transform(crossing, lambda other: place(line, other))
 
-    def tile(row, column, seeks: bool):
+    def tile(row: Column, column: Column, seeks: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
 
     as_member = tiles("size", "outsiders", lambda own, other: tile(other, own, False))
     as_seeker = tiles("outsiders", "size", lambda own, other: tile(own, other, True))
     outsider = F.col("component") != F.col("largest")
     placed = F.when(outsider, F.concat(as_member, as_seeker)).otherwise(as_member)
-    entry = F.struct("doc_id", "component", "seeks", "n_shingles", "n_shared", "signature", "parity")
+    fields = "doc_id", "component", "seeks", "n_shingles", "n_shared", "signature", "parity"
     return (
         members.select("*", F.inline(placed))
         .repartition("key", "row", "column")
         .groupBy("key", "row", "column", "largest")
-        .agg(F.collect_list(entry).alias("entries"))
+        .agg(F.collect_list(F.struct(*fields)).alias("entries"))
         .mapInArrow(partial(_compare_tiles, similarity=similarity), _PAIRS)
     )
 

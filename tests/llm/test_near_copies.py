@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.catalog import expected_sql
@@ -9,6 +10,7 @@ from tallyhouse.llm import jobs, near_copies
 from tallyhouse.llm.hamming import HammingIndex
 from tallyhouse.llm.near_copies import Similarity, near_copy_groups
 from tallyhouse.llm.steps import store
+from tallyhouse.llm.words import lists_to_matrix
 from tests.llm.corpora import assert_equals_sql, changed, documents, prose, text_of, with_odd_rows
 from tests.support import rows
 
@@ -67,6 +69,15 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, firsts_link):
     assert len(set(checked_components(documents(spark, texts)).values())) < len(texts)
 
 
+def test_distances_at_the_threshold_are_as_the_miss_rate_assumes():
+    texts = [text_of(prose(seed, 104)[:length]) for seed in range(2000) for length in (104, 79)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    signatures = lists_to_matrix(near_copies._sketch(batch, Similarity())[-1])
+    distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
+    assert distances.mean() == pytest.approx(160 * 0.25, rel=0.01)
+    assert distances.var() == pytest.approx(160 * 0.25 * 0.75, rel=0.1)
+
+
 def test_an_index_that_would_miss_links_is_refused():
     assert Similarity().miss_rate() < 3e-5
     with pytest.raises(ValueError, match="too strict"):
