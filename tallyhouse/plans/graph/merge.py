@@ -45,9 +45,12 @@ def pair_edges_season_merge(
     # A hash passes over nulls, so their places are hashed too.
     content = F.xxhash64(*lines.columns, *map(F.isnull, lines.columns))
     checksums = lines.groupBy("game_id").agg(F.sum(content.cast("decimal(28,0)")).alias("checksum"))
-    with temporary(checksums.join(games.select("game_id", "season"), "game_id", "left")) as found:
-        for last in [season] if warehouse.table(PAIR_EDGES).exists() else [season - 1, season]:
-            _merge(warehouse, lines, found[0].where(F.isnull("season") | (F.col("season") <= last)))
+    dated = checksums.join(games.select("game_id", "season"), "game_id", "left")
+    with temporary(dated) as (delivered, _):
+        own_season = F.coalesce("season", F.lit(season - 1))
+        if not warehouse.table(PAIR_EDGES).exists():
+            _merge(warehouse, lines, delivered.where(own_season < season))
+        _merge(warehouse, lines, delivered.where(own_season <= season))
 
     totals = warehouse.table(PAIR_EDGES).read().drop("subject_scored", "object_scored")
     ends, points = ("subject_player_id", "object_player_id"), ("subject_points", "object_points")

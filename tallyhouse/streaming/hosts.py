@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of, time_slot
 from tallyhouse.functions.names import union_all
-from tallyhouse.operators.metric_arrays import month_length, patch_metric_arrays
+from tallyhouse.operators.metric_arrays import patch_metric_arrays
 from tallyhouse.plans.activity.model import as_hits
 from tallyhouse.plans.traffic.model import (
     HITS,
