@@ -2,8 +2,8 @@
 
 1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives each window an anchor that equal windows
    share. Text whose anchors are unique in the corpus cannot repeat, and needs no further look.
-2. The windows of the remaining stretches are counted. Those that recur are chained into phrases,
-   which are cut from the place where they first stand.
+2. The windows of the distinct remaining stretches are counted. Those that recur are chained into
+   phrases, which are cut from the place where they first stand.
 3. Phrases are sharded by that document and compiled into Aho-Corasick automata. The text of all
    documents is streamed through the shards whose phrases may begin in it, and the automata locate
    each occurrence.
@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts_of
@@ -74,13 +74,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def _repeats(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the word ranges of all occurrences of phrases but their first."""
     stretches = _suspect_stretches(texts, window)
+    distinct = _distinct_stretches(stretches)
     windows = map_texts(
-        stretches,
-        partial(_fingerprints, window=window),
-        "fingerprint bigint, check int, next_word bigint, doc_id bigint, start int, offset int",
+        distinct.select("stretch", "copies", "text"),
+        partial(_fingerprints, window=window, most=WINDOWS_PER_STRETCH),
+        "fingerprint bigint, check int, next_word bigint, copies bigint, place bigint",
     )
-    phrases = _sharded_phrases(stretches, windows, window)
-    located = _locate(phrases, _excerpts(stretches, windows, phrases))
+    phrases = _sharded_phrases(distinct, windows, window)
+    routed = stretches.join(_routes(distinct, windows, phrases), _digest() == F.col("digest"))
+    columns = "doc_id bigint, start int, text string, shard bigint"
+    located = _locate(phrases, store(map_texts(routed, _cut_excerpts, columns)))
     return located.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -108,53 +111,80 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+@stored_result
+def _distinct_stretches(stretches: DataFrame) -> DataFrame:
+    """The first of the ``copies`` of each stretch, numbered in the order of the corpus."""
+    return (
+        stretches.groupBy("text")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+        .select("first.*", "text", "copies")
+        .orderBy("doc_id", "start")
+        .withColumns({"stretch": F.monotonically_increasing_id(), "digest": _digest()})
+    )
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _stretch_and_offset() -> dict[str, Column]:
+    """A window's ``place`` is one number, so that a plain minimum finds the first."""
+    return {
+        "stretch": F.expr(f"place DIV {WINDOWS_PER_STRETCH}"),
+        "offset": (F.col("place") % WINDOWS_PER_STRETCH).cast("int"),
+    }
+
+
 @stored_result
 def _sharded_phrases(stretches: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """Each recurring phrase once, with its first place and the fingerprint of its first window."""
     recurring, seen = store_and_measure(
         windows.groupBy("fingerprint", "check")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.min(F.struct("doc_id", "start", "offset")).alias("first"),
+            F.sum("copies").alias("occurrences"),
+            F.min("place").alias("place"),
             (F.min("next_word") == F.max("next_word")).alias("one_sequel"),
         )
         .where("occurrences > 1")
-        .select("first.*", "occurrences", "one_sequel")
+        .drop("fingerprint", "check")
     )
     by_stretch = (
-        recurring.repartition("doc_id", "start")
-        .groupBy("doc_id", "start")
+        recurring.withColumns(_stretch_and_offset())
+        .repartition("stretch")
+        .groupBy("stretch")
         .agg(F.collect_list(F.struct("offset", "occurrences", "one_sequel")).alias("recurring"))
     )
     shards = max(4 * skew.shuffle_width(stretches), seen["rows"] // WORDS_PER_SHARD)
     return map_texts(
-        stretches.join(by_stretch, ["doc_id", "start"]),
+        stretches.drop("digest", "copies").join(by_stretch, "stretch"),
         partial(_chain_into_phrases, window=window),
         "doc_id bigint, start int, text string, n_words int, fingerprint bigint",
     ).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
 
 
 @stored_result
-def _excerpts(stretches: DataFrame, windows: DataFrame, phrases: DataFrame) -> DataFrame:
-    """For each shard, the part of each stretch in which its phrases may stand."""
-    routes = (
-        windows.join(phrases.select("fingerprint", "shard", "n_words"), "fingerprint")
-        .groupBy("doc_id", "start", "shard")
+def _routes(stretches: DataFrame, windows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per ``digest`` of a stretch, the part of it in which each shard's phrases may stand."""
+    return (
+        windows.select("fingerprint", "place")
+        .join(phrases.select("fingerprint", "shard", "n_words"), "fingerprint")
+        .withColumns(_stretch_and_offset())
+        .groupBy("stretch", "shard")
         .agg(F.min("offset").alias("first"), F.max(F.expr("offset + n_words")).alias("end"))
-        .groupBy("doc_id", "start")
+        .groupBy("stretch")
         .agg(F.collect_list(F.struct("shard", "first", "end")).alias("routes"))
+        .join(stretches, "stretch")
+        .select("digest", "routes")
     )
-    routed = stretches.join(routes, ["doc_id", "start"])
-    return map_texts(routed, _cut_excerpts, "doc_id bigint, start int, text string, shard bigint")
 
 
 def _locate(phrases: DataFrame, excerpts: DataFrame) -> DataFrame:
     """Stream the excerpts through their shards' automata. A busy shard is compiled many times."""
     busy = skew.heavy_keys(excerpts, "shard", min(EXCERPTS_PER_TASK, fair_share(excerpts)))
 
-    def by_task(df: DataFrame, salt):
-        salted = skew.with_salt_count(df, busy, "shard").select("shard", salt, "doc_id", "start", "text")
-        return salted.toDF("shard", "salt", "doc_id", "start", "text").groupBy("shard", "salt")
+    def by_task(df: DataFrame, salt: Column) -> GroupedData:
+        salted = skew.with_salt_count(df, busy, "shard").withColumn("salt", salt)
+        return salted.select("shard", "salt", "doc_id", "start", "text").groupBy("shard", "salt")
 
     return (
         by_task(phrases, skew.every_salt())
@@ -166,17 +196,20 @@ def _locate(phrases: DataFrame, excerpts: DataFrame) -> DataFrame:
 def _anchors(batch: pa.RecordBatch, window: int) -> tuple:
     """A row for each run of windows with one anchor: the least hash of a few words inside them.
 
-    ``places`` is 2 where the anchor stands in several places of the run, as in periodic text.
+    ``places`` is 2 where the run may hold one window twice, as in periodic text: where it is longer
+    than one anchor reaches, or where its words repeat within that reach.
     """
     words, span = Words(batch["text"]), max(1, 2 * window // 5)
-    grams = np.pad(sequence_hashes(words.hashes(), range(span)).view(np.int64), (0, window))
+    count, reach = len(words.ids), window - span + 1
+    grams = np.pad(sequence_hashes(words.hashes(), range(span)).view(np.int64), (0, reach))
+    least, periodic = grams[:count].copy(), np.zeros(count, bool)
+    for step in range(1, reach):
+        np.minimum(least, grams[step : step + count], out=least)
+        periodic |= grams[:count] == grams[step : step + count]
     starts = words.window_starts(window)
-    place, anchor = starts, grams[starts]
-    for step in range(1, window - span + 1):
-        rival = grams[starts + step]
-        place, anchor = np.where(rival < anchor, starts + step, place), np.minimum(rival, anchor)
+    anchor = least[starts]
     first, end = runs(anchor, words.owner[starts])
-    places = 1 + (place[first] != place[end - 1])
+    places = 1 + ((end - first > reach) | np.logical_or.reduceat(periodic[starts], first))
     doc_ids = batch["doc_id"].take(words.owner[starts[first]])
     return anchor[first], places, doc_ids, words.position(starts[first]), end - first
 
@@ -194,11 +227,11 @@ def _stretches(batch: pa.RecordBatch, window: int, most: int) -> tuple:
 def _shorten(vocabulary: pa.Array) -> pa.Array:
     """Let a digest stand for each very long word, so that a count of words bounds a phrase."""
     long = pc.greater_equal(pc.binary_length(vocabulary), _DIGEST_LENGTH)
-    digests = [hashlib.sha256(word.encode()).hexdigest() for word in vocabulary.filter(long).tolist()]
+    digests = [hashlib.sha256(word.as_buffer()).hexdigest() for word in vocabulary.filter(long)]
     return pc.replace_with_mask(vocabulary, long, pa.array(digests, pa.string()))
 
 
-def _fingerprints(batch: pa.RecordBatch, window: int) -> tuple:
+def _fingerprints(batch: pa.RecordBatch, window: int, most: int) -> tuple:
     """96 bits of hash for each window, and the word after it, which is 0 at a stretch's end."""
     words = Words(batch["text"])
     hashes, starts = words.hashes(), words.window_starts(window)
@@ -207,8 +240,8 @@ def _fingerprints(batch: pa.RecordBatch, window: int) -> tuple:
     rows = words.owner[starts]
     goes_on = starts + window < words.offsets[rows + 1]
     next_word = np.pad(hashes.view(np.int64), (0, 1))[starts + window] * goes_on
-    stretch = batch["doc_id"].take(rows), batch["start"].take(rows)
-    return fingerprint, check, next_word, *stretch, words.position(starts)
+    place = batch["stretch"].to_numpy()[rows] * most + words.position(starts)
+    return fingerprint, check, next_word, batch["copies"].take(rows), place
 
 
 def _chain_into_phrases(batch: pa.RecordBatch, window: int) -> tuple:
