@@ -39,7 +39,7 @@ def maintain_alerts(
     rule: AlertRule = AlertRule(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch to the counts, judge the days it can influence and raise what is new.
+    """Add each batch to the counts, assess the days it can influence and raise what is new.
 
     Batches may come in any order.
     """
