@@ -45,17 +45,9 @@ class HammingIndex:
         keys = np.zeros((len(signatures), len(probes)), np.uint64)
         for positions in probes.T:
             keys = (keys + signatures[:, positions].astype(np.uint64)) * np.uint64(MULTIPLIERS[0])
-        keys = (keys >> np.uint64(2)).view(np.int64)
-        return keys - keys % len(probes) + np.arange(len(probes))
+        return keys.view(np.int64) + np.arange(len(probes))
 
-    def close_pairs(self, key: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Row numbers of the pairs within ``max_distance`` whose first shared probe is ``key``'s.
-
-        A pair meets under many keys, and this reports it under exactly one.
-        """
-        probes = self.probes()
-        equal = left[:, None, :] == right[None, :, :]
-        agreement = equal.view(np.uint8).sum(axis=2, dtype=np.uint16)
-        close = agreement >= self.length - self.max_distance
-        shared = equal[close][:, probes].all(axis=2)
-        return np.argwhere(close)[shared.argmax(axis=1) == key % len(probes)]
+    def close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each of the ``left`` signatures is within ``max_distance`` of each ``right``."""
+        differing = left[:, None, :] != right[None, :, :]
+        return differing.view(np.uint8).sum(axis=2, dtype=np.uint16) <= self.max_distance

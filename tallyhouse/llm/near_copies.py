@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts_of, without
@@ -136,7 +136,9 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     if undecided is None:
         return components
     hopeful = _hopeful(suspects.join(undecided, "doc_id", "left_semi"), similarity)
-    undecided = _undecided(undecided.join(hopeful, "doc_id", "left_semi"))
+    # Buckets with the same smallest member mostly hold the same documents, and so are united.
+    united = undecided.join(hopeful, "doc_id", "left_semi").withColumn("key", F.col("smallest"))
+    undecided = _undecided(united.select("key", "doc_id", "component").distinct())
     if undecided is None:
         return components
     pairs = _close_in_tiles(undecided.join(hopeful, "doc_id"), similarity)
@@ -201,15 +203,16 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 def _undecided(members: DataFrame) -> DataFrame | None:
     """The members of the buckets that span several components, or None if there are none.
 
-    Each row tells its bucket's ``size``, ``largest`` component and the number of ``outsiders``.
+    Each row tells its bucket's ``size``, ``smallest`` member, ``largest`` component and the number
+    of ``outsiders`` to that.
     """
-    members = members.select("key", "doc_id", "component")
     buckets, seen = store_and_measure(
         members.groupBy("key", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"))
         .groupBy("key")
         .agg(
             F.sum("count").alias("size"),
+            F.min("doc_id").alias("smallest"),
             F.max_by("component", "count").alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
@@ -248,30 +251,27 @@ def _hopeful(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _close_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each bucket's outsiders, in rows, with all its members, in columns."""
-
-    def lines(count: str) -> Column:
-        return F.ceil(F.col(count) / TILE_SIDE)
-
-    def tiles(own: str, across: str, place: Callable[[Column, Column], Column]) -> Column:
-        line = F.pmod(F.xxhash64("doc_id"), lines(own))
-        crossing = F.sequence(F.lit(0), lines(across) - 1)
-        return F.transform(crossing, lambda other: place(line, other))
+    """Cut each bucket into blocks, and compare every two of them in a tile of their own.
 
-    def tile(row: Column, column: Column, seeks: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
-
-    as_member = tiles("size", "outsiders", lambda own, other: tile(other, own, False))
-    as_seeker = tiles("outsiders", "size", lambda own, other: tile(own, other, True))
-    outsider = F.col("component") != F.col("largest")
-    placed = F.when(outsider, F.concat(as_member, as_seeker)).otherwise(as_member)
-    fields = "doc_id", "component", "seeks", "n_shingles", "n_shared", "signature", "parity"
+    A component that dominates a large bucket gets blocks to itself, which do not meet each other.
+    """
+    size, outsiders, spread = F.col("size"), F.col("outsiders"), F.xxhash64("doc_id")
+    dominated = (size > TILE_SIDE) & (2 * outsiders < size)
+    inside = dominated & (F.col("component") == F.col("largest"))
+    mixed_blocks = F.ceil(F.when(dominated, outsiders).otherwise(size) / TILE_SIDE)
+    own_blocks = F.when(dominated, F.ceil((size - outsiders) / TILE_SIDE)).otherwise(0)
+    block = F.when(inside, mixed_blocks + F.pmod(spread, own_blocks))
+    partners = mixed_blocks + F.when(inside, 0).otherwise(own_blocks)
+    fields = "doc_id", "component", "block", "n_shingles", "n_shared", "signature", "parity"
     return (
-        members.select("*", F.inline(placed))
-        .repartition("key", "row", "column")
-        .groupBy("key", "row", "column", "largest")
+        members.withColumn("block", block.otherwise(F.pmod(spread, mixed_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition("key", "low", "high")
+        .groupBy("key", "low", "high")
         .agg(F.collect_list(F.struct(*fields)).alias("entries"))
         .mapInArrow(partial(_compare_tiles, similarity=similarity), _PAIRS)
+        .distinct()
     )
 
 
@@ -279,21 +279,22 @@ def _compare_tiles(
     batches: Iterable[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, largest, entries in zip(batch["key"], batch["largest"], batch["entries"]):
+        for low, high, entries in zip(batch["low"], batch["high"], batch["entries"]):
             *fields, signatures, parities = entries.values.flatten()
-            ids, component, seeks, size, shared = (f.to_numpy(zero_copy_only=False) for f in fields)
+            ids, component, block, size, shared = (field.to_numpy() for field in fields)
+            left, right = (np.flatnonzero(block == side.as_py()) for side in (low, high))
             signatures = lists_to_matrix(signatures)
-            pairs = similarity.index.close_pairs(key.as_py(), signatures[seeks], signatures[~seeks])
-            a, b = np.flatnonzero(seeks)[pairs[:, 0]], np.flatnonzero(~seeks)[pairs[:, 1]]
-            # Two outsiders meet in both roles, of which one is enough.
-            wanted = (component[b] == largest.as_py()) | (component[a] < component[b])
+            rows, columns = np.nonzero(similarity.index.close(signatures[left], signatures[right]))
+            a, b = left[rows], right[columns]
+            wanted = (component[a] != component[b]) & ((low != high) | (a < b))
             wanted &= similarity.reached(np.minimum(shared[a], shared[b]), size[a], size[b])
             a, b, parities = a[wanted], b[wanted], lists_to_matrix(parities).view(np.uint64)
             # A bit can differ only through a shingle that just one of the two has.
             differing = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
             wanted = similarity.reached((size[a] + size[b] - differing) // 2, size[a], size[b])
             if wanted.any():
-                yield pa.record_batch({"a": ids[a[wanted]], "b": ids[b[wanted]]})
+                ends = ids[a[wanted]], ids[b[wanted]]
+                yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
 
 
 def _confirm(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -22,15 +22,16 @@ def checked_components(docs):
 
 
 @pytest.mark.parametrize("errors", [0, 1, 2])
-def test_the_index_reports_every_close_pair_exactly_once(errors):
+def test_the_buckets_of_the_index_yield_exactly_the_close_pairs(errors):
     index = HammingIndex(chunks=2, chunk_size=3, chunk_errors=errors)
     signatures = np.array(list(product([-7, 300], repeat=6)), np.int16)
-    keys, found = index.keys(signatures), []
+    keys, found = index.keys(signatures), set()
     for key in np.unique(keys):
         members = np.flatnonzero((keys == key).any(axis=1))
-        found += members[index.close_pairs(key, signatures[members], signatures[members])].tolist()
+        close = np.argwhere(index.close(signatures[members], signatures[members]))
+        found.update(map(tuple, members[close]))
     distances = (signatures[:, None] != signatures[None, :]).sum(axis=2)
-    assert sorted(found) == np.argwhere(distances <= index.max_distance).tolist()
+    assert found == set(map(tuple, np.argwhere(distances <= index.max_distance)))
 
 
 def test_the_threshold_is_exact_and_links_chain(spark):
