@@ -13,7 +13,7 @@ can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
@@ -47,8 +47,7 @@ def format_chats(
     )
     text = F.transform("parts", lambda part: F.concat(part.before, part.text, part.after))
     return (
-        _with_segment(turns.select("conv_id", "turn", "role", "text"), max_turns)
-        .groupBy("conv_id", "segment")
+        _by_segment(turns.select("conv_id", "turn", "role", "text"), max_turns)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("parts", _parts(_merge_same_role(F.col("turns")), trained_role))
         .select(
@@ -84,14 +83,16 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
-def _with_segment(turns: DataFrame, max_turns: int) -> DataFrame:
+def _by_segment(turns: DataFrame, max_turns: int) -> GroupedData:
     # Wrapped in a struct, a null id joins like any other.
     keyed = turns.withColumn("key", F.struct("conv_id"))
     long = skew.heavy_keys(keyed, "key", max_turns)
+    if long is None:
+        return turns.groupBy("conv_id", F.lit(0).cast("bigint").alias("segment"))
     last = F.lit(2**63 - 1)
     number = F.call_function("div", F.coalesce("turn", last), F.lit(max_turns))
-    segment = F.when(F.col("_salts") > 1, number).otherwise(0)
-    return skew.with_salt_count(keyed, long, "key").withColumn("segment", segment)
+    segment = F.when(F.col("_salts") > 1, number).otherwise(0).alias("segment")
+    return skew.with_salt_count(keyed, long, "key").groupBy("conv_id", segment)
 
 
 def _merge_same_role(turns: Column) -> Column:
