@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import store_lookup
+from tallyhouse.llm.steps import MAX_BROADCAST_ROWS, store_and_measure, store_lookup
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,14 +15,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``: the one with the greatest text.
 
-    Only the ids are read to find out whether any repeats, so that a sound table is not shuffled.
+    Only the ids are read to find those that repeat. While these are few enough to broadcast, only
+    their rows are shuffled, so that one stray copy does not cost a shuffle of the whole corpus.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
+    repeated, seen = store_and_measure(docs.groupBy("doc_id").count().where("count > 1"))
+    if not seen["rows"]:
         return docs
-    best_first = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
-    packed = docs.select(F.struct("*").alias("row"))
-    return packed.withColumn("n", F.row_number().over(best_first)).where("n = 1").select("row.*")
+    if seen["rows"] > MAX_BROADCAST_ROWS:
+        return _greatest_of_each_id(docs)
+    ids = F.broadcast(repeated)
+    listed = docs["doc_id"] == ids["doc_id"]
+    single, several = (docs.join(ids, listed, how) for how in ("left_anti", "left_semi"))
+    return single.union(_greatest_of_each_id(several))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -37,3 +42,10 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = store_lookup(unwanted.select("doc_id"))
     docs = distinct_documents(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def _greatest_of_each_id(docs: DataFrame) -> DataFrame:
+    """Spark keeps each task's best row of an id before it shuffles, so an id cannot be hot."""
+    best_first = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
+    packed = docs.select(F.struct("*").alias("row"))
+    return packed.withColumn("n", F.row_number().over(best_first)).where("n = 1").select("row.*")
