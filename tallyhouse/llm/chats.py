@@ -13,9 +13,10 @@ can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.steps import in_slices, with_total_before
 from tallyhouse.operators import skew
 
 ROLE_START, ROLE_END, PART_END, TURN_END = "### ", ": ", "</part>\n", "</turn>\n"
@@ -32,8 +33,8 @@ def format_chats(
 
     The result has ``conv_id``, ``segment``, the formatted ``text`` and the ``loss_spans`` that
     cover what ``trained_role`` says, in code points from 0 with exclusive ends. A conversation is
-    one row, segment 0. One of more than ``max_turns`` rows is cut by ranges of that many turn
-    numbers into segments that are each well formed, so that no task has to hold all of it.
+    one row, segment 0. One of more than ``max_turns`` rows is cut into well-formed segments of
+    that many, however its turns are numbered, so that no task has to hold all of it.
 
     Every row is a turn, even a repeated one. Equal turn numbers are ordered by role and text, and
     null ones come last. A null role or text is empty, rows without ``conv_id`` are one
@@ -47,9 +48,8 @@ def format_chats(
     )
     text = F.transform("parts", lambda part: F.concat(part.before, part.text, part.after))
     return (
-        _by_segment(turns.select("conv_id", "turn", "role", "text"), max_turns)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("parts", _parts(_merge_same_role(F.col("turns")), trained_role))
+        _segments(turns.select("conv_id", turn.alias("turn")), max_turns)
+        .withColumn("parts", _parts(_merge_same_role(F.sort_array("turns")), trained_role))
         .select(
             "conv_id",
             "segment",
@@ -83,16 +83,38 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
-def _by_segment(turns: DataFrame, max_turns: int) -> GroupedData:
+def _segments(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Collect the ``turns`` of each ``segment`` of each conversation."""
     # Wrapped in a struct, a null id joins like any other.
     keyed = turns.withColumn("key", F.struct("conv_id"))
     long = skew.heavy_keys(keyed, "key", max_turns)
+    short = turns if long is None else keyed.join(long, "key", "left_anti")
+    whole = short.groupBy("conv_id").agg(
+        F.lit(0).cast("bigint").alias("segment"), F.collect_list("turn").alias("turns")
+    )
     if long is None:
-        return turns.groupBy("conv_id", F.lit(0).cast("bigint").alias("segment"))
-    last = F.lit(2**63 - 1)
-    number = F.call_function("div", F.coalesce("turn", last), F.lit(max_turns))
-    segment = F.when(F.col("_salts") > 1, number).otherwise(0).alias("segment")
-    return skew.with_salt_count(keyed, long, "key").groupBy("conv_id", segment)
+        return whole
+    return whole.unionByName(_cut(keyed.join(long, "key", "left_semi"), max_turns))
+
+
+def _cut(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Cut conversations by the rank of their turns, which many tasks work out together.
+
+    Equal turns have no order to be sliced by, so they travel as one row with its ``copies``.
+    """
+    counted = turns.groupBy("key", "turn").agg(F.count("*").alias("copies"))
+    sliced = in_slices(counted, "key", "turn")
+    start, end, opens = F.col("before"), F.expr("before + copies"), F.col("segment") * max_turns
+    first, last = (F.call_function("div", rank, F.lit(max_turns)) for rank in (start, end - 1))
+    inside = F.least(end, opens + max_turns) - F.greatest(start, opens)
+    return (
+        with_total_before(sliced, ["key"], ["turn"], F.col("copies"))
+        .withColumn("segment", F.explode(F.sequence(first, last)))
+        .select("key.conv_id", "segment", "turn", inside.cast("int").alias("copies"))
+        .repartition("conv_id", "segment")
+        .groupBy("conv_id", "segment")
+        .agg(F.flatten(F.collect_list(F.array_repeat("turn", F.col("copies")))).alias("turns"))
+    )
 
 
 def _merge_same_role(turns: Column) -> Column:

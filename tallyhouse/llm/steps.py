@@ -84,6 +84,11 @@ def bounded_sample(df: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     return df.where(lot(*key) < chance).orderBy(lot(*key)).limit(size)
 
 
+def in_slices(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Store the rows with a ``slice`` that ascends with ``order``; slices are of similar size."""
+    return store(df.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
 def with_total_before(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column
 ) -> DataFrame:

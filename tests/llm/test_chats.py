@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import expected_sql
@@ -52,5 +53,22 @@ def test_only_a_long_conversation_is_cut_and_none_of_it_is_lost(spark):
     assert [tuple(turn) for row in read for turn in row[2]] == [row[2:] for row in long + sparse]
 
 
+@pytest.mark.parametrize(
+    "numbers_and_texts",
+    [
+        pytest.param([(i * 10**9, str(i)) for i in range(-5, 20)], id="far apart"),
+        pytest.param([(7, f"{i:02}") for i in range(25)], id="tied"),
+        pytest.param([(None, f"{i:02}") for i in range(25)], id="unnumbered"),
+        pytest.param([(0, "a"), *[(1, "b")] * 23, (2, "c")], id="repeated"),
+    ],
+)
+def test_segments_are_full_and_bounded_however_turns_are_numbered(spark, numbers_and_texts):
+    turns = [(None, number, "user", text) for number, text in numbers_and_texts]
+    formatted = format_chats(frame(spark, TURNS, turns[::-1]), max_turns=10)
+    read = rows(formatted.select("segment", read_turns(F.col("text"))))
+    assert [(segment, len(said)) for segment, said in read] == [(0, 10), (1, 10), (2, 5)]
+    assert [tuple(turn) for _, said in read for turn in said] == [row[2:] for row in turns]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jobs.transcript_digests(frame(spark, TURNS, [])).isEmpty()
