@@ -13,13 +13,24 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import lot, store, store_and_measure, with_total_before
+from tallyhouse.llm.steps import (
+    in_slices,
+    lot,
+    store,
+    store_and_measure,
+    store_lookup,
+    stored_result,
+    with_total_before,
+)
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.runtime.scratch import release
 
 # Moves are admitted in classes: by the power of two of their gain, and then by one of these lots.
 LOTS = 64
 
+# The rows of one id move as one node up to this many, and each on its own beyond that.
+MAX_ROWS_PER_NODE = 64
+
 
 def byte_size(text: Column) -> Column:
     """The UTF-8 bytes of a text and one separator."""
@@ -49,15 +60,18 @@ def assign_shards(
     is split. Slots number a shard's rows from 0 in a shuffled order that reruns repeat. The passes
     end when no move is left, or after ``max_passes``.
 
-    Rows that repeat or lack an id stay together and get a slot each. A null size is 0. Links that
-    repeat, loop or name no document are ignored.
+    Rows that repeat or lack an id get a slot each. They stay together, as one document, unless
+    there are more than ``MAX_ROWS_PER_NODE``; then one of them has the id's links. A null size is
+    0. Links that repeat, loop or name no document are ignored.
     """
-    # Wrapped in a struct, a null id joins like any other.
     node = _node(F.col("doc_id")).alias("node")
-    nodes, seen = store_and_measure(
-        docs.groupBy(node).agg(F.zeroifnull(F.sum(size)).alias("size"), F.count("*").alias("rows")),
-        size=F.sum("size"),
-    )
+    rows = docs.select(node, size.alias("size"), F.struct("*").alias("row"))
+    nodes, seen = _weighed(rows)
+    if seen["crowded"]:
+        crowded = store_lookup(nodes.where(F.col("rows") > MAX_ROWS_PER_NODE).select("node"))
+        apart = _taken_apart(rows.join(crowded, "node", "left_semi"))
+        rows = rows.join(crowded, "node", "left_anti").unionByName(apart)
+        nodes, seen = _weighed(rows)
     a, b = (_node(F.col(end)) for end in links.columns)
     ends = F.array(*(F.struct(x.alias("node"), y.alias("neighbour")) for x, y in ((a, b), (b, a))))
     edges = store(links.dropna().where(a != b).select(F.inline(ends)).distinct())
@@ -71,16 +85,35 @@ def assign_shards(
     seats = store(with_total_before(_sliced(placed), ["shard"], _shuffled(), F.col("rows")))
 
     copy = F.row_number().over(Window.partitionBy("node").orderBy("size"))
-    seated = docs.select(node, size.alias("size"), F.struct("*").alias("row")).join(
-        seats.select("node", "shard", "before"), "node"
-    )
+    seated = rows.join(seats.select("node", "shard", "before"), "node")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     numbered = seated.withColumn("slot", F.col("before") + copy - 1)
     return numbered.select(row.alias("row")).select("row.*")
 
 
 def _node(doc_id: Column) -> Column:
-    return F.struct(doc_id.cast("bigint").alias("id"))
+    """Wrapped in a struct, a null id joins like any other. Only a crowded id has several parts."""
+    return F.struct(doc_id.cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("part"))
+
+
+def _weighed(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Store the ``size`` and ``rows`` of each node; measure all ``size`` and the ``crowded``."""
+    size, count = F.zeroifnull(F.sum("size")).alias("size"), F.count("*").alias("rows")
+    return store_and_measure(
+        rows.groupBy("node").agg(size, count),
+        size=F.sum("size"),
+        crowded=F.count_if(F.col("rows") > MAX_ROWS_PER_NODE),
+    )
+
+
+@stored_result
+def _taken_apart(rows: DataFrame) -> DataFrame:
+    """Make a node of every row. Content decides the order, and equal rows are interchangeable."""
+    order = {"content": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    sliced = in_slices(store(rows.withColumns(order)), "node", *order)
+    ranked = with_total_before(sliced, ["node"], list(order), F.lit(1))
+    node = F.col("node").withField("part", F.nullifzero("before"))
+    return ranked.select(node.alias("node"), "size", "row")
 
 
 def _shuffled() -> list[Column]:

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import shard_by_bytes
@@ -60,5 +61,17 @@ def test_every_odd_row_gets_a_slot_and_keeps_its_columns(spark):
     assert_gapless(rows(placed, "shard", "slot"))
 
 
+@pytest.mark.parametrize("crowded_id", [None, 5])
+def test_an_id_with_a_third_of_the_rows_is_spread_over_the_shards(spark, crowded_id):
+    values = [(i, i) for i in range(400)] + [(crowded_id, min(i, 50)) for i in range(200)]
+    docs = frame(spark, "doc_id bigint, content int", values)
+    links = frame(spark, "a bigint, b bigint", [(5, 6)])
+    placed = assign_shards(docs, links, F.lit(1), shards=6, slack=0.05)
+    assert rows(placed, "doc_id", "content") == rows(docs)
+    places = rows(placed, "shard", "slot")
+    assert Counter(shard for shard, _ in places) == dict.fromkeys(range(6), 100)
+    assert_gapless(places)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert shard_by_bytes(documents(spark, [])).isEmpty()
