@@ -73,14 +73,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the production mix takes from each document, repeats counted.
 
-    Rows that agree in id, source and size are reported as one, with the words taken from all.
+    Every row is reported on its own, even one that repeats another.
     """
     sized = mixing.sized_in_words(read_table(spark, data_dir, "documents"))
     rates = mix_rates(sized)
     mixed = mixing.mix_sources(sized, rates).withColumn("copies", F.lit(1))
     counted = (
         mixed.unionByName(sized.withColumn("copies", F.lit(0)))
-        .groupBy("doc_id", F.col("source").alias("own_source"), "size")
+        .groupBy("row_id", "doc_id", F.col("source").alias("own_source"), "size")
         .agg(F.sum("copies").alias("copies"))
     )
     return counted.join(rates, F.expr("own_source <=> source")).selectExpr(

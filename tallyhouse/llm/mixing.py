@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import lot, store, store_and_measure, store_lookup, with_total_before
+from tallyhouse.llm.steps import (
+    in_slices,
+    lot,
+    store,
+    store_and_measure,
+    store_lookup,
+    with_total_before,
+)
 
 
 def sized_in_words(docs: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``source`` and ``size`` of every row, which is 0 for a null text."""
+    """Per row a ``row_id`` of its own, ``doc_id``, ``source`` and ``size``, 0 for a null text."""
     words = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("bigint")
-    return store(docs.select("doc_id", "source", words.alias("size")))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return store(docs.select(row_id, "doc_id", "source", words.alias("size")))
 
 
 def source_sizes(sized: DataFrame) -> DataFrame:
@@ -24,9 +32,8 @@ def source_sizes(sized: DataFrame) -> DataFrame:
 def with_cycling_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add a ``weight`` from ``cycle`` to each source in turn, by code point and with null last."""
     order = F.asc_nulls_last("source")
-    sliced = store(sources.repartitionByRange(order).withColumn("slice", F.spark_partition_id()))
     weight = F.lit([float(weight) for weight in cycle])[F.col("before") % len(cycle)]
-    ranked = with_total_before(sliced, [], [order], F.lit(1))
+    ranked = with_total_before(in_slices(sources, order), [], [order], F.lit(1))
     return ranked.withColumn("weight", weight).drop("before")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.catalog import expected_sql
 from tallyhouse.llm import jobs
-from tests.llm.corpora import assert_equals_sql, words_of
+from tests.llm.corpora import assert_equals_sql, documents, words_of
 from tests.support import physical_plan, rows, sample_dir
 
 
@@ -63,6 +63,14 @@ def test_the_mix_comes_near_every_target_without_python(spark, folder):
     assert ((sources.taken / sources.target - 1).abs() < 0.05).all()
 
 
+def test_the_mix_reports_a_repeated_row_as_often_as_it_occurs(spark, tmp_path):
+    docs = documents(spark, ["one two three"] * 30)
+    docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = rows(jobs.source_mix(spark, str(tmp_path)), "doc_id", "size", "taken")
+    assert [doc_id for doc_id, _, _ in mix] == sorted([*range(30)] * 2)
+    assert all(taken <= 2 * size for _, size, taken in mix)
+
+
 def test_shards_have_nearly_equal_bytes_and_whole_groups_without_python(spark, folder):
     result = jobs.document_shards(spark, folder)
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
