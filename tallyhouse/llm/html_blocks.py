@@ -9,7 +9,8 @@ from html.parser import HTMLParser
 
 # HTML elements by the part they play in a page's text.
 UNSEEN = set(
-    "title script style noscript template svg iframe object select textarea button".split()
+    """title script style noscript noframes template svg canvas audio video iframe object
+    select datalist textarea button""".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -44,7 +45,8 @@ CHROME_NAMES = set(
     comment comments commentlist reply replies respond responses discussion""".split()
 )
 CONTENT_NAMES = set("main article content post entry story".split())
-LAYOUT_NAMES = set("has with without no tag category".split())
+# A name with one of these, like has-sidebar or comments-open, does not say what its element is.
+LAYOUT_NAMES = set("has with without no not open closed enabled disabled tag category".split())
 
 MAIN_AREA, ARTICLE = 1, 2
 

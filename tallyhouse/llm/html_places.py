@@ -10,11 +10,11 @@ from enum import Enum
 from tallyhouse.llm.html_blocks import CHROME_TAGS, HEADINGS, PROSE, Block, Element
 
 # Headings that open a list of comments or of other stories.
-_ASIDE_HEADING = re.compile(
-    r"\W*\d*\s*((reader )?comments?|responses|replies|leave a \w+|related (articles|posts|stories))"
-    r"[\W\d]*",
-    re.IGNORECASE,
-)
+_COMMENTS = r"(reader )?comments?|responses|replies|leave a (comment|reply|response)"
+_OTHER_STORIES = r"related (articles|posts|stories)"
+_ASIDE_HEADING = re.compile(rf"\W*\d*\s*({_COMMENTS}|{_OTHER_STORIES})[\W\d]*", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(rf"\W*\d*\s*({_COMMENTS})[\W\d]*", re.IGNORECASE)
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PARAGRAPH_CHARACTERS = 80
 
 
@@ -44,12 +44,14 @@ def places(
     candidates = [block for block in blocks if block.element not in chrome]
     landmark = _declared_landmark(candidates)
     likely = set() if landmark else _likely_part(candidates, elements, container)
+    foreign = _beside_the_story(candidates, elements)
 
     def place(element: Element) -> Place:
         if element in chrome:
             return Place.CHROME
         if landmark:
-            return Place.ARTICLE if element.landmark >= landmark else Place.BESIDE
+            inside = element.landmark >= landmark and element not in foreign
+            return Place.ARTICLE if inside else Place.BESIDE
         return Place.LIKELY if element in likely else Place.UNLIKELY
 
     return [place(block.element) for block in blocks]
@@ -59,7 +61,7 @@ def _chrome(
     blocks: Sequence[Block], elements: Sequence[Element], container: Mapping[Element, Element]
 ) -> set[Element]:
     """The elements that are page furniture or lie within it."""
-    opening = {container[block.element]: block.text for block in reversed(blocks)}
+    announced = _announced(blocks, elements, container)
     chrome, own_header = set(), set()
     for element in elements[1:]:
         parent, hints = element.parent, element.chrome_hints
@@ -70,14 +72,52 @@ def _chrome(
         # What holds the title and most of the text wraps the page, whatever it is called.
         wraps_page = element.has_title and 2 * element.characters > elements[0].characters
         wraps_page &= element.tag == "form" or element.tag not in CHROME_TAGS
-        heading = opening.get(element, "")
-        announced = len(heading) < _PARAGRAPH_CHARACTERS and _ASIDE_HEADING.fullmatch(heading)
-        if parent in chrome or (hints or announced) and not wraps_page:
+        if parent in chrome or (hints or element in announced) and not wraps_page:
             chrome.add(element)
     # Of the article's own header, only the title is part of the text.
     return chrome | {element for element in own_header if element.tag not in HEADINGS}
 
 
+def _announced(
+    blocks: Sequence[Block], elements: Sequence[Element], container: Mapping[Element, Element]
+) -> set[Element]:
+    """What a line like "3 comments" stands over: the container or the section that it opens."""
+
+    def reads(block: Block, wording: re.Pattern) -> bool:
+        return len(block.text) < _PARAGRAPH_CHARACTERS and bool(wording.fullmatch(block.text))
+
+    opening = {container[block.element]: block for block in reversed(blocks)}
+    found = {box for box, block in opening.items() if reads(block, _ASIDE_HEADING)}
+    subheadings = (block for block in blocks if block.element.tag in _SUBHEADINGS)
+    headings = {block.element for block in subheadings if reads(block, _COMMENTS_HEADING)}
+    # A section runs through the heading's siblings, up to the next heading of at least its rank.
+    open_rank: dict[Element, str] = {}
+    for element in elements:
+        if element in headings:
+            open_rank.setdefault(element.parent, element.tag)
+        elif element.tag in HEADINGS and element.tag <= open_rank.get(element.parent, ""):
+            del open_rank[element.parent]
+        if element.parent in open_rank:
+            found.add(element)
+    return found
+
+
+def _beside_the_story(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
+    """Where one article has the title and a text, the other articles are teasers or comments."""
+    article = {elements[0]: None}
+    for element in elements[1:]:
+        article[element] = element if element.tag == "article" else article[element.parent]
+    prose = Counter()
+    for block in blocks:
+        prose[article[block.element]] += 0 if block.element.tag in HEADINGS else block.prose
+    titled = {article[block.element] for block in blocks if block.element.tag == "h1"} - {None}
+    longest = max((prose[story] for story in titled), default=0)
+    if longest < _PARAGRAPH_CHARACTERS:
+        return set()
+    stories = {story for story in titled if 3 * prose[story] > longest}
+    return {block.element for block in blocks if article[block.element] not in stories}
+
+
 def _declared_landmark(blocks: Sequence[Block]) -> int:
     """Teasers are often marked as articles, so a landmark must hold the title or real text."""
     prose = Counter()

@@ -40,6 +40,19 @@ LAYOUTS = {
         <div><h3>2 Comments</h3><p>{NOISE}<p>{NOISE}</div>""",
     "line breaks": f"<h1>A title</h1>{FIRST}<br> <br/>Yes<h2>Next<br>part</h2>{SECOND}",
     "teaser as article": f"<div>{STORY}</div><div><article>More on this</article></div>",
+    "teasers beside the article": f"""<main><article>{STORY}</article>
+        <div><article><h2>Elsewhere</h2><p>{NOISE}</p></article>
+        <article><h1>Also new</h1><p>In short.</p></article></div></main>""",
+    "comments as articles": f"""<article>{STORY}<section><article><p>{NOISE} {NOISE} {NOISE}</p>
+        </article><article><p>Me too!</p></article></section></article>""",
+    "body as inner article": f"""<article><h1>A title</h1><article><p>{FIRST}<p>Yes
+        <h2>Next part</h2><p>{SECOND}</article></article>""",
+    "comments under a heading": f"""<main>{STORY}<h2>2 comments</h2><h3>A reader</h3><p>{NOISE}</p>
+        <div><p>{NOISE}</p></div></main>""",
+    "states in class names": f"""<div class="menu-open"><div>{LINKS}</div>
+        <article class="comments-open share-enabled">{STORY}</article></div>
+        <div class="comments">{NOISE * 4}</div>""",
+    "fallback for a film": f"<article>{STORY}<video><p>{NOISE}</p></video></article>",
 }
 
 
