@@ -7,7 +7,9 @@ shingle sets. A bucket is never expanded into all its pairs:
 1. Documents with the same words are represented by one of them.
 2. Each member of a bucket is compared with the bucket's first. This connects a group of near
    copies with about as many comparisons as it has members.
-3. Only the pairs that this leaves in different components are still open. They are compared in
+3. The first may only share a passage with such a group. So the members of a bucket that still
+   spans components are compared with its centre, which has the fewest shingles of its own.
+4. Only the pairs that this leaves in different components are still open. They are compared in
    tiles of bounded size, so no link that would join two components is lost.
 """
 
@@ -127,11 +129,14 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     texts, sketches = (df.join(involved, "doc_id", "left_semi") for df in (texts, sketches))
     suspects = store(texts.join(sketches.drop("digest"), "doc_id"))
 
+    def linked(components: DataFrame, pairs: DataFrame) -> DataFrame:
+        return _merged(components, _confirmed(pairs, suspects, similarity))
+
     with_first = members.where("first < doc_id").selectExpr("first AS a", "doc_id AS b").distinct()
-    links = _confirmed(_close(with_first, suspects, similarity), suspects, similarity)
-    components = _merged(suspects.selectExpr("doc_id", "doc_id AS component"), links)
+    components = suspects.selectExpr("doc_id", "doc_id AS component")
+    components = linked(components, _close(with_first, suspects, similarity))
 
-    # A bucket's first has met all the others, so it takes no further part.
+    # A bucket's first has met all the others, so it takes no further part; nor does its centre.
     undecided = _undecided(members.where("first < doc_id").drop("first").join(components, "doc_id"))
     if undecided is None:
         return components
@@ -141,8 +146,17 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     undecided = _undecided(united.select("key", "doc_id", "component").distinct())
     if undecided is None:
         return components
-    pairs = _close_in_tiles(undecided.join(hopeful, "doc_id"), similarity)
-    return _merged(components, _confirmed(pairs, suspects, similarity))
+
+    members = _around_centres(undecided, hopeful, similarity)
+    with_centre = members.where("apart").selectExpr("centre AS a", "doc_id AS b").distinct()
+    components = linked(components, _close(with_centre, suspects, similarity))
+
+    # No link is sought within a camp: a component, or all distinctive members that lead theirs.
+    camp = F.expr("IF(distinctive AND component = doc_id, NULL, component)")
+    undecided = _undecided(members.join(components, "doc_id").withColumn("camp", camp), "camp")
+    if undecided is None:
+        return components
+    return linked(components, _close_in_tiles(undecided.join(hopeful, "doc_id"), similarity))
 
 
 def _shared_buckets(sketches: DataFrame, index: HammingIndex) -> DataFrame:
@@ -200,20 +214,20 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _undecided(members: DataFrame) -> DataFrame | None:
-    """The members of the buckets that span several components, or None if there are none.
+def _undecided(members: DataFrame, camp: str = "component") -> DataFrame | None:
+    """The members of the buckets that span several values of ``camp``, or None if there are none.
 
-    Each row tells its bucket's ``size``, ``smallest`` member, ``largest`` component and the number
-    of ``outsiders`` to that.
+    Each row tells its bucket's ``size``, ``smallest`` member, ``largest`` camp and the number of
+    ``outsiders`` to that.
     """
     buckets, seen = store_and_measure(
-        members.groupBy("key", "component")
+        members.groupBy("key", camp)
         .agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"))
         .groupBy("key")
         .agg(
             F.sum("count").alias("size"),
             F.min("doc_id").alias("smallest"),
-            F.max_by("component", "count").alias("largest"),
+            F.max_by(camp, "count").alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
         .where("outsiders > 0")
@@ -250,14 +264,38 @@ def _hopeful(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return store(map_texts(hopeful, partial(_with_parity, similarity=similarity), columns))
 
 
+def _around_centres(members: DataFrame, hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tell members their bucket's ``centre``, and whether it is ``apart`` from their component.
+
+    Any partner adds at least as many unshared shingles to a union as the centre does, and members
+    that cannot afford those are left out. A ``distinctive`` member could not afford as many as it
+    has itself, so two of them are never linked.
+    """
+    size, shared = F.col("n_shingles"), F.col("n_shared")
+    sized = store(members.join(hopeful.select("doc_id", size, shared), "doc_id"))
+    centre = F.min(F.struct((size - shared).alias("unshared"), "doc_id", "component"))
+    return store(
+        sized.join(store(sized.groupBy("key").agg(centre.alias("centre"))), "key")
+        .where("doc_id != centre.doc_id")
+        .where(similarity.reached(shared, size, shared + F.col("centre.unshared")))
+        .select(
+            "key",
+            "doc_id",
+            F.col("centre.doc_id").alias("centre"),
+            F.expr("component != centre.component").alias("apart"),
+            (~similarity.reached(shared, size, size)).alias("distinctive"),
+        )
+    )
+
+
 def _close_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each bucket into blocks, and compare every two of them in a tile of their own.
 
-    A component that dominates a large bucket gets blocks to itself, which do not meet each other.
+    A camp that dominates a large bucket gets blocks to itself, which do not meet each other.
     """
     size, outsiders, spread = F.col("size"), F.col("outsiders"), F.xxhash64("doc_id")
     dominated = (size > TILE_SIDE) & (2 * outsiders < size)
-    inside = dominated & (F.col("component") == F.col("largest"))
+    inside = dominated & F.expr("camp <=> largest")
     mixed_blocks = F.ceil(F.when(dominated, outsiders).otherwise(size) / TILE_SIDE)
     own_blocks = F.when(dominated, F.ceil((size - outsiders) / TILE_SIDE)).otherwise(0)
     block = F.when(inside, mixed_blocks + F.pmod(spread, own_blocks))

@@ -87,3 +87,44 @@ def test_an_index_that_would_miss_links_is_refused():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
+
+
+@pytest.fixture
+def tiled_pairs(monkeypatch):
+    """For each call, the pairs across camps that the tiles have to compare."""
+    counts, close_in_tiles = [], near_copies._close_in_tiles
+
+    def counting(members, similarity):
+        buckets = set(rows(members, "key", "size", "outsiders"))
+        counts.append(sum(size * outsiders for _, size, outsiders in buckets))
+        return close_in_tiles(members, similarity)
+
+    monkeypatch.setattr(near_copies, "_close_in_tiles", counting)
+    monkeypatch.setattr(near_copies, "TILE_SIDE", 16)
+    return counts
+
+
+def around_one_passage(own_words):
+    """Texts of the same 100 words, followed by as many words of their own as given."""
+    return [text_of(prose(0, 100), prose(seed, n)) for seed, n in enumerate(own_words, start=1)]
+
+
+def test_a_group_behind_unrelated_firsts_is_not_compared_in_pairs(spark, tiled_pairs):
+    docs = documents(spark, around_one_passage([40] * 100 + [2 + i % 32 for i in range(200)]))
+    checked_components(docs)
+    assert sum(tiled_pairs) < 300
+
+
+def test_texts_just_short_of_a_link_are_not_compared_in_pairs(spark, tiled_pairs):
+    texts = around_one_passage([24] * 300)
+    docs = documents(spark, [*texts, f"{texts[-1]} more"])
+    checked_components(docs)
+    assert sum(tiled_pairs) < 30 * len(texts)
+
+
+def test_tiles_find_a_link_that_neither_first_nor_centre_has_a_part_in(spark, tiled_pairs):
+    texts = around_one_passage([40] * 100)
+    texts += [*(f"{text} more" for text in texts), text_of(prose(0, 100)), text_of(prose(0, 99))]
+    found = checked_components(documents(spark, texts))
+    assert [found[i] for i in (0, 100, 200, 201)] == [0, 0, 200, 200]
+    assert tiled_pairs
