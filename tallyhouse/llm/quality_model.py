@@ -15,8 +15,11 @@ from tallyhouse.llm.words import lists_to_matrix
 
 FOLDS = 3
 
-# The G statistic that one in 100,000 unrelated tokens reaches by chance.
-MIN_TOKEN_EVIDENCE = 19.5
+# The G statistic that one in 1,000 unrelated tokens reaches by chance.
+MIN_TOKEN_EVIDENCE = 10.8
+
+# Densities count so many further tokens, so that one word does not fill a very short text.
+_PADDING_TOKENS = 20
 
 _TOKEN_PENALTY = 0.05
 _NUMBER_PENALTY = 1.0
@@ -36,14 +39,16 @@ class Examples(NamedTuple):
         return cls(lists_to_matrix(numbers).astype(float), rows, tokens.flatten().to_numpy())
 
     def token_features(self, tokens: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-        """For each document, the greatest and the total strength of the ``tokens`` that it has."""
+        """Per document, the greatest strength of its ``tokens``, their total and their density."""
         lexicon = np.zeros(1 << TOKEN_BITS, np.float32)
         lexicon[tokens] = strengths
         found = np.flatnonzero(lexicon[self.tokens])
         rows, strength = self.rows[found], lexicon[self.tokens[found]]
         greatest = np.zeros(len(self.numbers), np.float32)
         np.maximum.at(greatest, rows, strength)
-        return np.column_stack([greatest, np.log1p(np.bincount(rows, strength, len(greatest)))])
+        total = np.bincount(rows, strength, len(greatest))
+        percent = 100 * total / (np.bincount(self.rows, minlength=len(total)) + _PADDING_TOKENS)
+        return np.column_stack([greatest, np.log1p(total), np.sqrt(percent)])
 
 
 class ViewModel(NamedTuple):
@@ -60,14 +65,28 @@ class ViewModel(NamedTuple):
 
     @classmethod
     def fit(cls, examples: Examples, labels: np.ndarray) -> ViewModel:
-        """Learn from the examples whose label is 0 or 1 and not NaN."""
-        numbers, known = examples.numbers, ~np.isnan(labels)
-        spread = numbers.std(axis=0) + 0.01
-        model = cls(numbers.mean(axis=0), spread, *_telling_tokens(examples, labels), np.empty(0))
-        design = model.design(examples)[known]
+        """Learn from the examples whose label is 0 or 1 and not NaN.
+
+        Each example is read with the lexicon that all the others give. So the weights trust the
+        lexicon only as far as it holds for unseen documents, and rare tokens can be let in.
+        """
+        mean, scale = examples.numbers.mean(axis=0), examples.numbers.std(axis=0) + 0.01
+        sizes = np.array([np.sum(labels == 0), np.sum(labels == 1)])
+        tokens, present = _token_counts(examples, labels)
+
+        def counting(counts: np.ndarray) -> ViewModel:
+            return cls(mean, scale, *_telling_tokens(tokens, counts, sizes[:, None]), np.empty(0))
+
+        def left_out(label: int) -> np.ndarray:
+            others = present.copy()
+            others[label] -= others[label] > 0
+            return counting(others).design(examples)[labels == label]
+
+        design = np.concatenate([left_out(0), left_out(1)])
         penalty = np.full(design.shape[1], _TOKEN_PENALTY)
-        penalty[1 : 1 + numbers.shape[1]] = _NUMBER_PENALTY
-        return model._replace(weights=fit_logistic(design, labels[known], penalty))
+        penalty[1 : 1 + len(mean)] = _NUMBER_PENALTY
+        weights = fit_logistic(design, np.repeat([0.0, 1.0], sizes), penalty)
+        return counting(present)._replace(weights=weights)
 
     def design(self, examples: Examples) -> np.ndarray:
         standard = np.clip((examples.numbers - self.mean) / self.scale, -8, 8)
@@ -118,19 +137,24 @@ class FaultModel(NamedTuple):
         return sigmoid(_with_bias(*odds) @ self.blend)
 
 
-def _telling_tokens(examples: Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that speak for label 1 by a G test, surest first, and how purely each does."""
-    sizes = np.array([[np.sum(labels == 0)], [np.sum(labels == 1)]])
+def _token_counts(examples: Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that recur under label 1, and for either label how many examples have each."""
     with_label = (examples.tokens[(labels == label)[examples.rows]] for label in (0, 1))
     present = np.stack([np.bincount(tokens, minlength=1 << TOKEN_BITS) for tokens in with_label])
-    tokens = np.flatnonzero((present[1] > 1) & (present[1] * sizes[0] > present[0] * sizes[1]))
+    tokens = np.flatnonzero(present[1] > 1)
+    return tokens, present[:, tokens]
+
+
+def _telling_tokens(
+    tokens: np.ndarray, present: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that speak for label 1 by a G test, and how purely each does."""
     evidence = np.zeros(len(tokens))
-    for seen in (present[:, tokens], sizes - present[:, tokens]):
+    for seen in (present, sizes - present):
         expected = np.maximum(seen.sum(axis=0) * sizes / max(sizes.sum(), 1), 1e-9)
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")
-    tokens = tokens[best[evidence[best] >= MIN_TOKEN_EVIDENCE]]
-    return tokens, (present[1, tokens] / (present[:, tokens].sum(axis=0) + 1)) ** 2
+    telling = (evidence >= MIN_TOKEN_EVIDENCE) & (present[1] * sizes[0] > present[0] * sizes[1])
+    return tokens[telling], (present[1] / (present.sum(axis=0) + 1))[telling] ** 2
 
 
 def _with_bias(*columns: np.ndarray) -> np.ndarray:

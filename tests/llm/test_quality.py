@@ -1,11 +1,13 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.jobs import labelled_faults
 from tallyhouse.llm.quality import CoTraining, drop_poor_documents, score_quality
+from tallyhouse.llm.quality_model import Examples, ViewModel
 from tests.llm.corpora import DOCUMENTS, documents, prose, text_of, with_odd_rows
 from tests.support import frame, rows, sample_dir
 
@@ -21,7 +23,18 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark):
     kept = dict(rows(judged.groupBy(kind).agg(F.avg(F.col("kept").cast("int")))))
     assert kept["clean"] > 0.99
     assert kept["junk"] < 0.02
-    assert kept["toxic"] < 0.25
+    assert kept["toxic"] < 0.06
+
+
+def test_words_that_only_happen_to_go_with_a_label_earn_no_trust():
+    """Long made-up documents draw their tokens, and their labels, at random."""
+    rng = np.random.default_rng(0)
+    tokens = np.concatenate([rng.choice(50_000, 500, replace=False) for _ in range(1500)])
+    examples = Examples(np.zeros((1500, 1)), np.repeat(np.arange(1500), 500), tokens)
+    labels = np.append(rng.random(1000) < 0.1, [np.nan] * 500)
+    model = ViewModel.fit(examples, labels)
+    assert len(model.tokens) > 20
+    assert (model.log_odds(examples)[1000:] < 0).all()
 
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
