@@ -2,12 +2,13 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,13 @@ from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.mixing import mix_sources, sized_in_words
 from tallyhouse.llm.near_copies import drop_near_copies
 from tallyhouse.llm.quality import drop_poor_documents
-from tallyhouse.llm.steps import store
+from tallyhouse.llm.steps import step_settings, stored_result
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import release, tracked_steps
 from tallyhouse.runtime.session import build_session
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what classifiers trained on ``labels`` take for junk or toxic, and blank texts."""
@@ -56,10 +61,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads its predecessor's result back from Parquet."""
+    """Apply all stages to ``documents``. Each reads its predecessor's result back from Parquet.
+
+    That result is removed once the next is written, so copies of the corpus do not pile up.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        superseded, docs = docs, stored_result(stage)(spark, docs, sf_dir)
+        release(superseded)
+    return docs
+
+
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip those that are there.
+
+    A result gets its name only when it is complete, and counts only for the input files that it
+    was made from. After a change to the stages themselves, name a new ``work_dir``.
+    """
+    data = Folder(spark, data_dir)
+    origin = " ".join([data.path, *(data.fingerprint(f"{name}.parquet") for name in INPUT_TABLES)])
+    work = Folder(spark, f"{work_dir}/{hashlib.sha256(origin.encode()).hexdigest()[:16]}")
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if not work.exists(f"{name}.parquet"):
+            draft = work.draft_name(name)
+            with tracked_steps() as on_the_way, step_settings(spark):
+                stage(spark, docs, data_dir).write.parquet(f"{work.path}/{draft}")
+            work.move(draft, f"{name}.parquet")
+            release(*on_the_way)
+        docs = read_table(spark, work.path, name)
     return docs
 
 
@@ -67,8 +97,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
     parser.add_argument("output_dir", help="new folder for the shards, one subfolder each")
-    options = parser.parse_args()
-    placed = run(build_session(), options.data_dir)
+    parser.add_argument("--work-dir", help="folder that keeps finished stages, for a restart")
+    options, spark = parser.parse_args(), build_session()
+    if options.work_dir:
+        placed = resume(spark, options.data_dir, options.work_dir)
+    else:
+        placed = run(spark, options.data_dir)
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(options.output_dir, partitionBy="shard")
 

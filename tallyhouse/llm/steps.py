@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import shuffle_width
@@ -18,22 +19,30 @@ MAX_BROADCAST_ROWS = 500_000
 # Splitting a key with fewer rows than this costs more than it saves.
 MIN_ROWS_PER_SALT = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Later steps read the files, so a step's shuffle output is released at once. A job then needs
+    # the local disk of its largest step and not that of all steps together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
-def store_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write a step to the shared folder, counting its ``rows`` and computing ``measures``.
-
-    Later steps read the files, so the step's shuffle output is released at once. A job then needs
-    the local disk of its largest step and not that of all steps together.
-    """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_SETTINGS`` within the block, and then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
-        return materialize_and_measure(df, rows=F.count("*"), **measures)
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def store_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a step to the shared folder, counting its ``rows`` and computing ``measures``."""
+    with step_settings(df.sparkSession):
+        return materialize_and_measure(df, rows=F.count("*"), **measures)
 
 
 def store(df: DataFrame) -> DataFrame:

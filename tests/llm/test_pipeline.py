@@ -1,8 +1,11 @@
 """The stages together, on a made-up corpus with one planted case for each."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tallyhouse.llm.steps import store
@@ -49,3 +52,42 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     tables = {"labels": frame(spark, LABELS, []), "benchmark": frame(spark, ITEMS, [])}
     folder = write_tables(tmp_path, documents=documents(spark, []), **tables)
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_only_the_last_result_outlasts_a_run(spark, tmp_path, monkeypatch):
+    files = []
+
+    def stage(spark, docs, folder):
+        step = store(docs)
+        files.extend(Path(urlparse(df.inputFiles()[0]).path) for df in (docs, step))
+        return step
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder = write_tables(tmp_path, documents=documents(spark, ["a"]))
+    assert rows(corpus_pipeline.run(spark, folder), "text") == [("a",)]
+    assert [file.exists() for file in files] == [True, False, False, False]
+
+
+def test_a_restart_skips_finished_stages_until_an_input_changes(spark, tmp_path, monkeypatch):
+    started = []
+
+    def attempt(**conditions):
+        def keeping(name):
+            def stage(spark, docs, folder):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return rows(corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work"), "text")
+
+    tables = {"labels": frame(spark, LABELS, []), "benchmark": frame(spark, ITEMS, [])}
+    write_tables(tmp_path, documents=documents(spark, "abc"), **tables)
+    with pytest.raises(Exception, match="stopped while writing"):
+        attempt(first="text != 'a'", second="isnull(assert_true(false, 'stopped while writing'))")
+    assert attempt(first="text != 'a'", second="text != 'b'") == [("c",)]
+    assert started == ["first", "second", "second"]
+
+    write_tables(tmp_path, documents=documents(spark, "abcd"))
+    assert attempt(first="text != 'a'", second="text != 'b'") == [("c",), ("d",)]
