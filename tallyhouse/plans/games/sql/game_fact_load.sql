@@ -16,13 +16,14 @@ timed AS (
     FROM kept
 )
 SELECT game_id AS dim_game_id, game_date_est AS dim_game_date, season AS dim_season,
-    COLUMNS('^(team_id|player_id|player_name|start_position)$') AS "dim_\1",
+    team_id AS dim_team_id, player_id AS dim_player_id, player_name AS dim_player_name,
+    start_position AS dim_start_position,
     team_id = home_team_id AS dim_is_playing_at_home,
     (comment_text LIKE '%DNP%') IS TRUE AS dim_did_not_play,
     (comment_text LIKE '%DND%') IS TRUE AS dim_did_not_dress,
     (comment_text LIKE '%NWT%') IS TRUE AS dim_not_with_team,
     clock[1] + coalesce(clock[2], 0) / 60 AS m_minutes,
-    COLUMNS('^(fgm|fga|fg3m|fg3a|oreb|dreb|reb|ast|stl|blk)$') AS "m_\1",
-    turnovers,
-    COLUMNS('^(pf|pts|plus_minus)$') AS "m_\1"
+    fgm AS m_fgm, fga AS m_fga, fg3m AS m_fg3m, fg3a AS m_fg3a, oreb AS m_oreb, dreb AS m_dreb,
+    reb AS m_reb, ast AS m_ast, stl AS m_stl, blk AS m_blk, turnovers, pf AS m_pf, pts AS m_pts,
+    plus_minus AS m_plus_minus
 FROM timed JOIN games USING (game_id)
