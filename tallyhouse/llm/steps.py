@@ -23,6 +23,8 @@ STEP_SETTINGS = {
     # Later steps read the files, so a step's shuffle output is released at once. A job then needs
     # the local disk of its largest step and not that of all steps together.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
