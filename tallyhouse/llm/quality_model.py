@@ -15,8 +15,8 @@ from tallyhouse.llm.words import lists_to_matrix
 
 FOLDS = 3
 
-# The G statistic that one in 1,000 unrelated tokens reaches by chance.
-MIN_TOKEN_EVIDENCE = 10.8
+# The G statistic that one in 10,000 unrelated tokens reaches by chance.
+MIN_TOKEN_EVIDENCE = 15.1
 
 # Densities count so many further tokens, so that one word does not fill a very short text.
 _PADDING_TOKENS = 20
@@ -154,7 +154,7 @@ def _telling_tokens(
         expected = np.maximum(seen.sum(axis=0) * sizes / max(sizes.sum(), 1), 1e-9)
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     telling = (evidence >= MIN_TOKEN_EVIDENCE) & (present[1] * sizes[0] > present[0] * sizes[1])
-    return tokens[telling], (present[1] / (present.sum(axis=0) + 1))[telling] ** 2
+    return tokens[telling], (present[1] / (present.sum(axis=0) + 1))[telling] ** 4
 
 
 def _with_bias(*columns: np.ndarray) -> np.ndarray:

@@ -26,8 +26,10 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark):
     assert kept["toxic"] < 0.06
 
 
-def test_words_that_only_happen_to_go_with_a_label_earn_no_trust():
+def test_words_that_only_happen_to_go_with_a_label_earn_no_trust(monkeypatch):
     """Long made-up documents draw their tokens, and their labels, at random."""
+    # A low bar lets many such words into the lexicon.
+    monkeypatch.setattr("tallyhouse.llm.quality_model.MIN_TOKEN_EVIDENCE", 10.8)
     rng = np.random.default_rng(0)
     tokens = np.concatenate([rng.choice(50_000, 500, replace=False) for _ in range(1500)])
     examples = Examples(np.zeros((1500, 1)), np.repeat(np.arange(1500), 500), tokens)
