@@ -7,6 +7,7 @@ window. These operators cover those cases.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -29,6 +30,12 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(df: DataFrame, work: int, per_task: int) -> int:
+    """Enough tasks to give each ``per_task`` of the ``work``, and smaller ones while cores idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(work / per_task), min(cores, math.ceil(16 * work / per_task)), 1)
+
+
 def heavy_keys(rows: DataFrame, keys: Names, rows_per_salt: int | None = None) -> DataFrame | None:
     """The keys with more than ``rows_per_salt`` rows, and into how many ``_salts`` to cut each.
 

@@ -61,17 +61,16 @@ def maintain_distinct_hits(
     log = LiveLog(warehouse, DISTINCT_HITS)
 
     def take(deliveries: DataFrame, batch_id: int) -> None:
-        with temporary(deliveries.distinct(), days=F.collect_set("date")) as (hits, seen):
-            new = log.unseen(hits, HIT_IDENTITY, batch_id, partitions=[*seen["days"], None])
-            log.add(DISTINCT_HITS.regrouped(new), batch_id)
-
-    identified = web_events.select(*HIT_IDENTITY).withColumns(
-        {
-            "user_id": F.col("user_id").cast("string"),
-            "device_id": F.col("device_id").cast("string"),
-            "date": F.col("event_time").cast("date"),
-        }
-    )
+        hits = deliveries.withColumns(
+            {
+                "user_id": F.col("user_id").cast("string"),
+                "device_id": F.col("device_id").cast("string"),
+                "date": F.col("event_time").cast("date"),
+            }
+        )
+        log.add(log.unseen(hits, batch_id), batch_id)
+
+    identified = web_events.select(*HIT_IDENTITY)
     return start_batches(identified, warehouse, DISTINCT_HITS.name, take, every)
 
 
@@ -153,8 +152,7 @@ def maintain_host_arrays(
                 add_visits(visits.where("host_name IS NOT NULL"), seen["days"], batch_id)
 
     def add_visits(visits: DataFrame, days: list[date], batch_id: int) -> None:
-        new = counted.unseen(visits.select(*visit).dropna(), visit, batch_id, days)
-        counted.add(COUNTED_VISITS.regrouped(new), batch_id)
+        counted.add(counted.unseen(visits.select(*visit).dropna(), batch_id), batch_id)
         before = date.fromisoformat(arrays.table.note("through", str(min(days))))
         through = max(*days, before)
         parts = [visits.drop("user_id"), counted.added_by(batch_id, days)]

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.names import union_all
+from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.tables import Notes, TableSpec, Warehouse, latest_rows
 
 # Once so many batches have added to a partition, the small loads among them are merged.
@@ -21,6 +24,9 @@ COMPACT_AFTER = 16
 # A running stream removes the files it has superseded once they are so many versions old.
 KEPT_VERSIONS = 64
 
+# How many rows of a batch one task compares with each other and with the stored ones.
+ROWS_PER_TASK = 500_000
+
 
 def start_batches(
     stream: DataFrame,
@@ -94,18 +100,30 @@ class LiveLog:
         """The rows of earlier batches: the same on every attempt at this one."""
         return self.table.read(partitions).where(F.col("batch") < batch_id)
 
-    def unseen(
-        self, rows: DataFrame, key: Sequence[str], batch_id: int, partitions: Iterable | None = None
-    ) -> DataFrame:
-        """Those of the stored ``rows`` whose ``key`` no earlier batch brought.
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Each of the ``rows`` that no earlier batch brought, once, grouped by partition.
 
-        Nulls equal each other. The table is first narrowed by a hash of the key, so that Spark can
-        broadcast a few bytes per row of a small batch instead of shuffling the table.
+        Nulls equal each other. Only the partitions that ``rows`` fall in are read, and they are
+        narrowed by a hash before any whole row moves. A single shuffle, as wide as the batch is
+        large, then serves to drop copies, to compare in full and to write few files.
         """
-        hashed, whole = F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key")
-        stored = self.before(batch_id, partitions).select(hashed, whole)
-        suspects = stored.join(rows.select(hashed), "_hash", "left_semi")
-        return rows.select("*", whole).join(suspects, "_key", "left_anti").drop("_key")
+        partition, columns = self.table.spec.partition, rows.columns
+        sizes = dict(rows.groupBy(partition).count().collect())
+        arrived, stored = (
+            side.select(*columns, F.xxhash64(*columns).alias("_hash"))
+            for side in (rows, self.before(batch_id, sizes))
+        )
+        shared = stored.select("_hash").join(arrived.select("_hash"), "_hash", "left_semi")
+        suspects, _ = sift(stored, shared)
+        tasks = task_count(rows, sum(sizes.values()), ROWS_PER_TASK)
+        return (
+            union_all([arrived, suspects.withColumn("_known", F.lit(True))])
+            .repartitionByRange(tasks, partition, "_hash")
+            .groupBy(*columns, "_hash")
+            .agg(F.count("_known").alias("_known"))
+            .where("_known = 0")
+            .select(columns)
+        )
 
     def _compact(self) -> None:
         """Runs ahead of a batch, so the state before that batch stays intact for a repeat of it."""
