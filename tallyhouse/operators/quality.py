@@ -80,18 +80,29 @@ def orphans(df: DataFrame, column: str, target: DataFrame, target_column: str) -
     return counted.join(known, column, "left_anti")
 
 
-def unmatched_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+def unmatched_rows(
+    df: DataFrame, other: DataFrame, scope: Column | None = None, reverse: bool = False
+) -> DataFrame:
     """One row: the ``checked_rows`` of ``df``, and the ``unmatched_rows`` that ``other`` lacks.
 
-    Columns are matched by position. Equal rows are counted together before the shuffle.
+    Columns are matched by position. Equal rows are counted together before the shuffle. Only rows
+    in ``scope``, a condition on the columns of ``df``, are checked. ``reverse`` checks the rows of
+    ``other`` instead; within one query, both directions share their scans and their shuffle.
     """
     names = [f"_{place}" for place in range(len(df.columns))]
+    checked = F.col("_second" if reverse else "_first")
     return (
         df.toDF(*names)
-        .withColumn("_checked", F.lit(True))
-        .union(other.withColumn("_checked", F.lit(False)))
+        .withColumn("_is_first", F.lit(True))
+        .union(other.withColumn("_is_first", F.lit(False)))
         .groupBy(*names)
-        .agg(F.count_if("_checked").alias("_rows"), F.bool_and("_checked").alias("_unmatched"))
+        .agg(F.count_if("_is_first"), F.count_if(~F.col("_is_first")))
+        .toDF(*df.columns, "_first", "_second")
+        .select(
+            # Both counts come first and in a fixed order, so that both directions plan alike.
+            (F.least("_first", "_second") == 0).alias("_unmatched"),
+            (checked if scope is None else F.when(scope, checked)).alias("_rows"),
+        )
         .selectExpr(
             "coalesce(sum(_rows), 0) AS checked_rows",
             "coalesce(sum(_rows) FILTER (WHERE _unmatched), 0) AS unmatched_rows",

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,17 @@ from tallyhouse.plans.traffic.model import (
 from tallyhouse.plans.warehouse.refresh import TABLES, warehouse_full_refresh
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
-# Per check, some rows and the rows among which each of them should be found.
-Checks = dict[str, tuple[DataFrame, DataFrame]]
+
+class Check(NamedTuple):
+    """Each of the ``rows`` in ``scope`` should be ``among`` the others, or the ``reverse``."""
+
+    rows: DataFrame
+    among: DataFrame
+    scope: Column | None = None
+    reverse: bool = False
+
+
+Checks = dict[str, Check]
 
 
 @dataclass(frozen=True)
@@ -94,7 +104,7 @@ def activity_checks(tables: Mapping[str, TableState]) -> Checks:
     if {USERS_CUMULATED.name, USER_DEVICES_CUMULATED.name} <= set(lists):
         user_days, covered = lists[USERS_CUMULATED.name]
         browser_days, _ = lists[USER_DEVICES_CUMULATED.name]
-        checks["browser_days_in_user_lists"] = (browser_days.where(covered), user_days)
+        checks["browser_days_in_user_lists"] = Check(browser_days.where(covered), user_days)
     for entity, snapshots, arrays, model in (
         ("user", USERS_CUMULATED, ARRAY_METRICS, USER_METRICS),
         ("host", HOSTS_CUMULATED, HOST_ARRAY_METRICS, HOST_METRICS),
@@ -102,8 +112,8 @@ def activity_checks(tables: Mapping[str, TableState]) -> Checks:
         if snapshots.name in lists and arrays.name in tables:
             listed, in_lists = lists[snapshots.name]
             busy, in_arrays = _busy_days(tables[arrays.name], model)
-            checks[f"{entity}_array_days_in_lists"] = (busy.where(in_lists), listed)
-            checks[f"{entity}_list_days_in_arrays"] = (listed.where(in_arrays), busy)
+            checks[f"{entity}_array_days_in_lists"] = Check(busy, listed, in_lists)
+            checks[f"{entity}_list_days_in_arrays"] = Check(busy, listed, in_arrays, reverse=True)
     return checks
 
 
@@ -134,7 +144,7 @@ def _gap_checks(tables: Mapping[str, TableState]) -> Checks:
             first_stored = F.lit(date.fromisoformat(snapshots.partitions[0]))
             since = F.greatest(F.array_min(listed_dates(spec)), first_stored)
             due = snapshots.latest().select(spec.key[0], each_between(since, F.col("date")))
-            checks[f"days_in_{spec.name}"] = (due, snapshots.read().select(*spec.key))
+            checks[f"days_in_{spec.name}"] = Check(due, snapshots.read().select(*spec.key))
     return checks
 
 
@@ -150,9 +160,9 @@ def _film_checks(tables: Mapping[str, TableState]) -> Checks:
     in_history = year.between(history.latest().agg(F.min(HISTORY.start)).scalar(), last_version)
     in_actors = year.between(int(actors.partitions[0]), int(actors.partitions[-1]))
     return {
-        "actor_years_in_history": (yearly.where(in_history), unrolled),
-        "history_years_in_actors": (unrolled.where(in_actors), yearly),
-        "years_in_history_versions": (
+        "actor_years_in_history": Check(yearly, unrolled, in_history),
+        "history_years_in_actors": Check(yearly, unrolled, in_actors, reverse=True),
+        "years_in_history_versions": Check(
             unrolled.where(year >= first_version).select(year).distinct(),
             history.read().select(HISTORY.stamp),
         ),
@@ -167,13 +177,13 @@ def _game_checks(tables: Mapping[str, TableState]) -> Checks:
             F.struct(*(F.col(f"{end}_{name}").alias(name) for name in VERTEX_KEY))
             for end in ("subject", "object")
         ]
-        checks["edge_ends_in_vertices"] = (
+        checks["edge_ends_in_vertices"] = Check(
             edges.read().select(F.inline(F.array(*ends))),
             vertices.read().select(*VERTEX_KEY),
         )
     if edges and facts:
         appearances = edges.read().where("edge_type = 'plays_in'")
-        checks["facts_in_edges"] = (
+        checks["facts_in_edges"] = Check(
             facts.read().selectExpr("string(dim_player_id)", "string(dim_game_id)"),
             appearances.select("subject_identifier", "object_identifier"),
         )

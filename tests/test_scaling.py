@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import sieve
+from tallyhouse.plans.warehouse.consistency import Check, findings
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming import live
-from tests.support import physical_plan, rows
+from tests.support import frame, physical_plan, rows
 
 
 @pytest.fixture(params=[1, sieve.FILTER_WORDS], ids=["crowded", "roomy"])
@@ -30,3 +31,15 @@ def test_new_rows_are_found_in_one_shuffle_as_wide_as_the_batch(
     assert "hashpartitioning(n#" not in physical_plan(new)
     assert log.read().count() == 10
     assert rows(new) == [(n, n % 3) for n in range(10, 40)]
+
+
+def test_both_directions_of_a_check_share_one_shuffle(spark):
+    first = frame(spark, "day int", [(1,), (1,), (2,), (2,), (9,), (None,)])
+    second = frame(spark, "other int", [(2,), (3,), (3,), (3,), (None,)])
+    checks = {
+        "forward": Check(first, second, F.col("day") < 9),
+        "reverse": Check(first, second, reverse=True),
+    }
+    report = findings(checks)
+    assert rows(report) == [("forward", 4, 2), ("reverse", 5, 3)]
+    assert physical_plan(report).partition("Initial Plan")[0].count("ReusedExchange") == 1
