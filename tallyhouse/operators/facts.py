@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import Names, aliased, as_list, other_columns
 from tallyhouse.operators.quality import enforce_constraints
+from tallyhouse.operators.sieve import sift_repeats
 
 
 def dedupe(df: DataFrame, keys: Names, order_by: Sequence[Column | str]) -> DataFrame:
@@ -21,15 +22,23 @@ def dedupe(df: DataFrame, keys: Names, order_by: Sequence[Column | str]) -> Data
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def keep_greatest(df: DataFrame, keys: Names, first: Sequence[str] = ()) -> DataFrame:
+def keep_greatest(
+    df: DataFrame, keys: Names, first: Sequence[str] = (), sifted: bool = False
+) -> DataFrame:
     """The greatest row of each key, comparing ``first`` and then all columns in table order.
 
     Nulls are lowest. The choice depends on the values alone, so every run keeps the same rows.
+    With ``sifted``, only rows whose key may repeat are shuffled, at the price of two more scans.
+    That pays for a stored table of wide rows with few repeats.
     """
     compared = [*first, *other_columns(df, [*as_list(keys), *first])]
     if not compared:
         return df.distinct()
-    return dedupe(df, keys, [F.desc(name) for name in compared])
+    greatest_first = [F.desc(name) for name in compared]
+    if not sifted:
+        return dedupe(df, keys, greatest_first)
+    contested, single = sift_repeats(df, keys)
+    return dedupe(contested, keys, greatest_first).unionByName(single)
 
 
 def dedupe_with_counts(df: DataFrame, keys: Names) -> DataFrame:
@@ -54,12 +63,15 @@ def build_fact(
     on: Names,
     grain: Names,
     columns: Mapping[str, Column],
+    sifted: bool = False,
 ) -> DataFrame:
     """One fact per ``grain`` whose header exists, with the given dimensions and measures.
 
-    ``headers`` must be unique in ``on``. Details are deduplicated before they meet them.
+    ``headers`` must be unique in ``on``. Details are deduplicated before they meet them, by
+    ``keep_greatest``, which also explains ``sifted``.
     """
-    return keep_greatest(details, grain).join(headers, as_list(on)).select(*aliased(columns))
+    kept = keep_greatest(details, grain, sifted=sifted)
+    return kept.join(headers, as_list(on)).select(*aliased(columns))
 
 
 def flag_rate(df: DataFrame, by: Names, flag: Column | str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import Names, as_list
+
 # The filter has at most this many words of 64 bits, however many hashes it stands for.
 FILTER_WORDS = 1 << 19
 
@@ -21,3 +23,10 @@ def sift(df: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = df.select("*", word).join(F.broadcast(words), "_word", "left")
     is_listed = F.expr(f"(({bits}) & ~coalesce(_set, 0L)) = 0")
     return marked.where(is_listed).select(df.columns), marked.where(~is_listed).select(df.columns)
+
+
+def sift_repeats(stored: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+    """All rows of the keys that may repeat, and the others. Only hashes of keys are shuffled."""
+    hashed = stored.withColumn("_hash", F.xxhash64(*as_list(keys)))
+    suspects, single = sift(hashed, hashed.groupBy("_hash").count().where("count > 1"))
+    return suspects.drop("_hash"), single.drop("_hash")

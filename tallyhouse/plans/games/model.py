@@ -55,7 +55,7 @@ def game_facts(spark: SparkSession, data_dir: str, season: int | None = None) ->
     if season is not None:
         games = games.where(F.col("season") == season)
         lines = lines.where(in_id_range(games))
-    return build_fact(lines, games, "game_id", FACT_GRAIN, fact_columns())
+    return build_fact(lines, games, "game_id", FACT_GRAIN, fact_columns(), sifted=True)
 
 
 def in_id_range(games: DataFrame) -> Column:
@@ -65,7 +65,7 @@ def in_id_range(games: DataFrame) -> Column:
 
 
 def kept_lines(
-    spark: SparkSession, data_dir: str, grain: Sequence[str], *columns: str
+    spark: SparkSession, data_dir: str, grain: Sequence[str], *columns: str, sifted: bool = False
 ) -> DataFrame:
     """The ``grain`` and ``columns`` of the greatest box-score line of each ``grain``.
 
@@ -75,7 +75,7 @@ def kept_lines(
     lines = GAME_DETAILS.read(spark, data_dir)
     wanted = [*grain, *columns]
     deciding = lines.columns[: max(map(lines.columns.index, wanted)) + 1]
-    return keep_greatest(lines.selectExpr(*deciding), grain).select(*wanted)
+    return keep_greatest(lines.selectExpr(*deciding), grain, sifted=sifted).select(*wanted)
 
 
 def dated_lines(

@@ -86,9 +86,11 @@ def vertex_sets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
-def appearances(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def appearances(
+    spark: SparkSession, data_dir: str, *columns: str, sifted: bool = False
+) -> DataFrame:
     """One line per game and player, stored because graph jobs read it several times."""
-    return materialize(kept_lines(spark, data_dir, APPEARANCE_GRAIN, *columns))
+    return materialize(kept_lines(spark, data_dir, APPEARANCE_GRAIN, *columns, sifted=sifted))
 
 
 def meeting_type() -> Column:
@@ -98,7 +100,7 @@ def meeting_type() -> Column:
 def game_edge_sets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The edges from players to their games, and between all players who met in a game."""
     role = ["start_position", "pts", "team_id", "team_abbreviation"]
-    lines = appearances(spark, data_dir, *role)
+    lines = appearances(spark, data_dir, *role, sifted=True)
     record = [
         F.col("contexts").alias("num_games"),
         F.col("subject_total").alias("subject_points"),

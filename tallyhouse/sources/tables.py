@@ -199,7 +199,7 @@ class Table:
         rows = conform(df, self.spec.schema, self.spec.defaults)
         if self.spec.key:
             rows = rows.sortWithinPartitions(*filter(None, [partition, *self.spec.key]))
-        rows.write.parquet(f"{self._data.path}/{load}", partitionBy=partition)
+        rows.write.parquet(f"{self._data.path}/{load}", partitionBy=partition, compression="zstd")
         if partition:
             names = self._data.names(load)
             folders = {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in names}

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import sieve
 from tallyhouse.operators.facts import (
     build_fact,
     dedupe,
@@ -57,3 +58,17 @@ def test_upsert_refuses_updates_that_repeat_a_key(spark):
     repeated = frame(spark, COLUMNS, [(1, "a", 1), (1, "b", 2)])
     with pytest.raises(ConstraintViolation, match="repeats its key"):
         upsert(frame(spark, COLUMNS, []), repeated, "id")
+
+
+@pytest.mark.parametrize("words", [1, sieve.FILTER_WORDS])
+def test_sifting_keeps_the_same_rows_however_crowded_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    others = [(key, "x", copy) for key in range(2, 200) for copy in range(1 + (key % 5 == 0))]
+    versions = frame(spark, COLUMNS, [*VERSIONS, (None, "d", 0), *others])
+    assert rows(keep_greatest(versions, "id", sifted=True)) == rows(keep_greatest(versions, "id"))
+
+
+def test_only_the_rows_of_repeated_keys_are_set_apart(spark):
+    contested, single = sieve.sift_repeats(spark.range(1_002).selectExpr("id % 1000 AS id"), "id")
+    assert rows(contested) == [(0,), (0,), (1,), (1,)]
+    assert single.count() == 998

@@ -105,3 +105,7 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_loads_are_stored_with_zstd(table):
+    assert all(name.endswith(".zstd.parquet") for name in table.read().inputFiles())
