@@ -16,9 +16,12 @@ from tallyhouse.functions.arrays import array_mean, concat_present
 from tallyhouse.functions.dates import each_between
 from tallyhouse.functions.names import Names, as_list, other_columns
 from tallyhouse.functions.text import class_label
+from tallyhouse.operators.skew import task_count
 
 # An entity whose snapshots list more items than this in all is spread over tasks, by periods.
 ITEMS_PER_TASK = 200_000
+# A task is dealt about so many times as many items, which evens out the tasks' shares.
+BLOCKS_PER_TASK = 10
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,8 @@ def cumulative_collect(
         .groupBy(*as_list(key), period)
         .agg(_sorted_items(item_cols).alias(items))
     )
-    return _carry_forward(collected, key, period, start, end, items)
+    tasks = _snapshot_tasks(df, period, start, end)
+    return _carry_forward(collected, key, period, start, end, items, tasks)
 
 
 def period_totals(df: DataFrame, model: CumulativeModel, end: int, *more: Column) -> DataFrame:
@@ -110,9 +114,12 @@ def totals_so_far(totals: DataFrame, model: CumulativeModel) -> DataFrame:
 
 
 def states_from_totals(
-    totals: DataFrame, model: CumulativeModel, start: int, end: int
+    totals: DataFrame, model: CumulativeModel, start: int, end: int, tasks: int | None = None
 ) -> DataFrame:
-    """Accumulate ``period_totals``, and any items in them, into a state per entity and period."""
+    """Accumulate ``period_totals``, and any items in them, into a state per entity and period.
+
+    ``tasks`` says how many tasks build the arrays of items.
+    """
     so_far = _so_far(model.key, model.period)
     whole_life = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest_name = F.last(model.name, ignorenulls=True).over(whole_life)
@@ -126,7 +133,7 @@ def states_from_totals(
     )
     items = model.items if model.items in totals.columns else None
     return (
-        _carry_forward(described, model.key, model.period, start, end, items)
+        _carry_forward(described, model.key, model.period, start, end, items, tasks)
         .withColumn("is_active", F.col(model.period) == F.col("last_active"))
         .drop("last_active")
     )
@@ -143,8 +150,11 @@ def cumulative_dimension(df: DataFrame, model: CumulativeModel, start: int, end:
     The model puts all items of an entity in one row. Where that is too much, use
     ``cumulative_states``.
     """
-    totals = period_totals(df, model, end, _sorted_items(model.item_cols).alias(model.items))
-    return states_from_totals(totals, model, start, end)
+    # Collecting does not shrink the items, so one shuffle by entity serves all the groupings.
+    facts = df.repartition(model.key)
+    totals = period_totals(facts, model, end, _sorted_items(model.item_cols).alias(model.items))
+    tasks = _snapshot_tasks(df, model.period, start, end)
+    return states_from_totals(totals, model, start, end, tasks)
 
 
 def cumulative_step(
@@ -168,8 +178,24 @@ def cumulative_step(
     )
 
 
+def _snapshot_tasks(facts: DataFrame, period: str, start: int, end: int) -> int:
+    """How many tasks the snapshots need. This counts at once the items that they will list.
+
+    Spark would size the tasks by the shuffled bytes, in which each item stands only once.
+    """
+    listings = end + 1 - F.greatest(period, F.lit(start))
+    listed = facts.where(F.col(period) <= end).agg(F.sum(listings)).first()[0]
+    return task_count(facts, listed or 0, BLOCKS_PER_TASK * ITEMS_PER_TASK)
+
+
 def _carry_forward(
-    active: DataFrame, key: Names, period: str, start: int, end: int, items: str | None
+    active: DataFrame,
+    key: Names,
+    period: str,
+    start: int,
+    end: int,
+    items: str | None,
+    tasks: int | None,
 ) -> DataFrame:
     """Repeat each active period's row until the entity's next one, with all ``items`` so far."""
     following = F.lead(period).over(Window.partitionBy(*as_list(key)).orderBy(period))
@@ -186,12 +212,13 @@ def _carry_forward(
     all_items = F.flatten(F.sort_array(F.collect_list(F.struct(period, items)))[items])
     periods = max(end - start + 1, 1)
     blocks = F.least(F.ceil(F.size(items) * (periods / ITEMS_PER_TASK)), F.lit(periods))
+    width = [tasks] if tasks else []
     return (
         counted.groupBy(*as_list(key))
         .agg(spells.alias("_spells"), all_items.alias(items))
         .withColumn("_blocks", blocks)
         .withColumn("_block", each_between(F.lit(0), F.col("_blocks") - 1))
-        .repartition(*as_list(key), "_block")
+        .repartition(*width, *as_list(key), "_block")
         .select(*as_list(key), items, "_blocks", "_block", F.inline("_spells"))
         .withColumn(period, each_period)
         .where(F.pmod(period, "_blocks") == F.col("_block"))

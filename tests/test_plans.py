@@ -74,3 +74,17 @@ def test_the_years_of_a_hot_actor_are_spread_over_tasks(spark, sample, monkeypat
     assert len(placed) == 20
     assert max(placed)[1] == credits.where("year <= 2020").count()
     assert len({task for _, _, task in placed}) > 4
+
+
+def test_snapshot_tasks_grow_in_number_with_the_items_listed(spark, monkeypatch):
+    monkeypatch.setattr(cumulative, "ITEMS_PER_TASK", 200)
+    for actors in (1_000, 4_000):
+        credits = spark.range(actors).selectExpr(
+            "string(id) AS actorid",
+            "2001 AS year",
+            *(f"1 AS {name}" for name in ("actor", *CAREER.item_cols)),
+        )
+        snapshots = cumulative.cumulative_dimension(credits, CAREER, 2001, 2020)
+        listed = snapshots.groupBy(F.spark_partition_id()).agg(F.sum(F.size("films"))).collect()
+        assert sum(items for _, items in listed) == 20 * actors
+        assert max(items for _, items in listed) < 3_000
