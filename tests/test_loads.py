@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import expected_sql
+from tallyhouse.operators import cumulative
 from tallyhouse.plans import activity, films, games, graph, quality, traffic
 from tallyhouse.plans.activity.model import FIRST_DAY
 from tallyhouse.plans.activity.snapshots import snapshot_loaders
@@ -214,3 +215,12 @@ def test_a_refresh_refuses_inputs_with_another_schema(spark, warehouse, tmp_path
     with pytest.raises(SchemaMismatch, match="teams: arena is missing"):
         warehouse_full_refresh(spark, data_dir, warehouse.root)
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_close_spreads_its_opening_backfill_over_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cumulative, "ITEMS_PER_TASK", 4)
+    credits = [{"actorid": str(n), "filmid": "f", "film_year": 2019} for n in range(200)]
+    folder = write_raw(tmp_path / "raw", actor_films=credits)
+    closed = films.actors_yearly_close(spark, folder, warehouse.root)
+    assert_matches_sql(closed, expected_sql(films.actors_yearly_close), folder)
+    assert len(warehouse.table(ACTORS).read([2020]).inputFiles()) >= 10
