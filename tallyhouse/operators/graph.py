@@ -6,11 +6,14 @@ different types share a table. Identifiers are text and unique only within a typ
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType, StructType
 
 from tallyhouse.functions.names import aliased
 from tallyhouse.operators.facts import keep_greatest
@@ -21,6 +24,9 @@ EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_t
 
 Properties = Sequence[Column | str]
 
+# A JSON value that is sure to fit a bigint.
+_BIGINT = "(?:null|0|-?[1-9][0-9]{0,17})"
+
 
 class Vertex(NamedTuple):
     """The column that identifies a vertex, and the vertex's type."""
@@ -111,15 +117,49 @@ def out_edges(vertices: DataFrame, edges: DataFrame, object_type: str) -> DataFr
 
 def encode_properties(df: DataFrame) -> DataFrame:
     """Turn typed properties into a JSON object that keeps its null values."""
-    return df.withColumn("properties", F.to_json("properties", {"ignoreNullFields": "false"}))
-
-
-def typed_properties(df: DataFrame, columns: str) -> DataFrame:
-    """Turn JSON properties back into a struct of ``columns``; those a row lacks are null."""
-    return df.withColumn("properties", F.from_json("properties", columns))
+    properties, shape = F.col("properties"), df.schema["properties"].dataType
+    fields = shape.fields if isinstance(shape, StructType) else []
+    if not fields or not all(isinstance(field.dataType, IntegralType) for field in fields):
+        return df.withColumn("properties", F.to_json(properties, {"ignoreNullFields": "false"}))
+    # Whole numbers need no escaping, so joining their digits gives the same text much faster.
+    members = [
+        F.concat(F.lit(_label(name)), F.coalesce(properties[name].cast("string"), F.lit("null")))
+        for name in shape.names
+    ]
+    text = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return df.withColumn("properties", F.when(properties.isNotNull(), text))
+
+
+def typed_properties(df: DataFrame, columns: str, usual: Sequence[str] = ()) -> DataFrame:
+    """Turn JSON properties back into a struct of ``columns``; those a row lacks are null.
+
+    ``usual`` may name the bigint properties that most objects consist of, in their stored order.
+    The numbers of just such objects are cut from the text, which spares starting a JSON parser.
+    """
+    parsed = F.from_json("properties", columns)
+    if not usual:
+        return df.withColumn("properties", parsed)
+    shape = StructType.fromDDL(columns)
+    if not all(name.isidentifier() and shape[name].dataType == LongType() for name in usual):
+        raise ValueError("the usual properties must be bigint columns with plain names")
+    members = ",".join(re.escape(_label(name)) + _BIGINT for name in usual)
+    ends = [*((",", count) for count in range(1, len(usual))), ("}", 1)]
+    texts = [F.substring_index(F.substring_index("properties", *end), ":", -1) for end in ends]
+    is_usual = F.col("properties").rlike(rf"\A\{{{members}\}}\z")
+    values = {name: F.nullif(F.col("_texts")[at], F.lit("null")) for at, name in enumerate(usual)}
+    cut = F.struct(*(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in shape))
+    return (
+        df.withColumn("_texts", F.when(is_usual, F.array(*texts)))
+        .withColumn("properties", F.when(F.isnotnull("_texts"), cut).otherwise(parsed))
+        .drop("_texts")
+    )
 
 
-def decode_properties(df: DataFrame, columns: str) -> DataFrame:
+def decode_properties(df: DataFrame, columns: str, usual: Sequence[str] = ()) -> DataFrame:
     """Like ``typed_properties``, with a column for each. Every object is parsed only once."""
     spread = F.inline(F.array("properties"))
-    return typed_properties(df, columns).select("*", spread).drop("properties")
+    return typed_properties(df, columns, usual).select("*", spread).drop("properties")
+
+
+def _label(name: str) -> str:
+    return f"{json.dumps(name, ensure_ascii=False)}:"

@@ -23,6 +23,9 @@ from tallyhouse.plans.graph.model import (
 from tallyhouse.sources.raw import GAMES
 from tallyhouse.sources.tables import Warehouse
 
+# The properties of an edge between two players, in their stored order. Most edges are of this kind.
+PAIR_RECORD = ("num_games", "subject_points", "object_points")
+
 
 def graph_vertices_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -39,7 +42,7 @@ def graph_edges_load(
     """Rebuild the player-to-game and player-to-player ``edges``; return properties as columns."""
     table = Warehouse(spark, output_dir).table(EDGES)
     stored = table.replace_partitions(storable(game_edge_sets(spark, data_dir)), GAME_EDGE_TYPES)
-    return decode_properties(stored, GAME_EDGE_PROPERTIES)
+    return decode_properties(stored, GAME_EDGE_PROPERTIES, PAIR_RECORD)
 
 
 def graph_plays_on_edges(

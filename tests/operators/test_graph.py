@@ -108,3 +108,20 @@ def test_similar_sets_at_the_threshold_and_beyond_the_sketch_size(spark):
     estimated, exact = rows(similar_sets(memberships, "name", "element", 0.2))
     assert estimated == ("big", "big too", 20_000, 20_000, pytest.approx(1 / 3, abs=0.03))
     assert exact == ("part", "whole", 3, 15, 0.2)
+
+
+def test_whole_numbers_are_written_as_the_json_writer_would(spark):
+    values = [({"a": a, "b": b},) for a, b in [(0, None), (None, -7), (2**63 - 1, 1)]] + [(None,)]
+    typed = frame(spark, "properties struct<a:bigint,b:int>", values)
+    expected = typed.select(F.to_json("properties", {"ignoreNullFields": "false"}))
+    assert rows(encode_properties(typed)) == rows(expected)
+
+
+def test_usual_properties_are_read_as_the_json_parser_would(spark):
+    # Made up for the test, broken and oversized objects included.
+    texts = ['{"a":1,"b":-20}', '{"a":null,"b":0}', '{"b":1,"a":2}', '{"c":"x,y:}"}', '{"a":1,"b"']
+    texts += ['{"a":9223372036854775807,"b":null}', '{"a":1,"b":99999999999999999999}', None]
+    stored = frame(spark, "id int, properties string", enumerate(texts)).repartition(2)
+    columns = "c string, a bigint, b bigint"
+    parsed = decode_properties(stored, columns)
+    assert rows(decode_properties(stored, columns, ["a", "b"])) == rows(parsed)
