@@ -82,7 +82,7 @@ def cooccurrence_totals(
     """
     a, b = F.col("a"), F.col("b")
     return (
-        cooccurrences(df.select(context, member, group, measure), context, member)
+        cooccurrences(df.select(context, member, group, measure), context, member, in_ranges=True)
         .groupBy(
             a[member].alias("subject"),
             b[member].alias("object"),

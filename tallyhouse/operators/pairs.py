@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.names import Names, as_list, other_columns
 from tallyhouse.operators.skew import (
@@ -22,13 +23,21 @@ BLOCK_SIZE = 500
 
 
 def cooccurrences(
-    members: DataFrame, context: Names, member: str, block_size: int | None = None
+    members: DataFrame,
+    context: Names,
+    member: str,
+    block_size: int | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Each two members of a context, once, as structs ``a`` and ``b`` with the smaller in ``a``.
 
     ``members`` is stored and has one row per context and member. A context with more than
     ``block_size`` members is cut into blocks, and each two blocks meet under their own join key, so
     its work is spread over the cluster and no task holds the whole context.
+
+    With ``in_ranges``, numbered contexts go to the tasks in ranges of about equally many members.
+    Where numbers rise with time, neighbouring contexts share members, so a task can add up most
+    meetings of a pair before they are shuffled. The pairs are the same either way.
     """
     context = as_list(context)
     tile, values = [*context, "_low", "_high"], other_columns(members, context)
@@ -39,9 +48,15 @@ def cooccurrences(
         .withColumn("_other", every_salt())
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
         .select(*tile, "_block", *values)
-        # The join multiplies its input, so its tasks must not be merged by input size.
-        .repartition(shuffle_width(members), *tile)
     )
+    # The join multiplies its input, so its tasks must not be merged by input size.
+    width = shuffle_width(members)
+    if in_ranges and isinstance(members.schema[context[0]].dataType, IntegralType):
+        task = _range_number(members, context[0], width) + F.hash("_low", "_high").cast("long")
+        placed = tiled.select(F.pmod(task, F.lit(width)).cast("int").alias("_task"), "*")
+        tile, tiled = ["_task", *tile], placed.repartitionById(width, "_task")
+    else:
+        tiled = tiled.repartition(width, *tile)
 
     def side(prefix: str) -> DataFrame:
         return tiled.toDF(*tile, f"_{prefix}_block", *(f"{prefix}_{name}" for name in values))
@@ -64,3 +79,18 @@ def both_directions(pairs: DataFrame, *swapped: tuple[str, str]) -> DataFrame:
     mirrored = [name for couple in swapped for name in reversed(couple)]
     mirror = F.struct(*(F.col(source).alias(name) for source, name in zip(mirrored, names)))
     return pairs.select(F.inline(F.array(F.struct(*names), mirror)), *other_columns(pairs, names))
+
+
+def _range_number(stored: DataFrame, column: str, ranges: int) -> Column:
+    """In which of so many equally filled ranges ``column`` lies. This scans the column at once."""
+    shares = [number / ranges for number in range(1, ranges + 1)]
+    cuts = stored.agg(F.percentile_approx(column, shares, 50 * ranges)).first()[0] or []
+
+    def among(first: int, last: int) -> str:
+        if first >= last:
+            return str(first)
+        middle = (first + last) // 2
+        lower, upper = among(first, middle), among(middle + 1, last)
+        return f"if(`{column}` <= {cuts[middle]}L, {lower}, {upper})"
+
+    return F.expr(among(0, len(cuts) - 1))

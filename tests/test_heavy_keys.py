@@ -76,3 +76,19 @@ def test_all_heavy_keys_are_found_but_only_a_short_list_is_broadcast(
     heavy = skew.heavy_keys(facts, "key")
     assert rows(heavy) == [(key, 2) for key in range(keys)]
     assert ("Broadcast" in physical_plan(skew.with_salt_count(facts, heavy, "key"))) == is_broadcast
+
+
+def test_ranges_of_contexts_give_the_same_pairs_in_fewer_tasks_each(shuffling):
+    members = shuffling.range(640).selectExpr(
+        "nullif(id div 2 - 100, 0) AS game", "id div 80 * 2 + id % 2 AS player"
+    )
+    ranged = cooccurrences(members, "game", "player", in_ranges=True)
+    assert rows(ranged) == rows(cooccurrences(members, "game", "player"))
+    assert ranged.select("a", "b", F.spark_partition_id()).distinct().count() <= 16
+
+
+def test_one_large_group_is_spread_over_the_tasks_in_ranges_too(shuffling):
+    members = shuffling.range(300).withColumn("group", F.expr("id div 1000"))
+    pairs = cooccurrences(members, "group", "id", block_size=20, in_ranges=True)
+    assert pairs.count() == 300 * 299 // 2
+    assert largest_task_share(pairs) < 0.3
