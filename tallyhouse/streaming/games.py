@@ -13,7 +13,7 @@ from tallyhouse.runtime.concurrency import run_together
 from tallyhouse.runtime.scratch import temporary
 from tallyhouse.sources.raw import BYTES_PER_BATCH, GAME_DETAILS, GAMES
 from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches
+from tallyhouse.streaming.live import LiveLog, LiveTable, start_batches, widen_shuffles
 
 # Rows are held for good, since a line's game may be late and so may a greater version of it. They
 # lie in ranges of 2 ** 12 game ids; ids mostly rise with time, so a batch touches few ranges.
@@ -36,17 +36,19 @@ def maintain_game_facts(
 
     def take(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("is_header IS NULL").selectExpr(*HELD_LINES.schema.names)
-        run_together(
-            warehouse.spark,
-            lambda: lines.add(keep_greatest(arrived, FACT_GRAIN), batch_id),
-            lambda: headers.add(batch.where("is_header"), batch_id),
-        )
-        mentions = batch.select("game_id", "id_range").distinct()
-        with temporary(mentions, ranges=F.collect_set("id_range")) as (mentioned, seen):
-            held_lines, held_games = (
-                log.read(seen["ranges"]).drop("id_range").join(mentioned, "game_id", "left_semi")
-                for log in (lines, headers)
+        mentions = batch.groupBy("game_id", "id_range").count()
+        measures = {"ranges": F.collect_set("id_range"), "arrived": F.zeroifnull(F.sum("count"))}
+        with temporary(mentions, **measures) as (counted, seen):
+            mentioned, ranges = counted.select("game_id"), seen["ranges"]
+            widen_shuffles(batch, seen["arrived"] + lines.read(ranges).count())
+            run_together(
+                warehouse.spark,
+                lambda: lines.add(keep_greatest(arrived, FACT_GRAIN), batch_id),
+                lambda: headers.add(batch.where("is_header"), batch_id),
             )
+            # A join runs in the session of its left side, which here has the widened shuffles.
+            held_lines = mentioned.join(lines.read(ranges), "game_id").drop("id_range")
+            held_games = headers.read(ranges).drop("id_range").join(mentioned, "game_id", "semi")
             # Regrouping by fact keeps a huge game from staying in the one task that joined it.
             spread = held_lines.repartition(*FACT_GRAIN)
             built = build_fact(spread, held_games.distinct(), "game_id", FACT_GRAIN, columns)

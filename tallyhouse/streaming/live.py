@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators.sieve import sift
-from tallyhouse.operators.skew import task_count
+from tallyhouse.operators.skew import shuffle_width, task_count
 from tallyhouse.sources.tables import Notes, TableSpec, Warehouse, latest_rows
 
 # Once so many batches have added to a partition, the small loads among them are merged.
@@ -71,6 +71,16 @@ def publish_changes(
     return start_batches(aggregated, warehouse, table.table.spec.name, take, every)
 
 
+def widen_shuffles(batch: DataFrame, rows: int) -> None:
+    """Give the shuffles of all queries that start from ``batch`` enough tasks for ``rows``.
+
+    A stream runs in a session of its own, so no other job is affected. It must keep no groups in
+    the state store, whose number of partitions is fixed.
+    """
+    tasks = max(shuffle_width(batch), task_count(batch, rows, ROWS_PER_TASK))
+    batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 class LiveLog:
     """A table that only grows. Rows are stored with the ``batch`` that brought them."""
 
