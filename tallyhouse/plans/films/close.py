@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cumulative import cumulative_dimension, cumulative_step
 from tallyhouse.operators.history import scd2_backfill, scd2_increment
+from tallyhouse.operators.skew import task_count
 from tallyhouse.plans.films.model import (
     ACTORS,
     ACTORS_HISTORY,
@@ -19,6 +20,9 @@ from tallyhouse.plans.films.model import (
 )
 from tallyhouse.sources.tables import Table, Warehouse
 
+# How many yearly states, or films within careers, one task sorts.
+ENTRIES_PER_TASK = 500_000
+
 
 def actors_yearly_close(
     spark: SparkSession,
@@ -42,14 +46,14 @@ def actors_yearly_close(
         snapshots = cumulative_dimension(credits, CAREER, missing[0], opening_year)
         actors.replace_partitions(snapshots.where(F.col("year").isin(missing)), missing)
     if not has_history:
-        opening = scd2_backfill(as_states(actors.read()), HISTORY, opening_year)
-        history.replace_partitions(opening, [opening_year])
+        states = as_states(actors.read())
+        by_actor = states.repartition(_tasks(states, "count(*)"), CAREER.key)
+        history.replace_partitions(scd2_backfill(by_actor, HISTORY, opening_year), [opening_year])
 
     closed = range(opening_year + 1, last_year + 1)
     for year in closed:
         if not actors.has_partition(year):
-            snapshot = cumulative_step(actors.read([year - 1]), credits, CAREER, year)
-            actors.replace_partitions(snapshot, [year])
+            actors.replace_partitions(_next_year(actors.read([year - 1]), credits, year), [year])
         if not history.has_partition(year):
             states = as_states(actors.read([year]))
             advanced = scd2_increment(history.read([year - 1]), states, HISTORY, year)
@@ -61,6 +65,18 @@ def actors_yearly_close(
     return history.read(closed).join(counts, ["current_year", "actorid"], "left")
 
 
+def _next_year(careers: DataFrame, credits: DataFrame, year: int) -> DataFrame:
+    """Both sides of the join get the same tasks, or Spark would go back to the session's number."""
+    tasks = _tasks(careers, "sum(size(films.votes))")
+    sides = (side.repartition(tasks, CAREER.key) for side in (careers, credits))
+    return cumulative_step(*sides, CAREER, year)
+
+
+def _tasks(stored: DataFrame, entries: str) -> int:
+    """How many tasks the ``entries``, an aggregate in SQL, need. This counts them at once."""
+    return task_count(stored, stored.selectExpr(entries).first()[0] or 0, ENTRIES_PER_TASK)
+
+
 def _outstanding(table: Table, first_year: int, last_year: int) -> list[int]:
     stored = set(table.partitions())
     return [year for year in range(first_year, last_year + 1) if str(year) not in stored]

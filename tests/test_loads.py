@@ -224,3 +224,13 @@ def test_a_close_spreads_its_opening_backfill_over_tasks(spark, warehouse, tmp_p
     closed = films.actors_yearly_close(spark, folder, warehouse.root)
     assert_matches_sql(closed, expected_sql(films.actors_yearly_close), folder)
     assert len(warehouse.table(ACTORS).read([2020]).inputFiles()) >= 10
+
+
+def test_the_close_sizes_its_history_and_its_yearly_steps(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(films.close, "ENTRIES_PER_TASK", 20)
+    credits = [{"actorid": str(n), "filmid": "f", "film_year": 2020} for n in range(240)]
+    folder = write_raw(tmp_path / "raw", actor_films=credits)
+    closed = films.actors_yearly_close(spark, folder, warehouse.root)
+    assert_matches_sql(closed, expected_sql(films.actors_yearly_close), folder)
+    assert len(warehouse.table(ACTORS_HISTORY).read([2020]).inputFiles()) >= 12
+    assert len(warehouse.table(ACTORS).read([2022]).inputFiles()) >= 12
