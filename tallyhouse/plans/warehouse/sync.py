@@ -10,24 +10,28 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_range, within_days
+from tallyhouse.functions.dates import day_range, each_between, within_days
 from tallyhouse.functions.names import union_all
 from tallyhouse.operators import datelists
 from tallyhouse.operators.metric_arrays import MetricModel, metric_array_backfill, metric_array_step
 from tallyhouse.operators.quality import ConstraintViolation
+from tallyhouse.operators.skew import task_count
 from tallyhouse.plans.activity import model as activity
 from tallyhouse.plans.activity.model import ONE_DAY
 from tallyhouse.plans.traffic import model as traffic
 from tallyhouse.plans.warehouse.consistency import TableState, activity_checks, findings
 from tallyhouse.runtime.concurrency import run_together
-from tallyhouse.runtime.scratch import materialize, release
+from tallyhouse.runtime.scratch import materialize, release, tracked_steps
 from tallyhouse.sources.raw import DEVICES
-from tallyhouse.sources.tables import Draft, Table, TableSpec, Warehouse
+from tallyhouse.sources.tables import Draft, Folders, Manifest, Table, TableSpec, Warehouse
 
 RUN_DAYS = (date(2023, 1, 30), date(2023, 2, 2))
 ARRAY_TABLES = (traffic.ARRAY_METRICS, traffic.HOST_ARRAY_METRICS)
 SYNCED_TABLES = (*activity.SNAPSHOT_TABLES, *ARRAY_TABLES)
 
+# How many rows of restated snapshots one task sorts and writes.
+ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -74,7 +78,7 @@ def sync_activity(warehouse: Warehouse, data_dir: str, day: date, first_day: dat
     """
     spark = warehouse.spark
     tables = {spec.name: warehouse.table(spec) for spec in SYNCED_TABLES}
-    previous = {name: _synced_through(table) for name, table in tables.items()}
+    previous = {name: _synced_through(table.manifest()) for name, table in tables.items()}
     due = [name for name in tables if (previous[name] or date.min) < day]
     last_run = max(table.note("sync", {}).get("day", "") for table in tables.values())
     if not due or last_run > str(day):
@@ -85,9 +89,12 @@ def sync_activity(warehouse: Warehouse, data_dir: str, day: date, first_day: dat
 
     def draft(name: str) -> Draft:
         table = tables[name]
-        rows, periods = updates[name](table, previous[name], new)
         notes = {"sync": {"day": str(day), "version": table.manifest().version + 1}}
-        return table.draft(rows, periods, notes, afresh=previous[name] is None)
+        with tracked_steps() as steps:
+            rows, periods = updates[name](table, previous[name], new)
+        drafted = table.draft(rows, periods, notes, afresh=previous[name] is None)
+        release(*steps)
+        return drafted
 
     drafts = dict(zip(due, run_together(spark, *(partial(draft, name) for name in due))))
     release(new.daily)
@@ -96,8 +103,7 @@ def sync_activity(warehouse: Warehouse, data_dir: str, day: date, first_day: dat
         tables[name].publish(checked)
 
 
-def _synced_through(table: Table) -> date | None:
-    current = table.manifest()
+def _synced_through(current: Manifest) -> date | None:
     note = current.notes.get("sync")
     return date.fromisoformat(note["day"]) if note and note["version"] == current.version else None
 
@@ -145,31 +151,37 @@ def _snapshots(
     """A date that the last snapshot lacks changes every snapshot from that date on."""
     lists, first = gather(new.daily, start=new.first_day, end=new.day), new.first_day
     if previous:
-        stored, arrived = table.read([previous]), _entries(lists, table.spec)
-        unlisted = arrived.join(_entries(stored, table.spec), arrived.columns, "left_anti")
-        restated = unlisted.agg(F.min("day")).first()[0] or date.max
-        lists, first = merge(stored, lists), max(first, min(restated, previous + ONE_DAY))
+        stored = table.read([previous])
+        lists = materialize(merge(stored, lists))
+        restated = _first_added_day(stored, lists, table.spec) or date.max
+        first = max(first, min(restated, previous + ONE_DAY))
+        rows = lists.count() * len(day_range(first, new.day))
+        lists = lists.repartition(task_count(lists, rows, ROWS_PER_TASK), table.spec.key[0])
     return unroll(lists, first=first, last=new.day), day_range(first, new.day)
 
 
-def _entries(lists: DataFrame, spec: TableSpec) -> DataFrame:
-    """A row for each ``day`` in each list."""
-    if spec is activity.USER_DEVICES_CUMULATED:
-        day = F.explode("activity_dates").alias("day")
-        return activity.browser_entries(lists).select("user_id", "browser_type", day)
-    return lists.select(spec.key[0], F.explode(activity.listed_dates(spec)).alias("day"))
+def _first_added_day(stored: DataFrame, merged: DataFrame, spec: TableSpec) -> date | None:
+    """Merging only adds dates, so it is enough to count how often each day is listed."""
+    day = F.explode(activity.listed_dates(spec)).alias("day")
+    signed = union_all(
+        lists.select(day, F.lit(sign).alias("added")) for lists, sign in ((merged, 1), (stored, -1))
+    )
+    added = signed.groupBy("day").agg(F.sum("added").alias("added"))
+    return added.where("added > 0").agg(F.min("day")).first()[0]
 
 
 def _arrays(
     model: MetricModel, table: Table, previous: date | None, new: Deliveries
 ) -> tuple[DataFrame, list[date]]:
-    daily = new.daily.withColumn(model.key, F.col(model.key).cast(table.spec.schema[0].dataType))
+    """Keys stay text until they are stored, because wide decimals are slow to group and sort."""
+    as_text = {model.key: F.col(model.key).cast("string")}
     if previous and new.days:
         days = sorted({*new.days[model.key], *day_range(previous + ONE_DAY, new.day)})
-        stored = table.read({day.replace(day=1) for day in days})
-        rows = metric_array_step(stored, daily, model, days)
+        stored = table.read({day.replace(day=1) for day in days}).withColumns(as_text)
+        rows = metric_array_step(stored, new.daily, model, days)
     else:
-        stored, rows = table.read(), metric_array_backfill(daily, model, None, new.day)
+        stored = table.read().withColumns(as_text)
+        rows = metric_array_backfill(new.daily, model, None, new.day)
     if model.layout == "long":
         rows = rows.unionByName(stored.where(~F.col("metric_name").isin(*model.metrics)))
     return rows, []
@@ -193,30 +205,17 @@ def _check(tables: Mapping[str, TableState], new: Deliveries) -> None:
 def _describe_run(table: Table, day: date) -> DataFrame:
     """Compare the version that the run of ``day`` published with the one before it."""
     version = table.manifest().version
-    while version and table.manifest(version).notes.get("sync") != {
-        "day": str(day),
-        "version": version,
-    }:
+    while version and _synced_through(table.manifest(version)) != day:
         version -= 1
-    after, before = table.manifest(version).folders, table.manifest(max(version - 1, 0)).folders
-    written = {period for period in after if after[period] != before.get(period)}
-
-    def measured(folders: Mapping, periods: set[str]) -> DataFrame:
-        identity = F.col(table.spec.key[0]).alias("id"), F.col(table.spec.partition).alias("period")
-        rows = table.scan(folders, periods)
-        if table.spec is traffic.ARRAY_METRICS:
-            rows = rows.where(F.col("metric_name") == traffic.HITS)
-        return rows.select(*identity, *_measures(table.spec))
-
-    old = measured(before, written).selectExpr("id", "period", "content AS old")
-    compared = measured(after, written).join(old, ["id", "period"], "left")
-    changes = {"inserted": F.isnull("old"), "updated": F.col("old") != F.col("content")}
+    after, before = table.manifest(version), table.manifest(max(version - 1, 0))
+    only_grew = table.spec in activity.SNAPSHOT_TABLES and _synced_through(before)
+    compare = _compare_last_lists if only_grew and before.folders else _compare_rows
     return (
-        union_all([compared.withColumns(changes), measured(after, set(after) - written)])
+        compare(table, before.folders, after.folders)
         .groupBy(F.lit(day).alias("run_date"), F.lit(table.spec.name).alias("table_name"), "period")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("inserted").alias("inserted_rows"),
+            F.count_if("stored").alias("row_count"),
+            F.zeroifnull(F.sum("inserted")).alias("inserted_rows"),
             F.count_if("updated").alias("updated_rows"),
             F.sum("total").alias("total"),
             F.sum("visitors").alias("visitor_total"),
@@ -224,6 +223,56 @@ def _describe_run(table: Table, day: date) -> DataFrame:
     )
 
 
+def _compare_rows(table: Table, before: Folders, after: Folders) -> DataFrame:
+    """The stored rows, each marked as ``inserted`` or ``updated`` by its earlier version."""
+    written = _written(before, after)
+    old = _measured(table, before, written).selectExpr("id", "period", "content AS old")
+    compared = _measured(table, after, written).join(old, ["id", "period"], "left")
+    changes = {"inserted": F.isnull("old").cast("int"), "updated": F.col("old") != F.col("content")}
+    return union_all([compared.withColumns(changes), _measured(table, after, set(after) - written)])
+
+
+def _compare_last_lists(table: Table, before: Folders, after: Folders) -> DataFrame:
+    """Rows that add up to the same as those of ``_compare_rows``, for snapshots that only grew.
+
+    No row was removed, so those inserted are the difference of the counts. A date added to a list
+    updates the entity's rows from that date on, so only the last shared day has to be joined.
+    """
+    written, last = _written(before, after), date.fromisoformat(max(before))
+    key, dates = table.spec.key[0], activity.listed_dates(table.spec)
+    old, new = (
+        table.scan(folders, [last]).select(key, dates.alias(name))
+        for name, folders in (("old", before), ("new", after))
+    )
+    differing = F.zip_with(F.sort_array("new"), F.sort_array("old"), _unless_equal)
+    since = F.greatest(F.array_min(differing), F.array_min("old"))
+    updated = (
+        new.join(old, key)
+        .where("size(new) > size(old)")
+        .select(each_between(since, F.lit(last)).alias("period"), F.lit(True).alias("updated"))
+    )
+    stored = _measured(table, after, set(after)).drop("id", "content")
+    is_written = F.col("period").isin(*map(date.fromisoformat, written))
+    replaced = _measured(table, before, written).selectExpr("period", "-1 AS inserted")
+    return union_all([stored.withColumn("inserted", is_written.cast("int")), replaced, updated])
+
+
+def _unless_equal(value: Column, other: Column) -> Column:
+    return F.when(~value.eqNullSafe(other), value)
+
+
+def _written(before: Folders, after: Folders) -> set[str]:
+    return {period for period in after if after[period] != before.get(period)}
+
+
+def _measured(table: Table, folders: Folders, periods: set[str]) -> DataFrame:
+    identity = F.col(table.spec.key[0]).alias("id"), F.col(table.spec.partition).alias("period")
+    rows = table.scan(folders, periods)
+    if table.spec is traffic.ARRAY_METRICS:
+        rows = rows.where(F.col("metric_name") == traffic.HITS)
+    return rows.select(*identity, F.lit(True).alias("stored"), *_measures(table.spec))
+
+
 def _measures(spec: TableSpec) -> list[Column]:
     """A row's comparable ``content``, its ``total`` of dates or hits, and its ``visitors``."""
 
